@@ -1,17 +1,25 @@
 """The failures that callers may want to tell apart."""
 
 
-class MissingInputError(FileNotFoundError):
+class LedgerscoreError(Exception):
+    """A job cannot go on, for a reason that its message explains."""
+
+
+class MissingInputError(LedgerscoreError, FileNotFoundError):
     """An input table, a folder of exports or a piece of a saved model is not there."""
 
 
-class InvalidModelError(ValueError):
+class InvalidInputError(LedgerscoreError, ValueError):
+    """An input table lacks columns that a job needs."""
+
+
+class InvalidModelError(LedgerscoreError, ValueError):
     """A saved model is there but cannot be used as it stands."""
 
 
-class QualityCheckError(ValueError):
+class QualityCheckError(LedgerscoreError, ValueError):
     """A result failed the checks that it must pass before it is published."""
 
 
-class CommitConflictError(RuntimeError):
+class CommitConflictError(LedgerscoreError):
     """Another writer published the same version of a table first."""

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and take a column or a column's name."""
+"""Expressions on single rows, all built from Spark's own functions."""

@@ -1,6 +1,6 @@
 """Helpers for writing column expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -11,14 +11,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def evaluated_once(value: Column) -> Column:
-    """Shield a costly expression from being copied into the filters that follow it.
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that must be computed only once per row, such as the results of a parser.
 
-    Spark pushes a filter below a projection by pasting in the projected expressions, so a parser
-    would run once per mention. It cannot do that to the output of a generator. A ``select`` can hold
-    one such column.
+    Spark pushes a filter below a projection by pasting in the projected expressions, so they would run
+    again for every mention. Passing them through a generator of one row stops that.
     """
-    return F.explode(F.array(value))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
 def sql_double(number: float) -> str:

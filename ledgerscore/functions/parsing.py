@@ -1,56 +1,50 @@
 """Strict conversion of text to numbers and times. Text outside the format gives null and never an error.
 
-Spark's casts alone are too generous for money: they take ``1d`` and ``Infinity`` for numbers and ``2024`` for a time.
+Spark's casts alone are too generous for money: they take ``1d`` and ``Infinity`` for numbers and ``2024``
+for a time. The functions here turn a SQL expression into a longer one, so they also work inside lambdas.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_NUMBER = r"r'\A *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z'"
+_PLAIN_INTEGER = r"r'\A-?\d{1,18}\z'"
+_TIME = r"r'\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\z'"
 
-from ledgerscore.functions.columns import ColumnOrName, as_column
-from ledgerscore.functions.numeric import is_finite
 
-_NUMBER = r"\A *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_PLAIN_INTEGER = r"\A-?\d{1,18}\z"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\z"
-_OFFSET = r"[+-]\d\d:\d\d\z"
-_DATE_LENGTH = len("YYYY-MM-DD")
-
-
-def parse_number(text: ColumnOrName) -> Column:
+def number_sql(text: str) -> str:
     """A finite decimal with optional sign, exponent and surrounding spaces, as a double."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    number = f"try_cast({text} AS double)"
+    return f"CASE WHEN {text} RLIKE {_NUMBER} AND abs({number}) < double('inf') THEN {number} END"
 
 
-def parse_integer(text: ColumnOrName) -> Column:
+def integer_sql(text: str) -> str:
     """A number that is whole and fits 64 bits, such as ``2``, ``2.0`` or ``2e3``, as a bigint.
 
-    A number is whole if rounding leaves its significant digits as they were. Comparing doubles
-    instead would go wrong from the sixteenth digit on.
+    A number is whole if rounding keeps its significant digits; doubles could not tell beyond the fifteenth.
+    That rare check sits in a lambda, which Spark interprets. Compiled in for every integer field, it would
+    make a record's generated code too long for the JVM to optimise.
     """
-    text = as_column(text)
-    size = F.abs(text.try_cast("double"))
-    nearest = F.when(size < 1, 0).when(size < 1e19, text.try_cast("decimal(20,0)").try_cast("bigint"))
-    is_whole = _significant_digits(text) == _significant_digits(nearest.cast("string"))
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(text.rlike(_NUMBER) & is_whole, nearest)
+    size = f"abs(try_cast({text} AS double))"
+    nearest = f"CASE WHEN {size} < 1 THEN 0 WHEN {size} < 1e19 THEN try_cast({text} AS decimal(20, 0)) END"
+    keeps_digits = f"{_significant_digits('string(whole)')} = {_significant_digits(text)}"
+    return f"""
+        CASE WHEN {text} RLIKE {_PLAIN_INTEGER} THEN try_cast({text} AS bigint)
+             WHEN {text} RLIKE {_NUMBER}
+             THEN try_cast(get(filter(array({nearest}), whole -> {keeps_digits}), 0) AS bigint) END"""
 
 
-def parse_time(text: ColumnOrName) -> Column:
+def time_sql(text: str) -> str:
     """An ISO 8601 date with optional time, microseconds and offset, as an instant. No offset means UTC."""
-    text = as_column(text)
-    has_zone = text.endswith("Z") | text.rlike(_OFFSET)
-    ending = F.when(has_zone, "").when(F.length(text) == _DATE_LENGTH, "T00:00:00Z").otherwise("Z")
-    return F.when(text.rlike(_TIME), F.concat(text, ending).try_cast("timestamp"))
-
-
-_PARSERS = {"string": as_column, "bigint": parse_integer, "double": parse_number, "timestamp": parse_time}
+    ending = f"""
+        CASE WHEN length({text}) = length('YYYY-MM-DD') THEN 'T00:00:00Z'
+             WHEN endswith({text}, 'Z') OR substring({text}, -6, 1) IN ('+', '-') THEN ''
+             ELSE 'Z' END"""
+    return f"CASE WHEN {text} RLIKE {_TIME} THEN try_cast({text} || {ending} AS timestamp) END"
 
 
-def parse_as(text: ColumnOrName, sql_type: str) -> Column:
-    """Convert text to one of the four types that payment fields have."""
-    return _PARSERS[sql_type](text)
+def parse_sql(text: str, sql_type: str) -> str:
+    """Text as one of the four types that payment fields have."""
+    parsers = {"string": str, "bigint": integer_sql, "double": number_sql, "timestamp": time_sql}
+    return parsers[sql_type](text)
 
 
-def _significant_digits(number_text: Column) -> Column:
-    return F.btrim(F.regexp_replace(number_text, r"[eE].*|\D", ""), F.lit("0"))
+def _significant_digits(number_text: str) -> str:
+    return f"btrim(regexp_replace({number_text}, '[eE].*|[^0-9]', ''), '0')"

@@ -69,7 +69,8 @@ class SegmentFitter:
         vectors = for_light_passes(as_vectors(self._scaling.apply(self._points), RFM, self._n_points), self._n_points)
 
         def fit_one(n_segments: int) -> SegmentFit:
-            model = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+            # The block solver fails if there are fewer distinct points than clusters.
+            model = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row").fit(vectors)
             found = [tuple((centre * self._spreads + self._means).tolist()) for centre in model.clusterCenters()]
             centres, members = self._fill_up(dict(enumerate(found)), n_segments)
             renumbered = dict(enumerate(sorted(members, key=centres.get)))

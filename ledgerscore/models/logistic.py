@@ -17,7 +17,6 @@ from ledgerscore.schema import LABEL
 LOGISTIC = "logistic_regression"
 INTERCEPT = "intercept"
 PENALTIES = ("l1", "l2")
-MAX_ITERATIONS = 300
 
 
 @dataclass(frozen=True)
@@ -52,6 +51,8 @@ class LogisticCandidate:
 
     penalty: str = "l2"
     c_value: float = 1.0
+    tolerance: float = 1e-4
+    max_iterations: int = 100
 
     def __post_init__(self):
         if self.penalty not in PENALTIES or self.c_value <= 0:
@@ -66,7 +67,8 @@ class LogisticCandidate:
             regParam=1 / (self.c_value * training.n_rows),
             elasticNetParam=1.0 if self.penalty == "l1" else 0.0,
             standardization=False,
-            maxIter=MAX_ITERATIONS,
+            tol=self.tolerance,
+            maxIter=self.max_iterations,
         )
         fitted = solver.fit(for_light_passes(training.vectors, training.n_rows))
         return Logistic(dict(zip(training.features, fitted.coefficients.toArray().tolist())), fitted.intercept)

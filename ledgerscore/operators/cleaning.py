@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.numeric import finite, is_finite, percent
+from ledgerscore.runtime import fits_broadcast, materialize
 from ledgerscore.schema import FIELD_NAMES, FIELDS
 
 
@@ -49,12 +50,16 @@ def cleaning_losses(payments: DataFrame) -> DataFrame:
 def repeated_payments(payments: DataFrame) -> DataFrame:
     """Transaction ids that occur more than once. One version means a plain resend, more mean corrections.
 
-    Grouping by whole versions first spreads the rows of a very common id over all tasks.
+    Grouping by whole versions first spreads the rows of a very common id over all tasks. Before that, a
+    narrow pass finds the hashes of repeated ids; if they are few enough, no other row is shuffled whole.
     """
+    identified = payments.where(F.isnotnull("transaction_id")).withColumn("id_hash", F.xxhash64("transaction_id"))
+    suspects = materialize(identified.groupBy("id_hash").count().where("count > 1").select("id_hash"))
+    if fits_broadcast(suspects):
+        identified = identified.join(F.broadcast(suspects), "id_hash", "left_semi")
     nan_as_null = {name: F.nanvl(name, F.lit(None)) for name, _, kind in FIELDS if kind == "double"}
     versions = (
-        payments.where(F.isnotnull("transaction_id"))
-        .withColumns(nan_as_null)
+        identified.withColumns(nan_as_null)
         .groupBy(*FIELD_NAMES)
         .agg(F.count("*").alias("n"), F.min("row_seq").alias("first_seq"), F.max("row_seq").alias("last_seq"))
     )

@@ -1,40 +1,41 @@
 """Pearson correlations between numeric series."""
 
 from collections.abc import Mapping
-from itertools import combinations_with_replacement
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.numeric import finite, to_decimals
+from ledgerscore.runtime import small_table
 
 
 def correlation_matrix(rows: DataFrame, series: Mapping[str, Column]) -> DataFrame:
     """The coefficient of every ordered pair of series, over the rows where both are finite, in one scan.
 
-    It is null if either series is constant there. That is judged by the extremes, since a computed
+    Rows are summarised per pattern of gaps, and each pair then pools the patterns that have both its series.
+    The coefficient is null if either is constant there. That is judged by the extremes, since a computed
     variance is rarely exactly zero.
     """
-    names = list(series)
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    pair_list = F.expr("array(" + ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in pairs) + ")")
-    values = rows.select(F.array(*map(finite, series.values())).alias("values"))
-    points = values.select("values", F.inline(pair_list)).selectExpr("a", "b", "values[a] AS x", "values[b] AS y")
-    every_pair = rows.sparkSession.range(1, numPartitions=1).select(F.inline(pair_list))
+    same_pair = Window.partitionBy("column_a", "column_b")
+    n = F.col("n")
+    offsets = {
+        f"{side}_offset": F.col(f"{side}.total") / n - F.sum(f"{side}.total").over(same_pair) / F.sum(n).over(same_pair)
+        for side in ("a", "b")
+    }
     coefficient = """
-        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN
-            if(a = b, 1D, greatest(-1D, least(1D, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)))))
+        CASE WHEN min(a.low) < max(a.high) AND min(b.low) < max(b.high) THEN
+            if(column_a = column_b, 1D, greatest(-1D, least(1D, try_divide(
+                sum(n * (covariance + a_offset * b_offset)),
+                sqrt(sum(n * (a.variance + a_offset * a_offset))) * sqrt(sum(n * (b.variance + b_offset * b_offset)))))))
         END"""
-    upper_half = (
-        points.where("x IS NOT NULL AND y IS NOT NULL")
+    every_pair = small_table(rows.sparkSession, product(series, repeat=2), "column_a string, column_b string")
+    return (
+        _moments_by_gaps(rows, series)
         .unionByName(every_pair, allowMissingColumns=True)
-        .groupBy("a", "b")
-        .agg(F.count("x").alias("n_pairs"), F.expr(coefficient).alias("correlation"))
-    )
-    mirrored = upper_half.withColumn("pair", F.expr("explode(array_distinct(array(array(a, b), array(b, a))))"))
-    name_list, pair = F.lit(names), F.col("pair")
-    return mirrored.select(
-        name_list[pair[0]].alias("column_a"), name_list[pair[1]].alias("column_b"), "n_pairs", "correlation"
+        .withColumns(offsets)
+        .groupBy("column_a", "column_b")
+        .agg(F.zeroifnull(F.sum(n)).alias("n_pairs"), F.expr(coefficient).alias("correlation"))
     )
 
 
@@ -53,3 +54,25 @@ def top_correlations(matrix: DataFrame, n_pairs: int = 10, include_diagonal: boo
     largest_first = F.desc("correlation")
     top = distinct.orderBy(largest_first).limit(n_pairs)
     return top.select(F.row_number().over(Window.orderBy(largest_first)).alias("rank_no"), "*")
+
+
+def _moments_by_gaps(rows: DataFrame, series: Mapping[str, Column]) -> DataFrame:
+    """Per pattern of gaps and ordered pair that it leaves complete: ``n``, each side's moments and their covariance."""
+
+    def side(name: str) -> str:
+        return f"struct(sum({name}) AS total, var_pop({name}) AS variance, min({name}) AS low, max({name}) AS high)"
+
+    def pair(a: str, b: str) -> str:
+        covariance = f"var_pop({a})" if a == b else f"covar_pop({min(a, b)}, {max(a, b)})"
+        return f"struct('{a}' AS column_a, '{b}' AS column_b, {covariance} AS covariance)"
+
+    values = rows.select(*(finite(value).alias(name) for name, value in series.items()))
+    gaps = " + ".join(f"if({name} IS NULL, {1 << place}L, 0L)" for place, name in enumerate(series))
+    patterns = values.groupBy(F.expr(gaps)).agg(
+        F.count("*").alias("n"),
+        F.expr("map(" + ", ".join(f"'{name}', {side(name)}" for name in series) + ") AS sides"),
+        F.expr("array(" + ", ".join(pair(a, b) for a, b in product(series, repeat=2)) + ") AS pairs"),
+    )
+    pairs = patterns.selectExpr("n", "sides", "inline(pairs)")
+    sided = pairs.selectExpr("column_a", "column_b", "n", "covariance", "sides[column_a] AS a", "sides[column_b] AS b")
+    return sided.where("a.total IS NOT NULL AND b.total IS NOT NULL")

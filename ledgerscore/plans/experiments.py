@@ -24,7 +24,8 @@ def logistic_weights(labelled: DataFrame, c_value: float = 1.0) -> DataFrame:
     """The weights and objective of a logistic regression under each penalty; no rows without both classes."""
     schema = "penalty string, feature string, weight double, objective double, n_customers bigint"
     encoder = STANDARD_RECIPE.fit(labelled)
-    candidates = [LogisticCandidate(penalty, c_value) for penalty in PENALTIES]
+    # Weights that people read must have settled further than is needed to rank customers.
+    candidates = [LogisticCandidate(penalty, c_value, tolerance=1e-6, max_iterations=300) for penalty in PENALTIES]
     models = fit_classifiers(labelled, encoder, candidates)
     objectives = [candidate.objective(model) for candidate, model in zip(candidates, models)]
     both_classes = F.min(LABEL) < F.max(LABEL)

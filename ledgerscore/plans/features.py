@@ -20,7 +20,7 @@ from ledgerscore.operators.customers import (
 )
 from ledgerscore.runtime import materialize, run_concurrently
 from ledgerscore.schema import FIELD_NAMES, FIELDS, LABEL, MEASURES, Field
-from ledgerscore.sources.exports import read_exports, well_formed_payments
+from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.versions import Version, VersionedFolder, publish
 
 CENTRING_TOLERANCE = 1e-6
@@ -63,7 +63,7 @@ def build_model_matrix(
 
     The version's folder also holds the fitted state, for ``Segments.load`` and ``load_encoder``.
     """
-    labelled, segments = label_by_segment(well_formed_payments(read_exports(spark, exports_path), fields), recipe)
+    labelled, segments = label_by_segment(read_ledger(spark, exports_path, "csv", fields), recipe)
     encoder = recipe.fit(labelled)
     # The fit saw every value here. One can lack a weight only if there is a single class, and then shows null.
     strict = replace(encoder, categories=replace(encoder.categories, default=None))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.parsing import parse_integer, parse_number, parse_time
+from ledgerscore.functions.parsing import integer_sql, number_sql, time_sql
 from ledgerscore.operators.cleaning import clean_payments
 from ledgerscore.operators.ordering import sum_before
 from ledgerscore.runtime import broadcast_if_small, cached
@@ -21,15 +21,10 @@ def ingest_exports(spark: SparkSession, exports_path: str, output_path: str, fie
 
     Each run publishes the whole folder as a new version, so running again adds no rows to the current table.
     """
-    with cached(checked_for_loading(read_exports(spark, exports_path), fields)) as records:
+    with cached(check_records(read_exports(spark, exports_path), fields)) as records:
         return publish(spark, output_path, payments=loaded_payments(records), quarantine=quarantined_records(records))
 
 
-def checked_for_loading(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
-    """Checked records of CSV files, lean enough to cache: only those that are set aside keep their text."""
-    return check_records(records, fields).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-
-
 def loaded_payments(records: DataFrame) -> DataFrame:
     """The cleaned payments among cached, checked records, numbered from 1 within each file as ``row_no``.
 
@@ -67,9 +62,9 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     )
     counts = values.groupBy("file_name", "place").agg(
         F.count("text").alias("n_filled"),
-        F.count(parse_integer("text")).alias("n_integer"),
-        F.count(parse_number("text")).alias("n_number"),
-        F.count(parse_time("text")).alias("n_time"),
+        F.count(F.expr(integer_sql("text"))).alias("n_integer"),
+        F.count(F.expr(number_sql("text"))).alias("n_number"),
+        F.count(F.expr(time_sql("text"))).alias("n_time"),
     )
     narrowest = """
         CASE n_filled WHEN 0 THEN 'string'

@@ -10,7 +10,7 @@ from ledgerscore.functions.numeric import log_magnitude, magnitude
 from ledgerscore.operators import categories, correlation, distributions, quantiles, structure, volumes
 from ledgerscore.runtime import cached, materialize, run_concurrently
 from ledgerscore.schema import FIELDS, Field
-from ledgerscore.sources.exports import read_exports, well_formed_payments
+from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.versions import Version, VersionedFolder
 
 # What the profile looks at. Country and pricing strategy are numbers that are also counted as categories.
@@ -32,7 +32,7 @@ def correlated_series() -> dict[str, Column]:
 
 def profile_exports(spark: SparkSession, exports_path: str, output_path: str, fields: Sequence[Field] = FIELDS) -> Version:
     """Profile the well-formed records of a folder of CSV exports, uncleaned."""
-    return profile_payments(well_formed_payments(read_exports(spark, exports_path), fields), output_path)
+    return profile_payments(read_ledger(spark, exports_path, "csv", fields), output_path)
 
 
 def profile_payments(payments: DataFrame, output_path: str) -> Version:
@@ -55,7 +55,7 @@ def profile_payments(payments: DataFrame, output_path: str) -> Version:
 def _structure(payments: DataFrame) -> dict[str, DataFrame]:
     gaps = materialize(structure.missing_values(payments))
     return {
-        "first_records": structure.first_payments(payments),
+        "first_payments": structure.first_payments(payments),
         "table_overview": structure.overview(payments),
         "column_types": gaps.select("column_name", "column_type", "n_filled"),
         "missing_report": gaps,

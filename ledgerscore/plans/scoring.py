@@ -10,8 +10,8 @@ from ledgerscore.models.risk_model import SCORE_COLUMNS, SCORE_SCHEMA, RiskModel
 from ledgerscore.models.storage import load_model
 from ledgerscore.runtime import broadcast_if_small, cached, run_concurrently
 from ledgerscore.schema import FIELDS, Field
+from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.requests import OK, check_requests, distinct_requests, refusals, request_payments
-from ledgerscore.sources.tables import read_as
 from ledgerscore.sources.versions import KeyedTable, Version, VersionedFolder, publish
 
 REPLIES_SCHEMA = f"request_id bigint, status string, customer_id string, {SCORE_SCHEMA}"
@@ -21,7 +21,7 @@ def score_ledger(
     spark: SparkSession, payments_path: str, model_path: str, output_path: str, family: str | None = None
 ) -> Version:
     """Score every customer of a Parquet ledger with the model saved at ``model_path``; see ``load_model``."""
-    return score_payments(read_as(spark, payments_path, "payments"), load_model(spark, model_path, family), output_path)
+    return score_payments(read_ledger(spark, payments_path), load_model(spark, model_path, family), output_path)
 
 
 def score_payments(payments: DataFrame, model: RiskModel, output_path: str) -> Version:

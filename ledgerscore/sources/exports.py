@@ -4,14 +4,15 @@ All three ways give *text records*: the sixteen fields as text, null where missi
 and ``line_text``. ``check_records`` types them and says of each whether it can be loaded.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.errors import MissingInputError
-from ledgerscore.functions.columns import evaluated_once
-from ledgerscore.functions.parsing import parse_as
+from ledgerscore.errors import InvalidInputError, MissingInputError
+from ledgerscore.functions.columns import with_costly_columns
+from ledgerscore.functions.parsing import parse_sql
 from ledgerscore.runtime import broadcast_if_small
 from ledgerscore.schema import FIELD_NAMES, FIELDS, REQUIRED_FIELDS, Field
 from ledgerscore.sources import files
@@ -42,8 +43,11 @@ _FITTING_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(FIELDS) - 1}}}\z"
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The text records of a CSV file or a folder of them, with ``file_name`` and ``row_seq``."""
     rows = spark.read.options(**_DIALECT).csv(files.require(spark, path, "CSV exports"), _TEXT_SCHEMA, header=True)
-    if not rows.inputFiles():
+    names = Counter(file.rpartition("/")[2] for file in rows.inputFiles())
+    if not names:
         raise MissingInputError(f"No CSV exports at {path}")
+    if repeated := sorted(name for name, count in names.items() if count > 1):
+        raise InvalidInputError(f"Exports are ordered by name, but several at {path} are called {repeated[0]}")
     return with_input_order(_file_records(rows))
 
 
@@ -75,7 +79,7 @@ def archived_records(lines: DataFrame) -> DataFrame:
     """
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     body = lines.where("line_text <> ''").join(broadcast_if_small(headers), ["file_name", "line_no"], "left_anti")
-    split = body.withColumn("split", evaluated_once(F.from_csv("line_text", _TEXT_SCHEMA, _DIALECT)))
+    split = with_costly_columns(body, split=F.from_csv("line_text", _TEXT_SCHEMA, _DIALECT))
     place = ["file_name", "line_no", "line_text"]
     return split.select(*place, "split.*").select(
         *place, F.struct("file_name", "line_no").alias("row_seq"), *_text_columns()
@@ -85,18 +89,23 @@ def archived_records(lines: DataFrame) -> DataFrame:
 def check_records(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """Type the fields of text records and add the ``reason`` against loading one, null if there is none.
 
-    ``column_name`` is the leftmost field that gives the reason.
+    ``column_name`` is the leftmost field that gives the reason. Only a record with a reason keeps its
+    ``line_text``; where the original is not at hand, it is written out again from the fields.
     """
-    converted = [field for field in fields if field.type != "string"]
-    typed = records.withColumns({f"has_{field.name}": F.isnotnull(field.name) for field in converted}).withColumns(
-        {field.name: parse_as(field.name, field.type) for field in converted}
-    )
-    unreadable = _first_name({field.name: f"has_{field.name} AND {field.name} IS NULL" for field in converted})
+    converted = {field.name: field.type for field in fields if field.type != "string"}
+    texts = {name: f"{name}_text" for name in converted}
+    values = {name: F.expr(parse_sql(texts[name], kind)) for name, kind in converted.items()}
+    typed = with_costly_columns(records.withColumnsRenamed(texts), **values)
+    unreadable = _first_name({name: f"{text} IS NOT NULL AND {name} IS NULL" for name, text in texts.items()})
     absent = _first_name({name: f"{name} IS NULL" for name in REQUIRED_FIELDS})
     bad_shape = F.col("bad_shape")
     reason = F.when(bad_shape, BAD_SHAPE).when(unreadable.isNotNull(), BAD_VALUE).when(absent.isNotNull(), INCOMPLETE)
-    verdict = {"reason": evaluated_once(reason), "column_name": F.when(~bad_shape, F.coalesce(unreadable, absent))}
-    return typed.withColumns(verdict).drop("bad_shape", *(f"has_{field.name}" for field in converted))
+    rewritten = F.to_csv(F.struct(*(texts.get(name, name) for name in FIELD_NAMES)), _QUOTING)
+    details = {
+        "column_name": F.when(~bad_shape, F.coalesce(unreadable, absent)),
+        "line_text": F.when(F.isnotnull("reason"), F.coalesce("line_text", rewritten)),
+    }
+    return typed.withColumn("reason", reason).withColumns(details).drop("bad_shape", *texts.values())
 
 
 def is_malformed() -> Column:
@@ -110,15 +119,16 @@ def well_formed_payments(records: DataFrame, fields: Sequence[Field] = FIELDS) -
 
 
 def _file_records(rows: DataFrame) -> DataFrame:
-    """The parser keeps a line's text only if its field count is off; other lines are written out again."""
-    line_text = F.coalesce(_ODD_LINE, F.to_csv(F.struct(*_WIRE_NAMES), _QUOTING)).alias("line_text")
+    """The parser hands over a line's text only if its field count is off."""
     block_start = F.col("_metadata.file_block_start").alias("block_start")
-    return rows.select(_file_name(), block_start, line_text, *_text_columns())
+    return rows.select(_file_name(), block_start, F.col(_ODD_LINE).alias("line_text"), *_text_columns())
 
 
 def _file_name() -> Column:
     """Spark reports names with percent escapes, but leaves a plus sign, which the decoder would take for a space."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
 def _text_columns() -> list[Column]:

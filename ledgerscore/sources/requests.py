@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.columns import evaluated_once
-from ledgerscore.functions.parsing import parse_as
+from ledgerscore.functions.columns import with_costly_columns
+from ledgerscore.functions.parsing import parse_sql
 from ledgerscore.schema import FIELDS, Field
 
 # A request's status. One item that is not valid makes the whole request invalid.
@@ -20,36 +20,28 @@ REFUSALS_SCHEMA = (
     "request_id bigint, received_at timestamp, reason string, n_items bigint, n_bad_items bigint, payload string"
 )
 
-_NUMERIC_TYPES = ("bigint", "double")
-_END_MARK = "end of payload"
+# Spark's JSON parsers ignore whatever follows the first value. Wrapping the payload makes them read it to its end.
+_WRAPPED_PAYLOAD = """concat('{"body":', payload, ',"is_whole":true}')"""
+_LIKE_OTHER_JSON = r"r'^(?:[{\[]|true$|false$|-?\d[\d.eE+-]*$)'"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 
 def check_requests(requests: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """Add ``status``, ``n_items``, ``n_bad_items`` and the typed ``items``, in which a faulty field is null.
 
-    This works row by row, on a table or a stream, and parses each payload once.
+    This works row by row, on a table or a stream.
     """
-    # Of all JSON values only strings convert to binary, which refuses a number in a text field.
-    as_sent = {field.wire_name: "string" if field.type in _NUMERIC_TYPES else "binary" for field in fields}
-
-    def typed(item: Column) -> Column:
-        return F.struct(*(parse_as(item[wire].cast("string"), kind).alias(name) for name, wire, kind in fields))
-
+    typed = ", ".join(f"{parse_sql(f'item.{wire_name}', kind)} AS {name}" for name, wire_name, kind in fields)
     is_faulty = " OR ".join(f"item.{field.name} IS NULL" for field in fields)
     n_items, n_bad_items = F.col("n_items"), F.col("n_bad_items")
     status = F.when(n_items.isNull(), MALFORMED).when(n_items == 0, EMPTY).when(n_bad_items > 0, INVALID).otherwise(OK)
-    return (
-        _with_sent_items(requests, as_sent)
-        .withColumn("items", evaluated_once(F.transform("sent", typed)))
-        .withColumns(
-            {
-                "n_items": F.array_size("items").cast("bigint"),
-                "n_bad_items": evaluated_once(F.expr(f"bigint(array_size(filter(items, item -> {is_faulty})))")),
-            }
-        )
-        .withColumn("status", status)
-        .drop("sent")
+    items = F.expr(f"transform(texts, item -> struct({typed}))")
+    counted = with_costly_columns(
+        with_costly_columns(_with_item_texts(requests, fields), items=items).drop("texts"),
+        n_items=F.expr("bigint(array_size(items))"),
+        n_bad_items=F.expr(f"bigint(array_size(filter(items, item -> {is_faulty})))"),
     )
+    return counted.withColumn("status", status)
 
 
 def distinct_requests(checked: DataFrame) -> DataFrame:
@@ -84,7 +76,7 @@ def field_faults(checked: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFr
     Only invalid requests are parsed a second time, to see what stood where typing found nothing.
     """
     invalid = checked.where(F.col("status") == INVALID).select("request_id", "payload", "items")
-    sent = _with_sent_items(invalid, {field.wire_name: "variant" for field in fields})
+    sent = invalid.withColumn("sent", F.expr(_variant_items_sql({field.wire_name: "variant" for field in fields})))
     items = sent.selectExpr("request_id", "posexplode(arrays_zip(sent, items)) AS (item_no, item)")
     problems = items.selectExpr("request_id", "item_no", *map(_problem_sql, fields))
     faults = problems.unpivot(["request_id", "item_no"], None, "field_name", "problem")
@@ -101,14 +93,32 @@ def _problem_sql(field: Field) -> str:
              ELSE 'bad_type' END AS {field.wire_name}"""
 
 
-def _with_sent_items(requests: DataFrame, member_types: Mapping[str, str]) -> DataFrame:
-    """Add ``sent``, the list of items with the given members; null unless the payload is an object with that list.
+def _with_item_texts(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add ``texts``: the items with each member of an allowed JSON type as text, or null without a list of items.
 
-    Spark's parser ignores whatever follows the first JSON value. To notice it, the payload is parsed as
-    the first element of an array whose second element must be the end mark.
+    ``from_json`` is quick, but reads the number 5 like the string "5" and gives up on an item that is no
+    object. A payload that leaves such a doubt is read again as a variant, which costs three times as much.
+    There only strings convert to binary, and that refuses a number in a text field.
     """
-    members = ", ".join(f"{name}: {kind}" for name, kind in member_types.items())
-    document = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("document", "$[1]", "string") == _END_MARK
-    items = F.try_variant_get("document", "$[0].transactions", f"array<struct<{members}>>")
-    return requests.withColumn("document", document).withColumn("sent", F.when(is_whole, items)).drop("document")
+    as_text = {field.wire_name: "string" for field in fields}
+    text_members = [field.wire_name for field in fields if field.type == "string"]
+    exact = as_text | dict.fromkeys(text_members, "binary")
+    schema = f"body struct<transactions: {_items_type(as_text)}>, is_whole boolean, unread string"
+    maybe_no_string = " OR ".join(f"item.{name} RLIKE {_LIKE_OTHER_JSON}" for name in text_members)
+    texts = f"""
+        CASE WHEN quick.is_whole AND quick.unread IS NULL
+                  AND exists(quick.body.transactions, item -> {maybe_no_string}) IS NOT TRUE
+             THEN quick.body.transactions
+             ELSE cast({_variant_items_sql(exact)} AS {_items_type(as_text)}) END"""
+    quick = F.from_json(F.expr(_WRAPPED_PAYLOAD), schema, _STRICT_JSON)
+    return with_costly_columns(requests, quick=quick).withColumn("texts", F.expr(texts)).drop("quick")
+
+
+def _variant_items_sql(member_types: Mapping[str, str]) -> str:
+    is_whole = "try_variant_get(document, '$.is_whole', 'boolean')"
+    items = f"try_variant_get(document, '$.body.transactions', '{_items_type(member_types)}')"
+    return f"transform(array(try_parse_json({_WRAPPED_PAYLOAD})), document -> if({is_whole}, {items}, NULL))[0]"
+
+
+def _items_type(member_types: Mapping[str, str]) -> str:
+    return "array<struct<" + ", ".join(f"{name}: {kind}" for name, kind in member_types.items()) + ">>"

@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerscore.plans.ingest import checked_for_loading, loaded_payments, quarantined_records
+from ledgerscore.plans.ingest import loaded_payments, quarantined_records
 from ledgerscore.runtime import cached
 from ledgerscore.schema import FIELDS, Field, fields_ddl
-from ledgerscore.sources.exports import INCOMPLETE, is_malformed, watch_export_names, watch_exports, with_input_order
+from ledgerscore.sources.exports import (
+    INCOMPLETE,
+    check_records,
+    is_malformed,
+    watch_export_names,
+    watch_exports,
+    with_input_order,
+)
 from ledgerscore.sources.versions import VersionedFolder
 from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches
 
@@ -52,7 +59,7 @@ class ExportLoader:
         return VersionedFolder(self.spark, self.path)
 
     def _load(self, batch: DataFrame, number: int) -> None:
-        rows = checked_for_loading(with_input_order(batch), self.fields)
+        rows = check_records(with_input_order(batch), self.fields)
         with cached(rows), self._output.new_version(number) as version:
             records = rows.where("is_record")
             version.write(payments=loaded_payments(records), quarantine=quarantined_records(records), loads=_tally(rows))
