@@ -1,5 +1,7 @@
 """Helpers for writing column expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,17 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
+def with_sql_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace or add columns that are given as SQL. Wide formulas build much faster as text than step by step."""
+    kept = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(*(kept | {name: f"{sql} AS `{name}`" for name, sql in columns.items()}).values())
+
+
+def sql_string(text: str) -> str:
+    """SQL for exactly this text. Spelling out its bytes leaves nothing to escape."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def sql_double(number: float) -> str:
-    """SQL text for exactly this double. Wide formulas are much quicker to build as text than operator by operator."""
+    """SQL for exactly this double."""
     return f"double('{float(number)!r}')"

@@ -4,9 +4,10 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerscore.functions.columns import sql_string, with_sql_columns
 from ledgerscore.runtime import fits_broadcast, materialize, shuffle_partitions
 
 MAX_INLINE_ENTRIES = 500
@@ -37,24 +38,34 @@ class CategoryMap:
 
     def apply(self, customers: DataFrame, features: Sequence[str]) -> DataFrame:
         """Replace each of the columns ``features`` by its number."""
-        value_type = dict(self.table.dtypes)["value"]
-        default = F.lit(self.default).cast(value_type)
         if self.entries is not None:
-            numbers = {name: F.coalesce(self._inline_lookup(name, value_type), default) for name in features}
-            return customers.withColumns(numbers)
+            return with_sql_columns(customers, {name: self._or_default(self._inline_sql(name)) for name in features})
         if not self.can_broadcast:
             customers = materialize(customers)
         encoded = customers
         for name in features:
-            joined = self._broadcast_join(encoded, name) if self.can_broadcast else self._salted_join(encoded, name, customers)
-            encoded = joined.withColumn(name, F.coalesce("_value", default)).select(*customers.columns)
+            if self.can_broadcast:
+                joined = self._broadcast_join(encoded, name)
+            else:
+                joined = self._salted_join(encoded, name, customers)
+            encoded = joined.withColumn(name, F.expr(self._or_default("_value"))).select(*customers.columns)
         return encoded
 
-    def _inline_lookup(self, feature: str, value_type: str) -> Column:
+    @property
+    def _value_type(self) -> str:
+        return dict(self.table.dtypes)["value"]
+
+    def _constant_sql(self, number: float | int | None) -> str:
+        return "NULL" if number is None else f"{self._value_type}('{number!r}')"
+
+    def _or_default(self, value_sql: str) -> str:
+        return f"coalesce({value_sql}, {self._constant_sql(self.default)})"
+
+    def _inline_sql(self, feature: str) -> str:
         numbers = {entry.category: entry.value for entry in self.entries if entry.feature == feature}
-        of_null = numbers.pop(None, None)
-        known = F.from_json(F.lit(json.dumps(numbers)), f"map<string, {value_type}>")
-        return F.when(F.isnull(feature), of_null).otherwise(F.try_element_at(known, F.col(feature).cast("string")))
+        of_null = self._constant_sql(numbers.pop(None, None))
+        known = f"from_json({sql_string(json.dumps(numbers))}, 'map<string, {self._value_type}>')"
+        return f"if({feature} IS NULL, {of_null}, try_element_at({known}, string({feature})))"
 
     def _lookup(self, feature: str) -> DataFrame:
         return self.table.where(F.col("feature") == feature).selectExpr("category AS _category", "value AS _value")

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.columns import sql_double
+from ledgerscore.functions.columns import sql_double, with_sql_columns
 from ledgerscore.models.scaling import Scaling
 from ledgerscore.models.segments import Point, Segments, distance_sql, nearest_sql
 from ledgerscore.models.training_set import as_vectors, for_light_passes
@@ -19,8 +19,10 @@ from ledgerscore.schema import DEFAULT_SEED, RFM
 N_SEGMENTS = 3
 MAX_ITERATIONS = 300
 
-# Both in standard deviations: the movement at which centres have settled, and the squared distance that is only rounding.
+# Centres have settled when they move by less than this many standard deviations.
 TOLERANCE = 1e-3
+
+# A squared distance this small is only rounding.
 SAME_POINT = 1e-24
 
 
@@ -101,18 +103,21 @@ class SegmentFitter:
             centres = self._settle(dict(enumerate([*(centres[number] for number in sorted(members)), worst.farthest])))
 
     def _settle(self, centres: Mapping[int, Point]) -> Mapping[int, Point]:
-        """Lloyd's iteration until no customer changes cluster, which MLlib's DataFrame API cannot start from given centres.
+        """Lloyd's iteration until no customer changes cluster; gives the centres of the last assignment.
 
-        Gives the centres of the last assignment. A centre without members stays where it is.
+        MLlib's DataFrame API cannot start from given centres. A centre without members stays where it is.
         """
         previous = None
+        n_moved = F.expr("count_if(cluster_no <> was_in) AS n_moved")
+        mean = F.array(*map(F.avg, RFM)).alias("mean")
         for _ in range(MAX_ITERATIONS - 1):
-            placed = self._place(self._place(self._points, previous or centres, "was_in"), centres, "cluster_no")
-            moved = F.expr("count_if(cluster_no <> was_in) AS n_moved")
-            clusters = placed.groupBy("cluster_no").agg(moved, F.array(*map(F.avg, RFM)).alias("mean")).collect()
+            placed_before = self._place(self._points, previous or centres, "was_in")
+            placed = self._place(placed_before, centres, "cluster_no")
+            clusters = placed.groupBy("cluster_no").agg(n_moved, mean).collect()
             if previous and not any(cluster.n_moved for cluster in clusters):
                 break
-            previous, centres = centres, {**centres, **{cluster.cluster_no: tuple(cluster.mean) for cluster in clusters}}
+            means = {cluster.cluster_no: tuple(cluster.mean) for cluster in clusters}
+            previous, centres = centres, {**centres, **means}
         return centres
 
     def _members(self, centres: Mapping[int, Point]) -> dict[int, Members]:
@@ -136,7 +141,6 @@ class SegmentFitter:
             number: distance_sql([f"centres[{len(RFM) * place + axis}]" for axis in range(len(RFM))], self._spreads)
             for place, number in enumerate(centres)
         }
-        kept = [column for column in points.columns if column != "distance"]
-        return points.selectExpr("*", f"explode(array(array({coordinates}))) AS centres").selectExpr(
-            *kept, f"{nearest_sql(distances)} AS {name}", f"array_min(array({', '.join(distances.values())})) AS distance"
-        )
+        nearest = {name: nearest_sql(distances), "distance": f"array_min(array({', '.join(distances.values())}))"}
+        beside_centres = points.selectExpr("*", f"explode(array(array({coordinates}))) AS centres")
+        return with_sql_columns(beside_centres, nearest).drop("centres")

@@ -1,4 +1,4 @@
-"""From customer features to model inputs: what to learn (``FeatureRecipe``) and what was learned (``FeatureEncoder``)."""
+"""From customer features to model inputs: a recipe says what to learn, and an encoder holds what was learned."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -43,9 +43,10 @@ class FeatureEncoder:
         """Replace the features by model inputs and keep all other columns. A gap in a custom one counts as its mean."""
         if self.stages:
             customers = self.stages.transform(customers)
-        custom = [name for name in self.features if name not in FEATURES]
-        filled = customers.withColumns({name: F.coalesce(finite(name), F.lit(self.scaling.means[name])) for name in custom})
-        return self.scaling.apply(self.categories.apply(filled, [name for name in CATEGORIES if name in self.features]))
+        means = self.scaling.means
+        custom = {name: F.coalesce(finite(name), F.lit(means[name])) for name in self.features if name not in FEATURES}
+        categories = [name for name in CATEGORIES if name in self.features]
+        return self.scaling.apply(self.categories.apply(customers.withColumns(custom), categories))
 
 
 @dataclass(frozen=True)

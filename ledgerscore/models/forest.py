@@ -104,8 +104,8 @@ class Forest:
         rows = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
         if not rows.is_unique:
             raise InvalidModelError("A tree of the forest has two nodes with one number")
-        sides = [rows.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", side]])) for side in ("left_no", "right_no")]
-        children = np.where(nodes.is_leaf.to_numpy()[:, None], np.arange(len(nodes))[:, None], np.column_stack(sides))
+        named = [pd.MultiIndex.from_frame(nodes[["tree_no", side]]) for side in ("left_no", "right_no")]
+        children = np.column_stack([np.where(nodes.is_leaf, nodes.index, rows.get_indexer(side)) for side in named])
         if (children < 0).any():
             raise InvalidModelError("A node of the forest names a child that is missing")
         return children

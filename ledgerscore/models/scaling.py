@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscore.functions.columns import sql_double
+from ledgerscore.functions.columns import sql_double, with_sql_columns
 from ledgerscore.runtime import small_table
 
 
@@ -39,10 +39,10 @@ class Scaling:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each of the columns by ``(value - mean) / spread``."""
         scaled = {
-            name: f"(`{name}` - {sql_double(mean)}) / {sql_double(self.spreads[name])} AS `{name}`"
+            name: f"(`{name}` - {sql_double(mean)}) / {sql_double(self.spreads[name])}"
             for name, mean in self.means.items()
         }
-        return rows.selectExpr(*{**{name: f"`{name}`" for name in rows.columns}, **scaled}.values())
+        return with_sql_columns(rows, scaled)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The scaling as rows of ``feature``, ``mean_value`` and ``spread``."""

@@ -22,30 +22,32 @@ Point = tuple[float, float, float]
 
 def distance_sql(centre: Sequence[str], spreads: Point) -> str:
     """SQL for a customer's squared distance to a centre whose coordinates are SQL too, in units of ``spreads``."""
-    return " + ".join(f"pow(({axis} - {at}) / {sql_double(spread)}, 2)" for axis, at, spread in zip(RFM, centre, spreads))
+    steps = [f"({axis} - {at}) / {sql_double(spread)}" for axis, at, spread in zip(RFM, centre, spreads)]
+    return " + ".join(f"pow({step}, 2)" for step in steps)
 
 
 def nearest_sql(distances: Mapping[int, str]) -> str:
     """SQL for the number of the smallest distance; a tie goes to the lowest number."""
     if len(distances) < 2:
         return f"bigint({next(iter(distances), 'NULL')})"
-    least = f"least({', '.join(distances.values())})"
     *others, last = sorted(distances)
-    return "CASE " + " ".join(f"WHEN {distances[number]} = {least} THEN {number}L" for number in others) + f" ELSE {last}L END"
+    branches = " ".join(f"WHEN {distances[number]} THEN {number}L" for number in others)
+    return f"CASE least({', '.join(distances.values())}) {branches} ELSE {last}L END"
 
 
 @dataclass(frozen=True)
 class Segments:
     """Centres by cluster number, in days, payments and money, and the scaling under which they were fitted.
 
-    Recency is counted from ``snapshot``, in epoch microseconds.
+    Recency is counted from ``snapshot``, in epoch microseconds. The ``means`` only serve to state centres
+    as z-scores, and stored segments may lack them.
     """
 
     snapshot: int | None
     centres: Mapping[int, Point]
     high_risk: frozenset[int]
     spreads: Point
-    means: Point | tuple[None, None, None]
+    means: Point | tuple[None, None, None] = (None, None, None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Segments":

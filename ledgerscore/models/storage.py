@@ -23,10 +23,10 @@ from ledgerscore.models.forest import FOREST, Forest
 from ledgerscore.models.logistic import INTERCEPT, LOGISTIC, Logistic
 from ledgerscore.models.risk_model import Classifier, RiskModel
 from ledgerscore.models.scaling import Scaling
-from ledgerscore.runtime import map_concurrently, small_table
+from ledgerscore.runtime import small_table
 from ledgerscore.schema import FEATURES
 from ledgerscore.sources import files
-from ledgerscore.sources.tables import SCHEMAS, collect_table, read_table, table_path, write_table
+from ledgerscore.sources.tables import SCHEMAS, collect_table, read_table, table_path, write_tables
 
 FAMILIES = (LOGISTIC, FOREST)
 
@@ -83,14 +83,14 @@ def load_encoder(spark: SparkSession, folder: str) -> FeatureEncoder:
 
 
 def _save(encoder: FeatureEncoder, classifier: Classifier | None, folder: str) -> None:
-    tables = _tables(encoder, classifier)
-    map_concurrently(encoder.categories.table.sparkSession, lambda name: write_table(tables[name], folder, name), tables)
+    spark = encoder.categories.table.sparkSession
+    write_tables(spark, folder, _tables(spark, encoder, classifier))
     if encoder.stages:
         encoder.stages.save(f"{folder}/{_STAGES}")
 
 
-def _tables(encoder: FeatureEncoder, classifier: Classifier | None) -> dict[str, DataFrame]:
-    spark, scaling = encoder.categories.table.sparkSession, encoder.scaling
+def _tables(spark: SparkSession, encoder: FeatureEncoder, classifier: Classifier | None) -> dict[str, DataFrame]:
+    scaling = encoder.scaling
     weights = classifier.weights if isinstance(classifier, Logistic) else {}
     features = [(name, scaling.means[name], scaling.spreads[name], weights.get(name)) for name in encoder.features]
     if isinstance(classifier, Logistic):

@@ -64,9 +64,10 @@ def top_categories(counts: DataFrame, n_values: int = TOP_CATEGORIES) -> DataFra
 
 
 def unseen_categories(payments: DataFrame, known: DataFrame) -> DataFrame:
-    """Category values that the ``known`` pairs of feature and category lack, with the payments and scores they touch."""
+    """Values missing from the ``known`` pairs of feature and category, with the payments and scores they touch."""
     keys = ["feature", "category"]
-    seen = aggregate_by_category(clean_payments(payments), CATEGORIES, n_rows=F.count("*"), first_seen=F.min("start_time"))
+    usable = clean_payments(payments)
+    seen = aggregate_by_category(usable, CATEGORIES, n_rows=F.count("*"), first_seen=F.min("start_time"))
     scored = aggregate_by_category(last_categories(payments), CATEGORIES, n_scored=F.count("*"))
     unseen = seen.where(F.isnotnull("category")).join(known, keys, "left_anti")
     return unseen.join(scored, keys, "left").select(

@@ -23,12 +23,12 @@ def correlation_matrix(rows: DataFrame, series: Mapping[str, Column]) -> DataFra
         f"{side}_offset": F.col(f"{side}.total") / n - F.sum(f"{side}.total").over(same_pair) / F.sum(n).over(same_pair)
         for side in ("a", "b")
     }
-    coefficient = """
-        CASE WHEN min(a.low) < max(a.high) AND min(b.low) < max(b.high) THEN
-            if(column_a = column_b, 1D, greatest(-1D, least(1D, try_divide(
-                sum(n * (covariance + a_offset * b_offset)),
-                sqrt(sum(n * (a.variance + a_offset * a_offset))) * sqrt(sum(n * (b.variance + b_offset * b_offset)))))))
-        END"""
+    products = "sum(n * (covariance + a_offset * b_offset))"
+    a_squares, b_squares = (f"sum(n * ({side}.variance + pow({side}_offset, 2)))" for side in ("a", "b"))
+    pearson = f"try_divide({products}, sqrt({a_squares}) * sqrt({b_squares}))"
+    coefficient = f"""
+        CASE WHEN min(a.low) < max(a.high) AND min(b.low) < max(b.high)
+             THEN if(column_a = column_b, 1D, greatest(-1D, least(1D, {pearson}))) END"""
     every_pair = small_table(rows.sparkSession, product(series, repeat=2), "column_a string, column_b string")
     return (
         _moments_by_gaps(rows, series)

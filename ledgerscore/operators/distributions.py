@@ -45,7 +45,8 @@ def histogram(rows: DataFrame, value: Column, n_bins: int = HISTOGRAM_BINS) -> D
     every_bin = spark.range(1, n_bins + 1, numPartitions=1).selectExpr("id AS bin_no", "0 AS n")
     counts = placed.unionByName(every_bin).groupBy("bin_no").agg(F.sum("n").alias("n_rows"))
     bin_no = F.col("bin_no")
-    return counts.select(bin_no.cast("int"), edge(bin_no - 1).alias("bin_low"), edge(bin_no).alias("bin_high"), "n_rows")
+    edges = edge(bin_no - 1).alias("bin_low"), edge(bin_no).alias("bin_high")
+    return counts.select(bin_no.cast("int"), *edges, "n_rows")
 
 
 def density_curves(

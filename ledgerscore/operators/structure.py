@@ -1,9 +1,10 @@
 """The size and shape of a raw ledger: its first rows, its gaps and its distinct values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerscore.functions.calendar import utc_date
 from ledgerscore.functions.numeric import percent
@@ -14,6 +15,12 @@ from ledgerscore.schema import FIELD_NAMES
 SKETCH_PRECISION = 14
 
 
+def numeric_columns(rows: DataFrame, among: Iterable[str] | None = None) -> list[str]:
+    """The columns that hold numbers: all of them, or those ``among`` some names, which need not all exist."""
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return numeric if among is None else [name for name in among if name in numeric]
+
+
 def first_payments(payments: DataFrame, n_rows: int = 5) -> DataFrame:
     """The first payments in input order, numbered from 1. Each task passes on only its own first ``n_rows``."""
     first = payments.orderBy("row_seq").limit(n_rows)
@@ -65,9 +72,8 @@ def estimate_distinct_values(payments: DataFrame, columns: Sequence[str]) -> Dat
     months = payments.groupBy(F.trunc(utc_date("start_time"), "month").alias("month"))
     periods = F.array_compact(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
     sketches = months.agg(F.array(*entries).alias("entries")).select(F.explode(periods).alias("period"), "entries")
-    even_if_empty = small_table(
-        payments.sparkSession, [("all", name, 0) for name in columns], "period string, column_name string, n_filled bigint"
-    )
+    schema = "period string, column_name string, n_filled bigint"
+    even_if_empty = small_table(payments.sparkSession, [("all", name, 0) for name in columns], schema)
     return (
         sketches.select("period", F.inline("entries"))
         .unionByName(even_if_empty, allowMissingColumns=True)

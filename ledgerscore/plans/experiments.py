@@ -1,23 +1,22 @@
 """Questions about the models that are answered by fitting some, without keeping them."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.risk import predicted_class
-from ledgerscore.models.encoder import STANDARD_RECIPE
+from ledgerscore.models.encoder import STANDARD_RECIPE, FeatureRecipe
 from ledgerscore.models.logistic import INTERCEPT, PENALTIES, LogisticCandidate
-from ledgerscore.models.selection import Candidate, fit_classifiers, predict_with_each
+from ledgerscore.models.selection import Candidate, fit_classifiers, fit_model
 from ledgerscore.operators.metrics import roc_auc
 from ledgerscore.operators.splitting import TEST, TRAIN, stratified_split
 from ledgerscore.runtime import map_concurrently, materialize, small_table
-from ledgerscore.schema import FEATURES, LABEL
+from ledgerscore.schema import LABEL
 
 # The features from which recency, frequency and monetary value, and so the label, can nearly be read off.
 LABEL_ECHOES = ("txn_day", "txn_month", "txn_year", "txn_count", "total_amount")
-LEAKAGE_FEATURE_SETS = {"all": FEATURES, "reduced": tuple(name for name in FEATURES if name not in LABEL_ECHOES)}
 
 
 def logistic_weights(labelled: DataFrame, c_value: float = 1.0) -> DataFrame:
@@ -50,21 +49,22 @@ def holdout_predictions(labelled: DataFrame, candidates: Mapping[str, Candidate]
     return encoder.transform(customers).select("customer_id", LABEL, "subset", *columns)
 
 
-def compare_feature_sets(labelled: DataFrame, feature_sets: Mapping[str, Sequence[str]], candidate: Candidate) -> DataFrame:
-    """The ROC-AUC on training and on held-out customers of one kind of model under each named set of features."""
+def compare_recipes(labelled: DataFrame, recipes: Mapping[str, FeatureRecipe], candidate: Candidate) -> DataFrame:
+    """The ROC-AUC on training and on held-out customers of one kind of model under each named ``recipe``."""
     spark = labelled.sparkSession
     customers = materialize(stratified_split(labelled))
     training = customers.where(F.col("subset") == TRAIN)
-    encoder = STANDARD_RECIPE.fit(training)
-    narrowed = [replace(encoder, scaling=encoder.scaling.covering(features)) for features in feature_sets.values()]
-    classifiers = map_concurrently(spark, lambda part: fit_classifiers(training, part, [candidate])[0], narrowed)
-    predictions = predict_with_each(encoder.transform(customers), classifiers, ["subset", LABEL])
-    results = roc_auc(predictions, ["model_no", "subset"]).collect()
-    aucs = {(row.model_no, row.subset): row.roc_auc for row in results}
-    n_customers = sum(row.n_risky + row.n_other for row in results if row.model_no == 0)
+
+    def predict(name: str) -> DataFrame:
+        scored = fit_model(training, candidate, recipes[name]).predict(customers)
+        return scored.selectExpr("subset", LABEL, "risk_probability AS probability").withColumn("recipe", F.lit(name))
+
+    predictions = reduce(DataFrame.unionByName, map_concurrently(spark, predict, recipes))
+    aucs = {(row.recipe, row.subset): row.roc_auc for row in roc_auc(predictions, ["recipe", "subset"]).collect()}
+    n_customers = customers.count()
     rows = [
-        (name, len(features), n_customers, aucs.get((model_no, TRAIN)), aucs.get((model_no, TEST)))
-        for model_no, (name, features) in enumerate(feature_sets.items())
+        (name, len(recipe.features), n_customers, aucs.get((name, TRAIN)), aucs.get((name, TEST)))
+        for name, recipe in recipes.items()
     ]
-    schema = "feature_set string, n_features int, n_customers bigint, train_auc double, test_auc double"
+    schema = "recipe string, n_features int, n_customers bigint, train_auc double, test_auc double"
     return small_table(spark, rows, schema)

@@ -27,9 +27,10 @@ CENTRING_TOLERANCE = 1e-6
 
 
 def build_customer_table(payments: DataFrame, output_path: str, segments: Segments | None = None) -> Version:
-    """Publish ``customers``, with each one's last payment, time parts, amount aggregates and label, and ``model_segments``.
+    """Publish as ``customers`` each customer's last payment, its time parts, their amount aggregates and label.
 
     The label comes from segments fitted to these payments, unless earlier ``segments`` are given.
+    Either way they are published too, as ``model_segments``.
     """
     spark = payments.sparkSession
     customers = summarize_customers(payments, {**AMOUNT_AGGREGATES, **ACTIVITY_AGGREGATES}, last=FIELD_NAMES)

@@ -16,7 +16,9 @@ from ledgerscore.sources.tables import read_as
 from ledgerscore.sources.versions import Version, publish
 
 
-def ingest_exports(spark: SparkSession, exports_path: str, output_path: str, fields: Sequence[Field] = FIELDS) -> Version:
+def ingest_exports(
+    spark: SparkSession, exports_path: str, output_path: str, fields: Sequence[Field] = FIELDS
+) -> Version:
     """Load a folder of CSV exports into the tables ``payments`` and ``quarantine``.
 
     Each run publishes the whole folder as a new version, so running again adds no rows to the current table.
@@ -77,7 +79,9 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_requests(spark: SparkSession, requests_path: str, output_path: str, fields: Sequence[Field] = FIELDS) -> Version:
+def split_requests(
+    spark: SparkSession, requests_path: str, output_path: str, fields: Sequence[Field] = FIELDS
+) -> Version:
     """Publish a log of scoring requests as the tables ``accepted`` and ``refused``, each request once."""
     checked = check_requests(read_as(spark, requests_path, "score_requests").distinct(), fields).drop("items")
     with cached(checked):

@@ -1,4 +1,4 @@
-"""What a model's scores mean for the book: why customers get them, where the money is, and what a switch would change."""
+"""What scores mean for the book: why customers get them, where the money is, and what a switch would change."""
 
 from itertools import product
 
@@ -65,7 +65,8 @@ def compare_bands(payments: DataFrame, encoder: FeatureEncoder, logistic: Logist
         risk_band("forest").alias("forest_band"),
         (F.col("forest") - F.col("logistic")).alias("difference"),
     )
-    every_pair = small_table(payments.sparkSession, product(RISK_BANDS, repeat=2), "logistic_band string, forest_band string")
+    schema = "logistic_band string, forest_band string"
+    every_pair = small_table(payments.sparkSession, product(RISK_BANDS, repeat=2), schema)
     return (
         bands.unionByName(every_pair, allowMissingColumns=True)
         .groupBy("logistic_band", "forest_band")

@@ -1,6 +1,6 @@
 """The first look at a raw ledger: its structure, gaps, distributions, categories, volumes and correlations."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.calendar import utc_hour
 from ledgerscore.functions.numeric import log_magnitude, magnitude
 from ledgerscore.operators import categories, correlation, distributions, quantiles, structure, volumes
-from ledgerscore.runtime import cached, materialize, run_concurrently
+from ledgerscore.runtime import cached, map_concurrently, materialize
 from ledgerscore.schema import FIELDS, Field
 from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.versions import Version, VersionedFolder
@@ -25,12 +25,15 @@ def value_series() -> dict[str, Column]:
     return {"value": magnitude("txn_value"), "log_value": log_magnitude("txn_value")}
 
 
-def correlated_series() -> dict[str, Column]:
-    """The numeric columns, the hour of the day and the fraud flag."""
-    return {name: F.col(name) for name in (*NUMERIC_COLUMNS, "fraud_result")} | {"txn_hour": utc_hour("start_time")}
+def correlated_series(payments: DataFrame) -> dict[str, Column]:
+    """The numeric columns, the fraud flag and the hour of the day. Codes that arrive as text are left out."""
+    numbers = structure.numeric_columns(payments, [*NUMERIC_COLUMNS, "fraud_result"])
+    return {name: F.col(name) for name in numbers} | {"txn_hour": utc_hour("start_time")}
 
 
-def profile_exports(spark: SparkSession, exports_path: str, output_path: str, fields: Sequence[Field] = FIELDS) -> Version:
+def profile_exports(
+    spark: SparkSession, exports_path: str, output_path: str, fields: Sequence[Field] = FIELDS
+) -> Version:
     """Profile the well-formed records of a folder of CSV exports, uncleaned."""
     return profile_payments(read_ledger(spark, exports_path, "csv", fields), output_path)
 
@@ -42,12 +45,9 @@ def profile_payments(payments: DataFrame, output_path: str) -> Version:
     """
     spark = payments.sparkSession
     with cached(payments), VersionedFolder(spark, output_path).new_version() as report:
+        # Filling the cache first keeps the sections from all parsing the input at once.
         payments.count()
-
-        def writing(section: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[], None]:
-            return lambda: report.write(**section(payments))
-
-        run_concurrently(spark, *map(writing, _SECTIONS))
+        map_concurrently(spark, lambda section: report.write(**section(payments)), _SECTIONS)
         report.write(summary=_summary(report))
     return report
 
@@ -63,7 +63,7 @@ def _structure(payments: DataFrame) -> dict[str, DataFrame]:
 
 
 def _numeric_summary(payments: DataFrame) -> dict[str, DataFrame]:
-    return {"describe_numeric": quantiles.describe(payments, _only_numbers(payments, NUMERIC_COLUMNS))}
+    return {"describe_numeric": quantiles.describe(payments, structure.numeric_columns(payments, NUMERIC_COLUMNS))}
 
 
 def _histograms(payments: DataFrame) -> dict[str, DataFrame]:
@@ -99,20 +99,13 @@ def _volumes(payments: DataFrame) -> dict[str, DataFrame]:
 
 
 def _correlations(payments: DataFrame) -> dict[str, DataFrame]:
-    series = correlated_series()
-    matrix = correlation.correlation_matrix(payments, {name: series[name] for name in _only_numbers(payments, series)})
-    matrix = materialize(matrix)
+    matrix = materialize(correlation.correlation_matrix(payments, correlated_series(payments)))
     return {"correlation_matrix": matrix, "top_correlations": correlation.top_correlations(matrix)}
 
 
 _SECTIONS = (_structure, _numeric_summary, _histograms, _densities, _box_plot, _categories, _volumes, _correlations)
 
 
-def _only_numbers(payments: DataFrame, names: Sequence[str]) -> list[str]:
-    """Leave out category codes that this sender writes as text."""
-    return [name for name in names if dict(payments.dtypes).get(name) != "string"]
-
-
 def _summary(report: Version) -> DataFrame:
     gaps = report.read("missing_report").selectExpr(
         "column_name", "n_filled + n_missing AS n_rows", "n_missing", "missing_percent"

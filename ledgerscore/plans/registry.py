@@ -38,14 +38,15 @@ class ModelRegistry:
         back with ``accepted`` and ``model_version``.
         """
         log = VersionedFolder(self.spark, self.path)
-        # Claiming the number before reading makes the later of two simultaneous callers fail instead of reusing versions.
+        # With the number taken before reading, the later of two simultaneous callers fails and no version is reused.
         number = log.next_number()
         known = self.entries()
         judged = runs.withColumn("accepted", F.coalesce(F.col("roc_auc") > acceptance_auc, F.lit(False)))
         fresh = judged.where("accepted").join(known, "run_id", "left_anti")
         if not fresh.isEmpty():
             last_version = known.agg(F.zeroifnull(F.max("model_version"))).scalar()
-            model_version = (last_version + F.row_number().over(Window.orderBy("started_at", "run_id"))).alias("model_version")
+            oldest_first = Window.orderBy("started_at", "run_id")
+            model_version = (last_version + F.row_number().over(oldest_first)).alias("model_version")
             with log.new_version(number) as version:
                 version.write(entries=fresh.select(model_version, "run_id", "model_family", "roc_auc", "model_path"))
         return judged.join(self.entries().select("run_id", "model_version"), "run_id", "left")

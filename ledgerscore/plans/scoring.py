@@ -40,10 +40,13 @@ def replies(requests: DataFrame, model: RiskModel) -> DataFrame:
     answer = F.min_by(F.struct("customer_id", *SCORE_COLUMNS), "last_item_no").alias("answer")
     answers = score_request_customers(requests, model).groupBy("request_id").agg(answer)
     refused = requests.where(F.col("status") != OK).select("request_id", "status")
-    return answers.select("request_id", F.lit(OK).alias("status"), "answer.*").unionByName(refused, allowMissingColumns=True)
+    accepted = answers.select("request_id", F.lit(OK).alias("status"), "answer.*")
+    return accepted.unionByName(refused, allowMissingColumns=True)
 
 
-def answer_requests(requests: DataFrame, model: RiskModel, output_path: str, fields: Sequence[Field] = FIELDS) -> Version:
+def answer_requests(
+    requests: DataFrame, model: RiskModel, output_path: str, fields: Sequence[Field] = FIELDS
+) -> Version:
     """Publish the replies to a log of requests as JSON lines (see ``read_replies``) and the table ``refused``."""
     spark = requests.sparkSession
     checked = distinct_requests(check_requests(requests, fields))

@@ -21,7 +21,10 @@ _CLUSTERS_SCHEMA = (
 
 
 def fit_segments(payments: DataFrame, output_path: str, n_segments: int = N_SEGMENTS) -> Version:
-    """Fit segments to a ledger and publish them as ``model_segments``, with their description as ``clusters``."""
+    """Fit segments to a ledger and publish them as ``model_segments``, with their description as ``clusters``.
+
+    The last segment, whose centre has the highest recency, is the high-risk one.
+    """
     spark = payments.sparkSession
     fit = SegmentFitter(materialize(customer_activity(payments))).fit(n_segments)
     segments = replace(fit.segments, high_risk=frozenset(sorted(fit.members)[-1:]))
@@ -30,7 +33,7 @@ def fit_segments(payments: DataFrame, output_path: str, n_segments: int = N_SEGM
 
 
 def refit_segments(payments: DataFrame, stored: Segments, output_path: str) -> Version:
-    """Publish stored segments moved to today's ledger as ``model_segments``, with each customer's place as ``members``."""
+    """Move stored segments to today's ledger. Publishes ``model_segments`` and the customers' places as ``members``."""
     spark = payments.sparkSession
     activity = materialize(customer_activity(payments))
     segments = SegmentFitter(activity).refit(stored.centres).segments

@@ -8,7 +8,7 @@ from ledgerscore.operators import customers, rfm
 from ledgerscore.plans import features, segmentation
 from ledgerscore.runtime import scratch_folder
 from ledgerscore.schema import LABEL, RFM
-from ledgerscore.sources.tables import read_table
+from ledgerscore.sources.tables import read_table, read_tables
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def last_payment_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable payment with its calendar parts and its customer's amount aggregates and label."""
-    return customers.enrich_payments(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "risk_labels"))
+    return customers.enrich_payments(*read_tables(spark, data_dir, "payments", "risk_labels"))
 
 
 def build_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:

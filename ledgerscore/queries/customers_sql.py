@@ -4,16 +4,16 @@ from ledgerscore.queries.shared_sql import CUSTOMER_FEATURES, FIELDS, USABLE, da
 
 _RFM = "recency, frequency, monetary"
 _AMOUNT_STATS = "total_amount, average_amount, txn_count, std_amount"
-_RFM_AGGREGATES = (
-    f"{days_between('max(start_time)', 'snapshot_time')} AS recency, count(*) AS frequency, sum(abs(amount)) AS monetary"
-)
+_RECENCY = days_between("max(start_time)", "snapshot_time")
+_RFM_AGGREGATES = f"{_RECENCY} AS recency, count(*) AS frequency, sum(abs(amount)) AS monetary"
 _STORED_SNAPSHOT = "(SELECT make_timestamp(epoch_us(min(snapshot_time))) AS snapshot_time FROM model_segments)"
 
 
 def _nearest_segment(source: str, keys: str) -> str:
     distance = each("pow((@ - @_centre) / @_spread, 2)", _RFM, " + ")
     return f"""
-    SELECT points.*, cluster_no, high_risk FROM ({source}) points, (SELECT * EXCLUDE (snapshot_time) FROM model_segments)
+    SELECT points.*, cluster_no, high_risk
+    FROM ({source}) points, (SELECT * EXCLUDE (snapshot_time) FROM model_segments)
     QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {distance}, cluster_no) = 1"""
 
 
@@ -27,7 +27,8 @@ SCALE_RFM = f"SELECT customer_id, {each(z_score('@') + ' AS @_z', _RFM)} FROM ({
 RFM_MONTHLY_BACKFILL = f"""
 WITH {USABLE},
 snapshots AS (SELECT DISTINCT date_trunc('month', start_time) + INTERVAL 1 MONTH AS snapshot_time FROM usable)
-SELECT snapshot_time, customer_id, {_RFM_AGGREGATES} FROM usable JOIN snapshots ON start_time < snapshot_time GROUP BY 1, 2"""
+SELECT snapshot_time, customer_id, {_RFM_AGGREGATES}
+FROM usable JOIN snapshots ON start_time < snapshot_time GROUP BY 1, 2"""
 
 CUSTOMER_AMOUNT_STATS = f"WITH {CUSTOMER_FEATURES} SELECT customer_id, {_AMOUNT_STATS} FROM features"
 

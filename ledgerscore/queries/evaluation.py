@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscore.operators import metrics
 from ledgerscore.plans.registry import register_logged_runs
 from ledgerscore.runtime import scratch_folder
-from ledgerscore.sources.tables import read_table
+from ledgerscore.sources.tables import read_tables
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,16 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.estimate_roc_auc(_labelled_predictions(spark, data_dir), ["run_id"])
 
 
+def run_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's Gini coefficient and Kolmogorov-Smirnov statistic, the figures by which scorecards are validated."""
+    return metrics.separation(_labelled_predictions(spark, data_dir), ["run_id"])
+
+
+def run_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's risk bands mean what they say: predicted beside observed risk."""
+    return metrics.band_calibration(_labelled_predictions(spark, data_dir), ["run_id"])
+
+
 def score_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and possible cutoff, the risky customers that it would accept and the sound ones that it would refuse."""
     return metrics.score_cutoffs(_labelled_predictions(spark, data_dir), ["run_id"])
@@ -30,10 +40,9 @@ def score_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_accepted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on every run, register those that pass the ROC-AUC gate as numbered versions, and mark the best."""
-    runs, predictions, labels = (read_table(spark, data_dir, name) for name in ("training_runs", "run_predictions", "risk_labels"))
+    runs, predictions, labels = read_tables(spark, data_dir, "training_runs", "run_predictions", "risk_labels")
     return register_logged_runs(runs, predictions, labels, scratch_folder(spark, "registry")).read("run_report")
 
 
 def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    predictions, labels = read_table(spark, data_dir, "run_predictions"), read_table(spark, data_dir, "risk_labels")
-    return metrics.labelled_predictions(predictions, labels)
+    return metrics.labelled_predictions(*read_tables(spark, data_dir, "run_predictions", "risk_labels"))

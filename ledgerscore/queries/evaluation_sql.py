@@ -1,6 +1,6 @@
 """The results of ``evaluation`` in DuckDB SQL."""
 
-from ledgerscore.queries.shared_sql import score
+from ledgerscore.queries.shared_sql import band, score
 
 _JUDGED = """
 judged AS (
@@ -31,6 +31,22 @@ SELECT run_id, count(*) FILTER (risky) AS n_risky, count(*) FILTER (NOT risky) A
        (sum(mean_rank) FILTER (risky) - n_risky * (n_risky + 1) / 2) / nullif(n_risky * n_other, 0) AS roc_auc
 FROM ranked GROUP BY run_id"""
 
+RUN_SEPARATION = f"""
+WITH {_JUDGED},
+gaps AS (
+    SELECT run_id, probability, roc_auc,
+           abs(count(*) FILTER (NOT risky) OVER so_far * n_risky - count(*) FILTER (risky) OVER so_far * n_other)
+           / nullif(n_risky * n_other, 0) AS gap
+    FROM judged JOIN ({RUN_ROC_AUC}) USING (run_id) WINDOW so_far AS (PARTITION BY run_id ORDER BY probability))
+SELECT run_id, 2 * roc_auc - 1 AS gini, gap AS ks_statistic, if(gap IS NULL, NULL, probability) AS ks_probability
+FROM gaps QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY gap DESC, probability) = 1"""
+
+RUN_BAND_CALIBRATION = f"""
+WITH {_JUDGED}
+SELECT run_id, {band("probability")} AS risk_category, count(*) AS n_customers, avg(clamped) AS mean_probability,
+       avg(risky::INT) AS risky_rate, avg(pow(clamped - risky::INT, 2)) AS brier_score
+FROM (SELECT *, greatest(0, least(1, probability)) AS clamped FROM judged) GROUP BY 1, 2"""
+
 SCORE_CUTOFF_TABLE = f"""
 WITH {_JUDGED},
 scored AS (SELECT run_id, risky, {score("probability")} AS score, count(*) AS n FROM judged GROUP BY ALL)

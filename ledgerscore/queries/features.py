@@ -11,7 +11,7 @@ from ledgerscore.runtime import materialize, scratch_folder
 from ledgerscore.schema import CATEGORIES, LABEL, MEASURES
 from ledgerscore.sources.exports import archived_records, well_formed_payments
 from ledgerscore.sources.requests import check_requests, request_payments
-from ledgerscore.sources.tables import read_table
+from ledgerscore.sources.tables import read_table, read_tables
 from ledgerscore.sources.versions import publish
 
 
@@ -68,7 +68,7 @@ def apply_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values that the stored weights of evidence do not know, and how much of the book they touch."""
-    return categories.unseen_categories(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "model_woe"))
+    return categories.unseen_categories(*read_tables(spark, data_dir, "payments", "model_woe"))
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +80,5 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _categories_and_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last categories and their label, which is null for an unlabelled one."""
-    payments, labels = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "risk_labels")
+    payments, labels = read_tables(spark, data_dir, "payments", "risk_labels")
     return with_labels(last_categories(payments), labels, "left")

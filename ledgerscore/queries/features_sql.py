@@ -31,7 +31,8 @@ _CLASS_COUNTS = "count(*) FILTER (is_high_risk = 1) AS n_risky, count(*) FILTER
 
 _EVIDENCE = f"""{CUSTOMER_FEATURES},
 last_values AS ({_category_values("features", "customer_id")}),
-counts AS (SELECT feature, category, {_CLASS_COUNTS} FROM last_values JOIN risk_labels USING (customer_id) GROUP BY ALL),
+counts AS (
+    SELECT feature, category, {_CLASS_COUNTS} FROM last_values JOIN risk_labels USING (customer_id) GROUP BY ALL),
 evidence AS ({_with_evidence("FROM counts")})"""
 
 _CODES = stacked(
@@ -79,12 +80,14 @@ points AS (
     FROM ({stacked("SELECT '@' AS feature, round(@::DOUBLE, 6) AS x, is_high_risk FROM labelled", MEASURES)})),
 cuts AS (
     SELECT DISTINCT feature, k, x AS cut
-    FROM (SELECT k, unnest(range(1, k + 1)) * ((SELECT count(*) FROM labelled) - 1) // k AS place FROM range(1, 21) t(k))
+    FROM (SELECT k, unnest(range(1, k + 1)) * ((SELECT count(*) FROM labelled) - 1) // k AS place
+          FROM range(1, 21) t(k))
     JOIN points USING (place)),
 bins AS (
     SELECT feature, k, min(x) AS min_value, max(x) AS max_value, {_CLASS_COUNTS}, n_risky / count(*) AS share
     FROM (SELECT *, unnest(range(1, 21)) AS k FROM points) p
-    ASOF JOIN (SELECT feature AS cut_feature, k AS cut_k, cut FROM cuts) ON feature = cut_feature AND k = cut_k AND x <= cut
+    ASOF JOIN (SELECT feature AS cut_feature, k AS cut_k, cut FROM cuts)
+        ON feature = cut_feature AND k = cut_k AND x <= cut
     GROUP BY feature, k, cut),
 steps AS (
     SELECT *, row_number() OVER rising AS bin_no, share - lag(share) OVER rising AS step
@@ -114,7 +117,8 @@ WITH {CUSTOMER_FEATURES}, {REQUEST_ITEMS},
 live AS (SELECT * FROM accepted_items QUALIFY item_no = max(item_no) OVER (PARTITION BY request_id, customer_id)),
 counts AS (
     SELECT feature, category, count(*) FILTER (NOT is_live) AS in_base, count(*) FILTER (is_live) AS in_live
-    FROM ({_category_values("features", "false AS is_live")} UNION ALL {_category_values("live", "true")}) GROUP BY ALL),
+    FROM ({_category_values("features", "false AS is_live")}
+          UNION ALL {_category_values("live", "true")}) GROUP BY ALL),
 shares AS (
     SELECT *, {each("(in_@ + 0.5)::DOUBLE / sum(in_@ + 0.5) OVER (PARTITION BY feature) AS @_share", "base, live")}
     FROM counts)

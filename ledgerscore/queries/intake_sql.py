@@ -35,11 +35,13 @@ WITH {EXPORT_RECORDS},
 fields AS (
     SELECT file_name, unnest(range(1, 17))::INT AS field_no, unnest([{each("'@'", FIELDS)}]) AS column_name
     FROM (SELECT DISTINCT file_name FROM payment_lines)),
-cells AS (SELECT file_name, unnest(texts) AS cell, generate_subscripts(texts, 1) AS field_no FROM text_records WHERE fits)
+cells AS (
+    SELECT file_name, unnest(texts) AS cell, generate_subscripts(texts, 1) AS field_no FROM text_records WHERE fits)
 SELECT file_name, fields.field_no, column_name, count(cell) AS n_filled, count({integer("cell")}) AS n_integer,
        count({number("cell")}) AS n_number, count({time("cell")}) AS n_time,
-       CASE WHEN n_filled = 0 THEN 'string' WHEN n_integer = n_filled THEN 'bigint' WHEN n_number = n_filled THEN 'double'
-            WHEN n_time = n_filled THEN 'timestamp' ELSE 'string' END AS inferred_type
+       CASE WHEN n_filled = 0 THEN 'string' WHEN n_integer = n_filled THEN 'bigint'
+            WHEN n_number = n_filled THEN 'double' WHEN n_time = n_filled THEN 'timestamp'
+            ELSE 'string' END AS inferred_type
 FROM fields LEFT JOIN cells USING (file_name, field_no) GROUP BY 1, 2, 3"""
 
 EXPORT_REJECT_REPORT = f"""

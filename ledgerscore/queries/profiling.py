@@ -79,7 +79,8 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of each pair of numeric fields, hour of the day and fraud flag."""
-    return correlation.correlation_matrix(read_table(spark, data_dir, "payments"), correlated_series())
+    payments = read_table(spark, data_dir, "payments")
+    return correlation.correlation_matrix(payments, correlated_series(payments))
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ shapes AS (
     SELECT series, min(v) AS low, max(v) AS high, count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS bandwidth
     FROM observed GROUP BY series HAVING low < high),
 points AS (
-    SELECT *, low + point_no * (high - low) / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS point_no FROM shapes)),
+    SELECT *, low + point_no * (high - low) / 199 AS x
+    FROM (SELECT *, unnest(range(200))::INT AS point_no FROM shapes)),
 curves AS (
     SELECT series, point_no, x, bandwidth, n * (high - low) / 50 AS scale,
            avg(exp(-pow((x - v) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))) AS height
@@ -95,7 +96,8 @@ measured AS (
            CASE WHEN count(DISTINCT a.x) > 1 AND count(DISTINCT b.x) > 1 THEN corr(a.x, b.x) END AS correlation
     FROM cells a JOIN cells b USING (row_seq) WHERE isfinite(a.x) AND isfinite(b.x) GROUP BY 1, 2)
 SELECT column_a, column_b, coalesce(n, 0) AS n_pairs, correlation
-FROM (SELECT a.name AS column_a, b.name AS column_b FROM names a, names b) LEFT JOIN measured USING (column_a, column_b)"""
+FROM (SELECT a.name AS column_a, b.name AS column_b FROM names a, names b)
+LEFT JOIN measured USING (column_a, column_b)"""
 
 TOP_CORRELATIONS = f"""
 SELECT row_number() OVER (ORDER BY correlation DESC)::INT AS rank_no, column_a, column_b, correlation
@@ -104,12 +106,14 @@ FROM (SELECT * FROM ({CORRELATION_MATRIX}) WHERE column_a <= column_b AND correl
 QUALIFY rank_no <= 10"""
 
 CATEGORY_COUNTS = stacked(
-    "SELECT '@' AS column_name, @::VARCHAR AS category, count(*) AS n_rows FROM payments WHERE @ IS NOT NULL GROUP BY @",
+    """SELECT '@' AS column_name, @::VARCHAR AS category, count(*) AS n_rows
+       FROM payments WHERE @ IS NOT NULL GROUP BY @""",
     f"country_code, pricing_strategy, {_CATEGORICAL}",
 )
 
 CATEGORY_CARDINALITY = stacked(
-    "SELECT '@' AS column_name, count(DISTINCT @) AS n_distinct, n_distinct > 10 AS over_ten FROM payments", _CATEGORICAL
+    "SELECT '@' AS column_name, count(DISTINCT @) AS n_distinct, n_distinct > 10 AS over_ten FROM payments",
+    _CATEGORICAL,
 )
 
 TOP_CATEGORIES = f"""
@@ -118,7 +122,8 @@ SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY n_rows
 FROM ({CATEGORY_COUNTS}) WHERE column_name NOT IN ('country_code', 'pricing_strategy') QUALIFY rank_no <= 10"""
 
 DAILY_VOLUME = f"""
-WITH {LEDGER} SELECT start_time::DATE AS txn_date, count(*) AS n_rows FROM ledger WHERE start_time IS NOT NULL GROUP BY 1"""
+WITH {LEDGER}
+SELECT start_time::DATE AS txn_date, count(*) AS n_rows FROM ledger WHERE start_time IS NOT NULL GROUP BY 1"""
 
 HOURLY_VOLUME = f"""
 WITH {LEDGER}

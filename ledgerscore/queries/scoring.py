@@ -31,6 +31,12 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_replies(scoring.answer_requests(requests, model, scratch_folder(spark, "replies")))
 
 
+def answer_requests_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies of ``answer_requests`` as the stored forest gives them."""
+    requests, model = read_table(spark, data_dir, "score_requests"), load_model(spark, data_dir, FOREST)
+    return scoring.read_replies(scoring.answer_requests(requests, model, scratch_folder(spark, "replies")))
+
+
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by their band under the logistic model and under the forest: whom a switch would affect."""
     model = load_model(spark, data_dir, LOGISTIC)

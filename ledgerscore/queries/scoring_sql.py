@@ -4,25 +4,36 @@ from ledgerscore.queries.shared_sql import CUSTOMER_FEATURES, REQUEST_SCORES, SC
 
 _LOGISTIC = f"{CUSTOMER_FEATURES}, {stored_scoring()}"
 
-_BOTH_MODELS = f"""{_LOGISTIC},
+
+def _forest(keys: str) -> str:
+    return f"""
 forest AS (
     WITH RECURSIVE walk AS (
-        SELECT customer_id, tree_no, node_no FROM features, model_trees WHERE node_no = 0
+        SELECT {keys}, tree_no, node_no FROM features, model_trees WHERE node_no = 0
         UNION ALL
-        SELECT customer_id, tree_no, if(input <= threshold, left_no, right_no)
-        FROM walk JOIN model_trees USING (tree_no, node_no) JOIN inputs USING (customer_id, feature) WHERE NOT is_leaf)
-    SELECT customer_id, avg(risk_share) AS risk_probability
-    FROM walk JOIN model_trees USING (tree_no, node_no) WHERE is_leaf GROUP BY customer_id)"""
+        SELECT {keys}, tree_no, if(input <= threshold, left_no, right_no)
+        FROM walk JOIN model_trees USING (tree_no, node_no) JOIN inputs USING ({keys}, feature) WHERE NOT is_leaf)
+    SELECT {keys}, avg(risk_share) AS risk_probability
+    FROM walk JOIN model_trees USING (tree_no, node_no) WHERE is_leaf GROUP BY {keys})"""
+
+
+def _replies(model: str) -> str:
+    return f"""
+WITH {REQUEST_SCORES}, {_forest("request_id, customer_id")},
+answered AS (SELECT request_id, arg_min(customer_id, last_row_seq) AS customer_id FROM features GROUP BY request_id)
+SELECT request_id, status, customer_id, {SCORES}
+FROM verdicts LEFT JOIN answered USING (request_id) LEFT JOIN {model} USING (request_id, customer_id)"""
+
+
+_BOTH_MODELS = f"{_LOGISTIC}, {_forest('customer_id')}"
 
 SCORE_CUSTOMERS = f"WITH {_LOGISTIC} SELECT customer_id, {SCORES} FROM logistic"
 
 SCORE_CUSTOMERS_FOREST = f"WITH {_BOTH_MODELS} SELECT customer_id, {SCORES} FROM forest"
 
-ANSWER_REQUESTS = f"""
-WITH {REQUEST_SCORES},
-answered AS (SELECT request_id, arg_min(customer_id, last_row_seq) AS customer_id FROM features GROUP BY request_id)
-SELECT request_id, status, customer_id, {SCORES}
-FROM verdicts LEFT JOIN answered USING (request_id) LEFT JOIN logistic USING (request_id, customer_id)"""
+ANSWER_REQUESTS = _replies("logistic")
+
+ANSWER_REQUESTS_FOREST = _replies("forest")
 
 COMPARE_STORED_MODELS = f"""
 WITH {_BOTH_MODELS},

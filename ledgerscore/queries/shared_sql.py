@@ -48,7 +48,8 @@ def integer(text: str) -> str:
 def time(text: str) -> str:
     """Text as a UTC time, or null outside the time format."""
     pattern = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?"
-    ending = rf"CASE WHEN length({text}) = 10 THEN 'T00:00:00Z' WHEN {text} ~ '.*(Z|[+-]\d\d:\d\d)' THEN '' ELSE 'Z' END"
+    has_zone = rf"{text} ~ '.*(Z|[+-]\d\d:\d\d)'"
+    ending = f"CASE WHEN length({text}) = 10 THEN 'T00:00:00Z' WHEN {has_zone} THEN '' ELSE 'Z' END"
     instant = f"make_timestamp(epoch_us(try_cast({text} || {ending} AS TIMESTAMPTZ)))"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {instant} END"
 
@@ -60,13 +61,14 @@ def typed(text: str, kind: str) -> str:
 
 def band(probability: str) -> str:
     """The risk band of a probability."""
-    return f"""CASE WHEN {probability} > 0.6::DOUBLE THEN 'High Risk' WHEN {probability} > 0.3::DOUBLE THEN 'Medium Risk'
+    return f"""CASE WHEN {probability} > 0.6::DOUBLE THEN 'High Risk'
+                    WHEN {probability} > 0.3::DOUBLE THEN 'Medium Risk'
                     WHEN {probability} IS NOT NULL THEN 'Low Risk' END"""
 
 
 def score(probability: str) -> str:
     """The credit score of a probability."""
-    return f"CASE WHEN {probability} IS NOT NULL THEN greatest(300, least(850, trunc(850 - 550 * {probability})))::INT END"
+    return f"if({probability} IS NULL, NULL, greatest(300, least(850, trunc(850 - 550 * {probability})))::INT)"
 
 
 def days_between(start: str, end: str) -> str:
@@ -103,7 +105,8 @@ def stored_scoring(keys: str = "customer_id") -> str:
     inputs AS (
         SELECT {keys}, feature, weight, (x - mean_value) / spread AS input
         FROM ({numbers} UNION ALL
-              SELECT {keys}, feature, coalesce(woe, 0) FROM ({categories}) LEFT JOIN model_woe USING (feature, category))
+              SELECT {keys}, feature, coalesce(woe, 0)
+              FROM ({categories}) LEFT JOIN model_woe USING (feature, category))
         JOIN model_features USING (feature)),
     logistic AS (
         SELECT {keys}, 1 / (1 + exp(-(sum(weight * input) + any_value(intercept)))) AS risk_probability
@@ -139,8 +142,9 @@ EXPORT_RECORDS = f"""
         QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name) AND line_text <> ''),
     text_records AS (
         SELECT *, [CASE WHEN NOT list_contains(
-                        ['', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan',
-                         '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'], field) THEN field END
+                        ['', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
+                         'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'], field)
+                   THEN field END
                    FOR field IN unquoted] AS texts
         FROM split_lines),
     records AS (

@@ -1,8 +1,11 @@
 """The Parquet tables that jobs read. Schemas are declared, so that opening a table costs no Spark job."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from ledgerscore.errors import InvalidModelError
+from ledgerscore.runtime import map_concurrently
 from ledgerscore.schema import fields_ddl
 from ledgerscore.sources import files
 
@@ -52,6 +55,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_as(spark, table_path(folder, name), name)
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Read several tables of a folder."""
+    return [read_table(spark, folder, name) for name in names]
+
+
 def collect_table(spark: SparkSession, folder: str, name: str, **added: Column) -> list[Row]:
     """Fetch a table of model parameters, with one row per feature or segment, after checking that it is that small."""
     rows = read_table(spark, folder, name).withColumns(added).take(MAX_PARAMETER_ROWS + 1)
@@ -60,6 +68,6 @@ def collect_table(spark: SparkSession, folder: str, name: str, **added: Column)
     return rows
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> None:
-    """Add the table ``name`` to a folder. An existing table is never replaced."""
-    rows.write.parquet(table_path(folder, name))
+def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Add tables to a folder under their names, side by side. An existing table is never replaced."""
+    map_concurrently(spark, lambda name: tables[name].write.parquet(table_path(folder, name)), tables)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscore.errors import CommitConflictError, MissingInputError
-from ledgerscore.runtime import map_concurrently, small_table
+from ledgerscore.runtime import small_table
 from ledgerscore.sources import files
-from ledgerscore.sources.tables import table_path, write_table
+from ledgerscore.sources.tables import table_path, write_tables
 
 
 class Version:
@@ -34,7 +34,7 @@ class Version:
 
     def write(self, **tables: DataFrame) -> None:
         """Add tables under the given names, side by side."""
-        map_concurrently(self.spark, lambda name: write_table(tables[name], self.folder, name), tables)
+        write_tables(self.spark, self.folder, tables)
         self._schemas.update({name: rows.schema for name, rows in tables.items()})
 
     def read(self, name: str) -> DataFrame:
@@ -109,10 +109,10 @@ def publish(spark: SparkSession, path: str, **tables: DataFrame) -> Version:
 class KeyedTable:
     """A stored table with one current row per key.
 
-    A load writes only the rows that it changes, so its cost does not depend on the size of the table.
-    Reading merges the loads since the last snapshot, and every ``loads_per_snapshot`` loads that merge
-    is saved as a new snapshot. Of two rows with one key, the greater in the ``newest_by`` columns wins,
-    and after that the one from the later load.
+    A load writes only the rows that it changes, and reading merges the loads since the last snapshot.
+    Of two rows with one key, the greater in the ``newest_by`` columns wins, and after that the one from
+    the later load. Every ``loads_per_check`` loads, the merge is saved as a new snapshot if the loads have
+    grown as large as the old one, so rewriting never costs much more than loading did.
     """
 
     spark: SparkSession
@@ -120,7 +120,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    loads_per_snapshot: int = 16
+    loads_per_check: int = 16
 
     @property
     def loads(self) -> VersionedFolder:
@@ -136,7 +136,7 @@ class KeyedTable:
         """Insert or update the rows of ``changes``, which holds each key once."""
         with self.loads.new_version(load_no) as load:
             load.write(rows=changes.to(StructType.fromDDL(self.schema)))
-        if len(self._live_versions()) > self.loads_per_snapshot:
+        if self._is_due_for_snapshot():
             with self.snapshots.new_version(load.number) as snapshot:
                 snapshot.write(rows=self.read())
 
@@ -154,6 +154,12 @@ class KeyedTable:
         newest = rows.groupBy(*self.keys).agg(F.max_by(values, age).alias("newest"))
         return newest.select(*self.keys, "newest.*").select(*rows.columns)
 
+    def _is_due_for_snapshot(self) -> bool:
+        base, *loads = self._live_versions()
+        if not loads or len(loads) % self.loads_per_check:
+            return False
+        return sum(files.size(self.spark, load.folder) for load in loads) >= files.size(self.spark, base.folder)
+
     def _live_versions(self) -> list[Version]:
         snapshot = [self.snapshots.version(number) for number in self.snapshots.numbers()[-1:]]
         covered = snapshot[0].number if snapshot else -1

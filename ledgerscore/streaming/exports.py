@@ -21,6 +21,7 @@ from ledgerscore.sources.exports import (
 from ledgerscore.sources.versions import VersionedFolder
 from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches
 
+_QUARANTINE_SCHEMA = "file_name string, reason string, column_name string, line_text string"
 _COUNTS = ("n_records", "n_malformed", "n_incomplete", "n_loaded")
 _LOADS_SCHEMA = f"file_name string, {' bigint, '.join(_COUNTS)} bigint, loaded_value double, latest_time timestamp"
 
@@ -46,7 +47,7 @@ class ExportLoader:
 
     def quarantine(self) -> DataFrame:
         """All records set aside so far."""
-        return self._output.read_all("quarantine", "file_name string, reason string, column_name string, line_text string")
+        return self._output.read_all("quarantine", _QUARANTINE_SCHEMA)
 
     def load_records(self) -> DataFrame:
         """What became of each file's records. A file can be noticed one batch apart from being read, hence the sums."""
@@ -62,7 +63,8 @@ class ExportLoader:
         rows = check_records(with_input_order(batch), self.fields)
         with cached(rows), self._output.new_version(number) as version:
             records = rows.where("is_record")
-            version.write(payments=loaded_payments(records), quarantine=quarantined_records(records), loads=_tally(rows))
+            payments, quarantine = loaded_payments(records), quarantined_records(records)
+            version.write(payments=payments, quarantine=quarantine, loads=_tally(rows))
 
 
 def _tally(rows: DataFrame) -> DataFrame:

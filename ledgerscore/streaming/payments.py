@@ -19,8 +19,8 @@ from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches, watch_
 class LiveScores:
     """Every customer's current score at ``path``, so that callers need not send whole histories.
 
-    The state holds features and not scores. After a restart with another model, customers get their
-    new score with their next payment.
+    The state holds features and not scores. After a restart with another model that needs the same
+    aggregates, customers get their new score with their next payment.
     """
 
     spark: SparkSession

@@ -42,7 +42,8 @@ class RequestScorer:
 
     def predictions(self) -> DataFrame:
         """One score per accepted request and customer in it."""
-        return self._output.read_all("predictions", f"request_id bigint, customer_id string, n_items bigint, {SCORE_SCHEMA}")
+        schema = f"request_id bigint, customer_id string, n_items bigint, {SCORE_SCHEMA}"
+        return self._output.read_all("predictions", schema)
 
     def refused(self) -> DataFrame:
         """The refused requests."""

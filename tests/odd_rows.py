@@ -59,10 +59,39 @@ def payments():
 
 
 def export_lines():
-    numbers = ["1e3", " 2.50 ", "+.5", "-0", "7.", "1e999", "Infinity", "1d", "0x10", "1_0", '"1,5"', "\t3", "NaN", '""']
+    numbers = [
+        "1e3",
+        " 2.50 ",
+        "+.5",
+        "-0",
+        "7.",
+        "1e999",
+        "Infinity",
+        "1d",
+        "0x10",
+        "1_0",
+        '"1,5"',
+        "\t3",
+        "NaN",
+        '""',
+    ]
     integers = ["2.0", " 2 ", "2e1", "-3", "2.5", "9223372036854775807", "9223372036854775808", "two", '"#N/A N/A"']
-    times = ["2024-02-29", "2023-02-29", "2024-01-01 23:30:00-04:30", "2024-01-01T00:00:00.123456Z", "2024-01-01T24:00:00"]
-    times += ["2024-01-01T00:00:00.1234567", "2024-1-1", "2024", "2024-01-01T10:00", " 2024-01-01", "2024-01-01Z", "null"]
+    times = [
+        "2024-02-29",
+        "2023-02-29",
+        "2024-01-01 23:30:00-04:30",
+        "2024-01-01T00:00:00.123456Z",
+        "2024-01-01T24:00:00",
+    ]
+    times += [
+        "2024-01-01T00:00:00.1234567",
+        "2024-1-1",
+        "2024",
+        "2024-01-01T10:00",
+        " 2024-01-01",
+        "2024-01-01Z",
+        "null",
+    ]
     return [
         *(export_line(amount=text, customer_id=f"c{place}") for place, text in enumerate(numbers)),
         *(export_line(channel_id=text, customer_id=f"c{place}") for place, text in enumerate(integers)),
@@ -132,7 +161,10 @@ def score_requests():
         whole + whole,
         whole.replace('"', "'"),
     ]
-    rows = [request(number, payload, f"2024-07-01T{number % 3:02}:{number:02}:00") for number, payload in enumerate(payloads)]
+    rows = [
+        request(number, payload, f"2024-07-01T{number % 3:02}:{number:02}:00")
+        for number, payload in enumerate(payloads)
+    ]
     return rows + rows[::2] + rows[:2] * 3
 
 

@@ -77,7 +77,9 @@ def test_a_customer_scores_the_same_alone_as_among_others(spark, small_dir, paym
 
 
 def test_quartiles_are_interpolated(spark, payments):
-    assert rows_of(describe(payments, ["amount"])) == [("amount", 8, 86.25, pytest.approx(172.538816), -40, 7.5, 25, 77.5, 500)]
+    assert rows_of(describe(payments, ["amount"])) == [
+        ("amount", 8, 86.25, pytest.approx(172.538816), -40, 7.5, 25, 77.5, 500)
+    ]
     assert rows_of(describe(values(spark, [7]), ["x"])) == [("x", 1, 7, None, 7, 7, 7, 7, 7)]
 
 

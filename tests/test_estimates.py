@@ -62,7 +62,8 @@ def test_a_density_estimate_holds_when_nearly_all_values_lie_between_two_points(
     """The curve's peak is then tiny, and the crowd's far tail decides the value at the points beside it."""
     rows = spark.range(200_000).selectExpr("CASE id WHEN 0 THEN 0 WHEN 1 THEN 199 ELSE 100.1 + id / 2e7 END AS x")
     series = {"x": F.col("x").cast("double")}
-    exact, estimate = (np.array(rows_of(density_curves(rows, series, exact=mode), "x", "density")) for mode in (True, False))
+    exact = np.array(rows_of(density_curves(rows, series), "x", "density"))
+    estimate = np.array(rows_of(density_curves(rows, series, exact=False), "x", "density"))
     assert np.abs(estimate - exact).max() <= 0.01 * exact[:, 1].max()
 
 

@@ -67,7 +67,8 @@ def test_an_overlong_line_is_refused_even_if_few_columns_are_read(spark, tmp_pat
 def test_category_codes_can_be_declared_as_text(spark, tmp_path):
     write_export(tmp_path, "a.csv", [export_line(channel_id="web")])
     assert read_ledger(spark, str(tmp_path), "csv").isEmpty()
-    assert rows_of(read_ledger(spark, str(tmp_path), "csv", fields_with_text(["channel_id"])), "channel_id") == [("web",)]
+    payments = read_ledger(spark, str(tmp_path), "csv", fields_with_text(["channel_id"]))
+    assert rows_of(payments, "channel_id") == [("web",)]
 
 
 @pytest.mark.parametrize("job", [ingest_exports, profile_exports])

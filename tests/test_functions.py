@@ -43,14 +43,22 @@ def test_zero_has_no_logarithm(spark):
 
 def test_elapsed_days_count_whole_periods_and_not_midnights(spark):
     start = F.lit(utc("2024-03-01T23:00:00"))
-    days = {"2024-03-03T01:00:00": 1, "2024-03-02T22:59:59.999999": 0, "2024-03-02T23:00:00": 1, "2024-03-01T22:00:00": -1}
+    days = {
+        "2024-03-03T01:00:00": 1,
+        "2024-03-02T22:59:59.999999": 0,
+        "2024-03-02T23:00:00": 1,
+        "2024-03-01T22:00:00": -1,
+    }
     assert_maps(spark, calendar.elapsed_days(start, "x"), {utc(time): n for time, n in days.items()}, "timestamp")
 
 
 def test_calendar_parts_are_in_utc_also_before_1970(spark):
     date = calendar.utc_date("x")
     parts = F.concat_ws(" ", *calendar.time_parts("x").values(), calendar.weekday_name(date))
-    expected = {utc("2023-12-31T23:30:00"): "23 31 12 2023 Sunday", utc("1969-12-31T23:59:59.5"): "23 31 12 1969 Wednesday"}
+    expected = {
+        utc("2023-12-31T23:30:00"): "23 31 12 2023 Sunday",
+        utc("1969-12-31T23:59:59.5"): "23 31 12 1969 Wednesday",
+    }
     assert_maps(spark, parts, expected, "timestamp")
 
 
@@ -60,8 +68,24 @@ def test_the_first_instant_of_a_month_belongs_to_that_month(spark):
 
 
 def test_integers_are_whole_and_fit_64_bits(spark):
-    accepted = {"2": 2, " +2.00 ": 2, "2e3": 2000, "250e-1": 25, "-0.0": 0, "0e999": 0, "-9223372036854775808": -(2**63)}
-    refused = ["2.5", "0.5", "9223372036854775808", "9007199254740993.5", "1e-999999999", "1e999999999", "2." + "0" * 50 + "1"]
+    accepted = {
+        "2": 2,
+        " +2.00 ": 2,
+        "2e3": 2000,
+        "250e-1": 25,
+        "-0.0": 0,
+        "0e999": 0,
+        "-9223372036854775808": -(2**63),
+    }
+    refused = [
+        "2.5",
+        "0.5",
+        "9223372036854775808",
+        "9007199254740993.5",
+        "1e-999999999",
+        "1e999999999",
+        "2." + "0" * 50 + "1",
+    ]
     assert_maps(spark, F.expr(parse_sql("x", "bigint")), accepted | dict.fromkeys(refused), "string")
 
 
@@ -72,7 +96,14 @@ def test_times_must_be_real_and_complete(spark):
         "2024-01-01T10:00:00.5Z": utc("2024-01-01T10:00:00.500000"),
         "2024-01-01T23:30:00.000001-04:30": utc("2024-01-02T04:00:00.000001"),
     }
-    refused = ["2023-02-29", "2024-13-01", "0000-01-01", "2024-01-01T24:00:00", "2024-01-01T10:00:60", "2024-01-01T10:00"]
+    refused = [
+        "2023-02-29",
+        "2024-13-01",
+        "0000-01-01",
+        "2024-01-01T24:00:00",
+        "2024-01-01T10:00:60",
+        "2024-01-01T10:00",
+    ]
     refused += ["2024-01-01\n", "2024-01-01T10:00:00z", "2024-01-01T10:00:00+0300", "2024", "now", ""]
     assert_maps(spark, F.expr(parse_sql("x", "timestamp")), accepted | dict.fromkeys(refused), "string")
 
@@ -91,7 +122,8 @@ def test_numbers_parse_as_in_python(spark, texts):
 
 
 @pytest.mark.parametrize(
-    ("counts", "expected"), [((3, 1, 4, 6), 1.504077), ((1, 5, 4, 6), -1.203973), ((0, 2, 4, 6), math.log(0.3)), ((2, 0, 2, 0), None)]
+    ("counts", "expected"),
+    [((3, 1, 4, 6), 1.504077), ((1, 5, 4, 6), -1.203973), ((0, 2, 4, 6), math.log(0.3)), ((2, 0, 2, 0), None)],
 )
 def test_weight_of_evidence(spark, counts, expected):
     weight = risk.weight_of_evidence(*risk.class_shares(*map(F.lit, counts)))

@@ -15,10 +15,11 @@ from ledgerscore.models.category_map import CategoryMap
 from ledgerscore.models.encoder import CODES, STANDARD_RECIPE, FeatureRecipe
 from ledgerscore.models.forest import FOREST, Forest, ForestCandidate
 from ledgerscore.models.logistic import LOGISTIC, LogisticCandidate
+from ledgerscore.models.selection import fit_model
 from ledgerscore.models.stages import OutlierCapper
 from ledgerscore.models.storage import load_model, save_model
 from ledgerscore.models.training_set import TrainingSet
-from ledgerscore.plans.training import fit_model, labelled_customers
+from ledgerscore.plans.training import labelled_customers
 from ledgerscore.queries import features_sql, training
 from ledgerscore.queries.shared_sql import CUSTOMER_FEATURES
 from ledgerscore.runtime import small_table
@@ -80,7 +81,14 @@ def test_a_category_map_gives_the_same_numbers_at_any_size(spark, request, monke
     rows = [("1", "a", 10), ("2", "", 1), ("3", None, None), ("4", "A", 10), ("5", "b", 10), ("6", "10", 10)]
     encoded = lookup.apply(small_table(spark, rows, "customer_id string, kind string, code bigint"), ["kind", "code"])
     assert (lookup.entries is not None, lookup.can_broadcast) == (way == "inline", way != "salted")
-    assert rows_of(encoded) == [("1", 1.5, 4.5), ("2", 2.5, -1), ("3", 3.5, -1), ("4", -1, 4.5), ("5", -1, 4.5), ("6", -1, 4.5)]
+    assert rows_of(encoded) == [
+        ("1", 1.5, 4.5),
+        ("2", 2.5, -1),
+        ("3", 3.5, -1),
+        ("4", -1, 4.5),
+        ("5", -1, 4.5),
+        ("6", -1, 4.5),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -113,7 +121,8 @@ def test_an_input_on_the_threshold_goes_left(spark):
     forest = forest_of(spark, NODES)
     inputs = small_table(spark, [(1.0, 9.0), (1.5, 5.0), (2.0, 5.5)], "x double, y double")
     assert rows_of(inputs, "x", forest.probability()) == [(1.0, 0.1), (1.5, 0.3), (2.0, 0.5)]
-    assert rows_of(inputs, "x", forest.cut_back(n_trees=1, max_depth=1).probability()) == [(1.0, 0.2), (1.5, 0.8), (2.0, 0.8)]
+    stump = forest.cut_back(n_trees=1, max_depth=1)
+    assert rows_of(inputs, "x", stump.probability()) == [(1.0, 0.2), (1.5, 0.8), (2.0, 0.8)]
 
 
 @pytest.mark.parametrize(
@@ -130,7 +139,9 @@ def test_a_grown_forest_predicts_as_mllib_does(labelled):
     encoder = STANDARD_RECIPE.fit(labelled)
     vectors = TrainingSet.of(encoder.transform(labelled), FEATURES)
     forest = ForestCandidate(n_trees=7, max_depth=6, seed=3).fit(vectors)
-    original = RandomForestRegressor(labelCol="is_high_risk", numTrees=7, maxDepth=6, seed=3, featureSubsetStrategy="sqrt")
+    original = RandomForestRegressor(
+        labelCol="is_high_risk", numTrees=7, maxDepth=6, seed=3, featureSubsetStrategy="sqrt"
+    )
     predicted = original.fit(vectors.vectors).transform(vectors.vectors)
     inputs = predicted.withColumns({name: vector_to_array("features")[place] for place, name in enumerate(FEATURES)})
     np.testing.assert_allclose(*zip(*rows_of(inputs, forest.probability(), "prediction")), atol=1e-12)
@@ -148,14 +159,18 @@ def test_custom_aggregates_and_stages_are_saved_and_applied_again(spark, payment
     assert loaded.encoder.features == CUSTOM_RECIPE.features
     assert rows_of(loaded.score(payments)) == rows_of(model.score(payments))
 
-    extremes = [payment(customer_id="no credit"), *(payment(customer_id=f"{size}", amount=size) for size in (-1e9, -1e10))]
+    extremes = [
+        payment(customer_id="no credit"),
+        *(payment(customer_id=f"{size}", amount=size) for size in (-1e9, -1e10)),
+    ]
     inputs = loaded.encoder.transform(loaded.summarize(ledger(spark, extremes)))
     (without_credit,), (capped,), (capped_too,) = rows_of(inputs, "largest_credit")
     assert without_credit == 0 and 0 < capped == capped_too < 10
 
 
 @pytest.mark.parametrize(
-    "piece", ["model_settings.parquet", "model_features.parquet", "model_codes.parquet", "model_trees.parquet", "model_stages"]
+    "piece",
+    ["model_settings.parquet", "model_features.parquet", "model_codes.parquet", "model_trees.parquet", "model_stages"],
 )
 def test_a_saved_model_without_one_of_its_pieces_fails_to_load(spark, custom_forest, tmp_path, piece):
     _, folder = custom_forest

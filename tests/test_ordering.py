@@ -65,5 +65,9 @@ def test_folds_differ_by_at_most_one_customer_per_class(spark, medium_dir):
 
 def test_tiny_classes_are_split_too(spark):
     labels = small_table(spark, [("", 1), ("a", 0), ("A", 0)], SCHEMAS["risk_labels"])
-    assert rows_of(splitting.stratified_split(labels), "is_high_risk", "subset") == [(0, "test"), (0, "train"), (1, "train")]
+    assert rows_of(splitting.stratified_split(labels), "is_high_risk", "subset") == [
+        (0, "test"),
+        (0, "train"),
+        (1, "train"),
+    ]
     assert splitting.stratified_folds(labels.limit(0)).isEmpty()

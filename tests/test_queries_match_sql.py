@@ -44,7 +44,8 @@ def test_query_matches_sql(spark, request, folder, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["describe_numeric", "value_box_stats", "category_codes", "monotonic_bins", "run_roc_auc", "enrich_payments"]
+    "name",
+    ["describe_numeric", "value_box_stats", "category_codes", "monotonic_bins", "run_roc_auc", "enrich_payments"],
 )
 def test_query_matches_sql_when_large_groups_are_split(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 3)

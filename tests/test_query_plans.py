@@ -53,7 +53,8 @@ def test_requests_are_parsed_once_and_shuffled_once(spark, small_dir, plan_of):
 
 
 def test_filters_do_not_repeat_the_parsing_of_exports(spark, small_dir, plan_of):
-    plan = plan_of(clean_payments(well_formed_payments(archived_records(read_table(spark, small_dir, "payment_lines")))))
+    records = archived_records(read_table(spark, small_dir, "payment_lines"))
+    plan = plan_of(clean_payments(well_formed_payments(records)))
     assert plan.count("from_csv(") == plan.count("as timestamp)") == 1
 
 

@@ -54,11 +54,17 @@ def test_every_request_is_either_accepted_or_refused(spark, odd_dir, tmp_path):
 
 def test_the_reply_scores_the_customer_whose_items_end_first(spark, small_dir, tmp_path):
     model = load_model(spark, small_dir, LOGISTIC)
-    items = [item(CustomerId="A"), item(CustomerId="B", Amount=7), item(CustomerId="B", Amount=-2), item(CustomerId="A")]
+    items = [
+        item(CustomerId="A"),
+        item(CustomerId="B", Amount=7),
+        item(CustomerId="B", Amount=-2),
+        item(CustomerId="A"),
+    ]
     version = answer_requests(table(spark, "score_requests", [request(1, items), request(2, [])]), model, str(tmp_path))
 
-    alone = model.score(ledger(spark, [payment(customer_id="B", amount=7), payment(customer_id="B", amount=-2)])).first()
-    lines = [line for part in Path(version.folder, "replies.json").glob("part-*") for line in part.read_text().splitlines()]
+    alone = model.score(ledger(spark, [payment(customer_id="B", amount=amount) for amount in (7, -2)])).first()
+    parts = Path(version.folder, "replies.json").glob("part-*")
+    lines = [line for part in parts for line in part.read_text().splitlines()]
     assert sorted(map(json.loads, lines), key=lambda reply: reply["request_id"]) == [
         {"request_id": 1, "status": "ok", **alone.asDict()},
         {"request_id": 2, "status": "empty"},

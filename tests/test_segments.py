@@ -50,7 +50,9 @@ def test_two_to_six_segments(spark, data_dir):
 
 def test_no_segment_stays_empty_while_distinct_points_remain(spark):
     amounts = [1.0] * 40 + [2.0, 1e2, 1e4, 1e6, 1e8]
-    payments = ledger(spark, [payment(customer_id=f"c{number}", amount=amount) for number, amount in enumerate(amounts)])
+    payments = ledger(
+        spark, [payment(customer_id=f"c{number}", amount=amount) for number, amount in enumerate(amounts)]
+    )
     sizes = rows_of(segmentation.compare_segment_counts(payments, [6, 7]), "k", "n_customers")
     assert sizes == [(k, size) for k in (6, 7) for size in (1, 1, 1, 1, 1, 40)]
 
@@ -67,7 +69,7 @@ def test_refitting_equals_lloyds_iteration_from_the_stored_centres(spark, data_d
 
 def test_a_centre_without_members_stays_where_it_is(spark, tmp_path):
     far_away = (1e6, 1e6, 1e6)
-    stored = Segments(0, {4: (0.0, 1.0, 1.0), 9: far_away}, frozenset([9]), (1.0, 1.0, 1.0), (None, None, None))
+    stored = Segments(0, {4: (0.0, 1.0, 1.0), 9: far_away}, frozenset([9]), (1.0, 1.0, 1.0))
     payments = ledger(spark, [payment(customer_id="A", amount=1), payment(customer_id="B", amount=3)])
     refitted = Segments.load(spark, segmentation.refit_segments(payments, stored, str(tmp_path)).folder)
     assert refitted.centres == {4: (1.0, 1.0, 2.0), 9: far_away}
@@ -76,8 +78,9 @@ def test_a_centre_without_members_stays_where_it_is(spark, tmp_path):
 
 def test_a_tie_goes_to_the_lowest_number_and_recency_may_be_negative(spark):
     snapshot = int(utc("2024-03-10T11:00:00").timestamp()) * 1_000_000
-    segments = Segments(snapshot, {7: (0, 1, 99), 2: (0, 1, 101)}, frozenset([2]), (1.0, 1.0, 1.0), (None, None, None))
-    assigned = segments.assign(customer_activity(ledger(spark, [payment(start_time="2024-03-10T12:00:00", amount=100)])))
+    segments = Segments(snapshot, {7: (0, 1, 99), 2: (0, 1, 101)}, frozenset([2]), (1.0, 1.0, 1.0))
+    an_hour_later = ledger(spark, [payment(start_time="2024-03-10T12:00:00", amount=100)])
+    assigned = segments.assign(customer_activity(an_hour_later))
     assert rows_of(assigned, "recency", "cluster_no", "is_high_risk") == [(-1, 2, 1)]
 
 
@@ -109,7 +112,12 @@ def test_labels_repeat_under_another_partitioning_and_from_the_saved_segments(sp
 
 @pytest.mark.parametrize(
     "query",
-    [customers.build_customer_table, customers.fit_rfm_segments, customers.refit_segments_from_stored, customers.segment_count_sweep],
+    [
+        customers.build_customer_table,
+        customers.fit_rfm_segments,
+        customers.refit_segments_from_stored,
+        customers.segment_count_sweep,
+    ],
 )
 def test_no_customers_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

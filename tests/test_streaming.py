@@ -25,7 +25,17 @@ from ledgerscore.streaming.customer_table import CustomerTable
 from ledgerscore.streaming.exports import ExportLoader
 from ledgerscore.streaming.payments import LiveDailyVolume, LiveScores
 from ledgerscore.streaming.requests import RequestHealth, RequestScorer
-from tests.builders import export_line, item, read_rows, request, rows_of, utc, write_archive_as_files, write_export, write_rows
+from tests.builders import (
+    export_line,
+    item,
+    read_rows,
+    request,
+    rows_of,
+    utc,
+    write_archive_as_files,
+    write_export,
+    write_rows,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -69,8 +79,12 @@ def test_live_scores_equal_scoring_the_whole_ledger(spark, odd_dir, tmp_path):
     model, scores = load_model(spark, odd_dir, FOREST), LiveScores(spark, str(tmp_path / "out"))
     arrivals = deliveries(tmp_path / "in", "payments", read_rows(odd_dir, "payments"))
     run_with_crashes(lambda: scores.start(str(tmp_path / "in"), model), *arrivals)
-    assert_same_rows(scores.read().drop("txn_count", "last_row_seq"), run_sql(scoring_sql.SCORE_CUSTOMERS_FOREST, odd_dir))
-    counted = summarize_customers(read_table(spark, odd_dir, "payments"), {"txn_count": "count(*)", "last_row_seq": "max(row_seq)"})
+    assert_same_rows(
+        scores.read().drop("txn_count", "last_row_seq"), run_sql(scoring_sql.SCORE_CUSTOMERS_FOREST, odd_dir)
+    )
+    counted = summarize_customers(
+        read_table(spark, odd_dir, "payments"), {"txn_count": "count(*)", "last_row_seq": "max(row_seq)"}
+    )
     assert_same_rows(scores.read().select(*counted.columns), counted)
 
 
@@ -103,7 +117,10 @@ def test_a_request_that_returns_after_a_restart_is_not_counted_again(spark, tmp_
         lambda: write_rows(landing / "first.parquet", "score_requests", first * 3),
         lambda: write_rows(landing / "later.parquet", "score_requests", later),
     )
-    assert rows_of(health.read()) == [(utc("2024-07-01T10:00"), 3, 1, 1, 0, 1, 2), (utc("2024-07-09T11:00"), 1, 0, 0, 1, 0, 0)]
+    assert rows_of(health.read()) == [
+        (utc("2024-07-01T10:00"), 3, 1, 1, 0, 1, 2),
+        (utc("2024-07-09T11:00"), 1, 0, 0, 1, 0, 0),
+    ]
 
 
 def test_each_export_is_loaded_once_and_gets_a_load_record(spark, odd_dir, tmp_path):
@@ -129,7 +146,10 @@ def test_each_export_is_loaded_once_and_gets_a_load_record(spark, odd_dir, tmp_p
 def test_merging_exports_equals_computing_over_everything(spark, odd_dir, tmp_path):
     payments, landing = read_table(spark, odd_dir, "payments"), tmp_path / "in"
     table = CustomerTable(spark, str(tmp_path / "out"))
-    last_by_name = [export_line(customer_id="busy", transaction_id="", amount=-7), export_line(customer_id="new", amount=1e9)]
+    last_by_name = [
+        export_line(customer_id="busy", transaction_id="", amount=-7),
+        export_line(customer_id="new", amount=1e9),
+    ]
     first_by_name = [export_line(customer_id=customer, amount=0.1) for customer in ("busy", "new", "equal amounts")]
 
     def deliver_rest():
@@ -138,11 +158,15 @@ def test_merging_exports_equals_computing_over_everything(spark, odd_dir, tmp_pa
         table.create(payments)
 
     table.create(payments)
-    run_with_crashes(lambda: table.merge_exports(str(landing)), lambda: write_export(landing, "b.csv", last_by_name), deliver_rest)
+    run_with_crashes(
+        lambda: table.merge_exports(str(landing)), lambda: write_export(landing, "b.csv", last_by_name), deliver_rest
+    )
 
     before_all_files = F.expr("struct('' AS file_name, 0L AS block_start, row_seq AS turn)")
     everything = payments.withColumn("row_seq", before_all_files).unionByName(read_ledger(spark, str(landing), "csv"))
-    expected = summarize_customers(everything, AMOUNT_AGGREGATES | ACTIVITY_AGGREGATES, last=["transaction_id", "amount"])
+    expected = summarize_customers(
+        everything, AMOUNT_AGGREGATES | ACTIVITY_AGGREGATES, last=["transaction_id", "amount"]
+    )
     expected = expected.withColumnsRenamed({"transaction_id": "last_transaction_id", "amount": "last_amount"})
     merged = table.read().drop("merge_action")
     assert_same_rows(merged, expected.select(*merged.columns))

@@ -5,11 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscore.errors import MissingInputError, QualityCheckError
-from ledgerscore.models.encoder import STANDARD_RECIPE
 from ledgerscore.models.forest import ForestCandidate
 from ledgerscore.models.logistic import LogisticCandidate
 from ledgerscore.models.segments import Segments
-from ledgerscore.models.selection import FOREST_GRID, LOGISTIC_GRID, Trial, best_trial
+from ledgerscore.models.selection import FOREST_GRID, LOGISTIC_GRID, Trial, best_trial, fit_model
 from ledgerscore.models.storage import load_encoder, load_model
 from ledgerscore.operators.customers import customer_features
 from ledgerscore.operators.rfm import customer_activity
@@ -17,12 +16,12 @@ from ledgerscore.operators.splitting import stratified_folds, stratified_split
 from ledgerscore.plans import experiments
 from ledgerscore.plans.features import build_model_matrix, check_matrix
 from ledgerscore.plans.registry import ModelRegistry, register_logged_runs
-from ledgerscore.plans.training import RUNS_SCHEMA, fit_model, labelled_customers, train_risk_models, tune_model
+from ledgerscore.plans.training import RUNS_SCHEMA, labelled_customers, train_risk_models, tune_model
 from ledgerscore.queries import training
 from ledgerscore.runtime import small_table
 from ledgerscore.schema import CATEGORIES, FEATURES, MEASURES
 from ledgerscore.sources.ledger import read_ledger
-from ledgerscore.sources.tables import read_table
+from ledgerscore.sources.tables import read_table, read_tables
 from ledgerscore.sources.versions import VersionedFolder
 from tests.brute_force import pairwise_auc
 from tests.builders import data_folder, export_line, read_rows, rows_of, write_archive_as_files, write_export
@@ -74,12 +73,18 @@ def test_the_matrix_is_labelled_encoded_scaled_and_can_be_rebuilt_from_its_state
 def test_with_one_class_the_matrix_has_no_weights_of_evidence(spark, tmp_path):
     write_export(tmp_path / "in", "a.csv", [export_line(customer_id="A"), export_line(customer_id="B")])
     matrix = build_model_matrix(spark, str(tmp_path / "in"), str(tmp_path / "out")).read("matrix")
-    assert rows_of(matrix, "amount", "product_id", "txn_year", "cluster_no", "is_high_risk") == [(0, None, 2024, 0, 1)] * 2
+    assert rows_of(matrix, "amount", "product_id", "txn_year", "cluster_no", "is_high_risk") == [
+        (0, None, 2024, 0, 1)
+    ] * 2
 
 
 @pytest.mark.parametrize(
     ("rows", "complaint"),
-    [([("A", 1.0, 0), ("A", -1.0, 1)], "one row per customer"), ([("A", 0.0, 2)], "labels"), ([("A", 0.5, 0)], "centred")],
+    [
+        ([("A", 1.0, 0), ("A", -1.0, 1)], "one row per customer"),
+        ([("A", 0.0, 2)], "labels"),
+        ([("A", 0.5, 0)], "centred"),
+    ],
 )
 def test_a_faulty_matrix_fails_its_check(spark, rows, complaint):
     with pytest.raises(QualityCheckError, match=complaint):
@@ -98,7 +103,9 @@ def test_training_from_exports_records_registers_and_hands_over(spark, exports,
         assert run.roc_auc == pytest.approx(pairwise_auc(held_out.is_high_risk, held_out.probability))
         assert run.accuracy == pytest.approx(((held_out.probability > 0.5) == held_out.is_high_risk).mean())
         scores = registry.load(run.model_version).score(read_ledger(spark, exports, "csv")).toPandas()
-        np.testing.assert_allclose(scores.set_index("customer_id").risk_probability[held_out.index], held_out.probability)
+        np.testing.assert_allclose(
+            scores.set_index("customer_id").risk_probability[held_out.index], held_out.probability
+        )
 
     again = train_risk_models(spark, exports, str(tmp_path), candidates=candidates[:1], encode_before_split=False)
     assert rows_of(again, "run_id", "model_version") == [(3, 3)]
@@ -108,7 +115,7 @@ def test_training_from_exports_records_registers_and_hands_over(spark, exports,
 
 
 def test_registering_again_adds_no_versions_and_a_late_run_takes_the_next(spark, odd_dir, tmp_path):
-    runs, predictions, labels = (read_table(spark, odd_dir, name) for name in ("training_runs", "run_predictions", "risk_labels"))
+    runs, predictions, labels = read_tables(spark, odd_dir, "training_runs", "run_predictions", "risk_labels")
     for offered in (runs.where("run_id <> 6"), runs, runs):
         register_logged_runs(offered, predictions, labels, str(tmp_path))
     entries = ModelRegistry(spark, f"{tmp_path}/registry").entries()
@@ -126,7 +133,9 @@ def test_nothing_is_learned_from_held_out_customers(small_tables):
     labelled = labelled_customers(*small_tables)
     is_test = F.col("subset") == "test"
     scrambled = {"amount": F.when(is_test, 1e9), "product_id": F.when(is_test, "prod-1")}
-    altered = stratified_split(labelled).withColumns({name: new.otherwise(F.col(name)) for name, new in scrambled.items()})
+    altered = stratified_split(labelled).withColumns(
+        {name: new.otherwise(F.col(name)) for name, new in scrambled.items()}
+    )
     candidates = {"logistic": LogisticCandidate(), "forest": ForestCandidate(3, 3)}
     before, after = (experiments.holdout_predictions(rows, candidates) for rows in (labelled, altered.drop("subset")))
     assert_same_rows(after.where(~is_test), before.where(~is_test))
@@ -135,7 +144,8 @@ def test_nothing_is_learned_from_held_out_customers(small_tables):
 @pytest.mark.parametrize("query", [training.train_save_load_score, training.custom_feature_stage])
 def test_a_reloaded_model_scores_everyone_and_ranks_held_out_customers_well(spark, medium_dir, query):
     predictions = query(spark, medium_dir).toPandas()
-    assert len(predictions) == predictions.customer_id.nunique() == customer_activity(read_table(spark, medium_dir, "payments")).count()
+    n_customers = customer_activity(read_table(spark, medium_dir, "payments")).count()
+    assert len(predictions) == predictions.customer_id.nunique() == n_customers
     assert ((predictions.subset == "unlabelled") == predictions.is_high_risk.isna()).all()
     assert (predictions.credit_score == np.trunc(850 - 550 * predictions.risk_probability)).all()
     assert held_out_auc(predictions, "risk_probability") > USEFUL_AUC
@@ -147,7 +157,15 @@ def test_most_of_the_quality_comes_from_features_that_restate_the_label(spark, m
     assert everything.test_auc > USEFUL_AUC > reduced.test_auc
 
 
-@pytest.mark.parametrize(("query", "grid"), [(training.tune_logistic, LOGISTIC_GRID), (training.tune_random_forest, FOREST_GRID)])
+def test_both_encodings_give_a_useful_model(spark, medium_dir):
+    codes, woe = training.compare_category_encodings(spark, medium_dir).orderBy("encoding").collect()
+    assert min(codes.test_auc, woe.test_auc) > USEFUL_AUC
+    assert woe.train_auc > codes.train_auc
+
+
+@pytest.mark.parametrize(
+    ("query", "grid"), [(training.tune_logistic, LOGISTIC_GRID), (training.tune_random_forest, FOREST_GRID)]
+)
 def test_a_search_marks_the_best_of_its_whole_grid(spark, medium_dir, query, grid):
     trials = query(spark, medium_dir).toPandas()
     assert len(trials.drop_duplicates(list(trials.columns[:2]))) == len(grid)
@@ -163,8 +181,9 @@ def test_cross_validation_equals_fitting_fold_by_fold_and_saves_the_refitted_win
     labelled = labelled_customers(payments, labels)
     folded = stratified_folds(labelled).checkpoint()
     held_out = fit_model(folded.where("fold_no <> 1"), candidate).predict(folded.where("fold_no = 1")).toPandas()
-    assert version.read("trials").first().auc_1 == pytest.approx(pairwise_auc(held_out.is_high_risk, held_out.risk_probability))
-    refitted = fit_model(labelled, candidate, STANDARD_RECIPE)
+    by_hand = pairwise_auc(held_out.is_high_risk, held_out.risk_probability)
+    assert version.read("trials").first().auc_1 == pytest.approx(by_hand)
+    refitted = fit_model(labelled, candidate)
     assert_same_rows(load_model(spark, version.folder).score(payments), refitted.score(payments))
 
 

@@ -38,7 +38,7 @@ def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, tmp_path):
 
 
 def test_upserts_insert_and_update_across_snapshots(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], loads_per_snapshot=2)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], loads_per_check=2)
     expected = {}
     assert stored.read().isEmpty()
     for changes in [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {}, {"a": None}, {"c": 0, "d": 5}, {"d": 6}]:
@@ -48,6 +48,14 @@ def test_upserts_insert_and_update_across_snapshots(spark, tmp_path):
     assert stored.snapshots.numbers() == [3, 5]
 
 
+def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], loads_per_check=1)
+    stored.upsert(small_table(spark, [(str(number), number) for number in range(5000)], SCHEMA))
+    stored.upsert(small_table(spark, [("7", -1)], SCHEMA))
+    assert stored.snapshots.numbers() == []
+    assert rows_of(stored.read().where("key = '7'")) == [("7", -1)]
+
+
 def test_a_stopped_load_leaves_the_previous_table_readable(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"])
     rows = small_table(spark, [("a", 1)], SCHEMA)
