@@ -22,8 +22,9 @@ def numeric_columns(rows: DataFrame, among: Iterable[str] | None = None) -> list
 
 
 def first_payments(payments: DataFrame, n_rows: int = 5) -> DataFrame:
-    """The first payments in input order, numbered from 1. Each task passes on only its own first ``n_rows``."""
-    first = payments.orderBy("row_seq").limit(n_rows)
+    """The first payments in input order, numbered from 1. Finding them takes one column, so few rows are read whole."""
+    last_wanted = payments.select("row_seq").orderBy("row_seq").limit(n_rows).agg(F.max("row_seq")).scalar()
+    first = payments.where(F.col("row_seq") <= last_wanted)
     return first.select(F.row_number().over(Window.orderBy("row_seq")).alias("row_no"), *FIELD_NAMES)
 
 

@@ -28,10 +28,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[position].getPath().getName() for position in range(len(entries)))
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes in a folder and below it."""
-    file_system, location = _resolve(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, a folder or the matches of a glob."""
+    file_system, location = _resolve(spark, path)
+    matches = file_system.globStatus(location)
+    return sum(file_system.getContentSummary(matches[place].getPath()).getLength() for place in range(len(matches)))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

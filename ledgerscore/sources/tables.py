@@ -1,5 +1,6 @@
 """The Parquet tables that jobs read. Schemas are declared, so that opening a table costs no Spark job."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -39,6 +40,10 @@ SCHEMAS = {
 
 MAX_PARAMETER_ROWS = 10_000
 
+_RAW_TEXT_TABLES = ("payment_lines", "score_requests")
+_RAW_TEXT_BYTES_PER_TASK = 200 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder or a model folder keeps the table ``name``."""
@@ -47,7 +52,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet data at ``path`` with the schema of the table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(files.require(spark, path, f"{name} table"))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(files.require(spark, path, f"{name} table"))
+    return _spread_over_cores(rows, files.size(spark, path)) if name in _RAW_TEXT_TABLES else rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +77,10 @@ def collect_table(spark: SparkSession, folder: str, name: str, **added: Column)
 def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Add tables to a folder under their names, side by side. An existing table is never replaced."""
     map_concurrently(spark, lambda name: tables[name].write.parquet(table_path(folder, name)), tables)
+
+
+def _spread_over_cores(raw_text: DataFrame, stored_bytes: int) -> DataFrame:
+    """Raw text packs tightly but is slow to parse, so a table too small for Spark to split would leave cores idle."""
+    n_tasks = min(raw_text.sparkSession.sparkContext.defaultParallelism, stored_bytes // _RAW_TEXT_BYTES_PER_TASK)
+    n_splits = math.ceil(stored_bytes / _SMALLEST_SPLIT_BYTES)
+    return raw_text.repartition(n_tasks) if n_tasks > n_splits else raw_text

@@ -40,6 +40,12 @@ def odd_dir(tmp_path_factory, small_dir):
     return builders.data_folder(tmp_path_factory.mktemp("odd"), small_dir, **odd_rows.tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory, small_dir):
+    """Payments and labels with a planted rule, mixed with the awkward rows."""
+    return builders.data_folder(tmp_path_factory.mktemp("learnable"), small_dir, **odd_rows.learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, small_dir):
     """The stored models, and all other tables without rows."""

@@ -27,6 +27,27 @@ def tables():
     }
 
 
+def learnable_tables():
+    """The awkward customers among 400 whose label mostly follows from having gone quiet and hints at their channel."""
+    draw = random.Random(4)
+    rows, labels = [], []
+    for number in range(400):
+        is_quiet = draw.random() < 0.35
+        is_risky = is_quiet != (draw.random() < 0.05)
+        labels.append({"customer_id": f"p{number}", "is_high_risk": int(is_risky)})
+        rows += [
+            payment(
+                row_seq=10_000 + 10 * number + turn,
+                customer_id=f"p{number}",
+                amount=draw.randint(-500, 5000),
+                channel_id=draw.choice([1, 2, 2, 2, 3] if is_risky else [1, 1, 2, 3, 3]),
+                start_time=utc("2024-01-01" if is_quiet else "2024-05-01") + timedelta(hours=draw.randrange(1400)),
+            )
+            for turn in range(draw.randint(1, 4))
+        ]
+    return {"payments": payments() + rows, "risk_labels": risk_labels() + labels}
+
+
 def payments():
     draw = random.Random(1)
     months = ["2023-11", "2024-01", "2024-02", "2024-06"]

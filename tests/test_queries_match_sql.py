@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result, on typical, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerscore.operators import joins, ordering
@@ -35,12 +37,23 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir):
+    """The outcome of each selected query. They run side by side, as tiny queries leave most cores idle."""
+    selected = [test for test in request.session.items if test.originalname == "test_query_matches_sql"]
+    names = sorted({test.callspec.params["name"] for test in selected})
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), STATED[name][0]) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
-def test_query_matches_sql(spark, request, folder, name):
-    query, sql = STATED[name]
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_query_matches_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(STATED[name][1], data_dir))
 
 
 @pytest.mark.parametrize(

@@ -39,6 +39,11 @@ from tests.builders import (
 from tests.comparison import assert_same_rows, run_sql
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(setting):
+    setting("spark.sql.shuffle.partitions", "2")
+
+
 @contextmanager
 def crash(after_commit):
     """Stop the job just before its output is committed, or after that but before Spark notes the batch as done."""

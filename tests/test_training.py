@@ -142,23 +142,23 @@ def test_nothing_is_learned_from_held_out_customers(small_tables):
 
 
 @pytest.mark.parametrize("query", [training.train_save_load_score, training.custom_feature_stage])
-def test_a_reloaded_model_scores_everyone_and_ranks_held_out_customers_well(spark, medium_dir, query):
-    predictions = query(spark, medium_dir).toPandas()
-    n_customers = customer_activity(read_table(spark, medium_dir, "payments")).count()
+def test_a_reloaded_model_scores_everyone_and_ranks_held_out_customers_well(spark, learnable_dir, query):
+    predictions = query(spark, learnable_dir).toPandas()
+    n_customers = customer_activity(read_table(spark, learnable_dir, "payments")).count()
     assert len(predictions) == predictions.customer_id.nunique() == n_customers
     assert ((predictions.subset == "unlabelled") == predictions.is_high_risk.isna()).all()
     assert (predictions.credit_score == np.trunc(850 - 550 * predictions.risk_probability)).all()
     assert held_out_auc(predictions, "risk_probability") > USEFUL_AUC
 
 
-def test_most_of_the_quality_comes_from_features_that_restate_the_label(spark, medium_dir):
-    everything, reduced = training.leakage_ablation(spark, medium_dir).orderBy("feature_set").collect()
+def test_most_of_the_quality_comes_from_features_that_restate_the_label(spark, learnable_dir):
+    everything, reduced = training.leakage_ablation(spark, learnable_dir).orderBy("feature_set").collect()
     assert (everything.n_features, reduced.n_features) == (17, 12)
     assert everything.test_auc > USEFUL_AUC > reduced.test_auc
 
 
-def test_both_encodings_give_a_useful_model(spark, medium_dir):
-    codes, woe = training.compare_category_encodings(spark, medium_dir).orderBy("encoding").collect()
+def test_both_encodings_give_a_useful_model(spark, learnable_dir):
+    codes, woe = training.compare_category_encodings(spark, learnable_dir).orderBy("encoding").collect()
     assert min(codes.test_auc, woe.test_auc) > USEFUL_AUC
     assert woe.train_auc > codes.train_auc
 
@@ -166,8 +166,8 @@ def test_both_encodings_give_a_useful_model(spark, medium_dir):
 @pytest.mark.parametrize(
     ("query", "grid"), [(training.tune_logistic, LOGISTIC_GRID), (training.tune_random_forest, FOREST_GRID)]
 )
-def test_a_search_marks_the_best_of_its_whole_grid(spark, medium_dir, query, grid):
-    trials = query(spark, medium_dir).toPandas()
+def test_a_search_marks_the_best_of_its_whole_grid(spark, learnable_dir, query, grid):
+    trials = query(spark, learnable_dir).toPandas()
     assert len(trials.drop_duplicates(list(trials.columns[:2]))) == len(grid)
     np.testing.assert_allclose(trials.cv_auc, trials[["auc_0", "auc_1", "auc_2"]].mean(axis=1))
     assert list(trials.cv_auc[trials.is_best]) == [trials.cv_auc.max()]
