@@ -1,6 +1,6 @@
 """Fitting customer segments by k-means, afresh or from earlier centres."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.columns import sql_double, with_sql_columns
 from ledgerscore.models.scaling import Scaling
 from ledgerscore.models.segments import Point, Segments, distance_sql, nearest_sql
-from ledgerscore.models.training_set import as_vectors, for_light_passes
+from ledgerscore.models.training_set import feature_vector, for_light_passes, in_fixed_order
 from ledgerscore.operators.rfm import SNAPSHOT_OFFSET_DAYS, find_snapshot, with_recency
-from ledgerscore.runtime import map_concurrently, run_concurrently
+from ledgerscore.runtime import cached, map_concurrently, materialize, run_concurrently
 from ledgerscore.schema import DEFAULT_SEED, RFM
 
 N_SEGMENTS = 3
@@ -33,7 +33,6 @@ class Members(NamedTuple):
     mean: Point
     inertia: float
     largest_distance: float
-    farthest: Point
 
 
 @dataclass(frozen=True)
@@ -47,7 +46,7 @@ class SegmentFit:
 class SegmentFitter:
     """The customers as points, with their snapshot and scaling measured once for any number of fits.
 
-    ``activity`` is read once per iteration, so it should be materialised.
+    ``activity`` is read three times, so it should be materialised. Iterations read a copy of just three columns.
     """
 
     def __init__(self, activity: DataFrame, offset_days: int = SNAPSHOT_OFFSET_DAYS):
@@ -55,7 +54,8 @@ class SegmentFitter:
         self._snapshot, self._n_points = run_concurrently(
             self._spark, lambda: find_snapshot(activity, offset_days), activity.count
         )
-        self._points = with_recency(activity, self._snapshot).select("customer_id", *RFM)
+        customers = in_fixed_order(with_recency(activity, self._snapshot), self._n_points)
+        self._points = for_light_passes(materialize(customers.select(*RFM)), self._n_points)
         self._scaling = Scaling.fit(self._points, RFM)
         self._means = tuple(self._scaling.means.values())
         self._spreads = tuple(self._scaling.spreads.values())
@@ -64,11 +64,11 @@ class SegmentFitter:
         """Fit segments, numbered from 0 by rising recency. There are fewer only if there are fewer distinct points."""
         return self.fit_each([n_segments], seed)[0]
 
-    def fit_each(self, sizes: list[int], seed: int = DEFAULT_SEED) -> list[SegmentFit]:
+    def fit_each(self, sizes: Sequence[int], seed: int = DEFAULT_SEED) -> list[SegmentFit]:
         """``fit`` for several numbers of segments, side by side."""
         if not self._n_points:
             return [self._conclude({}, {}) for _ in sizes]
-        vectors = for_light_passes(as_vectors(self._scaling.apply(self._points), RFM, self._n_points), self._n_points)
+        vectors = self._scaling.apply(self._points).select(feature_vector(RFM))
 
         def fit_one(n_segments: int) -> SegmentFit:
             # The block solver fails if there are fewer distinct points than clusters.
@@ -85,8 +85,9 @@ class SegmentFitter:
 
     def refit(self, start: Mapping[int, Point]) -> SegmentFit:
         """Move earlier centres to where today's customers are, so that segment numbers keep their meaning."""
-        centres = self._settle(start)
-        return self._conclude(centres, self._members(centres))
+        with cached(self._points):
+            centres = self._settle(start)
+            return self._conclude(centres, self._members(centres))
 
     def _conclude(self, centres: Mapping[int, Point], members: Mapping[int, Members]) -> SegmentFit:
         """High risk is the segment whose members have the highest mean recency; a tie goes to the lowest number."""
@@ -97,10 +98,11 @@ class SegmentFitter:
         """MLlib may end with too few centres or with empty ones. Restart those at the worst-served customer."""
         while True:
             members = self._members(centres)
-            worst = max(members.values(), key=lambda cluster: (cluster.largest_distance, cluster.farthest))
-            if len(members) >= n_segments or worst.largest_distance <= SAME_POINT:
+            if len(members) >= n_segments or all(group.largest_distance <= SAME_POINT for group in members.values()):
                 return centres, members
-            centres = self._settle(dict(enumerate([*(centres[number] for number in sorted(members)), worst.farthest])))
+            placed = self._place(self._points, centres, "cluster_no")
+            worst_served = tuple(map(float, placed.orderBy(F.desc("distance"), *RFM).select(*RFM).first()))
+            centres = self._settle(dict(enumerate([*(centres[number] for number in sorted(members)), worst_served])))
 
     def _settle(self, centres: Mapping[int, Point]) -> Mapping[int, Point]:
         """Lloyd's iteration until no customer changes cluster; gives the centres of the last assignment.
@@ -122,12 +124,10 @@ class SegmentFitter:
 
     def _members(self, centres: Mapping[int, Point]) -> dict[int, Members]:
         clusters = self._place(self._points, centres, "cluster_no").groupBy("cluster_no")
-        summaries = clusters.agg(
-            F.count("*"), F.array(*map(F.avg, RFM)), F.sum("distance"), F.max(F.struct("distance", *RFM))
-        )
+        summaries = clusters.agg(F.count("*"), F.array(*map(F.avg, RFM)), F.sum("distance"), F.max("distance"))
         return {
-            number: Members(size, tuple(mean), inertia, farthest[0], tuple(map(float, farthest[1:])))
-            for number, size, mean, inertia, farthest in summaries.collect()
+            number: Members(size, tuple(mean), inertia, largest_distance)
+            for number, size, mean, inertia, largest_distance in summaries.collect()
         }
 
     def _place(self, points: DataFrame, centres: Mapping[int, Point], name: str) -> DataFrame:

@@ -23,11 +23,12 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: str, weights:
     """Add ``<weight>_before``, summed over a group's earlier rows, and ``<weight>_total``, over all of them.
 
     ``order`` names a column of any sortable type that is unique within a group. Group columns hold no nulls.
+    Only a table that proves no longer than one slice goes through a plain window.
     """
     rows = materialize(rows)
-    n_slices = min(math.ceil(rows.count() / ROWS_PER_SLICE), max_slices(rows))
-    if n_slices > 1:
-        return running_totals_by_slice(_with_even_slices(rows, order, n_slices), groups, order, weights)
+    n_rows = rows.count()
+    if n_rows > ROWS_PER_SLICE:
+        return running_totals_by_slice(_with_even_slices(rows, order, n_rows), groups, order, weights)
     ordered = Window.partitionBy(*groups).orderBy(order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.select(
@@ -63,13 +64,17 @@ def max_slices(rows: DataFrame) -> int:
     return SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
-def _with_even_slices(rows: DataFrame, order: str, n_slices: int) -> DataFrame:
+def _with_even_slices(rows: DataFrame, order: str, n_rows: int) -> DataFrame:
     """Number each row by how many pivots lie at or below it, found by binary search.
 
     The pivots are the keys of lowest hash. That spreads them like the data, however it crowds, and
     picks the same ones in any partitioning and any retry.
     """
-    drawn = rows.select(order).orderBy(F.xxhash64(order), order).limit(n_slices - 1)
+    n_slices = min(math.ceil(n_rows / ROWS_PER_SLICE), max_slices(rows))
+    ticket = F.xxhash64(order) / 2.0**64 + 0.5
+    # The filter keeps each task from offering a full list of pivots of its own.
+    likely = rows.select(order).where(ticket <= (2 * n_slices + 20) / n_rows)
+    drawn = likely.orderBy(ticket, order).limit(n_slices - 1)
     pivots = drawn.agg(F.sort_array(F.collect_list(order))).scalar()
     rows = rows.withColumn(SLICE, F.lit(0))
     for level in reversed(range((n_slices - 1).bit_length())):

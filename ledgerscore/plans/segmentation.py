@@ -43,7 +43,7 @@ def refit_segments(payments: DataFrame, stored: Segments, output_path: str) -> V
 
 def compare_segment_counts(payments: DataFrame, sizes: Sequence[int] = range(2, 7)) -> DataFrame:
     """The clusters of a fit for each number of segments ``k``, to see where the inertia stops falling."""
-    fits = SegmentFitter(materialize(customer_activity(payments))).fit_each(list(sizes))
+    fits = SegmentFitter(materialize(customer_activity(payments))).fit_each(sizes)
     return _describe_fits(payments.sparkSession, dict(zip(sizes, fits)))
 
 

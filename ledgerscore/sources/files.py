@@ -6,19 +6,24 @@ from ledgerscore.errors import MissingInputError
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+    """Whether there is a file or folder at ``path``, which may be a glob."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    return bool(file_system.globStatus(location))
 
 
 def require(spark: SparkSession, path: str, what: str) -> str:
-    """Give ``path`` back, or fail with a message that says what should have been there. Globs are allowed."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.globStatus(location):
+    """Give ``path`` back, or fail with a message that says what should have been there."""
+    if not exists(spark, path):
         raise MissingInputError(f"No {what} at {path}")
     return path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The form of ``path`` that means the same from any working folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

@@ -22,7 +22,10 @@ REFUSALS_SCHEMA = (
 
 # Spark's JSON parsers ignore whatever follows the first value. Wrapping the payload makes them read it to its end.
 _WRAPPED_PAYLOAD = """concat('{"body":', payload, ',"is_whole":true}')"""
+
+# How an object, an array, a boolean or a number looks once it has been read as text.
 _LIKE_OTHER_JSON = r"r'^(?:[{\[]|true$|false$|-?\d[\d.eE+-]*$)'"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 
@@ -32,15 +35,17 @@ def check_requests(requests: DataFrame, fields: Sequence[Field] = FIELDS) -> Dat
     This works row by row, on a table or a stream.
     """
     typed = ", ".join(f"{parse_sql(f'item.{wire_name}', kind)} AS {name}" for name, wire_name, kind in fields)
-    is_faulty = " OR ".join(f"item.{field.name} IS NULL" for field in fields)
-    n_items, n_bad_items = F.col("n_items"), F.col("n_bad_items")
-    status = F.when(n_items.isNull(), MALFORMED).when(n_items == 0, EMPTY).when(n_bad_items > 0, INVALID).otherwise(OK)
     items = F.expr(f"transform(texts, item -> struct({typed}))")
+    parsed = with_costly_columns(_with_item_texts(requests, fields), items=items).drop("texts")
+
+    is_faulty = " OR ".join(f"item.{field.name} IS NULL" for field in fields)
     counted = with_costly_columns(
-        with_costly_columns(_with_item_texts(requests, fields), items=items).drop("texts"),
+        parsed,
         n_items=F.expr("bigint(array_size(items))"),
         n_bad_items=F.expr(f"bigint(array_size(filter(items, item -> {is_faulty})))"),
     )
+    n_items, n_bad_items = F.col("n_items"), F.col("n_bad_items")
+    status = F.when(n_items.isNull(), MALFORMED).when(n_items == 0, EMPTY).when(n_bad_items > 0, INVALID).otherwise(OK)
     return counted.withColumn("status", status)
 
 
@@ -97,7 +102,7 @@ def _with_item_texts(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``texts``: the items with each member of an allowed JSON type as text, or null without a list of items.
 
     ``from_json`` is quick, but reads the number 5 like the string "5" and gives up on an item that is no
-    object. A payload that leaves such a doubt is read again as a variant, which costs three times as much.
+    object. A payload that leaves such a doubt is read again as a variant, which is much slower.
     There only strings convert to binary, and that refuses a number in a text field.
     """
     as_text = {field.wire_name: "string" for field in fields}
@@ -115,6 +120,7 @@ def _with_item_texts(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def _variant_items_sql(member_types: Mapping[str, str]) -> str:
+    """SQL for the payload's items with members of the given types. The lambda only names the parsed document."""
     is_whole = "try_variant_get(document, '$.is_whole', 'boolean')"
     items = f"try_variant_get(document, '$.body.transactions', '{_items_type(member_types)}')"
     return f"transform(array(try_parse_json({_WRAPPED_PAYLOAD})), document -> if({is_whole}, {items}, NULL))[0]"

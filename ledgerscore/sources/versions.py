@@ -75,8 +75,10 @@ class VersionedFolder:
 
     def read_all(self, name: str, schema: str) -> DataFrame:
         """The table ``name`` across all versions, for an output that each run adds to."""
-        paths = [table_path(self.version(number).folder, name) for number in self.numbers()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        every_version = table_path(f"{self.path}/[0-9]*", name)
+        if not files.exists(self.spark, every_version):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(every_version)
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
@@ -136,7 +138,7 @@ class KeyedTable:
         """Insert or update the rows of ``changes``, which holds each key once."""
         with self.loads.new_version(load_no) as load:
             load.write(rows=changes.to(StructType.fromDDL(self.schema)))
-        if self._is_due_for_snapshot():
+        if load.number % self.loads_per_check == 0 and self._loads_outweigh_base():
             with self.snapshots.new_version(load.number) as snapshot:
                 snapshot.write(rows=self.read())
 
@@ -154,10 +156,8 @@ class KeyedTable:
         newest = rows.groupBy(*self.keys).agg(F.max_by(values, age).alias("newest"))
         return newest.select(*self.keys, "newest.*").select(*rows.columns)
 
-    def _is_due_for_snapshot(self) -> bool:
+    def _loads_outweigh_base(self) -> bool:
         base, *loads = self._live_versions()
-        if not loads or len(loads) % self.loads_per_check:
-            return False
         return sum(files.size(self.spark, load.folder) for load in loads) >= files.size(self.spark, base.folder)
 
     def _live_versions(self) -> list[Version]:

@@ -38,14 +38,14 @@ def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, tmp_path):
 
 
 def test_upserts_insert_and_update_across_snapshots(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], loads_per_check=2)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], loads_per_check=3)
     expected = {}
     assert stored.read().isEmpty()
     for changes in [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {}, {"a": None}, {"c": 0, "d": 5}, {"d": 6}]:
         stored.upsert(small_table(spark, changes.items(), SCHEMA))
         expected |= changes
         assert rows_of(stored.read()) == sorted(expected.items())
-    assert stored.snapshots.numbers() == [3, 5]
+    assert stored.snapshots.numbers() == [3, 6]
 
 
 def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
