@@ -18,7 +18,7 @@ from ledgerscore.models.storage import FAMILIES, load_model
 from ledgerscore.plans import features, ingest, profile, scoring, segmentation, training
 from ledgerscore.plans.registry import ModelRegistry, register_logged_runs
 from ledgerscore.schema import CATEGORIES, FEATURES, Field, fields_with_text
-from ledgerscore.session import build_session
+from ledgerscore.session import LARGE_STATE_SETTINGS, build_session
 from ledgerscore.sources.ledger import LEDGER_FORMATS, read_ledger
 from ledgerscore.sources.tables import read_as
 from ledgerscore.sources.versions import Version
@@ -191,7 +191,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and give the exit code."""
     args = _parser().parse_args(argv)
     try:
-        _finish(args.run(SparkSession.getActiveSession() or build_session(args.master), args))
+        _finish(args.run(SparkSession.getActiveSession() or _session(args), args))
     except LedgerscoreError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -201,6 +201,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerscore", description="Payment analytics and risk scoring on Spark.")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -211,6 +212,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(args: Namespace) -> SparkSession:
+    overrides = {name: value for name, _, value in (pair.partition("=") for pair in args.conf)}
+    return build_session(args.master, LARGE_STATE_SETTINGS | overrides)
+
+
 def _finish(outcome: Outcome) -> None:
     if isinstance(outcome, Version):
         print(outcome.folder)

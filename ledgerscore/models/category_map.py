@@ -36,9 +36,14 @@ class CategoryMap:
         table = materialize(table)
         return cls(table, default, None, fits_broadcast(table))
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether a lookup is an expression and needs no join."""
+        return self.entries is not None
+
     def apply(self, customers: DataFrame, features: Sequence[str]) -> DataFrame:
         """Replace each of the columns ``features`` by its number."""
-        if self.entries is not None:
+        if self.is_inline:
             return with_sql_columns(customers, {name: self._or_default(self._inline_sql(name)) for name in features})
         if not self.can_broadcast:
             customers = materialize(customers)

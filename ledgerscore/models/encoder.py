@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.numeric import finite
 from ledgerscore.models.category_map import CategoryMap
 from ledgerscore.models.scaling import Scaling
+from ledgerscore.operators.customers import customer_features
 from ledgerscore.operators.encoding import NO_CODE, category_codes, woe_table
 from ledgerscore.runtime import run_concurrently
 from ledgerscore.schema import CATEGORIES, FEATURES, FIELD_NAMES, LABEL, PLAIN_VALUES
@@ -39,6 +40,12 @@ class FeatureEncoder:
         """The names of the model's inputs."""
         return tuple(self.scaling.means)
 
+    def summarize(
+        self, payments: DataFrame, keys: Sequence[str] = ("customer_id",), also: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """The features that this encoder needs per key, and the SQL aggregates ``also``. Works on a stream too."""
+        return customer_features(payments, {**self.aggregates, **(also or {})}, keys)
+
     def transform(self, customers: DataFrame) -> DataFrame:
         """Replace the features by model inputs and keep all other columns. A gap in a custom one counts as its mean."""
         if self.stages:
@@ -48,6 +55,20 @@ class FeatureEncoder:
         categories = [name for name in CATEGORIES if name in self.features]
         return self.scaling.apply(self.categories.apply(customers.withColumns(custom), categories))
 
+    def inputs(
+        self, payments: DataFrame, keys: Sequence[str] = ("customer_id",), also: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """``summarize`` and ``transform`` in one step. The aggregates ``also`` must not read categories.
+
+        Where nothing custom needs them and the lookup is a constant, text categories are encoded before
+        payments are grouped. With only numbers to keep, Spark can aggregate without sorting.
+        """
+        if self.stages or self.aggregates or not self.categories.is_inline:
+            return self.transform(self.summarize(payments, keys, also))
+        texts = [name for name, kind in payments.dtypes if name in CATEGORIES and kind == "string"]
+        customers = self.summarize(self.categories.apply(payments, texts), keys, also)
+        return self.scaling.apply(self.categories.apply(customers, [name for name in CATEGORIES if name not in texts]))
+
 
 @dataclass(frozen=True)
 class FeatureRecipe:

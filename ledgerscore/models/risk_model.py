@@ -9,7 +9,6 @@ from ledgerscore.functions.risk import credit_score, risk_band
 from ledgerscore.models.encoder import FeatureEncoder
 from ledgerscore.models.forest import Forest
 from ledgerscore.models.logistic import Logistic
-from ledgerscore.operators.customers import customer_features
 
 Classifier = Logistic | Forest
 
@@ -30,12 +29,6 @@ class RiskModel:
     encoder: FeatureEncoder
     classifier: Classifier
 
-    def summarize(
-        self, payments: DataFrame, keys: Sequence[str] = ("customer_id",), also: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """The features that this model needs per key, and the SQL aggregates ``also``. Works on a stream too."""
-        return customer_features(payments, {**self.encoder.aggregates, **(also or {})}, keys)
-
     def predict(self, customers: DataFrame) -> DataFrame:
         """Encode summarised customers and add their scores."""
         return with_scores(self.encoder.transform(customers), self.classifier.probability())
@@ -44,4 +37,5 @@ class RiskModel:
         self, payments: DataFrame, keys: Sequence[str] = ("customer_id",), also: Mapping[str, str] | None = None
     ) -> DataFrame:
         """One row per key with the aggregates ``also`` and its scores, at the cost of one shuffle."""
-        return self.predict(self.summarize(payments, keys, also)).select(*keys, *(also or {}), *SCORE_COLUMNS)
+        scored = with_scores(self.encoder.inputs(payments, keys, also), self.classifier.probability())
+        return scored.select(*keys, *(also or {}), *SCORE_COLUMNS)

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from ledgerscore.functions.calendar import time_parts, utc_date, weekday_name
 from ledgerscore.operators.cleaning import clean_payments
@@ -30,6 +31,8 @@ ACTIVITY_AGGREGATES = {
     "monetary": "sum(txn_value)",
 }
 
+_FIXED_WIDTH = (NumericType, TimestampType)
+
 
 def summarize_customers(
     payments: DataFrame,
@@ -37,13 +40,17 @@ def summarize_customers(
     last: Sequence[str] = (),
     keys: Sequence[str] = ("customer_id",),
 ) -> DataFrame:
-    """One row per key: the ``last`` columns of its last usable payment and SQL ``aggregates`` over all of them."""
+    """One row per key: the ``last`` columns of its last usable payment and SQL ``aggregates`` over all of them.
+
+    Spark aggregates by hashing only if all that it keeps per key has a fixed width. Otherwise it sorts
+    each task's rows, and then one struct is cheaper to keep than separate columns.
+    """
     aggregates = aggregates or {}
     last = [name for name in last if name not in keys]
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
     customers = clean_payments(payments).groupBy(*keys)
-    if not last:
-        return customers.agg(*columns)
+    if not last or all(isinstance(payments.schema[name].dataType, _FIXED_WIDTH) for name in (*last, "row_seq")):
+        return customers.agg(*(F.expr(f"max_by({name}, row_seq) AS {name}") for name in last), *columns)
     last_payment = F.expr(f"max_by(struct({', '.join(last)}), row_seq) AS last_payment")
     return customers.agg(last_payment, *columns).select(*keys, "last_payment.*", *aggregates)
 

@@ -12,7 +12,7 @@ from ledgerscore.models.forest import Forest
 from ledgerscore.models.logistic import Logistic
 from ledgerscore.models.risk_model import RiskModel
 from ledgerscore.models.scaling import Scaling
-from ledgerscore.operators.customers import customer_features, summarize_customers
+from ledgerscore.operators.customers import summarize_customers
 from ledgerscore.runtime import materialize, small_table
 
 
@@ -23,7 +23,7 @@ def score_reasons(payments: DataFrame, model: RiskModel, n_reasons: int = 3) ->
     """
     if not isinstance(model.classifier, Logistic):
         raise ValueError("Only the score of a logistic model is a sum of contributions")
-    inputs = materialize(model.encoder.transform(model.summarize(payments)))
+    inputs = materialize(model.encoder.inputs(payments))
     means = Scaling.fit(inputs, model.encoder.features).means
     contributions = {
         name: f"{sql_double(weight)} * (`{name}` - {sql_double(means[name])})"
@@ -58,7 +58,7 @@ def band_portfolio(payments: DataFrame, model: RiskModel) -> DataFrame:
 
 def compare_bands(payments: DataFrame, encoder: FeatureEncoder, logistic: Logistic, forest: Forest) -> DataFrame:
     """Customers by their band under each of two classifiers, and how much higher the forest puts their probability."""
-    inputs = encoder.transform(customer_features(payments, encoder.aggregates))
+    inputs = encoder.inputs(payments)
     both = inputs.select(logistic.probability().alias("logistic"), forest.probability().alias("forest"))
     bands = both.select(
         risk_band("logistic").alias("logistic_band"),

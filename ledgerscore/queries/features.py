@@ -6,7 +6,7 @@ from ledgerscore.models.encoder import CODES, WOE, freeze_categories
 from ledgerscore.models.scaling import Scaling
 from ledgerscore.models.storage import load_encoder
 from ledgerscore.operators import binning, categories, encoding
-from ledgerscore.operators.customers import customer_features, customer_measures, last_categories, with_labels
+from ledgerscore.operators.customers import customer_measures, last_categories, with_labels
 from ledgerscore.runtime import materialize, scratch_folder
 from ledgerscore.schema import CATEGORIES, LABEL, MEASURES
 from ledgerscore.sources.exports import archived_records, well_formed_payments
@@ -62,8 +62,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's 17 inputs under the stored encoding and scaling, exactly as the stored models see them."""
-    encoder = load_encoder(spark, data_dir)
-    return encoder.transform(customer_features(read_table(spark, data_dir, "payments"), encoder.aggregates))
+    return load_encoder(spark, data_dir).inputs(read_table(spark, data_dir, "payments"))
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ class LiveScores:
     def start(self, landing_path: str, model: RiskModel, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow a folder of ledger files. ``row_seq`` decides the last payment, whatever the order of arrival."""
         payments = watch_table(self.spark, landing_path, "payments", pace)
-        customers = model.summarize(payments, also={"n_payments": "count(*)", "last_row_seq": "max(row_seq)"})
+        customers = model.encoder.summarize(payments, also={"n_payments": "count(*)", "last_row_seq": "max(row_seq)"})
 
         def rescore(changed: DataFrame, load_no: int) -> None:
             columns = ["customer_id", "n_payments AS txn_count", "last_row_seq", *SCORE_COLUMNS]

@@ -4,11 +4,12 @@ import pytest
 
 from ledgerscore.errors import InvalidInputError, MissingInputError
 from ledgerscore.operators.customers import last_payments
-from ledgerscore.plans.ingest import ingest_exports
+from ledgerscore.plans.ingest import ingest_exports, loaded_payments
 from ledgerscore.plans.profile import profile_exports
 from ledgerscore.queries import intake_sql, profiling_sql
 from ledgerscore.queries.shared_sql import EXPORT_RECORDS, FIELDS
 from ledgerscore.schema import fields_with_text
+from ledgerscore.sources.exports import check_records, read_exports
 from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.versions import VersionedFolder
 from tests.builders import data_folder, export_line, read_rows, rows_of, write_archive_as_files, write_export
@@ -51,6 +52,13 @@ def test_line_order_survives_reading_files_in_many_blocks(spark, setting, tmp_pa
     assert last_payments(read_ledger(spark, str(tmp_path / "in"), "csv")).first().transaction_id == "b.csv 299"
 
 
+def test_rows_get_the_same_numbers_if_every_cached_block_is_lost(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "4000")
+    write_export(tmp_path, "a.csv", [export_line(amount=n) for n in range(1, 200)])
+    never_cached = check_records(read_exports(spark, str(tmp_path)))
+    assert rows_of(loaded_payments(never_cached), "row_no", "amount") == [(n, n) for n in range(1, 200)]
+
+
 def test_loading_again_adds_no_rows(spark, tmp_path):
     write_export(tmp_path / "in", "a.csv", [export_line(), export_line()])
     first = rows_of(ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out")).read("payments"))

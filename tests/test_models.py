@@ -80,7 +80,7 @@ def test_a_category_map_gives_the_same_numbers_at_any_size(spark, request, monke
     lookup = CategoryMap.of(small_table(spark, entries, SCHEMAS["model_woe"]), "woe", default=-1.0)
     rows = [("1", "a", 10), ("2", "", 1), ("3", None, None), ("4", "A", 10), ("5", "b", 10), ("6", "10", 10)]
     encoded = lookup.apply(small_table(spark, rows, "customer_id string, kind string, code bigint"), ["kind", "code"])
-    assert (lookup.entries is not None, lookup.can_broadcast) == (way == "inline", way != "salted")
+    assert (lookup.is_inline, lookup.can_broadcast) == (way == "inline", way != "salted")
     assert rows_of(encoded) == [
         ("1", 1.5, 4.5),
         ("2", 2.5, -1),
@@ -163,7 +163,7 @@ def test_custom_aggregates_and_stages_are_saved_and_applied_again(spark, payment
         payment(customer_id="no credit"),
         *(payment(customer_id=f"{size}", amount=size) for size in (-1e9, -1e10)),
     ]
-    inputs = loaded.encoder.transform(loaded.summarize(ledger(spark, extremes)))
+    inputs = loaded.encoder.inputs(ledger(spark, extremes))
     (without_credit,), (capped,), (capped_too,) = rows_of(inputs, "largest_credit")
     assert without_credit == 0 and 0 < capped == capped_too < 10
 

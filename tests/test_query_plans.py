@@ -35,7 +35,7 @@ def shuffles(plan):
 def test_scoring_is_one_scan_and_one_shuffle_of_partial_aggregates(spark, small_dir, plan_of, family, python_steps):
     plan = plan_of(load_model(spark, small_dir, family).score(read_table(spark, small_dir, "payments")))
     assert plan.count("FileScan") == shuffles(plan) == 1
-    assert "partial_max_by" in plan and "Join" not in plan
+    assert "partial_max_by" in plan and not re.search("Join|Sort", plan)
     assert re.findall(r"\w+EvalPython", plan) == python_steps
     assert "transaction_id" not in plan
 
