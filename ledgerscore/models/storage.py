@@ -61,7 +61,7 @@ def load_model(spark: SparkSession, folder: str, family: str | None = None) -> R
     settings = _read_settings(spark, folder, required=family is None)
     family = family or settings.model_family
     if family not in FAMILIES:
-        raise InvalidModelError(f"Expected a model of a family among {FAMILIES} at {folder}, not {family!r}")
+        raise InvalidModelError(f"{folder} holds no classifier of a known family ({', '.join(FAMILIES)})")
     stored = _read_features(spark, folder, settings)
     encoder = _read_encoder(spark, folder, settings, stored)
     if family == LOGISTIC:

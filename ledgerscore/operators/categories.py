@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from ledgerscore.operators.cleaning import clean_payments
 from ledgerscore.operators.customers import last_categories
-from ledgerscore.runtime import small_table
+from ledgerscore.operators.reports import for_each_name
 from ledgerscore.schema import CATEGORIES
 
 TOP_CATEGORIES = 10
@@ -37,12 +37,6 @@ def aggregate_by_category(rows: DataFrame, columns: Sequence[str], **aggregates:
     )
 
 
-def for_each_name(results: DataFrame, column: str, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Give a per-column result one row for each of ``names``, with zero ``counts`` where there were no values."""
-    every_name = small_table(results.sparkSession, [(name,) for name in names], f"{column} string")
-    return every_name.join(results, column, "left").fillna(0, list(counts))
-
-
 def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per non-null value of each column."""
     counts = aggregate_by_category(rows, columns, n_rows=F.count("*")).where(F.isnotnull("category"))

@@ -1,8 +1,6 @@
 """Which payments are usable, what cleaning costs, and which payments were sent more than once."""
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.numeric import finite, is_finite, percent
@@ -27,21 +25,26 @@ def cleaning_losses(payments: DataFrame) -> DataFrame:
         "no_time": F.isnull("start_time"),
         "no_amount": finite("amount").isNull(),
     }
-    # One counter per combination gives one row per customer after a single shuffle. The first is the usable one.
-    combinations = list(product((False, True), repeat=len(gaps)))
-    matches = [" AND ".join(f"{gap} = {flag}" for gap, flag in zip(gaps, flags)) for flags in combinations]
-    counters = F.array(*(F.expr(f"count_if({match})") for match in matches))
-    customers = payments.withColumns(gaps).groupBy("customer_id").agg(counters.alias("counts"))
+    # A combination is a number with one bit per gap, so 0 is the usable one. A counter for each gives
+    # one row per customer after a single shuffle.
+    kind = sum(gap.cast("int") * 2**bit for bit, gap in enumerate(gaps.values()))
+    counters = F.array(*(F.expr(f"count_if(kind = {number})") for number in range(2 ** len(gaps))))
+    customers = payments.withColumn("kind", kind).groupBy("customer_id").agg(counters.alias("counts"))
     occurrences = customers.selectExpr("customer_id", "counts[0] = 0 AS is_lost", "posexplode(counts) AS (kind, n)")
-    kinds = occurrences.where("n > 0").groupBy("kind").agg(
-        F.sum("n").alias("n_rows"),
-        F.count("customer_id").alias("n_customers"),
-        F.count_if(F.col("is_lost") & F.isnotnull("customer_id")).alias("n_lost_customers"),
+    kinds = (
+        occurrences.where("n > 0")
+        .groupBy("kind")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count("customer_id").alias("n_customers"),
+            F.count_if(F.col("is_lost") & F.isnotnull("customer_id")).alias("n_lost_customers"),
+        )
     )
-    return kinds.select(
-        *((F.bit_get("kind", F.lit(len(gaps) - place)) == 1).alias(gap) for place, gap in enumerate(gaps, 1)),
+    with_total = kinds.selectExpr("sum(n_rows) AS all_rows", "collect_list(struct(*)) AS kinds")
+    return with_total.select("all_rows", F.inline("kinds")).select(
+        *((F.bit_get("kind", F.lit(bit)) == 1).alias(name) for bit, name in enumerate(gaps)),
         "n_rows",
-        percent("n_rows", F.sum("n_rows").over(Window.partitionBy())).alias("row_percent"),
+        percent("n_rows", "all_rows").alias("row_percent"),
         "n_customers",
         "n_lost_customers",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.numeric import finite, to_decimals
+from ledgerscore.operators.reports import largest_first, numbered
 from ledgerscore.runtime import small_table
 
 
@@ -51,9 +52,8 @@ def top_correlations(matrix: DataFrame, n_pairs: int = 10, include_diagonal: boo
         .agg(F.min(F.struct("column_a", "column_b", "correlation")).alias("pair"))
         .select("pair.*")
     )
-    largest_first = F.desc("correlation")
-    top = distinct.orderBy(largest_first).limit(n_pairs)
-    return top.select(F.row_number().over(Window.orderBy(largest_first)).alias("rank_no"), "*")
+    ranked = numbered(distinct, "rank_no", largest_first("correlation"))
+    return ranked.where(F.col("rank_no") <= n_pairs).select("rank_no", *distinct.columns)
 
 
 def _moments_by_gaps(rows: DataFrame, series: Mapping[str, Column]) -> DataFrame:

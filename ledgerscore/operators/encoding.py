@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.numeric import to_decimals
 from ledgerscore.functions.risk import class_shares, weight_of_evidence
-from ledgerscore.operators.categories import aggregate_by_category, for_each_name
+from ledgerscore.operators.categories import aggregate_by_category
 from ledgerscore.operators.ordering import running_totals
+from ledgerscore.operators.reports import for_each_name, largest_first, numbered
 from ledgerscore.runtime import materialize
 from ledgerscore.schema import CATEGORIES, LABEL
 
@@ -34,9 +35,8 @@ def information_value(labelled: DataFrame, columns: Sequence[str] = CATEGORIES)
     separation = (F.col("risky_share") - F.col("other_share")) * F.col("woe")
     features = _evidence(labelled, columns).groupBy("feature")
     sums = features.agg(F.count("*").alias("n_categories"), F.sum(separation).alias("information_value"))
-    best_first = Window.orderBy(to_decimals("information_value", 9).desc_nulls_last(), "feature")
     complete = for_each_name(sums, "feature", columns, ["n_categories"])
-    return complete.withColumn("rank_no", F.row_number().over(best_first))
+    return numbered(complete, "rank_no", largest_first(to_decimals("information_value", 9)), "feature")
 
 
 def _evidence(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:

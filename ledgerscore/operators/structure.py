@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerscore.functions.calendar import utc_date
 from ledgerscore.functions.numeric import percent
+from ledgerscore.operators.reports import largest_first, numbered
 from ledgerscore.runtime import small_table
 from ledgerscore.schema import FIELD_NAMES
 
@@ -25,7 +26,7 @@ def first_payments(payments: DataFrame, n_rows: int = 5) -> DataFrame:
     """The first payments in input order, numbered from 1. Finding them takes one column, so few rows are read whole."""
     last_wanted = payments.select("row_seq").orderBy("row_seq").limit(n_rows).agg(F.max("row_seq")).scalar()
     first = payments.where(F.col("row_seq") <= last_wanted)
-    return first.select(F.row_number().over(Window.orderBy("row_seq")).alias("row_no"), *FIELD_NAMES)
+    return numbered(first, "row_no", "row_seq").select("row_no", *FIELD_NAMES)
 
 
 def missing_values(payments: DataFrame, columns: Sequence[str] = FIELD_NAMES) -> DataFrame:
@@ -36,14 +37,14 @@ def missing_values(payments: DataFrame, columns: Sequence[str] = FIELD_NAMES) ->
         for name, gap in _gap_conditions(payments, columns).items()
     ]
     counts = payments.agg(F.count("*").alias("n_rows"), F.array(*entries).alias("entries"))
-    return counts.select("n_rows", F.inline("entries")).select(
+    report = counts.select("n_rows", F.inline("entries")).select(
         "column_name",
         "column_type",
         (F.col("n_rows") - F.col("n_missing")).alias("n_filled"),
         "n_missing",
         percent("n_missing", "n_rows").alias("missing_percent"),
-        F.row_number().over(Window.orderBy(F.desc("n_missing"), "column_name")).alias("rank_no"),
     )
+    return numbered(report, "rank_no", largest_first("n_missing"), "column_name")
 
 
 def overview(payments: DataFrame, columns: Sequence[str] = FIELD_NAMES) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.errors import MissingInputError
 from ledgerscore.models.risk_model import RiskModel
 from ledgerscore.models.storage import load_model
 from ledgerscore.operators.metrics import labelled_predictions, roc_auc
+from ledgerscore.operators.reports import largest_first, numbered
 from ledgerscore.runtime import materialize
 from ledgerscore.sources.versions import Version, VersionedFolder, publish
 
@@ -45,10 +46,11 @@ class ModelRegistry:
         fresh = judged.where("accepted").join(known, "run_id", "left_anti")
         if not fresh.isEmpty():
             last_version = known.agg(F.zeroifnull(F.max("model_version"))).scalar()
-            oldest_first = Window.orderBy("started_at", "run_id")
-            model_version = (last_version + F.row_number().over(oldest_first)).alias("model_version")
+            entries = numbered(fresh, "place", "started_at", "run_id").select(
+                (last_version + F.col("place")).alias("model_version"), *known.columns[1:]
+            )
             with log.new_version(number) as version:
-                version.write(entries=fresh.select(model_version, "run_id", "model_family", "roc_auc", "model_path"))
+                version.write(entries=entries)
         return judged.join(self.entries().select("run_id", "model_version"), "run_id", "left")
 
     def load(self, model_version: int | None = None) -> RiskModel:
@@ -74,7 +76,14 @@ def register_logged_runs(runs: DataFrame, predictions: DataFrame, labels: DataFr
         {"n_test": F.zeroifnull(F.col("n_risky") + F.col("n_other")), "model_path": F.lit(None).cast("string")}
     )
     registered = ModelRegistry(spark, f"{output_path}/registry").register(materialize(judged))
-    best_first = Window.orderBy(F.desc_nulls_last("roc_auc"), "model_version")
-    is_best = (F.col("accepted") & (F.row_number().over(best_first) == 1)).alias("is_best")
-    columns = ["run_id", "model_family", *PARAMETERS, "n_test", "roc_auc", "accepted", "model_version", is_best]
-    return publish(spark, f"{output_path}/reports", run_report=registered.select(*columns))
+    report = numbered(registered, "place", largest_first("roc_auc"), "model_version").selectExpr(
+        "run_id",
+        "model_family",
+        *PARAMETERS,
+        "n_test",
+        "roc_auc",
+        "accepted",
+        "model_version",
+        "accepted AND place = 1 AS is_best",
+    )
+    return publish(spark, f"{output_path}/reports", run_report=report)

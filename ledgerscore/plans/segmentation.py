@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerscore.models.clustering import N_SEGMENTS, SegmentFit, SegmentFitter
 from ledgerscore.models.segments import Segments
 from ledgerscore.operators.customers import ACTIVITY_AGGREGATES, summarize_customers
+from ledgerscore.operators.reports import largest_first, numbered
 from ledgerscore.operators.rfm import customer_activity, instant, monthly_rfm
 from ledgerscore.runtime import materialize, small_table
 from ledgerscore.schema import LABEL, RFM
@@ -51,9 +52,9 @@ def profile_segments(payments: DataFrame, segments: Segments) -> DataFrame:
     """Each segment's current size and mean RFM values, and whether it is the one that has been quiet for longest."""
     members = segments.assign(customer_activity(payments)).groupBy("cluster_no")
     means = members.agg(F.count("*").alias("n_customers"), *(F.avg(axis).alias(f"mean_{axis}") for axis in RFM))
-    stalest_first = Window.orderBy(F.desc_nulls_last("mean_recency"), "cluster_no")
-    is_stalest = (F.row_number().over(stalest_first) == 1) & (F.col("n_customers") > 0)
-    return _for_each_segment(means, segments).fillna({"n_customers": 0}).withColumn("is_stalest", is_stalest)
+    complete = _for_each_segment(means, segments).fillna({"n_customers": 0})
+    ranked = numbered(complete, "place", largest_first("mean_recency"), "cluster_no")
+    return ranked.selectExpr(*complete.columns, "place = 1 AND n_customers > 0 AS is_stalest")
 
 
 def backtest_segments(payments: DataFrame, segments: Segments) -> DataFrame:

@@ -1,16 +1,17 @@
 """Scores from the stored models and from logged probabilities."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.models.forest import FOREST, Forest
 from ledgerscore.models.logistic import LOGISTIC
 from ledgerscore.models.storage import load_model
+from ledgerscore.operators.reports import numbered
 from ledgerscore.plans import portfolio, scoring
-from ledgerscore.runtime import scratch_folder
+from ledgerscore.runtime import materialize, scratch_folder
 from ledgerscore.sources.tables import read_table, table_path
 
-N_SCORE_LOADS = 3
+RUNS_PER_LOAD = 4
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def publish_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all runs' predictions into a stored table, a few runs per load, and give each customer's current score."""
     predictions, table_dir = read_table(spark, data_dir, "run_predictions"), scratch_folder(spark, "current-scores")
-    runs = read_table(spark, data_dir, "training_runs")
-    loads = runs.withColumn("load_no", F.ntile(N_SCORE_LOADS).over(Window.orderBy("run_id")))
-    for load_no in range(1, N_SCORE_LOADS + 1):
-        scoring.upsert_current_scores(predictions, loads.where(F.col("load_no") == load_no), table_dir)
+    runs = materialize(numbered(read_table(spark, data_dir, "training_runs"), "place", "run_id"))
+    for first in range(1, runs.count() + 1, RUNS_PER_LOAD):
+        load = runs.where(F.col("place").between(first, first + RUNS_PER_LOAD - 1))
+        scoring.upsert_current_scores(predictions, load, table_dir)
     return scoring.current_scores_table(spark, table_dir).read()

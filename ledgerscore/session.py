@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from ledgerscore.runtime import is_local
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -26,8 +28,14 @@ LARGE_STATE_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` is used."""
+    """Start a session. Without ``master``, the one given to ``spark-submit`` is used.
+
+    On a single machine, shuffles get one partition per core unless they are configured.
+    """
     conf = SparkConf().setAppName("ledgerscore").setAll(list({**SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
