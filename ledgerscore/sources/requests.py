@@ -49,11 +49,16 @@ def check_requests(requests: DataFrame, fields: Sequence[Field] = FIELDS) -> Dat
     return counted.withColumn("status", status)
 
 
-def distinct_requests(checked: DataFrame) -> DataFrame:
-    """Each checked request once. Only the items of accepted requests and the payloads of refused ones travel."""
+def slimmed(checked: DataFrame) -> DataFrame:
+    """Checked requests ready for a shuffle: accepted ones keep only their items, refused ones only their payload."""
     accepted = F.col("status") == OK
     needed = {"items": F.when(accepted, F.col("items")), "payload": F.when(~accepted, F.col("payload"))}
-    return checked.withColumns(needed).dropDuplicates(["request_id"])
+    return checked.withColumns(needed)
+
+
+def distinct_requests(checked: DataFrame) -> DataFrame:
+    """Each request of a checked log once, ``slimmed``."""
+    return slimmed(checked).dropDuplicates(["request_id"])
 
 
 def accepted_items(checked: DataFrame) -> DataFrame:

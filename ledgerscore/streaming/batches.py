@@ -16,8 +16,8 @@ class Pace:
     """How a job follows its folder.
 
     With an ``interval`` such as ``"30 seconds"`` it runs until it is stopped. Without one it works off
-    what has landed and ends, which suits a scheduler. ``max_bytes`` bounds a micro-batch, and with it
-    how many copies of one key can meet in a task; files beyond it wait for the next batch.
+    what has landed and ends, which suits a scheduler. ``max_bytes`` bounds a micro-batch; files beyond
+    it wait for the next one.
     """
 
     interval: str | None = None

@@ -1,8 +1,4 @@
-"""Jobs that follow a stream of scoring requests.
-
-A request may be delivered again at any later time, so the ids seen so far stay in the stream's state
-without a watermark. Payloads are checked before that shuffle, and only what is needed of them travels.
-"""
+"""Jobs that follow a stream of scoring requests. A request counts once, however much later it is delivered again."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,9 +12,12 @@ from ledgerscore.models.risk_model import SCORE_SCHEMA, RiskModel
 from ledgerscore.plans.scoring import score_request_customers
 from ledgerscore.runtime import cached
 from ledgerscore.schema import FIELDS, Field
-from ledgerscore.sources.requests import OK, REFUSALS_SCHEMA, STATUSES, check_requests, distinct_requests, refusals
+from ledgerscore.sources.requests import OK, REFUSALS_SCHEMA, STATUSES, check_requests, refusals, slimmed
 from ledgerscore.sources.versions import KeyedTable, VersionedFolder
 from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches, watch_table
+from ledgerscore.streaming.repeats import first_deliveries, with_delivery_counts
+
+_COUNTS = tuple(f"n_{name}" for name in ("requests", *STATUSES, "items"))
 
 
 @dataclass(frozen=True)
@@ -32,13 +31,14 @@ class RequestScorer:
     def start(self, landing_path: str, model: RiskModel, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow a folder of request files."""
         arriving = watch_table(self.spark, landing_path, "score_requests", pace)
+        deliveries = with_delivery_counts(slimmed(check_requests(arriving, self.fields)), arriving, "request_id")
 
-        def answer(requests: DataFrame, number: int) -> None:
-            with cached(requests), self._output.new_version(number) as version:
+        def answer(batch: DataFrame, number: int) -> None:
+            with cached(first_deliveries(batch, "request_id")) as requests, self._output.new_version(number) as version:
                 predictions = score_request_customers(requests, model).drop("last_item_no")
                 version.write(predictions=predictions, refused=refusals(requests))
 
-        return commit_batches(distinct_requests(check_requests(arriving, self.fields)), self._output, answer, pace)
+        return commit_batches(deliveries, self._output, answer, pace, mode="update")
 
     def predictions(self) -> DataFrame:
         """One score per accepted request and customer in it."""
@@ -64,15 +64,10 @@ class RequestHealth:
 
     def start(self, landing_path: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow a folder of request files."""
-        checked = check_requests(watch_table(self.spark, landing_path, "score_requests", pace), self.fields)
-        verdicts = checked.select("request_id", hour_start("received_at").alias("hour_start"), "status", "n_items")
-        status = F.col("status")
-        hours = verdicts.dropDuplicates(["request_id"]).groupBy("hour_start").agg(
-            F.count("*").alias("n_requests"),
-            *(F.count_if(status == name).alias(f"n_{name}") for name in STATUSES),
-            F.sum(F.when(status == OK, F.col("n_items")).otherwise(0)).alias("n_items"),
-        )
-        return commit_batches(hours, self._table.loads, self._table.upsert, pace, mode="update")
+        arriving = watch_table(self.spark, landing_path, "score_requests", pace)
+        verdicts = check_requests(arriving, self.fields).select("request_id", "received_at", "status", "n_items")
+        deliveries = with_delivery_counts(verdicts, arriving, "request_id")
+        return commit_batches(deliveries, self._table.loads, self._count, pace, mode="update")
 
     def read(self) -> DataFrame:
         """The current counts. ``n_items`` covers accepted requests only."""
@@ -80,5 +75,17 @@ class RequestHealth:
 
     @property
     def _table(self) -> KeyedTable:
-        counts = ", ".join(f"n_{name} bigint" for name in ("requests", *STATUSES, "items"))
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         return KeyedTable(self.spark, self.path, f"hour_start timestamp, {counts}", keys=["hour_start"])
+
+    def _count(self, batch: DataFrame, load_no: int) -> None:
+        status = F.col("status")
+        hours = first_deliveries(batch, "request_id").groupBy(hour_start("received_at").alias("hour_start"))
+        added = hours.agg(
+            F.count("*").alias("n_requests"),
+            *(F.count_if(status == name).alias(f"n_{name}") for name in STATUSES),
+            F.sum(F.when(status == OK, F.col("n_items")).otherwise(0)).alias("n_items"),
+        )
+        both = added.alias("new").join(self._table.read().alias("old"), "hour_start", "left")
+        totals = [f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _COUNTS]
+        self._table.upsert(both.selectExpr("hour_start", *totals), load_no)
