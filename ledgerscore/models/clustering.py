@@ -1,10 +1,10 @@
 """Fitting customer segments by k-means, afresh or from earlier centres."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,10 @@ from ledgerscore.schema import DEFAULT_SEED, RFM
 N_SEGMENTS = 3
 MAX_ITERATIONS = 300
 
+# A few huge customers attract the first centres. On typical ledgers one start in five therefore ends
+# with two lone customers and everyone else in the high-risk segment, so the best of several is kept.
+N_STARTS = 5
+
 # Centres have settled when they move by less than this many standard deviations.
 TOLERANCE = 1e-3
 
@@ -60,28 +64,27 @@ class SegmentFitter:
         self._means = tuple(self._scaling.means.values())
         self._spreads = tuple(self._scaling.spreads.values())
 
-    def fit(self, n_segments: int = N_SEGMENTS, seed: int = DEFAULT_SEED) -> SegmentFit:
+    def fit(self, n_segments: int = N_SEGMENTS, seed: int = DEFAULT_SEED, n_starts: int = N_STARTS) -> SegmentFit:
         """Fit segments, numbered from 0 by rising recency. There are fewer only if there are fewer distinct points."""
-        return self.fit_each([n_segments], seed)[0]
-
-    def fit_each(self, sizes: Sequence[int], seed: int = DEFAULT_SEED) -> list[SegmentFit]:
-        """``fit`` for several numbers of segments, side by side."""
         if not self._n_points:
-            return [self._conclude({}, {}) for _ in sizes]
+            return self._conclude({}, {})
         vectors = self._scaling.apply(self._points).select(feature_vector(RFM))
 
-        def fit_one(n_segments: int) -> SegmentFit:
+        def run(start_seed: int) -> KMeansModel:
             # The block solver fails if there are fewer distinct points than clusters.
-            model = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row").fit(vectors)
-            found = [tuple((centre * self._spreads + self._means).tolist()) for centre in model.clusterCenters()]
-            centres, members = self._fill_up(dict(enumerate(found)), n_segments)
-            renumbered = dict(enumerate(sorted(members, key=centres.get)))
-            return self._conclude(
-                {new: centres[old] for new, old in renumbered.items()},
-                {new: members[old] for new, old in renumbered.items()},
-            )
-
-        return map_concurrently(self._spark, fit_one, sizes)
+            solver = KMeans(k=n_segments, seed=start_seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+            return solver.fit(vectors)
+
+        runs = map_concurrently(self._spark, run, range(seed, seed + n_starts))
+        # Runs that end alike differ in the last digits of their cost, which must not decide between them.
+        best = min(runs, key=lambda model: round(model.summary.trainingCost / self._n_points, 9))
+        found = [tuple((centre * self._spreads + self._means).tolist()) for centre in best.clusterCenters()]
+        centres, members = self._fill_up(dict(enumerate(found)), n_segments)
+        by_recency = sorted(members, key=centres.get)
+        return self._conclude(
+            {new: centres[old] for new, old in enumerate(by_recency)},
+            {new: members[old] for new, old in enumerate(by_recency)},
+        )
 
     def refit(self, start: Mapping[int, Point]) -> SegmentFit:
         """Move earlier centres to where today's customers are, so that segment numbers keep their meaning."""

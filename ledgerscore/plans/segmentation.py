@@ -11,7 +11,7 @@ from ledgerscore.models.segments import Segments
 from ledgerscore.operators.customers import ACTIVITY_AGGREGATES, summarize_customers
 from ledgerscore.operators.reports import largest_first, numbered
 from ledgerscore.operators.rfm import customer_activity, instant, monthly_rfm
-from ledgerscore.runtime import materialize, small_table
+from ledgerscore.runtime import map_concurrently, materialize, small_table
 from ledgerscore.schema import LABEL, RFM
 from ledgerscore.sources.versions import Version, publish
 
@@ -42,10 +42,12 @@ def refit_segments(payments: DataFrame, stored: Segments, output_path: str) -> V
     return publish(spark, output_path, model_segments=segments.to_table(spark), members=members)
 
 
-def compare_segment_counts(payments: DataFrame, sizes: Sequence[int] = range(2, 7)) -> DataFrame:
+def compare_segment_counts(payments: DataFrame, sizes: Sequence[int] = range(2, 7), n_starts: int = 3) -> DataFrame:
     """The clusters of a fit for each number of segments ``k``, to see where the inertia stops falling."""
-    fits = SegmentFitter(materialize(customer_activity(payments))).fit_each(sizes)
-    return _describe_fits(payments.sparkSession, dict(zip(sizes, fits)))
+    spark = payments.sparkSession
+    fitter = SegmentFitter(materialize(customer_activity(payments)))
+    fits = map_concurrently(spark, lambda size: fitter.fit(size, n_starts=n_starts), sizes)
+    return _describe_fits(spark, dict(zip(sizes, fits)))
 
 
 def profile_segments(payments: DataFrame, segments: Segments) -> DataFrame:

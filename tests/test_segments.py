@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ledgerscore.models.clustering import SegmentFitter
 from ledgerscore.models.segments import Segments
 from ledgerscore.operators.rfm import customer_activity
 from ledgerscore.plans import features, segmentation
 from ledgerscore.queries import customers, customers_sql
+from ledgerscore.runtime import small_table
 from ledgerscore.schema import FIELD_NAMES, RFM
 from ledgerscore.sources.tables import read_table
 from tests import brute_force
@@ -57,6 +59,14 @@ def test_no_segment_stays_empty_while_distinct_points_remain(spark):
     assert sizes == [(k, size) for k in (6, 7) for size in (1, 1, 1, 1, 1, 40)]
 
 
+def test_two_huge_customers_do_not_turn_everyone_else_into_high_risk(spark):
+    rows = [(f"c{n}", utc("2024-01-01" if n % 3 == 0 else "2024-06-01"), 3, 100.0 + n) for n in range(300)]
+    rows += [("busiest", utc("2024-06-01"), 10**5, 1e8), ("richest", utc("2024-06-01"), 3, 8e7)]
+    schema = "customer_id string, latest_time timestamp, frequency bigint, monetary double"
+    fitter = SegmentFitter(small_table(spark, rows, schema))
+    assert {fitter.fit(seed=seed).members[2].n_customers for seed in (0, 10, 20)} == {100}
+
+
 def test_refitting_equals_lloyds_iteration_from_the_stored_centres(spark, data_dir):
     points = brute_force.rfm_points(data_dir)
     stored = pd.read_parquet(f"{data_dir}/model_segments.parquet").sort_values("cluster_no")
