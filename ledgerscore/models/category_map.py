@@ -11,6 +11,7 @@ from ledgerscore.functions.columns import sql_string, with_sql_columns
 from ledgerscore.runtime import fits_broadcast, materialize, shuffle_partitions
 
 MAX_INLINE_ENTRIES = 500
+MAX_INLINE_BYTES = 40_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class CategoryMap:
         """Freeze the column ``value`` of a table. Rows without a value are as good as absent."""
         table = table.where(F.isnotnull(value)).select("feature", "category", F.col(value).alias("value"))
         entries = table.take(MAX_INLINE_ENTRIES + 1)
-        if len(entries) <= MAX_INLINE_ENTRIES:
+        text_bytes = sum(len((entry.category or "").encode()) for entry in entries)
+        if len(entries) <= MAX_INLINE_ENTRIES and text_bytes <= MAX_INLINE_BYTES:
             return cls(table, default, entries, can_broadcast=True)
         table = materialize(table)
         return cls(table, default, None, fits_broadcast(table))

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.columns import sql_double, with_sql_columns
+from ledgerscore.functions.columns import sql_double
 from ledgerscore.models.scaling import Scaling
 from ledgerscore.models.segments import Point, Segments, distance_sql, nearest_sql
 from ledgerscore.models.training_set import feature_vector, for_light_passes, in_fixed_order
@@ -26,8 +27,9 @@ N_STARTS = 5
 # Centres have settled when they move by less than this many standard deviations.
 TOLERANCE = 1e-3
 
-# A squared distance this small is only rounding.
+# A squared distance and a relative change so small that they are only rounding.
 SAME_POINT = 1e-24
+SUM_NOISE = 1e-13
 
 
 class Members(NamedTuple):
@@ -103,47 +105,43 @@ class SegmentFitter:
             members = self._members(centres)
             if len(members) >= n_segments or all(group.largest_distance <= SAME_POINT for group in members.values()):
                 return centres, members
-            placed = self._place(self._points, centres, "cluster_no")
-            worst_served = tuple(map(float, placed.orderBy(F.desc("distance"), *RFM).select(*RFM).first()))
+            farthest_first = self._placed(centres).orderBy(F.desc("distance"), *RFM)
+            worst_served = tuple(map(float, farthest_first.select(*RFM).first()))
             centres = self._settle(dict(enumerate([*(centres[number] for number in sorted(members)), worst_served])))
 
     def _settle(self, centres: Mapping[int, Point]) -> Mapping[int, Point]:
-        """Lloyd's iteration until no customer changes cluster; gives the centres of the last assignment.
+        """Lloyd's iteration; gives the centres of the last assignment. MLlib's cannot start from given centres.
 
-        MLlib's DataFrame API cannot start from given centres. A centre without members stays where it is.
+        Once the centres stand still, no customer changes cluster any more. One without members stays where it is.
         """
-        previous = None
-        n_moved = F.expr("count_if(cluster_no <> was_in) AS n_moved")
-        mean = F.array(*map(F.avg, RFM)).alias("mean")
         for _ in range(MAX_ITERATIONS - 1):
-            placed_before = self._place(self._points, previous or centres, "was_in")
-            placed = self._place(placed_before, centres, "cluster_no")
-            clusters = placed.groupBy("cluster_no").agg(n_moved, mean).collect()
-            if previous and not any(cluster.n_moved for cluster in clusters):
+            means = {number: group.mean for number, group in self._members(centres).items()}
+            if all(np.allclose(mean, centres[number], rtol=SUM_NOISE, atol=0) for number, mean in means.items()):
                 break
-            means = {cluster.cluster_no: tuple(cluster.mean) for cluster in clusters}
-            previous, centres = centres, {**centres, **means}
+            centres = {**centres, **means}
         return centres
 
     def _members(self, centres: Mapping[int, Point]) -> dict[int, Members]:
-        clusters = self._place(self._points, centres, "cluster_no").groupBy("cluster_no")
-        summaries = clusters.agg(F.count("*"), F.array(*map(F.avg, RFM)), F.sum("distance"), F.max("distance"))
-        return {
-            number: Members(size, tuple(mean), inertia, largest_distance)
-            for number, size, mean, inertia, largest_distance in summaries.collect()
-        }
+        mean = "array(" + ", ".join(f"avg({axis})" for axis in RFM) + ")"
+        aggregates = map(F.expr, ("count(*)", mean, "sum(distance)", "max(distance)"))
+        clusters = self._placed(centres).groupBy("cluster_no").agg(*aggregates).collect()
+        return {number: Members(size, tuple(point), *distances) for number, size, point, *distances in clusters}
 
-    def _place(self, points: DataFrame, centres: Mapping[int, Point], name: str) -> DataFrame:
-        """Add the nearest centre as ``name``, and the squared ``distance`` to it.
+    def _placed(self, centres: Mapping[int, Point]) -> DataFrame:
+        """The points with their nearest centre as ``cluster_no`` and their squared ``distance`` to it.
 
         The coordinates enter as one array value and not as separate constants. That keeps the generated
         code the same from one iteration to the next, so it is compiled only once.
         """
-        coordinates = ", ".join(sql_double(at) for centre in centres.values() for at in centre)
-        distances = {
-            number: distance_sql([f"centres[{len(RFM) * place + axis}]" for axis in range(len(RFM))], self._spreads)
-            for place, number in enumerate(centres)
-        }
-        nearest = {name: nearest_sql(distances), "distance": f"array_min(array({', '.join(distances.values())}))"}
-        beside_centres = points.selectExpr("*", f"explode(array(array({coordinates}))) AS centres")
-        return with_sql_columns(beside_centres, nearest).drop("centres")
+        rows = ", ".join("array(" + ", ".join(map(sql_double, centre)) + ")" for centre in centres.values())
+        names = {number: f"distance_{place}" for place, number in enumerate(centres)}
+        distances = [
+            distance_sql([f"centres[{place}][{axis}]" for axis in range(len(RFM))], self._spreads) + f" AS {name}"
+            for place, name in enumerate(names.values())
+        ]
+        smallest = f"array_min(array({', '.join(names.values())}))"
+        return (
+            self._points.selectExpr(*RFM, f"explode(array(array({rows}))) AS centres")
+            .selectExpr(*RFM, *distances)
+            .selectExpr(*RFM, f"{nearest_sql(names)} AS cluster_no", f"{smallest} AS distance")
+        )

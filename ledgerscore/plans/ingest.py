@@ -83,7 +83,6 @@ def split_requests(
     spark: SparkSession, requests_path: str, output_path: str, fields: Sequence[Field] = FIELDS
 ) -> Version:
     """Publish a log of scoring requests as the tables ``accepted`` and ``refused``, each request once."""
-    checked = check_requests(read_as(spark, requests_path, "score_requests"), fields).drop("items").distinct()
-    with cached(checked):
+    with cached(check_requests(read_as(spark, requests_path, "score_requests"), fields).drop("items")) as checked:
         accepted = checked.where(F.col("status") == OK).select("request_id", "received_at", "n_items", "payload")
-        return publish(spark, output_path, accepted=accepted, refused=refusals(checked))
+        return publish(spark, output_path, accepted=accepted.distinct(), refused=refusals(checked).distinct())

@@ -11,7 +11,7 @@ from ledgerscore.models.storage import load_model
 from ledgerscore.runtime import broadcast_if_small, cached, run_concurrently
 from ledgerscore.schema import FIELDS, Field
 from ledgerscore.sources.ledger import read_ledger
-from ledgerscore.sources.requests import OK, check_requests, distinct_requests, refusals, request_payments
+from ledgerscore.sources.requests import OK, check_requests, refusals, request_payments, slimmed
 from ledgerscore.sources.versions import KeyedTable, Version, VersionedFolder, publish
 
 REPLIES_SCHEMA = f"request_id bigint, status string, customer_id string, {SCORE_SCHEMA}"
@@ -30,13 +30,13 @@ def score_payments(payments: DataFrame, model: RiskModel, output_path: str) -> V
 
 
 def score_request_customers(requests: DataFrame, model: RiskModel) -> DataFrame:
-    """Score each customer of each accepted request among ``distinct_requests`` by their items in that request alone."""
+    """Score each customer of each accepted request by their items in it alone. Requests are checked and distinct."""
     also = {"n_items": "count(*)", "last_item_no": "max(row_seq)"}
     return model.score(request_payments(requests), keys=["request_id", "customer_id"], also=also)
 
 
 def replies(requests: DataFrame, model: RiskModel) -> DataFrame:
-    """One reply for each of ``distinct_requests``: a refusal, or the score of the customer whose items end first."""
+    """One reply per checked, distinct request: a refusal, or the score of the customer whose items end first."""
     answer = F.min_by(F.struct("customer_id", *SCORE_COLUMNS), "last_item_no").alias("answer")
     answers = score_request_customers(requests, model).groupBy("request_id").agg(answer)
     refused = requests.where(F.col("status") != OK).select("request_id", "status")
@@ -49,13 +49,14 @@ def answer_requests(
 ) -> Version:
     """Publish the replies to a log of requests as JSON lines (see ``read_replies``) and the table ``refused``."""
     spark = requests.sparkSession
-    checked = distinct_requests(check_requests(requests, fields))
-    with cached(checked), VersionedFolder(spark, output_path).new_version() as version:
-        run_concurrently(
-            spark,
-            lambda: replies(checked, model).write.json(f"{version.folder}/replies.json"),
-            lambda: version.write(refused=refusals(checked)),
-        )
+    with cached(slimmed(check_requests(requests, fields))) as checked:
+        distinct = checked.dropDuplicates(["request_id"])
+        with VersionedFolder(spark, output_path).new_version() as version:
+            run_concurrently(
+                spark,
+                lambda: replies(distinct, model).write.json(f"{version.folder}/replies.json"),
+                lambda: version.write(refused=refusals(checked).distinct()),
+            )
     return version
 
 

@@ -33,8 +33,15 @@ _WIRE_NAMES = [field.wire_name for field in FIELDS]
 _ODD_LINE = "odd_line"
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in [*_WIRE_NAMES, _ODD_LINE])
 _QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# With column pruning on, the parser stops counting fields and overlong lines would pass.
-_DIALECT = {**_QUOTING, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _ODD_LINE, "columnPruning": "false"}
+_DIALECT = {
+    **_QUOTING,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _ODD_LINE,
+    # With column pruning on, the parser stops counting fields and overlong lines would pass.
+    "columnPruning": "false",
+    # A line with more fields than this fails the job instead of being set aside.
+    "maxColumns": "1000000",
+}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?'
 _FITTING_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(FIELDS) - 1}}}\z"

@@ -125,6 +125,7 @@ def export_lines():
         export_line().rsplit(",", 5)[0],
         export_line() + ",",
         export_line() + ",x,y",
+        export_line() + ",x" * 30_000,
         export_line(product_category='"never closed'),
         "," * 15,
         "",
@@ -157,7 +158,9 @@ def score_requests():
         [item(CustomerId="12345", BatchId="true", AccountId="{}", ProductCategory='\u00e9"\n\U0001f3ab')],
         [item(CustomerId="", ProductId="NA", TransactionStartTime="2024-01-01T00:30:00+03:00")],
         json.dumps({"caller": "x", "transactions": [dict(reversed(item().items()))]}, indent=2),
-        [item(CustomerId=12345), item()],
+        " \n" + whole.replace("CustomerId", "\\u0043ustomerId") + "\r\n",
+        [item(ProviderId=2**63 - 1, Amount=1e-7, CustomerId="1")],
+        [item(CustomerId=12345), item(ProviderId=2**63)],
         [item(BatchId=True, ProductId=["x"], CurrencyCode={}, TransactionStartTime=20240101)],
         [item(Amount=True, Value="NaN", ChannelId=2.5, ProviderId=[1], CountryCode="", FraudResult=1e30)],
         [item(without=["Amount"], amount=5, CustomerId=None), item(TransactionStartTime="2023-02-29")],

@@ -91,6 +91,13 @@ def test_a_category_map_gives_the_same_numbers_at_any_size(spark, request, monke
     ]
 
 
+def test_a_very_long_category_is_looked_up_whole(spark):
+    long = "x" * 60_000
+    table = small_table(spark, [("kind", long, 1.0), ("kind", "short", 2.0)], SCHEMAS["model_woe"])
+    rows = small_table(spark, [("1", long), ("2", long + "y"), ("3", "short")], "customer_id string, kind string")
+    assert rows_of(CategoryMap.of(table, "woe", default=0.0).apply(rows, ["kind"])) == [("1", 1), ("2", 0), ("3", 2)]
+
+
 @pytest.mark.parametrize(
     "settings", [{"encoding": "one-hot"}, {"exclude": ["no_such_feature"]}, {"aggregates": {"amount": "max(amount)"}}]
 )
