@@ -123,7 +123,7 @@ def _tune(spark: SparkSession, args: Namespace) -> Outcome:
 
 @_command("register", "runs", "predictions", "labels", "output")
 def _register(spark: SparkSession, args: Namespace) -> Outcome:
-    """Judge logged training runs and register those that pass."""
+    """Evaluate logged training runs and register those that pass."""
     runs, labels = read_as(spark, args.runs, "training_runs"), read_as(spark, args.labels, "risk_labels")
     return register_logged_runs(runs, read_as(spark, args.predictions, "run_predictions"), labels, args.output)
 

@@ -66,7 +66,7 @@ class ModelRegistry:
 
 
 def register_logged_runs(runs: DataFrame, predictions: DataFrame, labels: DataFrame, output_path: str) -> Version:
-    """Judge training runs by their logged predictions, and enter those that pass in ``<output_path>/registry``.
+    """Evaluate training runs by their logged predictions, and enter those that pass in ``<output_path>/registry``.
 
     Publishes ``run_report`` under ``<output_path>/reports``. Running again adds no versions to the registry.
     """

@@ -61,7 +61,7 @@ def refit_segments_from_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters of fits with two to six segments, to judge whether three is the right number."""
+    """The clusters of fits with two to six segments, to see whether three is the right number."""
     return segmentation.compare_segment_counts(read_table(spark, data_dir, "payments"))
 
 

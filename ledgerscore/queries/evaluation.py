@@ -1,4 +1,4 @@
-"""Judging earlier training runs by the predictions that they logged."""
+"""Evaluating earlier training runs by the predictions that they logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 
