@@ -63,6 +63,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers, in order. With many of them, sorting is far quicker than the hashing of ``np.unique``."""
+    ordered = np.sort(numbers)
+    return ordered[run_starts(ordered)]
+
+
 def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
     """Which of ``size`` places lie in any of the given ranges."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(starts + lengths, minlength=size + 1)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerscore.llm import arrays, recurrent
-from ledgerscore.llm.corpus import Sample, computed, draw_sample, valid_text, with_computed
+from ledgerscore.llm.corpus import Sample, computed, draw_sample, slices, valid_text, with_computed
 from ledgerscore.schema import DEFAULT_SEED
 
 THRESHOLD = 0.5
@@ -23,6 +23,9 @@ THRESHOLD = 0.5
 # So many windows pass through the network together; their states then stay in the processor's cache.
 _BLOCK_WINDOWS = 512
 
+# An embedding that this many training texts use learns at half the full rate.
+_FREQUENT_DOCS = 100
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -32,16 +35,16 @@ class ToxicitySettings:
     stride: int = 36
     n_hidden: int = 12
     embedding_size: int = 8
-    word_buckets: int = 2**18
-    gram_buckets: int = 2**16
+    n_buckets: int = 2**19
     gram_chars: int = 5
-    max_docs: int = 12_000
-    max_bytes: int = 32 * 1024 * 1024
+    max_docs: int = 8_000
+    max_bytes: int = 24 * 1024 * 1024
     batch_docs: int = 32
-    epochs: int = 2
-    min_steps: int = 200
-    learning_rate: float = 0.02
+    epochs: int = 1
+    min_steps: int = 160
+    learning_rate: float = 0.01
     embedding_rate: float = 0.1
+    word_dropout: float = 0.3
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
@@ -53,6 +56,7 @@ class Encoded(NamedTuple):
     """A batch of texts as the network's inputs: the embedding rows of each distinct word, and the windows."""
 
     codes: np.ndarray
+    n_words: np.ndarray
     word_rows: np.ndarray
     gram_rows: np.ndarray
     gram_counts: np.ndarray
@@ -63,12 +67,11 @@ class Encoded(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's weights and its two hashed embedding tables, whose size does not depend on the corpus."""
+    """The network's weights and the embeddings of words and n-grams, hashed into a table of fixed size."""
 
     settings: ToxicitySettings
     weights: recurrent.Weights
-    words: np.ndarray
-    grams: np.ndarray
+    embeddings: np.ndarray
 
     def __call__(self, texts: pa.Array) -> dict:
         encoded = self.encode(texts)
@@ -94,8 +97,9 @@ class ToxicityModel:
             grams = (grams + characters[shift:].take(places)) * arrays.GOLDEN
         return Encoded(
             terms.codes,
-            (arrays.hash_strings(terms.vocabulary) % settings.word_buckets).astype(np.int32),
-            ((grams >> 32) * settings.gram_buckets >> 32).astype(np.int32),
+            terms.counts,
+            (arrays.hash_strings(terms.vocabulary) % settings.n_buckets).astype(np.int32),
+            ((grams >> 32) * settings.n_buckets >> 32).astype(np.int32),
             gram_counts,
             *arrays.overlapping_windows(terms.offsets, settings.window, settings.stride),
         )
@@ -103,9 +107,9 @@ class ToxicityModel:
     def embed(self, encoded: Encoded) -> np.ndarray:
         """The input vector of each distinct word, and a last one of zeros for padding."""
         offsets = arrays.offsets_of(encoded.gram_counts)
-        spelling = arrays.list_sums(self.grams.take(encoded.gram_rows, axis=0), offsets, np.float32)
+        spelling = arrays.list_sums(self.embeddings.take(encoded.gram_rows, axis=0), offsets, np.float32)
         spelling /= np.sqrt(encoded.gram_counts, dtype=np.float32)[:, None]
-        return np.pad(np.hstack([self.words.take(encoded.word_rows, axis=0), spelling]), ((0, 1), (0, 0)))
+        return np.pad(np.hstack([self.embeddings.take(encoded.word_rows, axis=0), spelling]), ((0, 1), (0, 0)))
 
     def window_codes(self, encoded: Encoded, chosen: np.ndarray | slice) -> np.ndarray:
         """The word at each step of the chosen windows, -1 beyond their ends."""
@@ -146,11 +150,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def train(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
-    """Fit the network to batches that hold equally many texts of both classes."""
-    random, labels = np.random.default_rng(settings.seed), np.array(sample.labels)
+    """Fit the network to batches that hold equally many texts of both classes, then restore the real odds."""
+    random, labels = np.random.default_rng(settings.seed), np.array(sample.labels, int)
     weights = recurrent.initial_weights(2 * settings.embedding_size, settings.n_hidden, random)
-    sizes = settings.word_buckets, settings.gram_buckets
-    model = ToxicityModel(settings, weights, *(np.zeros((size, settings.embedding_size), np.float32) for size in sizes))
+    model = ToxicityModel(settings, weights, np.zeros((settings.n_buckets, settings.embedding_size), np.float32))
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
         weights["heads"][:] = 0
@@ -159,36 +162,71 @@ def train(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
 
     n_steps = max(settings.min_steps, math.ceil(settings.epochs * len(labels) / settings.batch_docs))
     turns = [np.resize(random.permutation(rows), (n_steps, settings.batch_docs // 2)) for rows in classes]
-    optimiser = recurrent.Adam(weights)
+    trainer = _Trainer(model, sample.texts, labels, random)
     for step, rows in enumerate(np.hstack(turns)):
-        _learn(model, optimiser, model.encode(sample.texts.take(rows)), labels[rows], min(1, 2 - 2 * step / n_steps))
+        trainer.learn(sample.texts.take(rows), labels[rows], pace=min(1, 2 - 2 * step / n_steps))
+    weights["offset"] += math.log(sample.class_sizes[1] / sample.class_sizes[0])
     return model
 
 
-def _learn(model: ToxicityModel, optimiser: recurrent.Adam, encoded: Encoded, labels: np.ndarray, pace: float) -> None:
-    """One step on the cross-entropy of each text's worst window.
+class _Trainer:
+    """Changes a model's weights in place.
 
-    Embeddings take plain gradient steps. A word then moves as far as its evidence adds up, and rare ones stay put.
+    A network with an embedding per word can learn a few thousand texts by heart. So a word or n-gram whose link to
+    the label is beyond chance starts out with its log-odds ratio in one coordinate, and embeddings that are neither
+    so linked nor frequent hardly move.
     """
-    if not len(encoded.owner):
-        return
-    settings, vectors, trace = model.settings, model.embed(encoded), recurrent.Trace()
-    worst = _worst_windows(encoded.owner, model.window_logits(encoded, vectors))
-    codes = model.window_codes(encoded, worst)
-    logits = recurrent.forward(model.weights, vectors[codes].mT, encoded.lengths[worst], trace)
-    errors = (arrays.sigmoid(logits) - labels[encoded.owner[worst]]).astype(np.float32)
-    gradients, d_inputs = recurrent.backward(model.weights, trace, errors)
-    optimiser.step(gradients, pace * settings.learning_rate)
-
-    d_vectors = np.zeros_like(vectors)
-    np.add.at(d_vectors, codes, d_inputs.mT)
-    used = np.unique(codes[codes >= 0])
-    steps = np.clip(d_vectors[used], -1, 1) * np.float32(-pace * settings.embedding_rate)
-    counts, starts = encoded.gram_counts[used], arrays.offsets_of(encoded.gram_counts)[used]
-    word_steps, gram_steps = np.hsplit(steps, 2)
-    np.add.at(model.words, encoded.word_rows[used], word_steps)
-    gram_steps = np.repeat(gram_steps / np.sqrt(counts, dtype=np.float32)[:, None], counts, axis=0)
-    np.add.at(model.grams, encoded.gram_rows[arrays.ranges(starts, counts)], gram_steps)
+
+    def __init__(self, model: ToxicityModel, texts: pa.Array, labels: np.ndarray, random: np.random.Generator):
+        self.model, self.random, self.optimiser = model, random, recurrent.Adam(model.weights)
+        holders = np.zeros((2, len(model.embeddings)))
+        for part in slices(texts):
+            text_no, rows = _rows_used(model.encode(texts[part]))
+            np.add.at(holders, (labels[part][text_no], rows), 1)
+        n_holders, shares = holders.sum(axis=0), np.bincount(labels)[:, None] / len(labels)
+        surprise = (holders * np.log(np.maximum(holders, 1e-9) / np.maximum(n_holders * shares, 1e-9))).sum(axis=0)
+        is_linked = arrays.sigmoid(surprise - math.log1p(np.count_nonzero(n_holders > 1)))
+        clean, toxic = np.log(holders / shares + 1)
+        model.embeddings[:, 0] = is_linked * (toxic - clean)
+        self.mobility = np.maximum(is_linked, n_holders / (n_holders + _FREQUENT_DOCS)).astype(np.float32)
+
+    def learn(self, texts: pa.Array, labels: np.ndarray, pace: float) -> None:
+        """One step on the cross-entropy of each text's worst window.
+
+        Some words are hidden each time, or the network would never learn those that come with a known insult.
+        """
+        model, settings, encoded, trace = self.model, self.model.settings, self.model.encode(texts), recurrent.Trace()
+        if not len(encoded.owner):
+            return
+        vectors = model.embed(encoded)
+        is_shown = self.random.random(len(vectors)) >= settings.word_dropout
+        vectors *= is_shown[:, None]
+        worst = _worst_windows(encoded.owner, model.window_logits(encoded, vectors))
+        codes = model.window_codes(encoded, worst)
+        logits = recurrent.forward(model.weights, vectors[codes].mT, encoded.lengths[worst], trace)
+        errors = (arrays.sigmoid(logits) - labels[encoded.owner[worst]]).astype(np.float32)
+        gradients, d_inputs = recurrent.backward(model.weights, trace, errors)
+        self.optimiser.step(gradients, pace * settings.learning_rate)
+
+        d_vectors = np.zeros_like(vectors)
+        np.add.at(d_vectors, codes, d_inputs.mT)
+        used = np.unique(codes[(codes >= 0) & is_shown[codes]])
+        d_words, d_spellings = np.hsplit(np.clip(d_vectors[used], -1, 1), 2)
+        counts, starts = encoded.gram_counts[used], arrays.offsets_of(encoded.gram_counts)[used]
+        d_grams = np.repeat(d_spellings / np.sqrt(counts, dtype=np.float32)[:, None], counts, axis=0)
+        rows = np.concatenate([encoded.word_rows[used], encoded.gram_rows[arrays.ranges(starts, counts)]])
+        rates = pace * settings.embedding_rate * self.mobility[rows, None]
+        np.subtract.at(model.embeddings, rows, rates * np.vstack([d_words, d_grams]))
+
+
+def _rows_used(encoded: Encoded) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a text and an embedding row that it uses."""
+    uses = arrays.distinct(arrays.owners(encoded.n_words) << 32 | encoded.codes)
+    text_no, codes = uses >> 32, uses & 0xFFFFFFFF
+    counts, starts = encoded.gram_counts[codes], arrays.offsets_of(encoded.gram_counts)[codes]
+    rows = np.concatenate([encoded.word_rows[codes], encoded.gram_rows[arrays.ranges(starts, counts)]])
+    pairs = arrays.distinct(np.concatenate([text_no, np.repeat(text_no, counts)]) << 32 | rows)
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _worst_windows(owner: np.ndarray, logits: np.ndarray) -> np.ndarray:
