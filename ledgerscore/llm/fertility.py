@@ -26,7 +26,7 @@ from ledgerscore.llm.corpus import stash, tokenizer_file, valid_text, with_compu
 from ledgerscore.runtime import broadcast_if_small
 
 VOCABULARY_FILES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
-MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+MEASURES = ("chars_per_token", "letters_per_token", "byte_share", "token_entropy")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 SYMBOLS = "#*$%&|<>"
@@ -59,6 +59,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     fence: float = 3.0
     chars_per_token_slack: float = 0.3
+    letters_per_token_slack: float = 0.25
     byte_share_slack: float = 0.05
     token_entropy_slack: float = 0.15
     min_group_docs: int = 20
@@ -111,10 +112,10 @@ class TextMeter:
         self.tokenizers = self.tokenizers or [WordTokenizer(vocabulary) for vocabulary in self.vocabularies]
         words = arrays.split_words(texts.cast(pa.string()))
         characters, offsets = arrays.code_points(words.vocabulary)
-        is_symbol = np.isin(characters, [ord(symbol) for symbol in SYMBOLS])
         word_chars = _text_sums(words, np.diff(offsets))
+        n_letters, n_symbols = (_text_sums(words, arrays.list_sums(flags, offsets)) for flags in _classes(characters))
         per_vocabulary = [
-            _fertility(words, word_chars, tokens, tokenizer.is_byte)
+            _fertility(words, word_chars, n_letters, tokens, tokenizer.is_byte)
             for tokenizer, tokens in zip(self.tokenizers, self._tokens(words.vocabulary))
         ]
         by_text = np.arange(len(texts) * len(per_vocabulary)).reshape(len(per_vocabulary), -1).T.ravel()
@@ -122,7 +123,7 @@ class TextMeter:
         return {
             "n_words": words.counts,
             "word_chars": word_chars,
-            "n_symbols": _text_sums(words, arrays.list_sums(is_symbol, offsets)),
+            "n_symbols": n_symbols,
             "n_dup_lines": _count_repeated_lines(texts),
             "n_repeat_words": _count_repeated_words(words),
             "script": _main_scripts(words, characters[offsets[:-1]]),
@@ -150,7 +151,8 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
     """Add the ``COUNTS``, the ``script`` in which most words begin, and one entry of ``fertility`` per vocabulary.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier one, and ``n_repeat_words`` the words in sequences
-    of three that occur twice or more. Tokens are those of the words, so layout does not count. ``byte_share`` is the
+    of three that occur twice or more. Tokens are those of the words, so layout does not count.
+    ``letters_per_token`` leaves out symbols and punctuation, which cost tokens but say little. ``byte_share`` is the
     share of tokens that are no whole characters. A text that is null or has no words measures 0 throughout.
     """
     if not vocabularies:
@@ -221,7 +223,18 @@ def _text_sums(words: arrays.Words, per_distinct_word: np.ndarray) -> np.ndarray
     return arrays.list_sums(per_distinct_word.take(words.codes), words.offsets)
 
 
-def _fertility(words: arrays.Words, word_chars: np.ndarray, tokens: pa.Array, is_byte: np.ndarray) -> pa.Array:
+def _classes(characters: np.ndarray) -> np.ndarray:
+    """Which characters are letters, marks or digits, and which are ``SYMBOLS``."""
+    counts = np.bincount(characters)
+    table = np.zeros((2, len(counts)), bool)
+    for point in np.flatnonzero(counts).tolist():
+        table[:, point] = unicodedata.category(chr(point))[0] in "LMN", chr(point) in SYMBOLS
+    return table.take(characters, axis=1)
+
+
+def _fertility(
+    words: arrays.Words, word_chars: np.ndarray, n_letters: np.ndarray, tokens: pa.Array, is_byte: np.ndarray
+) -> pa.Array:
     """One vocabulary's measures of each text, from the ``tokens`` of each distinct word."""
     ids, id_offsets = arrays.flat_lists(tokens.take(words.codes))
     n_tokens = np.diff(id_offsets[words.offsets])
@@ -233,7 +246,8 @@ def _fertility(words: arrays.Words, word_chars: np.ndarray, tokens: pa.Array, is
     total = np.maximum(n_tokens, 1)
     entropy = np.maximum(np.log2(total) - arrays.list_sums(counts * np.log2(counts), offsets, float) / total, 0)
     n_bytes = arrays.list_sums(counts * is_byte[uses[firsts] % len(is_byte)], offsets)
-    measures = word_chars / total, n_bytes / total, entropy / np.log2(np.clip(n_tokens, 2, _ENTROPY_TOKENS))
+    highest_entropy = np.log2(np.clip(n_tokens, 2, _ENTROPY_TOKENS))
+    measures = word_chars / total, n_letters / total, n_bytes / total, entropy / highest_entropy
     return pa.StructArray.from_arrays([n_tokens, *measures], ["n_tokens", *MEASURES])
 
 
