@@ -6,6 +6,12 @@ from ledgerscore.session import build_session
 from tests import builders, odd_rows
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone far from UTC, so that any result that depends on the zone fails."""
@@ -25,13 +31,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir():
     """Tables of about 150 customers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Tables of about 1,500 customers, enough for models to learn something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Tables ten times as large again, for models that need thousands of examples."""
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
