@@ -1,16 +1,28 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and cheap when few keys are wanted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.runtime import shuffle_partitions
+from ledgerscore.runtime import broadcast_if_small, shuffle_partitions
 
 ROWS_PER_SALT = 100_000
 HOT_KEYS_PER_PARTITION = 4
+MAX_LISTED_KEYS = 200
 
 
-def join_counted_keys(rows: DataFrame, per_key: DataFrame, key: str, size: str, row_id: str) -> DataFrame:
-    """Inner join to a table with one row per key, whose column ``size`` says how many ``rows`` have that key.
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match ``keys`` in all its columns. A few ids become a list, by which a scan can skip data."""
+    if len(keys.columns) == 1 and keys.dtypes[0][1] in ("bigint", "string"):
+        listed = keys.take(MAX_LISTED_KEYS + 1)
+        if len(listed) <= MAX_LISTED_KEYS:
+            return rows.where(F.col(keys.columns[0]).isin([key for (key,) in listed]))
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*rows.columns)
+
+
+def join_counted_keys(
+    rows: DataFrame, per_key: DataFrame, key: str, size: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a table with one row per key, whose column ``size`` says how many ``rows`` have that key.
 
     The rows of the largest keys are dealt out over several salts, and only those keys' partners are
     copied. The list of them has a fixed length, and no key outside it can fill a shuffle partition.
@@ -22,4 +34,4 @@ def join_counted_keys(rows: DataFrame, per_key: DataFrame, key: str, size: str,
     salts = F.coalesce("n_salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(row_id), salts))
     copied = per_key.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("n_salts").join(copied.drop("n_salts"), [key, "salt"]).drop("salt")
+    return dealt.drop("n_salts").join(copied.drop("n_salts"), [key, "salt"], how).drop("salt")

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.columns import ColumnOrName, as_column
 from ledgerscore.runtime import small_table
 
+# A longer report is an error, since one task holds it whole.
+MAX_REPORT_ROWS = 100_000
+
 
 def numbered(report: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:
     """Add the column ``name``, which numbers a report's rows from 1. For tables, use ``running_totals``."""
     entries = F.sort_array(F.collect_list(F.struct(F.struct(*order), F.struct(*report.columns).alias("row"))))
-    in_order = report.agg(entries.alias("entries")).selectExpr("posexplode(entries) AS (place, entry)")
+    too_long = F.raise_error(f"A report has more than {MAX_REPORT_ROWS:,} rows")
+    checked = F.when(F.count("*") > MAX_REPORT_ROWS, too_long).otherwise(entries).alias("entries")
+    in_order = report.limit(MAX_REPORT_ROWS + 1).agg(checked).selectExpr("posexplode(entries) AS (place, entry)")
     return in_order.selectExpr("entry.row.*", f"place + 1 AS {name}")
 
 

@@ -17,11 +17,13 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_FITS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
+_fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -59,6 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """The same rows, which every later job reads in the same partitions and order. Nothing is stored.
+
+    Spark would otherwise cut files into blocks anew for each job, by the cores that it has just then.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""
@@ -102,6 +113,16 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
         return [future.result() for future in futures]
 
 
+def fit_concurrently(spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``map_concurrently`` for model fits. Each caches its rows, so one limit holds for all, however pools nest."""
+
+    def fit_in_turn(item: Item) -> Result:
+        with _fit_slots:
+            return fit(item)
+
+    return map_concurrently(spark, fit_in_turn, items)
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run different independent Spark actions side by side and give their results in order."""
     return map_concurrently(spark, lambda action: action(), actions)

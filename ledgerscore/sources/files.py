@@ -1,6 +1,10 @@
 """The few file operations that jobs need beside reading and writing tables, on any storage Spark can reach."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.errors import MissingInputError
 
@@ -40,6 +44,11 @@ def size(spark: SparkSession, path: str) -> int:
     return sum(file_system.getContentSummary(matches[place].getPath()).getLength() for place in range(len(matches)))
 
 
+def count_inputs(rows: DataFrame) -> int:
+    """The number of files that a table is read from. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _resolve(spark, folder)
@@ -56,6 +65,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+@contextmanager
+def folder_for_a_while(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder of a new name inside ``parent``, and remove it at the end of the block."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -36,7 +36,9 @@ SCHEMAS = {
         "recency_spread double, frequency_spread double, monetary_spread double, "
         "recency_mean double, frequency_mean double, monetary_mean double"
     ),
+    "run_weights": "run_id bigint, feature string, weight double",
 }
+SCHEMAS["run_trees"] = f"run_id bigint, {SCHEMAS['model_trees']}"
 
 MAX_PARAMETER_ROWS = 10_000
 
@@ -67,10 +69,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def collect_table(spark: SparkSession, folder: str, name: str, **added: Column) -> list[Row]:
-    """Fetch a table of model parameters, with one row per feature or segment, after checking that it is that small."""
-    rows = read_table(spark, folder, name).withColumns(added).take(MAX_PARAMETER_ROWS + 1)
+    """Fetch a table of model parameters; see ``collect_parameters``."""
+    return collect_parameters(read_table(spark, folder, name).withColumns(added), table_path(folder, name))
+
+
+def collect_parameters(parameters: DataFrame, described: str) -> list[Row]:
+    """Fetch one row per feature, segment or model, after checking that there are as few as that."""
+    rows = parameters.take(MAX_PARAMETER_ROWS + 1)
     if len(rows) > MAX_PARAMETER_ROWS:
-        raise InvalidModelError(f"{table_path(folder, name)} has more than {MAX_PARAMETER_ROWS:,} rows")
+        raise InvalidModelError(f"{described} has more than {MAX_PARAMETER_ROWS:,} rows")
     return rows
 
 

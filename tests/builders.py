@@ -12,7 +12,7 @@ from ledgerscore.schema import FIELDS
 from ledgerscore.sources.tables import SCHEMAS
 
 HEADER = ",".join(field.wire_name for field in FIELDS)
-MODEL_TABLES = ("model_features", "model_woe", "model_trees", "model_segments")
+MODEL_TABLES = ("model_features", "model_woe", "model_trees", "model_segments", "run_weights", "run_trees")
 DATA_TABLES = ("payments", "payment_lines", "score_requests", "risk_labels", "run_predictions", "training_runs")
 
 _ARROW_TYPES = {
@@ -110,9 +110,9 @@ def write_rows(path, name, rows):
 
 def data_folder(folder, models_from, **tables):
     """A data folder with the given rows, empty tables for the rest, and a copy of the stored models."""
-    for name in DATA_TABLES:
+    for name in {*DATA_TABLES, *tables}:
         write_rows(Path(folder, f"{name}.parquet"), name, tables.get(name, []))
-    for name in MODEL_TABLES:
+    for name in set(MODEL_TABLES) - set(tables):
         shutil.copyfile(Path(models_from, f"{name}.parquet"), Path(folder, f"{name}.parquet"))
     return str(folder)
 

@@ -24,6 +24,7 @@ def tables():
         "risk_labels": risk_labels(),
         "run_predictions": run_predictions(),
         "training_runs": training_runs(),
+        "run_trees": run_trees(),
     }
 
 
@@ -224,3 +225,17 @@ def training_runs():
         {"run_id": run_id, "model_family": "random_forest", "started_at": utc(f"2024-06-0{day}"), "n_trees": 50}
         for run_id, day in days.items()
     ]
+
+
+def run_trees():
+    """One stump per run. Its left leaf lies on the boundary between two risk bands."""
+    names = "node_no", "is_leaf", "feature", "threshold", "left_no", "right_no", "risk_share"
+    return [
+        {"run_id": run_id, "tree_no": 0, **dict(zip(names, node))}
+        for run_id in range(1, 8)
+        for node in (
+            (0, False, "txn_hour", run_id - 5.0, 1, 2, 0.5),
+            (1, True, "", 0.0, -1, -1, 0.3),
+            (2, True, "", 0.0, -1, -1, 1.1 - run_id / 10),
+        )
+    ]

@@ -1,9 +1,12 @@
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerscore import runtime
+from ledgerscore.operators import reports
 
 
 def session_like(master, folder=None):
@@ -42,3 +45,24 @@ def test_a_cache_is_released_after_an_error(spark):
     with pytest.raises(KeyError), runtime.cached(rows):
         raise KeyError
     assert not rows.is_cached
+
+
+def test_nested_pools_share_one_limit_on_concurrent_fits(spark):
+    running = []
+
+    def fit(_):
+        running.append(None)
+        time.sleep(0.05)
+        n_running = len(running)
+        running.pop()
+        return n_running
+
+    peaks = runtime.map_concurrently(spark, lambda _: max(runtime.fit_concurrently(spark, fit, range(8))), range(4))
+    assert 1 < max(peaks) <= runtime.MAX_CONCURRENT_FITS
+
+
+def test_a_table_is_too_long_to_be_numbered_as_a_report(spark, monkeypatch):
+    monkeypatch.setattr(reports, "MAX_REPORT_ROWS", 3)
+    assert reports.numbered(spark.range(3), "place", "id").count() == 3
+    with pytest.raises(PySparkException, match="more than 3 rows"):
+        reports.numbered(spark.range(4), "place", "id").collect()
