@@ -1,6 +1,8 @@
 """Scoring requests: JSON payloads whose member ``transactions`` lists a customer's payments, called items."""
 
-from collections.abc import Mapping, Sequence
+import json
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.columns import with_costly_columns
 from ledgerscore.functions.parsing import parse_sql
 from ledgerscore.schema import FIELDS, Field
+from ledgerscore.sources.strict_json import exact_items
 
 # A request's status. One item that is not valid makes the whole request invalid.
 OK = "ok"
@@ -20,11 +23,8 @@ REFUSALS_SCHEMA = (
     "request_id bigint, received_at timestamp, reason string, n_items bigint, n_bad_items bigint, payload string"
 )
 
-# Spark's JSON parsers ignore whatever follows the first value. Wrapping the payload makes them read it to its end.
-_WRAPPED_PAYLOAD = """concat('{"body":', payload, ',"is_whole":true}')"""
-
 # How an object, an array, a boolean or a number looks once it has been read as text.
-_LIKE_OTHER_JSON = r"r'^(?:[{\[]|true$|false$|-?\d[\d.eE+-]*$)'"
+_LIKE_OTHER_JSON = r"""r'^(?:[{\[]|true$|false$|-?\d[\d.eE+-]*$|"?-?Infinity"?$)'"""
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
@@ -86,7 +86,7 @@ def field_faults(checked: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFr
     Only invalid requests are parsed a second time, to see what stood where typing found nothing.
     """
     invalid = checked.where(F.col("status") == INVALID).select("request_id", "payload", "items")
-    sent = invalid.withColumn("sent", F.expr(_variant_items_sql({field.wire_name: "variant" for field in fields})))
+    sent = invalid.withColumn("sent", exact_items(F.col("payload"), fields))
     items = sent.selectExpr("request_id", "posexplode(arrays_zip(sent, items)) AS (item_no, item)")
     problems = items.selectExpr("request_id", "item_no", *map(_problem_sql, fields))
     faults = problems.unpivot(["request_id", "item_no"], None, "field_name", "problem")
@@ -94,42 +94,37 @@ def field_faults(checked: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFr
 
 
 def _problem_sql(field: Field) -> str:
-    sent, typed = f"item.sent.{field.wire_name}", f"item.items.{field.name}"
-    is_time_text = f"schema_of_variant({sent}) = 'STRING'" if field.type == "timestamp" else "false"
+    unreadable = "bad_time" if field.type == "timestamp" else "bad_type"
     return f"""
-        CASE WHEN {typed} IS NOT NULL THEN NULL
-             WHEN {sent} IS NULL OR is_variant_null({sent}) THEN 'missing'
-             WHEN {is_time_text} THEN 'bad_time'
-             ELSE 'bad_type' END AS {field.wire_name}"""
+        CASE WHEN item.items.{field.name} IS NOT NULL THEN NULL
+             WHEN array_contains(item.sent.mistyped, '{field.wire_name}') THEN 'bad_type'
+             WHEN item.sent.{field.wire_name} IS NULL THEN 'missing'
+             ELSE '{unreadable}' END AS {field.wire_name}"""
 
 
 def _with_item_texts(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``texts``: the items with each member of an allowed JSON type as text, or null without a list of items.
 
-    ``from_json`` is quick, but reads the number 5 like the string "5" and gives up on an item that is no
-    object. A payload that leaves such a doubt is read again as a variant, which is much slower.
-    There only strings convert to binary, and that refuses a number in a text field.
+    ``from_json`` is quick, but reads the number 5 like the string "5", rounds decimals to doubles, and gives up on
+    an item that is no object and on very long or deep values. Only a payload that leaves such a doubt is read
+    again, exactly.
+
+    It also ignores whatever follows the first value. So the payload goes into a list between two seals that no
+    sender can know, and is one whole JSON value only if that list comes out with three entries and both seals.
     """
-    as_text = {field.wire_name: "string" for field in fields}
-    text_members = [field.wire_name for field in fields if field.type == "string"]
-    exact = as_text | dict.fromkeys(text_members, "binary")
-    schema = f"body struct<transactions: {_items_type(as_text)}>, is_whole boolean, unread string"
-    maybe_no_string = " OR ".join(f"item.{name} RLIKE {_LIKE_OTHER_JSON}" for name in text_members)
-    texts = f"""
-        CASE WHEN quick.is_whole AND quick.unread IS NULL
-                  AND exists(quick.body.transactions, item -> {maybe_no_string}) IS NOT TRUE
-             THEN quick.body.transactions
-             ELSE cast({_variant_items_sql(exact)} AS {_items_type(as_text)}) END"""
-    quick = F.from_json(F.expr(_WRAPPED_PAYLOAD), schema, _STRICT_JSON)
-    return with_costly_columns(requests, quick=quick).withColumn("texts", F.expr(texts)).drop("quick")
-
-
-def _variant_items_sql(member_types: Mapping[str, str]) -> str:
-    """SQL for the payload's items with members of the given types. The lambda only names the parsed document."""
-    is_whole = "try_variant_get(document, '$.is_whole', 'boolean')"
-    items = f"try_variant_get(document, '$.body.transactions', '{_items_type(member_types)}')"
-    return f"transform(array(try_parse_json({_WRAPPED_PAYLOAD})), document -> if({is_whole}, {items}, NULL))[0]"
-
-
-def _items_type(member_types: Mapping[str, str]) -> str:
-    return "array<struct<" + ", ".join(f"{name}: {kind}" for name, kind in member_types.items()) + ">>"
+    seal = uuid.uuid4().hex
+    entry = json.dumps({"seal": seal})
+    sealed = F.concat(F.lit(f'{{"entries":[{entry},'), "payload", F.lit(f",{entry}]}}"))
+    members = ", ".join(f"{field.wire_name}: string" for field in fields)
+    schema = f"entries array<struct<seal: string, transactions: array<struct<{members}>>>>, unread string"
+    doubts = {"string": _LIKE_OTHER_JSON, "bigint": "'[.eE]'"}
+    in_doubt = " OR ".join(f"item.{wire_name} RLIKE {doubts[kind]}" for _, wire_name, kind in fields if kind in doubts)
+    certain = f"""
+        CASE WHEN quick.unread IS NULL AND array_size(quick.entries) = 3
+                  AND get(quick.entries, 0).seal = '{seal}' AND get(quick.entries, 2).seal = '{seal}'
+                  AND exists(get(quick.entries, 1).transactions, item -> {in_doubt}) IS NOT TRUE
+             THEN get(quick.entries, 1).transactions END"""
+    quick = with_costly_columns(requests, quick=F.from_json(sealed, schema, _STRICT_JSON))
+    settled = with_costly_columns(quick, texts=F.expr(certain)).drop("quick")
+    exact = exact_items(F.when(F.isnull("texts"), F.col("payload")), fields)
+    return settled.withColumn("texts", F.coalesce("texts", F.transform(exact, lambda it: it.dropFields("mistyped"))))

@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from ledgerscore.models.logistic import LOGISTIC
 from ledgerscore.models.storage import load_model
 from ledgerscore.plans.ingest import split_requests
@@ -36,6 +38,48 @@ def test_of_a_repeated_member_the_last_counts(spark):
     assert rows_of(accepted_items(checked(spark, payload)), "amount") == [(5.0,)]
 
 
+def raw(member="", **literals):
+    """A payload of one item in which some values are JSON as written here, with any further member in front."""
+    payload = json.dumps({"transactions": [item(**{name: f"<{name}>" for name in literals})]})
+    for name, literal in literals.items():
+        payload = payload.replace(f'"<{name}>"', literal)
+    return payload.replace("[{", "[{" + member, 1)
+
+
+@pytest.mark.parametrize("allow_duplicate_keys", ["true", "false"])
+def test_payloads_that_strain_a_json_parser(spark, setting, allow_duplicate_keys):
+    setting("spark.sql.variant.allowDuplicateKeys", allow_duplicate_keys)
+    twice = '"note":1,"note":2,'
+    cases = [
+        (raw() + ',"x":1', "malformed", None),
+        ('1,"body":' + raw(), "malformed", None),
+        (raw() + "," + raw(), "malformed", None),
+        ('{}],"entries":[{},' + raw(), "malformed", None),
+        (raw() + ",{}]}", "malformed", None),
+        (raw(Amount="NaN"), "malformed", None),
+        (raw(Memo="[" * 50_000 + "]" * 49_999), "malformed", None),
+        (raw(Memo="[" * 50_000 + "1 2" + "]" * 50_000), "malformed", None),
+        (raw(twice, BatchId='"b"'), "ok", 1),
+        (raw(twice, BatchId='"77"'), "ok", 1),
+        (raw(ChannelId="9007199254740993.0"), "ok", 9007199254740993),
+        (raw(ProductCategory='"' + "x" * 21_000_000 + '"'), "ok", 1),
+        (raw(Memo="[" * 1100 + "]" * 1100), "ok", 1),
+        (raw(Memo='{"]":[' * 50_000 + "]}" * 50_000), "ok", 1),
+        (raw(Memo="9" * 5000, BatchId='"1\\ud800"'), "ok", 1),
+        (raw(twice, Amount='"abc"'), "invalid", "Amount"),
+        (raw(ChannelId="2.0000000000000000001"), "invalid", "ChannelId"),
+        (raw(BatchId="1e999"), "invalid", "BatchId"),
+    ]
+    requests = checked(spark, *(payload for payload, _, _ in cases)).checkpoint()
+
+    def details(wanted):
+        return [(number, detail) for number, (_, status, detail) in enumerate(cases) if status == wanted]
+
+    assert rows_of(requests, "request_id", "status") == list(enumerate(status for _, status, _ in cases))
+    assert rows_of(accepted_items(requests), "request_id", "channel_id") == details("ok")
+    assert rows_of(field_faults(requests), "request_id", "field_name") == details("invalid")
+
+
 def test_all_faults_of_an_item_are_listed(spark):
     faulty = item(without=["BatchId"], AccountId=None, ChannelId=1.5, TransactionStartTime="soon")
     assert rows_of(field_faults(checked(spark, [item(), faulty])), "item_no", "field_name", "problem") == [
