@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.columns import sql_double
 from ledgerscore.models.scaling import Scaling
 from ledgerscore.models.segments import Point, Segments, distance_sql, nearest_sql
-from ledgerscore.models.training_set import feature_vector, for_light_passes, in_fixed_order
+from ledgerscore.models.training_set import feature_vector, in_fixed_order
 from ledgerscore.operators.rfm import SNAPSHOT_OFFSET_DAYS, find_snapshot, with_recency
-from ledgerscore.runtime import cached, map_concurrently, materialize, run_concurrently
+from ledgerscore.runtime import cached, fit_concurrently, materialize, run_concurrently
 from ledgerscore.schema import DEFAULT_SEED, RFM
 
 N_SEGMENTS = 3
@@ -60,8 +60,8 @@ class SegmentFitter:
         self._snapshot, self._n_points = run_concurrently(
             self._spark, lambda: find_snapshot(activity, offset_days), activity.count
         )
-        customers = in_fixed_order(with_recency(activity, self._snapshot), self._n_points)
-        self._points = for_light_passes(materialize(customers.select(*RFM)), self._n_points)
+        customers = in_fixed_order(with_recency(activity, self._snapshot), self._n_points, light_passes=True)
+        self._points = materialize(customers.select(*RFM))
         self._scaling = Scaling.fit(self._points, RFM)
         self._means = tuple(self._scaling.means.values())
         self._spreads = tuple(self._scaling.spreads.values())
@@ -77,7 +77,7 @@ class SegmentFitter:
             solver = KMeans(k=n_segments, seed=start_seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
             return solver.fit(vectors)
 
-        runs = map_concurrently(self._spark, run, range(seed, seed + n_starts))
+        runs = fit_concurrently(self._spark, run, range(seed, seed + n_starts))
         # Runs that end alike differ in the last digits of their cost, which must not decide between them.
         best = min(runs, key=lambda model: round(model.summary.trainingCost / self._n_points, 9))
         found = [tuple((centre * self._spreads + self._means).tolist()) for centre in best.clusterCenters()]

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from ledgerscore.errors import InvalidModelError
 from ledgerscore.models.training_set import TrainingSet
-from ledgerscore.runtime import scratch_folder, small_table
+from ledgerscore.runtime import shared_folder, small_table
 from ledgerscore.schema import DEFAULT_SEED, LABEL
+from ledgerscore.sources import files
 from ledgerscore.sources.tables import SCHEMAS
 
 FOREST = "random_forest"
@@ -55,22 +56,32 @@ class Forest:
         """The inputs on which some node splits."""
         return sorted(self.nodes.feature[~self.nodes.is_leaf].unique())
 
-    def cut_back(self, n_trees: int, max_depth: int) -> "Forest":
-        """The first ``n_trees`` trees, ending at ``max_depth``."""
-        nodes = self.nodes.copy()
-        nodes.loc[self._depths == max_depth, ["is_leaf", "feature", "left_no", "right_no"]] = [True, "", -1, -1]
-        first_trees = nodes.tree_no.isin(nodes.tree_no.unique()[:n_trees])
-        return Forest(self.spark, nodes[first_trees & (self._depths <= max_depth)])
+    @property
+    def base_probability(self) -> float:
+        """The mean ``risk_share`` of the roots, which is what the forest says before it looks at a customer."""
+        return float(self.nodes.risk_share[self._roots].mean())
 
     def probability(self) -> Column:
-        """The mean ``risk_share`` of the leaves that a customer reaches.
+        """The mean ``risk_share`` of the leaves that a customer reaches."""
+        return self._walk(with_credits=False)[0]
+
+    def attribution(self) -> Column:
+        """An array of the probability and then a signed share for each of ``features``.
+
+        Each step down a tree credits the feature that it split on with the change in ``risk_share``. The shares
+        therefore add up to the probability less ``base_probability``.
+        """
+        return self._walk(with_credits=True)
+
+    def _walk(self, with_credits: bool) -> Column:
+        """Each task moves a whole batch of customers down each tree, one level at a time.
 
         Thousands of nested conditions are more than Spark can compile, and a join per level would shuffle
-        every customer once per tree. So each task moves a whole batch down each tree, one level at a time.
+        every customer once per tree.
         """
         features = self.features
         if not features:
-            return F.lit(float(self.nodes.risk_share[self._roots].mean()))
+            return F.lit([self.base_probability])
         trees = self.spark.sparkContext.broadcast(
             (
                 list(zip(self._roots, pd.Series(self._depths).groupby(self.nodes.tree_no).max())),
@@ -81,22 +92,25 @@ class Forest:
             )
         )
 
-        @F.arrow_udf("double")
-        def mean_leaf_share(*columns: pa.Array) -> pa.Array:
+        @F.arrow_udf("array<double>")
+        def walk_trees(*columns: pa.Array) -> pa.Array:
             roots_and_depths, column_no, threshold, children, risk_share = trees.value
             n_rows = len(columns[0])
             inputs = np.concatenate([column.to_numpy(zero_copy_only=False) for column in columns])
             row_no, column_start = np.arange(n_rows), column_no * n_rows
-            total = np.zeros(n_rows)
+            totals = np.zeros((1 + with_credits * len(columns), n_rows))
             for root, depth in roots_and_depths:
                 node = np.full(n_rows, root)
                 for _ in range(depth):
-                    goes_right = inputs[column_start[node] + row_no] > threshold[node]
-                    node = children[2 * node + goes_right]
-                total += risk_share[node]
-            return pa.array(total / len(roots_and_depths))
+                    cell = column_start[node] + row_no
+                    parent, node = node, children[2 * node + (inputs[cell] > threshold[node])]
+                    if with_credits:
+                        totals[1:].ravel()[cell] += risk_share[node] - risk_share[parent]
+                totals[0] += risk_share[node]
+            offsets = np.arange(0, totals.size + 1, len(totals), dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, totals.T.ravel() / len(roots_and_depths))
 
-        return mean_leaf_share(*features)
+        return walk_trees(*features)
 
     def _link_children(self) -> np.ndarray:
         """Per node, the row numbers of its left and right child. A leaf leads to itself."""
@@ -151,18 +165,18 @@ class ForestCandidate:
             cacheNodeIds=True,
         )
         # From Python, a fitted tree's nodes can only be seen in its saved form, which is a Parquet table.
-        saved = scratch_folder(spark, "forest")
-        grower.fit(training.vectors).save(saved)
-        nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
-        return Forest.from_table(
-            nodes.withColumn("names", F.lit(list(training.features))).selectExpr(
-                "bigint(treeID) AS tree_no",
-                "bigint(id) AS node_no",
-                "leftChild < 0 AS is_leaf",
-                "coalesce(get(names, split.featureIndex), '') AS feature",
-                "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-                "bigint(leftChild) AS left_no",
-                "bigint(rightChild) AS right_no",
-                "prediction AS risk_share",
+        with files.folder_for_a_while(spark, shared_folder(spark), "forest") as folder:
+            grower.fit(training.vectors).save(f"{folder}/model")
+            nodes = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+            return Forest.from_table(
+                nodes.withColumn("names", F.lit(list(training.features))).selectExpr(
+                    "bigint(treeID) AS tree_no",
+                    "bigint(id) AS node_no",
+                    "leftChild < 0 AS is_leaf",
+                    "coalesce(get(names, split.featureIndex), '') AS feature",
+                    "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+                    "bigint(leftChild) AS left_no",
+                    "bigint(rightChild) AS right_no",
+                    "prediction AS risk_share",
+                )
             )
-        )

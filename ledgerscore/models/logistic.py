@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.columns import sql_double
 from ledgerscore.functions.risk import sigmoid
-from ledgerscore.models.training_set import TrainingSet, for_light_passes
+from ledgerscore.models.training_set import TrainingSet
 from ledgerscore.schema import LABEL
 
 LOGISTIC = "logistic_regression"
@@ -70,7 +70,7 @@ class LogisticCandidate:
             tol=self.tolerance,
             maxIter=self.max_iterations,
         )
-        fitted = solver.fit(for_light_passes(training.vectors, training.n_rows))
+        fitted = solver.fit(training.for_light_passes())
         return Logistic(dict(zip(training.features, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
     def objective(self, model: Logistic) -> Column:

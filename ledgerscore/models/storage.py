@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscore.errors import InvalidModelError
 from ledgerscore.models.encoder import CODES, WOE, FeatureEncoder, freeze_categories
@@ -26,7 +27,7 @@ from ledgerscore.models.scaling import Scaling
 from ledgerscore.runtime import small_table
 from ledgerscore.schema import FEATURES
 from ledgerscore.sources import files
-from ledgerscore.sources.tables import SCHEMAS, collect_table, read_table, table_path, write_tables
+from ledgerscore.sources.tables import SCHEMAS, collect_parameters, collect_table, read_table, table_path, write_tables
 
 FAMILIES = (LOGISTIC, FOREST)
 
@@ -65,15 +66,17 @@ def load_model(spark: SparkSession, folder: str, family: str | None = None) -> R
     stored = _read_features(spark, folder, settings)
     encoder = _read_encoder(spark, folder, settings, stored)
     if family == LOGISTIC:
-        weights = {name: stored[name].weight if name in stored else None for name in (*encoder.features, INTERCEPT)}
-        if lacking := [name for name, weight in weights.items() if weight is None or math.isnan(weight)]:
-            raise InvalidModelError(f"The model at {folder} has no weight for {lacking}")
-        intercept = weights.pop(INTERCEPT)
-        return RiskModel(encoder, Logistic(weights, intercept))
-    forest = Forest.from_table(read_table(spark, folder, "model_trees"))
-    if unknown := set(forest.features) - set(encoder.features):
-        raise InvalidModelError(f"The forest at {folder} splits on the unknown features {sorted(unknown)}")
-    return RiskModel(encoder, forest)
+        return _with_weights(encoder, {name: row.weight for name, row in stored.items()}, f"The model at {folder}")
+    return _with_trees(encoder, read_table(spark, folder, "model_trees"), f"The forest at {folder}")
+
+
+def load_run_model(spark: SparkSession, folder: str, encoder: FeatureEncoder, run_id: int, family: str) -> RiskModel:
+    """Read one run's classifier from the tables ``run_weights`` and ``run_trees``, which hold those of many runs."""
+    is_own, described = F.col("run_id") == run_id, f"Run {run_id} at {folder}"
+    if family == LOGISTIC:
+        weights = read_table(spark, folder, "run_weights").where(is_own).select("feature", "weight")
+        return _with_weights(encoder, dict(collect_parameters(weights, described)), described)
+    return _with_trees(encoder, read_table(spark, folder, "run_trees").where(is_own).drop("run_id"), described)
 
 
 def load_encoder(spark: SparkSession, folder: str) -> FeatureEncoder:
@@ -82,6 +85,21 @@ def load_encoder(spark: SparkSession, folder: str) -> FeatureEncoder:
     return _read_encoder(spark, folder, settings, _read_features(spark, folder, settings))
 
 
+def _with_weights(encoder: FeatureEncoder, stored: Mapping[str, float | None], described: str) -> RiskModel:
+    weights = {name: stored.get(name) for name in (*encoder.features, INTERCEPT)}
+    if lacking := [name for name, weight in weights.items() if weight is None or math.isnan(weight)]:
+        raise InvalidModelError(f"{described} has no weight for {lacking}")
+    intercept = weights.pop(INTERCEPT)
+    return RiskModel(encoder, Logistic(weights, intercept))
+
+
+def _with_trees(encoder: FeatureEncoder, nodes: DataFrame, described: str) -> RiskModel:
+    forest = Forest.from_table(nodes)
+    if unknown := set(forest.features) - set(encoder.features):
+        raise InvalidModelError(f"{described} splits on the unknown features {sorted(unknown)}")
+    return RiskModel(encoder, forest)
+
+
 def _save(encoder: FeatureEncoder, classifier: Classifier | None, folder: str) -> None:
     spark = encoder.categories.table.sparkSession
     write_tables(spark, folder, _tables(spark, encoder, classifier))

@@ -25,7 +25,7 @@ def logistic_weights(labelled: DataFrame, c_value: float = 1.0) -> DataFrame:
     encoder = STANDARD_RECIPE.fit(labelled)
     # Weights that people read must have settled further than is needed to rank customers.
     candidates = [LogisticCandidate(penalty, c_value, tolerance=1e-6, max_iterations=300) for penalty in PENALTIES]
-    models = fit_classifiers(labelled, encoder, candidates)
+    models = fit_classifiers(labelled, encoder, candidates, max_fit_rows=None)
     objectives = [candidate.objective(model) for candidate, model in zip(candidates, models)]
     both_classes = F.min(LABEL) < F.max(LABEL)
     has_both, n_customers, *minima = encoder.transform(labelled).agg(both_classes, F.count("*"), *objectives).first()

@@ -10,19 +10,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 
 from ledgerscore.errors import InvalidModelError, MissingInputError
-from ledgerscore.models import category_map
+from ledgerscore.models import category_map, training_set
 from ledgerscore.models.category_map import CategoryMap
+from ledgerscore.models.clustering import SegmentFitter
 from ledgerscore.models.encoder import CODES, STANDARD_RECIPE, FeatureRecipe
 from ledgerscore.models.forest import FOREST, Forest, ForestCandidate
 from ledgerscore.models.logistic import LOGISTIC, LogisticCandidate
-from ledgerscore.models.selection import fit_model
+from ledgerscore.models.selection import cross_validate, fit_model
 from ledgerscore.models.stages import OutlierCapper
 from ledgerscore.models.storage import load_model, save_model
 from ledgerscore.models.training_set import TrainingSet
+from ledgerscore.operators.rfm import customer_activity
 from ledgerscore.plans.training import labelled_customers
 from ledgerscore.queries import features_sql, training
 from ledgerscore.queries.shared_sql import CUSTOMER_FEATURES
-from ledgerscore.runtime import small_table
+from ledgerscore.runtime import shared_folder, small_table
 from ledgerscore.schema import CATEGORIES, FEATURES, MEASURES, PLAIN_VALUES
 from ledgerscore.sources.tables import SCHEMAS, read_table
 from tests import brute_force
@@ -128,8 +130,47 @@ def test_an_input_on_the_threshold_goes_left(spark):
     forest = forest_of(spark, NODES)
     inputs = small_table(spark, [(1.0, 9.0), (1.5, 5.0), (2.0, 5.5)], "x double, y double")
     assert rows_of(inputs, "x", forest.probability()) == [(1.0, 0.1), (1.5, 0.3), (2.0, 0.5)]
-    stump = forest.cut_back(n_trees=1, max_depth=1)
-    assert rows_of(inputs, "x", stump.probability()) == [(1.0, 0.2), (1.5, 0.8), (2.0, 0.8)]
+
+
+def test_each_step_down_a_tree_credits_the_feature_that_it_split_on(spark):
+    forest = forest_of(spark, NODES)
+    inputs = small_table(spark, [(1.0, 9.0), (1.5, 5.0)], "x double, y double")
+    parts = [attribution for _, attribution in rows_of(inputs, "x", forest.attribution())]
+    assert forest.base_probability == 0.25
+    np.testing.assert_allclose(parts, [[0.1, -0.15, 0], [0.3, 0.15, -0.1]])
+
+
+def test_seeded_fits_do_not_depend_on_the_size_of_the_cluster(spark, payments, labelled, monkeypatch, setting):
+    monkeypatch.setattr(training_set, "MIN_ROWS_PER_TASK", 30)
+    monkeypatch.setattr(training_set, "MIN_ROWS_PER_LIGHT_TASK", 60)
+    outcomes = []
+    for n_cores in (2, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        setting("spark.sql.shuffle.partitions", n_cores)
+        forest = fit_model(labelled.repartition(n_cores), ForestCandidate(5, 3), max_fit_rows=120)
+        segments = SegmentFitter(customer_activity(payments).repartition(n_cores)).fit(n_starts=1)
+        probabilities = [probability for _, probability, *_ in rows_of(forest.score(payments))]
+        outcomes.append([*probabilities, *(members.n_customers for members in segments.members.values())])
+    np.testing.assert_allclose(*outcomes, rtol=1e-12)
+
+
+def test_a_candidate_scores_the_same_alone_as_in_a_grid(labelled):
+    small, encoder = ForestCandidate(2, 2), STANDARD_RECIPE.fit(labelled)
+    grids = [small], [small, ForestCandidate(4, 3)]
+    alone, in_grid = (cross_validate(labelled, grid, lambda _: encoder) for grid in grids)
+    assert alone[0] == in_grid[0]
+
+
+@pytest.mark.parametrize(("n_risky", "expected"), [(3000, [(0, 70), (1, 30)]), (1, [(0, 99), (1, 1)])])
+def test_too_many_customers_are_sampled_with_both_classes_in_proportion(spark, n_risky, expected):
+    inputs = spark.range(10_000).selectExpr("string(id) AS customer_id", f"int(id < {n_risky}) AS is_high_risk", "id")
+    sample = TrainingSet.of(inputs, ["id"], max_fit_rows=100)
+    assert (sample.n_rows, sample.n_risky) == (10_000, n_risky)
+    assert rows_of(sample.vectors.groupBy("is_high_risk").count()) == expected
+
+
+def test_growing_a_forest_leaves_no_folder_behind(spark, custom_forest):
+    assert not list(Path(shared_folder(spark)).glob("forest-*"))
 
 
 @pytest.mark.parametrize(
