@@ -9,6 +9,7 @@ A job that stops halfway leaves readers with the previous version. Nothing is ov
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscore.errors import CommitConflictError, MissingInputError
+from ledgerscore.operators.joins import rows_with_keys
 from ledgerscore.runtime import small_table
 from ledgerscore.sources import files
 from ledgerscore.sources.tables import table_path, write_tables
@@ -58,6 +60,13 @@ class VersionedFolder:
         """The number that follows the committed versions."""
         return max(self.numbers(), default=0) + 1
 
+    def last_in_sequence(self) -> int:
+        """The last of versions that are numbered 1, 2, 3 and so on, or 0. Bisection finds it without listing them."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self.has(number)) - 1
+
     def version(self, number: int) -> Version:
         """The version with that number."""
         return Version(self.spark, number, f"{self.path}/{number:06d}")
@@ -112,7 +121,7 @@ class KeyedTable:
     A load writes only the rows that it changes, and reading merges the loads since the last snapshot.
     Of two rows with one key, the greater in the ``newest_by`` columns wins, and after that the one from
     the later load. Every ``loads_per_check`` loads, the merge is saved as a new snapshot if the loads have
-    grown as large as the old one, so rewriting never costs much more than loading did.
+    grown as large as the old one or number ``max_loads``. Files are sorted by key, so lookups skip most of them.
     """
 
     spark: SparkSession
@@ -121,6 +130,7 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     loads_per_check: int = 16
+    max_loads: int = 256
 
     @property
     def loads(self) -> VersionedFolder:
@@ -133,32 +143,37 @@ class KeyedTable:
         return VersionedFolder(self.spark, f"{self.path}/snapshots")
 
     def upsert(self, changes: DataFrame, load_no: int | None = None) -> None:
-        """Insert or update the rows of ``changes``, which holds each key once."""
-        with self.loads.new_version(load_no) as load:
-            load.write(rows=changes.to(StructType.fromDDL(self.schema)))
-        if load.number % self.loads_per_check == 0 and self._loads_outweigh_base():
+        """Insert or update the rows of ``changes``, which holds each key once. Loads are numbered without gaps."""
+        with self.loads.new_version(self.loads.last_in_sequence() + 1 if load_no is None else load_no) as load:
+            load.write(rows=changes.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.keys))
+        if load.number % self.loads_per_check == 0 and self._needs_snapshot():
             with self.snapshots.new_version(load.number) as snapshot:
-                snapshot.write(rows=self.read())
+                snapshot.write(rows=self.read().sortWithinPartitions(*self.keys))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose keys are ``among`` some rows'. Only these are then merged."""
         paths = [table_path(version.folder, "rows") for version in self._live_versions()]
         if not paths:
             return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        if len(paths) == 1:
-            return rows
+        stored = self.spark.read.schema(self.schema).parquet(*paths)
         version_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
-        age = F.struct(*self.newest_by, version_folder.cast("bigint"))
-        values = F.struct(*(name for name in rows.columns if name not in self.keys))
-        newest = rows.groupBy(*self.keys).agg(F.max_by(values, age).alias("newest"))
-        return newest.select(*self.keys, "newest.*").select(*rows.columns)
-
-    def _loads_outweigh_base(self) -> bool:
-        base, *loads = self._live_versions()
-        return sum(files.size(self.spark, load.folder) for load in loads) >= files.size(self.spark, base.folder)
+        rows = stored.withColumn("age", F.struct(*self.newest_by, version_folder.cast("bigint")))
+        if among is not None:
+            rows = rows_with_keys(rows, among.select(*self.keys))
+        if len(paths) > 1:
+            values = F.struct(*(name for name in stored.columns if name not in self.keys))
+            rows = rows.groupBy(*self.keys).agg(F.max_by(values, "age").alias("newest")).select(*self.keys, "newest.*")
+        return rows.select(*stored.columns)
+
+    def _needs_snapshot(self) -> bool:
+        base, *loads = (files.size(self.spark, version.folder) for version in self._live_versions())
+        return sum(loads) >= base or len(loads) >= self.max_loads
 
     def _live_versions(self) -> list[Version]:
-        snapshot = [self.snapshots.version(number) for number in self.snapshots.numbers()[-1:]]
-        covered = snapshot[0].number if snapshot else -1
-        return snapshot + [self.loads.version(number) for number in self.loads.numbers() if number > covered]
+        """The last snapshot and the loads after it, found from the end, so that older ones cost nothing."""
+        last = self.loads.last_in_sequence()
+        checked = range(last - last % self.loads_per_check, 0, -self.loads_per_check)
+        covered = next(filter(self.snapshots.has, checked), 0)
+        base = self.snapshots if covered else self.loads
+        loads = [self.loads.version(number) for number in range(covered + 1, last + 1)]
+        return [base.version(covered), *loads] if base.has(covered) else loads

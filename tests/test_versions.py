@@ -1,6 +1,8 @@
 """Published outputs and keyed tables."""
 
 from itertools import permutations
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerscore.errors import CommitConflictError, MissingInputError
 from ledgerscore.plans.scoring import upsert_current_scores
 from ledgerscore.runtime import small_table
+from ledgerscore.sources import files
 from ledgerscore.sources.versions import KeyedTable, VersionedFolder, publish
 from tests.builders import rows_of, table, utc
 
@@ -56,6 +59,25 @@ def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
     assert rows_of(stored.read().where("key = '7'")) == [("7", -1)]
 
 
+def test_many_small_loads_do_end_in_a_snapshot(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], loads_per_check=1, max_loads=2)
+    for n_rows in (5000, 1, 1):
+        stored.upsert(small_table(spark, [(str(number), number) for number in range(n_rows)], SCHEMA))
+    assert stored.snapshots.numbers() == [3]
+
+
+def test_reading_does_not_visit_the_loads_before_the_last_snapshot(spark, tmp_path, monkeypatch):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"])
+    for number in range(1, 4001):
+        Path(stored.loads.version(number).folder).mkdir(parents=True)
+    with stored.snapshots.new_version(4000) as snapshot:
+        snapshot.write(rows=small_table(spark, [("a", 1), ("b", 1)], SCHEMA))
+    monkeypatch.delattr(files, "list_names")
+    stored.upsert(small_table(spark, [("b", 2)], SCHEMA))
+    monkeypatch.setattr(files, "exists", Mock(wraps=files.exists))
+    assert rows_of(stored.read()) == [("a", 1), ("b", 2)] and files.exists.call_count < 30
+
+
 def test_a_stopped_load_leaves_the_previous_table_readable(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"])
     rows = small_table(spark, [("a", 1)], SCHEMA)
