@@ -1,4 +1,7 @@
-"""Histograms and Gaussian density curves. Each takes one pass to find a series' range and one to fill it."""
+"""Histograms and Gaussian density curves. Each takes one pass to find a series' range and one to fill it.
+
+Where rows are already counts of values, ``weight`` says how many each stands for.
+"""
 
 import math
 from collections.abc import Mapping
@@ -20,13 +23,13 @@ _ROOT_TWO_PI = math.sqrt(2 * math.pi)
 _NEGLIGIBLE_DENSITY = SMALLEST_DENSITY * 1e-16
 
 
-def histogram(rows: DataFrame, value: Column, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histogram(rows: DataFrame, value: Column, n_bins: int = HISTOGRAM_BINS, weight: Column | int = 1) -> DataFrame:
     """Counts in equal bins from the lowest to the highest value, empty bins included.
 
     A bin includes its lower edge, and the last one also its upper edge. A single value gets a range of width 1.
     """
     spark = rows.sparkSession
-    values = rows.select(value.alias("value")).where(F.isnotnull("value"))
+    values = rows.select(value.alias("value"), F.lit(weight).alias("n")).where(F.isnotnull("value"))
     low, high = values.agg(F.min("value"), F.max("value")).first()
     if low is None:
         return small_table(spark, [], "bin_no int, bin_low double, bin_high double, n_rows bigint")
@@ -41,7 +44,7 @@ def histogram(rows: DataFrame, value: Column, n_bins: int = HISTOGRAM_BINS) -> D
     x = F.col("value")
     guess = F.floor(F.try_divide(x - low, F.lit(width)))
     found = F.when(x < edge(guess), guess).when(x >= edge(guess + 1), guess + 2).otherwise(guess + 1)
-    placed = values.select(F.least(found, F.lit(n_bins)).alias("bin_no"), F.lit(1).alias("n"))
+    placed = values.select(F.least(found, F.lit(n_bins)).alias("bin_no"), "n")
     every_bin = spark.range(1, n_bins + 1, numPartitions=1).selectExpr("id AS bin_no", "0 AS n")
     counts = placed.unionByName(every_bin).groupBy("bin_no").agg(F.sum("n").alias("n_rows"))
     bin_no = F.col("bin_no")
@@ -50,7 +53,11 @@ def histogram(rows: DataFrame, value: Column, n_bins: int = HISTOGRAM_BINS) -> D
 
 
 def density_curves(
-    rows: DataFrame, series: Mapping[str, Column], n_points: int = DENSITY_POINTS, exact: bool = True
+    rows: DataFrame,
+    series: Mapping[str, Column],
+    n_points: int = DENSITY_POINTS,
+    exact: bool = True,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Gaussian kernel densities with Scott's bandwidth, at equal steps from each series' minimum to its maximum.
 
@@ -58,7 +65,7 @@ def density_curves(
     that it can measurably reach. ``scaled_count`` overlays the curve on a histogram. A series with fewer
     than two distinct values has no curve.
     """
-    values = stack_series(rows, series)
+    values = stack_series(rows.withColumn("n", F.lit(weight)), series, keep=["n"])
     shapes = _curve_shapes(values, len(series), n_points)
     low, high, step, bandwidth, reach, n_values = (F.get(F.lit(column), "series_no") for column in shapes)
     value, point_no = F.col("value"), F.col("point_no")
@@ -66,10 +73,11 @@ def density_curves(
 
     values = values.where(n_values > 0)
     if exact:
-        masses = values.groupBy("series_no", "value").agg(F.count("*").alias("n"))
+        masses = values.groupBy("series_no", "value").agg(F.sum("n").alias("n"))
     else:
         cell = F.floor((value - low) / bandwidth * CELLS_PER_BANDWIDTH)
-        masses = values.groupBy("series_no", cell).agg(F.avg(value).alias("value"), F.count("*").alias("n"))
+        centre = F.expr("sum(n * value) / sum(n) AS value")
+        masses = values.groupBy("series_no", cell).agg(centre, F.sum("n").alias("n"))
 
     first_point = F.greatest(F.floor((value - reach - low) / step), F.lit(0)).cast("int")
     last_point = F.least(F.ceil((value + reach - low) / step), F.lit(n_points - 1)).cast("int")
@@ -96,9 +104,18 @@ def density_curves(
 
 
 def _curve_shapes(values: DataFrame, n_series: int, n_points: int) -> list[list[float]]:
-    """Lists by ``series_no`` of minimum, maximum, step, bandwidth, reach and size. Size 0 means no curve."""
+    """Lists by ``series_no`` of minimum, maximum, step, bandwidth, reach and size. Size 0 means no curve.
+
+    Values of equal weight are summarised together, and these few groups are pooled. That takes one pass and, unlike
+    a sum of squares, loses no precision.
+    """
     shapes = [(0.0, 1.0, 1.0, 1.0, 1.0, 0.0)] * n_series
-    moments = values.groupBy("series_no").agg(F.min("value"), F.max("value"), F.stddev_samp("value"), F.count("*"))
+    summaries = "min(value) AS low", "max(value) AS high", "avg(value) AS mean", "var_pop(value) AS variance"
+    groups = values.groupBy("series_no", "n").agg(F.sum("n").alias("size"), *map(F.expr, summaries))
+    overall_mean = F.expr("sum(size * mean) OVER (PARTITION BY series_no) / sum(size) OVER (PARTITION BY series_no)")
+    pooled = F.expr("sqrt(try_divide(sum(size * (variance + pow(mean - overall_mean, 2))), sum(size) - 1))")
+    series = groups.withColumn("overall_mean", overall_mean).groupBy("series_no")
+    moments = series.agg(F.min("low"), F.max("high"), pooled, F.sum("size"))
     for series_no, low, high, deviation, n_values in moments.collect():
         if low < high:
             bandwidth = deviation * n_values**-0.2

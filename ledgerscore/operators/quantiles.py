@@ -68,20 +68,23 @@ def estimate_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: floa
 
 
 class BoxPlot:
-    """The quartiles and fences of one series, computed once for both its statistics and its outliers."""
+    """The quartiles and fences of one series, computed once for both its statistics and its outliers.
+
+    ``counts`` holds each distinct ``value`` with its number ``n`` of rows, for others that need no more than that.
+    """
 
     def __init__(self, rows: DataFrame, value: Column):
         self._rows = rows
         self._value = value
-        self._counts = running_totals(_value_counts(rows, {"value": value}), ["series_no"], "value", ["n"])
-        self.q1, self.q2, self.q3 = self._counts.agg(*_quartile_aggregates()).first()
+        self.counts = running_totals(_value_counts(rows, {"value": value}), ["series_no"], "value", ["n"])
+        self.q1, self.q2, self.q3 = self.counts.agg(*_quartile_aggregates()).first()
 
     def statistics(self) -> DataFrame:
         """One row: quartiles, whiskers and outlier counts. A whisker ends at the furthest value inside its fence."""
         q1, q2, q3 = map(_double, (self.q1, self.q2, self.q3))
         low, high = self._fences()
         value, n = F.col("value"), F.col("n")
-        return self._counts.agg(
+        return self.counts.agg(
             F.zeroifnull(F.sum(n)).alias("n_values"),
             q1.alias("q1"),
             q2.alias("q2"),

@@ -1,28 +1,40 @@
-"""Payment counts over time, in UTC. Payments without a time are skipped; all others count, usable or not."""
+"""Payment counts over time, in UTC. Payments without a time are skipped; all others count, usable or not.
 
-from pyspark.sql import DataFrame
+Each takes payments, or the far fewer rows of ``hour_counts`` together with their ``weight``.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.calendar import WEEKDAYS, utc_date, utc_hour
+from ledgerscore.functions.calendar import WEEKDAYS, hour_start, utc_date, utc_hour
+
+
+def hour_counts(payments: DataFrame) -> DataFrame:
+    """The ``start_time`` of each hour that has payments, and their number ``n``."""
+    return payments.groupBy(hour_start("start_time").alias("start_time")).agg(F.count("*").alias("n"))
 
 
-def daily_volume(payments: DataFrame) -> DataFrame:
+def daily_volume(payments: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Payments per calendar date that has any. Works on a stream too."""
     days = payments.where(F.isnotnull("start_time")).groupBy(utc_date("start_time").alias("txn_date"))
-    return days.agg(F.count("*").alias("n_rows"))
+    return days.agg(F.sum(F.lit(weight)).alias("n_rows"))
 
 
-def hourly_volume(payments: DataFrame) -> DataFrame:
+def hourly_volume(payments: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Payments per hour of the day that has any."""
     hours = payments.where(F.isnotnull("start_time")).groupBy(utc_hour("start_time").alias("txn_hour"))
-    return hours.agg(F.count("*").alias("n_rows"))
+    return hours.agg(F.sum(F.lit(weight)).alias("n_rows"))
 
 
-def weekday_volume(payments: DataFrame) -> DataFrame:
+def weekday_volume(payments: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Payments per day of the week: always seven rows, Monday being 0."""
-    weekdays = payments.select(F.weekday(utc_date("start_time")).alias("day"))
+    weekdays = payments.select(F.weekday(utc_date("start_time")).alias("day"), F.lit(weight).alias("n"))
     entries = [
-        F.expr(f"struct({number} AS weekday_no, '{name}' AS weekday_name, count_if(day = {number}) AS n_rows)")
+        F.struct(
+            F.lit(number).alias("weekday_no"),
+            F.lit(name).alias("weekday_name"),
+            F.expr(f"coalesce(sum(n) FILTER (WHERE day = {number}), 0) AS n_rows"),
+        )
         for number, name in enumerate(WEEKDAYS)
     ]
     return weekdays.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

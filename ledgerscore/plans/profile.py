@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.calendar import utc_hour
 from ledgerscore.functions.numeric import log_magnitude, magnitude
 from ledgerscore.operators import categories, correlation, distributions, quantiles, structure, volumes
-from ledgerscore.runtime import cached, map_concurrently, materialize
+from ledgerscore.runtime import map_concurrently, materialize, shared_folder
 from ledgerscore.schema import FIELDS, Field
+from ledgerscore.sources import files
 from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.versions import Version, VersionedFolder
 
@@ -34,19 +35,24 @@ def correlated_series(payments: DataFrame) -> dict[str, Column]:
 def profile_exports(
     spark: SparkSession, exports_path: str, output_path: str, fields: Sequence[Field] = FIELDS
 ) -> Version:
-    """Profile the well-formed records of a folder of CSV exports, uncleaned."""
-    return profile_payments(read_ledger(spark, exports_path, "csv", fields), output_path)
+    """Profile the well-formed records of a folder of CSV exports, uncleaned.
+
+    They are parsed once, into a Parquet table that lasts as long as the job.
+    """
+    parsed = read_ledger(spark, exports_path, "csv", fields)
+    with files.folder_for_a_while(spark, shared_folder(spark), "parsed-exports") as folder:
+        parsed.write.parquet(f"{folder}/payments")
+        return profile_payments(spark.read.schema(parsed.schema).parquet(f"{folder}/payments"), output_path)
 
 
 def profile_payments(payments: DataFrame, output_path: str) -> Version:
-    """Publish each section of the profile as a table, and ``summary`` with one row per field.
+    """Publish each section of the profile of a Parquet ledger as a table, and ``summary`` with one row per field.
 
-    The input is read once. Sections run side by side, and those that need the same statistics share them.
+    Sections run side by side, and those that need the same statistics share them. That makes ten scans, most of them
+    of one or a few columns, and nothing is cached.
     """
     spark = payments.sparkSession
-    with cached(payments), VersionedFolder(spark, output_path).new_version() as report:
-        # Filling the cache first keeps the sections from all parsing the input at once.
-        payments.count()
+    with VersionedFolder(spark, output_path).new_version() as report:
         map_concurrently(spark, lambda section: report.write(**section(payments)), _SECTIONS)
         report.write(summary=_summary(report))
     return report
@@ -66,18 +72,16 @@ def _numeric_summary(payments: DataFrame) -> dict[str, DataFrame]:
     return {"describe_numeric": quantiles.describe(payments, structure.numeric_columns(payments, NUMERIC_COLUMNS))}
 
 
-def _histograms(payments: DataFrame) -> dict[str, DataFrame]:
-    return {f"{name}_histogram": distributions.histogram(payments, value) for name, value in value_series().items()}
-
-
-def _densities(payments: DataFrame) -> dict[str, DataFrame]:
-    return {"value_density": distributions.density_curves(payments, value_series())}
-
-
-def _box_plot(payments: DataFrame) -> dict[str, DataFrame]:
+def _values(payments: DataFrame) -> dict[str, DataFrame]:
+    """The box plot's count of distinct values also feeds both histograms and both density curves."""
     box = quantiles.BoxPlot(payments, magnitude("txn_value"))
-    outliers = box.outliers(["row_seq", "transaction_id", "customer_id"], "abs_value")
-    return {"value_box_stats": box.statistics(), "value_outliers": outliers}
+    counts, n, series = box.counts.selectExpr("value AS txn_value", "n"), F.col("n"), value_series()
+    return {
+        **{f"{name}_histogram": distributions.histogram(counts, value, weight=n) for name, value in series.items()},
+        "value_density": distributions.density_curves(counts, series, weight=n),
+        "value_box_stats": box.statistics(),
+        "value_outliers": box.outliers(["row_seq", "transaction_id", "customer_id"], "abs_value"),
+    }
 
 
 def _categories(payments: DataFrame) -> dict[str, DataFrame]:
@@ -91,10 +95,11 @@ def _categories(payments: DataFrame) -> dict[str, DataFrame]:
 
 
 def _volumes(payments: DataFrame) -> dict[str, DataFrame]:
+    hours, n = materialize(volumes.hour_counts(payments)), F.col("n")
     return {
-        "daily_volume": volumes.daily_volume(payments),
-        "hourly_volume": volumes.hourly_volume(payments),
-        "weekday_volume": volumes.weekday_volume(payments),
+        "daily_volume": volumes.daily_volume(hours, n),
+        "hourly_volume": volumes.hourly_volume(hours, n),
+        "weekday_volume": volumes.weekday_volume(hours, n),
     }
 
 
@@ -103,7 +108,7 @@ def _correlations(payments: DataFrame) -> dict[str, DataFrame]:
     return {"correlation_matrix": matrix, "top_correlations": correlation.top_correlations(matrix)}
 
 
-_SECTIONS = (_structure, _numeric_summary, _histograms, _densities, _box_plot, _categories, _volumes, _correlations)
+_SECTIONS = (_structure, _numeric_summary, _values, _categories, _volumes, _correlations)
 
 
 def _summary(report: Version) -> DataFrame:
