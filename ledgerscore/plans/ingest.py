@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.parsing import integer_sql, number_sql, time_sql
 from ledgerscore.operators.cleaning import clean_payments
 from ledgerscore.operators.ordering import sum_before
-from ledgerscore.runtime import broadcast_if_small, cached
+from ledgerscore.runtime import broadcast_if_small, cached, materialize
 from ledgerscore.schema import FIELD_NAMES, FIELDS, Field
-from ledgerscore.sources.exports import archived_records, check_records, read_exports
+from ledgerscore.sources.exports import (
+    STANDARD,
+    archived_records,
+    check_records,
+    file_layouts,
+    file_records,
+    read_export_lines,
+    read_exports,
+    records_by_header,
+)
 from ledgerscore.sources.requests import OK, check_requests, refusals
 from ledgerscore.sources.tables import read_as
-from ledgerscore.sources.versions import Version, publish
+from ledgerscore.sources.versions import Version, VersionedFolder, publish
 
 
 def ingest_exports(
@@ -42,8 +51,50 @@ def loaded_payments(records: DataFrame) -> DataFrame:
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
-    """The checked records of CSV files that are not loaded, with the reason and the field to blame."""
-    return records.where(F.isnotnull("reason")).select("file_name", "reason", "column_name", "line_text")
+    """The checked records that are not loaded: their place, the reason, the field to blame and the line as sent."""
+    return records.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "column_name", "line_text")
+
+
+def ingest_by_header(
+    spark: SparkSession, exports_path: str, output_path: str, fields: Sequence[Field] = FIELDS
+) -> Version:
+    """Load CSV exports of differing layouts, finding each file's columns by the names in its own header.
+
+    Publishes the cleaned ``payments`` with their ``line_no``, the ``quarantine``, and as ``layouts`` each file's
+    absent, unknown and moved columns. Absent columns are null and unknown ones are ignored.
+    """
+    lines = read_export_lines(spark, exports_path)
+    layouts = materialize(file_layouts(lines))
+    with cached(check_records(records_by_header(lines, layouts), fields)) as records:
+        kept = clean_payments(records.where(F.isnull("reason")))
+        payments = kept.select("file_name", "line_no", "header_status", *FIELD_NAMES)
+        return publish(spark, output_path, payments=payments, quarantine=quarantined_records(records), layouts=layouts)
+
+
+def audit_exports(
+    spark: SparkSession, exports_path: str, output_path: str, fields: Sequence[Field] = FIELDS
+) -> Version:
+    """Check a folder of CSV exports without loading it. A file with an unexpected header is checked by position.
+
+    Publishes every file's ``layouts`` and inferred ``column_types``, the ``quarantine``, and as ``findings`` one row
+    per fault: a ``header``, a refused record, or a column whose ``type`` does not fit its field.
+    """
+    lines = read_export_lines(spark, exports_path)
+    layouts, records = materialize(file_layouts(lines)), file_records(lines)
+    with VersionedFolder(spark, output_path).new_version() as audit:
+        quarantine = quarantined_records(check_records(records, fields))
+        audit.write(layouts=layouts, column_types=infer_field_types(records, layouts), quarantine=quarantine)
+
+        headers = layouts.where(F.col("header_status") != STANDARD).selectExpr(
+            "file_name", "1L AS line_no", "string(NULL) AS column_name", "'header' AS finding", "header AS found"
+        )
+        refused = audit.read("quarantine").withColumnsRenamed({"reason": "finding", "line_text": "found"})
+        declared = F.element_at(F.lit([field.type for field in fields]), F.col("field_no"))
+        fits = "declared IN (inferred_type, 'string') OR (inferred_type = 'bigint' AND declared = 'double')"
+        drifting = audit.read("column_types").withColumn("declared", declared).where(f"n_filled > 0 AND NOT ({fits})")
+        types = drifting.selectExpr("file_name", "column_name", "'type' AS finding", "inferred_type AS found")
+        audit.write(findings=headers.unionByName(refused).unionByName(types, allowMissingColumns=True))
+    return audit
 
 
 def report_rejected_lines(
@@ -51,15 +102,14 @@ def report_rejected_lines(
 ) -> Version:
     """Publish as ``quarantine`` every archived line that loading refuses or drops, with its place and reason."""
     records = check_records(archived_records(read_as(spark, lines_path, "payment_lines")), fields)
-    rejected = records.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "column_name", "line_text")
-    return publish(spark, output_path, quarantine=rejected)
+    return publish(spark, output_path, quarantine=quarantined_records(records))
 
 
-def infer_field_types(lines: DataFrame) -> DataFrame:
-    """Per archived file and field, the narrowest type that fits all its values, whatever the field should hold."""
-    records = archived_records(lines).where("NOT bad_shape").select("file_name", *FIELD_NAMES)
-    even_without_records = lines.select("file_name").distinct()
-    values = records.unionByName(even_without_records, allowMissingColumns=True).select(
+def infer_field_types(records: DataFrame, exports: DataFrame) -> DataFrame:
+    """Per ``file_name`` in ``exports`` and field, the narrowest type that fits all its values in the text records."""
+    fitting = records.where("NOT bad_shape").select("file_name", *FIELD_NAMES)
+    even_without_records = exports.select("file_name").distinct()
+    values = fitting.unionByName(even_without_records, allowMissingColumns=True).select(
         "file_name", F.posexplode(F.array(*FIELD_NAMES)).alias("place", "text")
     )
     counts = values.groupBy("file_name", "place").agg(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscore.operators import cleaning
 from ledgerscore.plans import ingest
 from ledgerscore.runtime import scratch_folder
-from ledgerscore.sources import requests
+from ledgerscore.sources import exports, requests
 from ledgerscore.sources.tables import read_table, table_path
 
 
@@ -26,7 +26,8 @@ def repeated_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each export really has, to spot senders who drift from the schema."""
-    return ingest.infer_field_types(read_table(spark, data_dir, "payment_lines"))
+    lines = read_table(spark, data_dir, "payment_lines")
+    return ingest.infer_field_types(exports.archived_records(lines), lines)
 
 
 def export_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

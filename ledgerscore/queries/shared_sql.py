@@ -132,13 +132,15 @@ _TYPED_TEXTS = ", ".join(
     for place, (name, kind) in enumerate(FIELD_TYPES.items(), 1)
 )
 
-# ``records`` holds the lines of the exports with their typed fields and the reason against loading them.
-EXPORT_RECORDS = f"""
+
+def records_of(lines: str) -> str:
+    """The subquery ``records``: lines of exports with their typed fields and the reason against loading them."""
+    return f"""
     split_lines AS (
         SELECT *, regexp_full_match(line_text, '({_CSV_FIELD})(,({_CSV_FIELD})){{0,15}}') AS fits,
                [CASE WHEN raw LIKE '"%' THEN replace(raw[2:-2], '""', '"') ELSE raw END
                 FOR raw IN regexp_extract_all(',' || line_text, ',({_CSV_FIELD})', 1)] AS unquoted
-        FROM payment_lines
+        FROM {lines}
         QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name) AND line_text <> ''),
     text_records AS (
         SELECT *, [CASE WHEN NOT list_contains(
@@ -155,6 +157,14 @@ EXPORT_RECORDS = f"""
         FROM (SELECT file_name, line_no, line_text, fits, {_TYPED_TEXTS} FROM text_records))"""
 
 
+EXPORT_RECORDS = records_of("payment_lines")
+
+# In files, as opposed to the archive, a line of only spaces and tabs is no record.
+FILE_RECORDS = records_of(
+    r"(SELECT * REPLACE (regexp_replace(line_text, '^[ \t]+$', '') AS line_text) FROM payment_lines)"
+)
+
+
 def _typed_member(member: str, kind: str) -> str:
     allowed = "'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'" if kind in ("bigint", "double") else "'VARCHAR'"
     text = f"json_extract_string(item, '$.{member}')"

@@ -1,19 +1,20 @@
 """CSV payment exports, read from a folder, watched as a stream, or taken from an archive table of lines.
 
-All three ways give *text records*: the sixteen fields as text, null where missing, plus ``bad_shape``
-and ``line_text``. ``check_records`` types them and says of each whether it can be loaded.
+All three ways give *lines*, and one parser turns these into *text records*: the sixteen fields as text, null where
+missing, plus ``bad_shape``. ``check_records`` types them and says of each whether it can be loaded.
+Spark's own CSV reader is not used, because it loses a line's number and text and fails on very wide lines.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.errors import InvalidInputError, MissingInputError
 from ledgerscore.functions.columns import with_costly_columns
 from ledgerscore.functions.parsing import parse_sql
-from ledgerscore.runtime import broadcast_if_small
+from ledgerscore.operators.ordering import running_totals
+from ledgerscore.runtime import broadcast_if_small, fits_broadcast, materialize, with_fixed_partitions
 from ledgerscore.schema import FIELD_NAMES, FIELDS, REQUIRED_FIELDS, Field
 from ledgerscore.sources import files
 
@@ -29,54 +30,77 @@ BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 INCOMPLETE = "incomplete"
 
-_WIRE_NAMES = [field.wire_name for field in FIELDS]
-_ODD_LINE = "odd_line"
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in [*_WIRE_NAMES, _ODD_LINE])
-_QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_DIALECT = {
-    **_QUOTING,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _ODD_LINE,
-    # With column pruning on, the parser stops counting fields and overlong lines would pass.
-    "columnPruning": "false",
-    # A line with more fields than this fails the job instead of being set aside.
-    "maxColumns": "1000000",
-}
+# How a file's header compares with the sixteen field names.
+STANDARD = "standard"
+REORDERED = "reordered"
+DIFFERENT = "different"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?'
-_FITTING_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(FIELDS) - 1}}}\z"
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+
+# A line's cells, or null if its quotes are astray. Most lines have none and need no pattern.
+_CELLS = rf"""
+    CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+         WHEN line_text RLIKE r'\A{_CELL}(?:,{_CELL})*+\z'
+         THEN transform(
+             regexp_extract_all(',' || line_text, r',({_CELL})'),
+             cell -> if(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell))
+         END"""
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The text records of a CSV file or a folder of them, with ``file_name`` and ``row_seq``."""
-    rows = spark.read.options(**_DIALECT).csv(files.require(spark, path, "CSV exports"), _TEXT_SCHEMA, header=True)
-    names = Counter(file.rpartition("/")[2] for file in rows.inputFiles())
-    if not names:
+    """The text records of a CSV file or a folder of them, taking the fields by position."""
+    return file_records(read_export_lines(spark, path))
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines of a CSV file or a folder of them, as ``numbered_lines`` gives them."""
+    text = spark.read.text(files.require(spark, path, "CSV exports"))
+    if not files.count_inputs(text):
         raise MissingInputError(f"No CSV exports at {path}")
-    if repeated := sorted(name for name, count in names.items() if count > 1):
-        raise InvalidInputError(f"Exports are ordered by name, but several at {path} are called {repeated[0]}")
-    return with_input_order(_file_records(rows))
+    return numbered_lines(_located(text))
 
 
-def watch_exports(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
-    """The text records of the files that land in a folder. Pass each batch through ``with_input_order``."""
-    reader = spark.readStream.options(**_DIALECT, **options)
-    return _file_records(reader.csv(files.require(spark, path, "folder of CSV exports"), _TEXT_SCHEMA, header=True))
+def watch_export_lines(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+    """The lines of the files that land in a folder. Pass each batch through ``numbered_lines``."""
+    return _located(spark.readStream.options(**options).text(files.require(spark, path, "folder of CSV exports")))
 
 
 def watch_export_names(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
-    """The ``file_name`` of each file that lands in a folder, also of those without records. No file is opened."""
+    """The ``file_name`` of each file that lands in a folder, also of those without lines. No file is opened."""
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     return spark.readStream.load(path, "binaryFile", listing, **options).select(_file_name())
 
 
-def with_input_order(records: DataFrame) -> DataFrame:
-    """Add ``row_seq``, which sorts freshly scanned records by file name and then by line.
+def numbered_lines(scanned: DataFrame) -> DataFrame:
+    """Add to freshly scanned lines their ``line_no`` in the file, and their ``row_seq`` in all files by name.
 
-    A large file is read in blocks by many tasks, so a line's place is its block and its turn in that block.
+    A large file is read in blocks by many tasks. A first pass counts each block's lines, and only these counts are
+    shuffled. Each block then stays in one partition, in line order.
     """
-    row_seq = F.struct("file_name", "block_start", F.monotonically_increasing_id().alias("turn"))
-    return records.withColumn("row_seq", row_seq)
+    block = ["file_name", "block_start"]
+    lines = with_fixed_partitions(scanned.withColumn("turn", F.monotonically_increasing_id()))
+    sizes = lines.groupBy(*block, "file_id").agg(F.count("*").alias("n"), F.min("turn").alias("first_turn"))
+    same_name = Window.partitionBy("file_name")
+    blocks = materialize(
+        running_totals(sizes.withColumn("block", F.struct(*block)), [], "block", ["n"]).select(
+            *block,
+            F.expr("n_before + 1 - first_turn AS shift"),
+            F.min("n_before").over(same_name).alias("file_start"),
+            (F.col("file_id") > F.min("file_id").over(same_name)).alias("has_namesake"),
+        )
+    )
+    if namesake := blocks.where("has_namesake").first():
+        raise InvalidInputError(f"Exports are ordered by name, but several are called {namesake.file_name}")
+    if fits_broadcast(blocks):
+        placed = lines.join(F.broadcast(blocks), block)
+    else:
+        placed = lines.repartition(*block).join(blocks, block).sortWithinPartitions(*block, "turn")
+    return placed.selectExpr(*block, "turn + shift AS row_seq", "turn + shift - file_start AS line_no", "line_text")
+
+
+def file_records(lines: DataFrame) -> DataFrame:
+    """The text records among numbered lines: all but each file's first line and those of only spaces and tabs."""
+    return _split_records(_body(lines))
 
 
 def archived_records(lines: DataFrame) -> DataFrame:
@@ -86,18 +110,43 @@ def archived_records(lines: DataFrame) -> DataFrame:
     """
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     body = lines.where("line_text <> ''").join(broadcast_if_small(headers), ["file_name", "line_no"], "left_anti")
-    split = with_costly_columns(body, split=F.from_csv("line_text", _TEXT_SCHEMA, _DIALECT))
-    place = ["file_name", "line_no", "line_text"]
-    return split.select(*place, "split.*").select(
-        *place, F.struct("file_name", "line_no").alias("row_seq"), *_text_columns()
+    return _split_records(body.withColumn("row_seq", F.struct("file_name", "line_no")))
+
+
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """Per file, its ``header``, the ``names`` in it, and how they compare with the sixteen field names.
+
+    That is a ``header_status``, and the names that are ``absent``, ``unknown`` or ``moved`` to another place.
+    """
+    expected = "array(" + ", ".join(f"'{field.wire_name}'" for field in FIELDS) + ")"
+    headers = lines.where("line_no = 1").selectExpr("file_name", "line_text", f"coalesce({_CELLS}, array()) AS names")
+    return headers.selectExpr(
+        "file_name",
+        "line_text AS header",
+        "names",
+        f"""CASE WHEN names = {expected} THEN '{STANDARD}'
+                 WHEN sort_array(names) = sort_array({expected}) THEN '{REORDERED}'
+                 ELSE '{DIFFERENT}' END AS header_status""",
+        f"array_except({expected}, names) AS absent",
+        f"array_except(names, {expected}) AS unknown",
+        f"filter({expected}, (name, place) -> array_position(names, name) NOT IN (0, place + 1)) AS moved",
+    )
+
+
+def records_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Like ``file_records``, but each field is the first column of that name in its file. Adds ``header_status``."""
+    places = {f"{name}_place": f"int(array_position(names, '{wire_name}')) - 1" for name, wire_name, _ in FIELDS}
+    positions = layouts.selectExpr(
+        "file_name", "header_status", "size(names) AS n_columns", *(f"{sql} AS {name}" for name, sql in places.items())
     )
+    placed = _body(lines).join(broadcast_if_small(positions), "file_name")
+    return _split_records(placed, list(places), "n_columns").drop("n_columns", *places)
 
 
 def check_records(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """Type the fields of text records and add the ``reason`` against loading one, null if there is none.
 
-    ``column_name`` is the leftmost field that gives the reason. Only a record with a reason keeps its
-    ``line_text``; where the original is not at hand, it is written out again from the fields.
+    ``column_name`` is the leftmost field that gives the reason. Only a record with a reason keeps its ``line_text``.
     """
     converted = {field.name: field.type for field in fields if field.type != "string"}
     texts = {name: f"{name}_text" for name in converted}
@@ -107,10 +156,9 @@ def check_records(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataF
     absent = _first_name({name: f"{name} IS NULL" for name in REQUIRED_FIELDS})
     bad_shape = F.col("bad_shape")
     reason = F.when(bad_shape, BAD_SHAPE).when(unreadable.isNotNull(), BAD_VALUE).when(absent.isNotNull(), INCOMPLETE)
-    rewritten = F.to_csv(F.struct(*(texts.get(name, name) for name in FIELD_NAMES)), _QUOTING)
     details = {
         "column_name": F.when(~bad_shape, F.coalesce(unreadable, absent)),
-        "line_text": F.when(F.isnotnull("reason"), F.coalesce("line_text", rewritten)),
+        "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
     }
     return typed.withColumn("reason", reason).withColumns(details).drop("bad_shape", *texts.values())
 
@@ -120,15 +168,18 @@ def is_malformed() -> Column:
     return F.coalesce(F.col("reason") != INCOMPLETE, F.lit(False))
 
 
-def well_formed_payments(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
-    """Text records as a raw ledger: ``row_seq`` and the typed fields of all that are not malformed."""
-    return check_records(records, fields).where(~is_malformed()).select("row_seq", *FIELD_NAMES)
+def well_formed_payments(records: DataFrame, fields: Sequence[Field] = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """Text records as a raw ledger: ``row_seq``, the typed fields and ``keep`` of all that are not malformed."""
+    return check_records(records, fields).where(~is_malformed()).select("row_seq", *FIELD_NAMES, *keep)
 
 
-def _file_records(rows: DataFrame) -> DataFrame:
-    """The parser hands over a line's text only if its field count is off."""
-    block_start = F.col("_metadata.file_block_start").alias("block_start")
-    return rows.select(_file_name(), block_start, F.col(_ODD_LINE).alias("line_text"), *_text_columns())
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
+        _file_name(),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def _file_name() -> Column:
@@ -138,11 +189,21 @@ def _file_name() -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
-def _text_columns() -> list[Column]:
+def _body(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") > 1) & (F.btrim("line_text", F.lit(" \t")) != ""))
+
+
+def _split_records(
+    body: DataFrame, places: Sequence[int | str] = range(len(FIELDS)), n_columns: int | str = len(FIELDS)
+) -> DataFrame:
+    """The ``places`` of the fields and the number of columns are constants or the names of columns."""
     missing = ", ".join(f"'{token}'" for token in ("", *MISSING_TOKENS))
-    texts = [F.expr(f"if({wire} IN ({missing}), NULL, {wire}) AS {name}") for name, wire, _ in FIELDS]
-    bad_shape = F.coalesce(~F.col(_ODD_LINE).rlike(_FITTING_LINE), F.lit(False))
-    return [*texts, bad_shape.alias("bad_shape")]
+    cells = {name: f"get(cells, {place})" for name, place in zip(FIELD_NAMES, places)}
+    return with_costly_columns(body, cells=F.expr(_CELLS)).selectExpr(
+        *body.columns,
+        *(f"if({cell} IN ({missing}), NULL, {cell}) AS {name}" for name, cell in cells.items()),
+        f"coalesce(array_size(cells) > {n_columns}, true) AS bad_shape",
+    )
 
 
 def _first_name(conditions: Mapping[str, str]) -> Column:

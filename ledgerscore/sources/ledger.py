@@ -18,15 +18,17 @@ def read_ledger(
 ) -> DataFrame:
     """Uncleaned payments with ``row_seq``, from the well-formed records of CSV exports or from Parquet.
 
-    A Parquet ledger states its input order by ``row_seq``, or like a loaded one by ``file_name`` and ``row_no``.
+    A Parquet ledger states its input order by ``row_seq``, or like a loaded one by ``file_name`` and either
+    ``row_no`` or ``line_no``.
     """
     if ledger_format not in LEDGER_FORMATS:
         raise ValueError(f"ledger_format must be one of {LEDGER_FORMATS}, not {ledger_format!r}")
     if ledger_format == "csv":
         return well_formed_payments(read_exports(spark, path), fields)
     payments = spark.read.parquet(files.require(spark, path, "ledger"))
-    if "row_seq" not in payments.columns and {"file_name", "row_no"} <= set(payments.columns):
-        payments = payments.withColumn("row_seq", F.struct("file_name", "row_no"))
+    for place in ("row_no", "line_no"):
+        if "row_seq" not in payments.columns and {"file_name", place} <= set(payments.columns):
+            payments = payments.withColumn("row_seq", F.struct("file_name", place))
     if lacking := [name for name in ("row_seq", *FIELD_NAMES) if name not in payments.columns]:
         raise InvalidInputError(f"The ledger at {path} lacks the columns {lacking}")
     return payments.selectExpr("row_seq", *(f"cast({field.name} AS {field.type})" for field in fields))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerscore.operators.customers import AMOUNT_AGGREGATES, summarize_customers
+from ledgerscore.runtime import materialize
 from ledgerscore.schema import FIELDS, Field
-from ledgerscore.sources.exports import watch_exports, well_formed_payments, with_input_order
+from ledgerscore.sources.exports import file_records, numbered_lines, watch_export_lines, well_formed_payments
 from ledgerscore.sources.versions import KeyedTable
 from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches
 
@@ -50,8 +51,8 @@ class CustomerTable:
 
     def merge_exports(self, exports_path: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Upsert the customers of every file in a folder that has not been merged yet."""
-        records = watch_exports(self.spark, exports_path, pace.source_options())
-        return commit_batches(records, self._table.loads, self._merge, pace)
+        lines = watch_export_lines(self.spark, exports_path, pace.source_options())
+        return commit_batches(lines, self._table.loads, self._merge, pace)
 
     def read(self) -> DataFrame:
         """The customers, as if computed from all payments at once. ``merge_action`` says what exports did to them."""
@@ -74,13 +75,14 @@ class CustomerTable:
 
     def _merge(self, batch: DataFrame, load_no: int) -> None:
         """Deviations are merged by the pairwise formula of Chan, Golub and LeVeque, which loses no precision."""
-        payments = well_formed_payments(with_input_order(batch), self.fields)
-        arrived = summarize_customers(payments.withColumn("source", F.col("row_seq.file_name")), _SUMMARY)
+        payments = well_formed_payments(file_records(numbered_lines(batch)), self.fields, keep=["file_name"])
+        arrived = materialize(summarize_customers(payments.withColumnRenamed("file_name", "source"), _SUMMARY))
+        stored = self._table.read(among=arrived)
         added = ["txn_count", "ledger_count", "total_amount", "monetary"]
         between_means = """
             pow(new.total_amount / new.txn_count - old.total_amount / old.txn_count, 2)
             * old.txn_count * new.txn_count / (old.txn_count + new.txn_count)"""
-        merged = arrived.alias("new").join(self._table.read().alias("old"), "customer_id", "left").selectExpr(
+        merged = arrived.alias("new").join(stored.alias("old"), "customer_id", "left").selectExpr(
             "customer_id",
             *(f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in added),
             f"new.squares + coalesce(old.squares + {between_means}, 0) AS squares",

@@ -13,15 +13,16 @@ from ledgerscore.schema import FIELDS, Field, fields_ddl
 from ledgerscore.sources.exports import (
     INCOMPLETE,
     check_records,
+    file_records,
     is_malformed,
+    numbered_lines,
+    watch_export_lines,
     watch_export_names,
-    watch_exports,
-    with_input_order,
 )
 from ledgerscore.sources.versions import VersionedFolder
 from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches
 
-_QUARANTINE_SCHEMA = "file_name string, reason string, column_name string, line_text string"
+_QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, column_name string, line_text string"
 _COUNTS = ("n_records", "n_malformed", "n_incomplete", "n_loaded")
 _LOADS_SCHEMA = f"file_name string, {' bigint, '.join(_COUNTS)} bigint, loaded_value double, latest_time timestamp"
 
@@ -37,9 +38,9 @@ class ExportLoader:
     def start(self, landing_path: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow a folder into which whole CSV files are moved."""
         options = pace.source_options()
-        records = watch_exports(self.spark, landing_path, options).withColumn("is_record", F.lit(True))
-        arrivals = watch_export_names(self.spark, landing_path, options).withColumn("is_record", F.lit(False))
-        return commit_batches(records.unionByName(arrivals, allowMissingColumns=True), self._output, self._load, pace)
+        lines = watch_export_lines(self.spark, landing_path, options)
+        arrivals = watch_export_names(self.spark, landing_path, options)
+        return commit_batches(lines.unionByName(arrivals, allowMissingColumns=True), self._output, self._load, pace)
 
     def payments(self) -> DataFrame:
         """All payments loaded so far."""
@@ -60,20 +61,20 @@ class ExportLoader:
         return VersionedFolder(self.spark, self.path)
 
     def _load(self, batch: DataFrame, number: int) -> None:
-        rows = check_records(with_input_order(batch), self.fields)
-        with cached(rows), self._output.new_version(number) as version:
-            records = rows.where("is_record")
+        lines, arrivals = batch.where(F.isnotnull("line_text")), batch.where(F.isnull("line_text")).select("file_name")
+        records = check_records(file_records(numbered_lines(lines)), self.fields)
+        with cached(records), self._output.new_version(number) as version:
             payments, quarantine = loaded_payments(records), quarantined_records(records)
-            version.write(payments=payments, quarantine=quarantine, loads=_tally(rows))
+            version.write(payments=payments, quarantine=quarantine, loads=_tally(records, arrivals))
 
 
-def _tally(rows: DataFrame) -> DataFrame:
-    is_record = F.col("is_record")
-    is_loaded = is_record & F.isnull("reason")
-    return rows.groupBy("file_name").agg(
-        F.count_if(is_record).alias("n_records"),
-        F.count_if(is_record & is_malformed()).alias("n_malformed"),
-        F.count_if(is_record & (F.col("reason") == INCOMPLETE)).alias("n_incomplete"),
+def _tally(records: DataFrame, arrivals: DataFrame) -> DataFrame:
+    is_loaded = F.isnotnull("line_no") & F.isnull("reason")
+    exports = records.unionByName(arrivals, allowMissingColumns=True).groupBy("file_name")
+    return exports.agg(
+        F.count("line_no").alias("n_records"),
+        F.count_if(is_malformed()).alias("n_malformed"),
+        F.count_if(F.col("reason") == INCOMPLETE).alias("n_incomplete"),
         F.count_if(is_loaded).alias("n_loaded"),
         F.sum(F.when(is_loaded, F.abs("amount")).otherwise(0.0)).alias("loaded_value"),
         F.max(F.when(is_loaded, F.col("start_time"))).alias("latest_time"),

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerscore.errors import InvalidInputError, MissingInputError
 from ledgerscore.operators.customers import last_payments
-from ledgerscore.plans.ingest import ingest_exports, loaded_payments
+from ledgerscore.plans.ingest import audit_exports, ingest_by_header, ingest_exports, loaded_payments
 from ledgerscore.plans.profile import profile_exports
 from ledgerscore.queries import intake_sql, profiling_sql
 from ledgerscore.queries.shared_sql import EXPORT_RECORDS, FIELDS
@@ -12,7 +12,8 @@ from ledgerscore.schema import fields_with_text
 from ledgerscore.sources.exports import check_records, read_exports
 from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.versions import VersionedFolder
-from tests.builders import data_folder, export_line, read_rows, rows_of, write_archive_as_files, write_export
+from ledgerscore.streaming.exports import ExportLoader
+from tests.builders import HEADER, data_folder, export_line, read_rows, rows_of, write_archive_as_files, write_export
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -23,9 +24,8 @@ def test_every_record_is_either_loaded_or_quarantined(spark, odd_dir, tmp_path):
         WITH {EXPORT_RECORDS}
         SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS row_no, {FIELDS}
         FROM (SELECT * REPLACE (abs(amount) AS txn_value) FROM records WHERE reason IS NULL)"""
-    rejected = f"SELECT file_name, reason, column_name FROM ({intake_sql.EXPORT_REJECT_REPORT})"
     assert_same_rows(version.read("payments"), run_sql(loaded, odd_dir))
-    assert_same_rows(version.read("quarantine").drop("line_text"), run_sql(rejected, odd_dir))
+    assert_same_rows(version.read("quarantine"), run_sql(intake_sql.EXPORT_REJECT_REPORT, odd_dir))
 
 
 def test_quarantine_shows_senders_what_to_repair(spark, tmp_path):
@@ -39,7 +39,62 @@ def test_quarantine_shows_senders_what_to_repair(spark, tmp_path):
     ]
 
 
-def test_line_order_survives_reading_files_in_many_blocks(spark, setting, tmp_path):
+@pytest.mark.parametrize("way", ["batch", "stream"])
+def test_blank_lines_an_empty_first_line_and_very_wide_lines(spark, tmp_path, way):
+    wide, wide_and_quoted, astray = "," * 1_100_000, '"x",' * 1_100_000, export_line(batch_id='"b"1')
+    lines = ["", export_line(amount=1), " \t ", wide, wide_and_quoted, "", astray, export_line(amount=2)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_bytes("\r\n".join(lines).encode())
+    if way == "batch":
+        version = ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        payments, quarantine = version.read("payments"), version.read("quarantine")
+    else:
+        loader = ExportLoader(spark, str(tmp_path / "out"))
+        loader.start(str(tmp_path / "in")).awaitTermination()
+        payments, quarantine = loader.payments(), loader.quarantine()
+        assert rows_of(loader.load_records(), "n_records", "n_malformed", "n_incomplete", "n_loaded") == [(5, 3, 0, 2)]
+    assert rows_of(payments, "row_no", "amount") == [(1, 1), (2, 2)]
+    expected = [(line_no, "bad_shape", lines[line_no - 1]) for line_no in (4, 5, 7)]
+    assert rows_of(quarantine, "line_no", "reason", "line_text") == expected
+
+
+def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
+    write_export(tmp_path / "in", "a.csv", [export_line(amount=-1)])
+    backwards = [",".join(reversed(line.split(","))) for line in (HEADER, export_line(amount=2))]
+    header = 'Memo,"Amount",CustomerId,TransactionStartTime,Amount'
+    sparse = [header, "", '"a, b",3,C,2024-01-01,x', "1,2,3,4,5,6", "m,4"]
+    for name, lines in (("b.csv", backwards), ("c.csv", sparse)):
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    version = ingest_by_header(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(version.read("payments"), "file_name", "line_no", "header_status", "batch_id", "txn_value") == [
+        ("a.csv", 2, "standard", "bt-1", 1),
+        ("b.csv", 2, "reordered", "bt-1", 2),
+        ("c.csv", 3, "different", None, 3),
+    ]
+    assert rows_of(version.read("quarantine")) == [
+        ("c.csv", 4, "bad_shape", None, "1,2,3,4,5,6"),
+        ("c.csv", 5, "incomplete", "customer_id", "m,4"),
+    ]
+    layouts = version.read("layouts").selectExpr("file_name", "size(absent)", "unknown", "size(moved)")
+    assert rows_of(layouts) == [("a.csv", 0, [], 0), ("b.csv", 0, [], 16), ("c.csv", 13, ["Memo"], 3)]
+
+
+def test_an_audit_finds_headers_types_and_lines(spark, tmp_path):
+    write_export(tmp_path / "in", "sound.csv", [export_line(amount=5, customer_id=7, provider_id="")])
+    lines = [HEADER.lower(), export_line(channel_id=1.5), "", export_line(customer_id="NA")]
+    (tmp_path / "in" / "faulty.csv").write_text("\n".join(lines))
+    assert rows_of(audit_exports(spark, str(tmp_path / "in"), str(tmp_path / "out")).read("findings")) == [
+        ("faulty.csv", 1, None, "header", lines[0]),
+        ("faulty.csv", 2, "channel_id", "bad_value", lines[1]),
+        ("faulty.csv", 4, "customer_id", "incomplete", lines[3]),
+        ("faulty.csv", None, "channel_id", "type", "double"),
+    ]
+
+
+@pytest.mark.parametrize("large_tables", [False, True])
+def test_line_order_survives_reading_files_in_many_blocks(spark, request, setting, tmp_path, large_tables):
+    if large_tables:
+        request.getfixturevalue("nothing_is_small")
     setting("spark.sql.files.maxPartitionBytes", "9000")
     setting("spark.sql.files.openCostInBytes", "0")
     for name in ("b.csv", "a.csv"):
@@ -79,7 +134,7 @@ def test_category_codes_can_be_declared_as_text(spark, tmp_path):
     assert rows_of(payments, "channel_id") == [("web",)]
 
 
-@pytest.mark.parametrize("job", [ingest_exports, profile_exports])
+@pytest.mark.parametrize("job", [ingest_exports, ingest_by_header, audit_exports, profile_exports])
 @pytest.mark.parametrize("folder", ["absent", "."])
 def test_missing_exports_fail_clearly(spark, tmp_path, job, folder):
     with pytest.raises(MissingInputError, match="No CSV exports"):
@@ -103,15 +158,14 @@ def test_each_profile_section_equals_its_query_on_the_same_records(spark, small_
     report = profile_exports(spark, exports, str(tmp_path / "out"))
     well_formed = f"""
         WITH {EXPORT_RECORDS}
-        SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_seq, {FIELDS}
-        FROM records WHERE reason IS NULL OR reason = 'incomplete'"""
+        SELECT row_seq, {FIELDS} FROM records
+        NATURAL JOIN (SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS row_seq FROM payment_lines)
+        WHERE reason IS NULL OR reason = 'incomplete'"""
     as_ledger = data_folder(tmp_path / "ledger", small_dir, payments=run_sql(well_formed, small_dir).to_pylist())
     sections = """
         first_payments table_overview missing_report describe_numeric value_histogram log_value_histogram value_density
         value_box_stats category_counts top_categories category_cardinality daily_volume hourly_volume weekday_volume
-        correlation_matrix top_correlations"""
+        correlation_matrix top_correlations value_outliers"""
     for name in sections.split():
         assert_same_rows(report.read(name), run_sql(getattr(profiling_sql, name.upper()), as_ledger))
-    outliers = run_sql(profiling_sql.VALUE_OUTLIERS, as_ledger)
-    assert_same_rows(report.read("value_outliers").drop("row_seq"), outliers.drop_columns("row_seq"))
     assert report.read("summary").count() == report.read("column_types").count() == 16
