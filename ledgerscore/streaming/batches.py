@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they watch a folder and how they commit each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,13 @@ from ledgerscore.sources import files
 from ledgerscore.sources.tables import SCHEMAS
 from ledgerscore.sources.versions import VersionedFolder
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,6 +49,22 @@ def watch_table(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
     return reader.parquet(files.require(spark, folder, f"landing folder for {name}"))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in this block keep their state in RocksDB, unless the session has chosen otherwise.
+
+    A row of state per customer or request would outgrow the executors' heaps. A stream keeps a copy of the settings.
+    """
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def commit_batches(
     stream: DataFrame,
     output: VersionedFolder,

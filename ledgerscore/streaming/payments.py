@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerscore.models.risk_model import SCORE_COLUMNS, SCORE_SCHEMA, RiskModel
 from ledgerscore.operators.volumes import daily_volume
 from ledgerscore.sources.versions import KeyedTable
-from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches, watch_table
+from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches, state_on_disk, watch_table
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,8 @@ class LiveScores:
             columns = ["customer_id", "n_payments AS txn_count", "last_row_seq", *SCORE_COLUMNS]
             self._table.upsert(model.predict(changed).selectExpr(*columns), load_no)
 
-        return commit_batches(customers, self._table.loads, rescore, pace, mode="update")
+        with state_on_disk(self.spark):
+            return commit_batches(customers, self._table.loads, rescore, pace, mode="update")
 
     def read(self) -> DataFrame:
         """The current scores."""

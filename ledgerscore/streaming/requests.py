@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerscore.functions.calendar import hour_start
 from ledgerscore.models.risk_model import SCORE_SCHEMA, RiskModel
 from ledgerscore.plans.scoring import score_request_customers
-from ledgerscore.runtime import cached
+from ledgerscore.runtime import cached, materialize
 from ledgerscore.schema import FIELDS, Field
 from ledgerscore.sources.requests import OK, REFUSALS_SCHEMA, STATUSES, check_requests, refusals, slimmed
 from ledgerscore.sources.versions import KeyedTable, VersionedFolder
-from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches, watch_table
+from ledgerscore.streaming.batches import CATCH_UP, Pace, commit_batches, state_on_disk, watch_table
 from ledgerscore.streaming.repeats import first_deliveries, with_delivery_counts
 
 _COUNTS = tuple(f"n_{name}" for name in ("requests", *STATUSES, "items"))
@@ -38,7 +38,8 @@ class RequestScorer:
                 predictions = score_request_customers(requests, model).drop("last_item_no")
                 version.write(predictions=predictions, refused=refusals(requests))
 
-        return commit_batches(deliveries, self._output, answer, pace, mode="update")
+        with state_on_disk(self.spark):
+            return commit_batches(deliveries, self._output, answer, pace, mode="update")
 
     def predictions(self) -> DataFrame:
         """One score per accepted request and customer in it."""
@@ -67,7 +68,8 @@ class RequestHealth:
         arriving = watch_table(self.spark, landing_path, "score_requests", pace)
         verdicts = check_requests(arriving, self.fields).select("request_id", "received_at", "status", "n_items")
         deliveries = with_delivery_counts(verdicts, arriving, "request_id")
-        return commit_batches(deliveries, self._table.loads, self._count, pace, mode="update")
+        with state_on_disk(self.spark):
+            return commit_batches(deliveries, self._table.loads, self._count, pace, mode="update")
 
     def read(self) -> DataFrame:
         """The current counts. ``n_items`` covers accepted requests only."""
@@ -86,6 +88,7 @@ class RequestHealth:
             *(F.count_if(status == name).alias(f"n_{name}") for name in STATUSES),
             F.sum(F.when(status == OK, F.col("n_items")).otherwise(0)).alias("n_items"),
         )
-        both = added.alias("new").join(self._table.read().alias("old"), "hour_start", "left")
+        added = materialize(added)
+        both = added.alias("new").join(self._table.read(among=added).alias("old"), "hour_start", "left")
         totals = [f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _COUNTS]
         self._table.upsert(both.selectExpr("hour_start", *totals), load_no)

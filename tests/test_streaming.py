@@ -20,7 +20,7 @@ from ledgerscore.sources import files
 from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.requests import check_requests, distinct_requests
 from ledgerscore.sources.tables import read_table
-from ledgerscore.streaming.batches import Pace
+from ledgerscore.streaming.batches import Pace, state_on_disk
 from ledgerscore.streaming.customer_table import CustomerTable
 from ledgerscore.streaming.exports import ExportLoader
 from ledgerscore.streaming.payments import LiveDailyVolume, LiveScores
@@ -66,7 +66,13 @@ def run_with_crashes(start, deliver_first, deliver_rest):
     with crash(after_commit=True):
         start().awaitTermination()
     deliver_rest()
-    start().awaitTermination()
+    query = start()
+    query.awaitTermination()
+    return query
+
+
+def keeps_state_in_rocksdb(query):
+    return "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
 
 
 def deliveries(landing, name, rows):
@@ -83,7 +89,7 @@ def deliveries(landing, name, rows):
 def test_live_scores_equal_scoring_the_whole_ledger(spark, odd_dir, tmp_path):
     model, scores = load_model(spark, odd_dir, FOREST), LiveScores(spark, str(tmp_path / "out"))
     arrivals = deliveries(tmp_path / "in", "payments", read_rows(odd_dir, "payments"))
-    run_with_crashes(lambda: scores.start(str(tmp_path / "in"), model), *arrivals)
+    assert keeps_state_in_rocksdb(run_with_crashes(lambda: scores.start(str(tmp_path / "in"), model), *arrivals))
     assert_same_rows(
         scores.read().drop("txn_count", "last_row_seq"), run_sql(scoring_sql.SCORE_CUSTOMERS_FOREST, odd_dir)
     )
@@ -107,7 +113,7 @@ def test_late_payments_correct_past_days_at_one_file_per_batch(spark, odd_dir, t
 def test_each_request_is_scored_or_refused_exactly_once(spark, odd_dir, tmp_path):
     model, scorer = load_model(spark, odd_dir, LOGISTIC), RequestScorer(spark, str(tmp_path / "out"))
     arrivals = deliveries(tmp_path / "in", "score_requests", read_rows(odd_dir, "score_requests"))
-    run_with_crashes(lambda: scorer.start(str(tmp_path / "in"), model), *arrivals)
+    assert keeps_state_in_rocksdb(run_with_crashes(lambda: scorer.start(str(tmp_path / "in"), model), *arrivals))
     all_at_once = distinct_requests(check_requests(read_table(spark, odd_dir, "score_requests")))
     assert_same_rows(scorer.predictions(), score_request_customers(all_at_once, model).drop("last_item_no"))
     assert_same_rows(scorer.refused(), run_sql(intake_sql.REJECT_REQUESTS, odd_dir))
@@ -117,11 +123,12 @@ def test_a_request_that_returns_after_a_restart_is_not_counted_again(spark, tmp_
     health, landing = RequestHealth(spark, str(tmp_path / "out")), tmp_path / "in"
     first = [request(1, [item(), item()], "2024-07-01T10:59:59"), request(2, [], "2024-07-09T11:00:00")]
     later = [*first, request(3, None, "2024-07-01T10:00:00"), request(4, [item(Amount=None)], "2024-07-01T10:30:00")]
-    run_with_crashes(
+    query = run_with_crashes(
         lambda: health.start(str(landing)),
         lambda: write_rows(landing / "first.parquet", "score_requests", first * 3),
         lambda: write_rows(landing / "later.parquet", "score_requests", later),
     )
+    assert keeps_state_in_rocksdb(query)
     assert rows_of(health.read()) == [
         (utc("2024-07-01T10:00"), 3, 1, 1, 0, 1, 2),
         (utc("2024-07-09T11:00"), 1, 0, 0, 1, 0, 0),
@@ -167,7 +174,7 @@ def test_merging_exports_equals_computing_over_everything(spark, odd_dir, tmp_pa
         lambda: table.merge_exports(str(landing)), lambda: write_export(landing, "b.csv", last_by_name), deliver_rest
     )
 
-    before_all_files = F.expr("struct('' AS file_name, 0L AS block_start, row_seq AS turn)")
+    before_all_files = F.col("row_seq") - 1_000_000
     everything = payments.withColumn("row_seq", before_all_files).unionByName(read_ledger(spark, str(landing), "csv"))
     expected = summarize_customers(
         everything, AMOUNT_AGGREGATES | ACTIVITY_AGGREGATES, last=["transaction_id", "amount"]
@@ -179,6 +186,15 @@ def test_merging_exports_equals_computing_over_everything(spark, odd_dir, tmp_pa
     assert (actions["busy"], actions["new"], actions["huge"]) == ("updated", "inserted", "kept")
 
 
+def test_the_sessions_own_choice_of_state_store_stands(spark):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    with state_on_disk(session):
+        assert "RocksDB" in session.conf.get(setting)
+    session.conf.set(setting, session.conf.get(setting))
+    with state_on_disk(session):
+        assert "RocksDB" not in session.conf.get(setting)
+
+
 def test_a_missing_landing_folder_fails_at_the_start(spark, tmp_path):
     with pytest.raises(MissingInputError):
         LiveDailyVolume(spark, str(tmp_path / "out")).start(str(tmp_path / "absent"))
