@@ -15,12 +15,13 @@ from ledgerscore.models.risk_model import RiskModel
 from ledgerscore.models.segments import Segments
 from ledgerscore.models.selection import FOREST_GRID, LOGISTIC_GRID
 from ledgerscore.models.storage import FAMILIES, load_model
+from ledgerscore.models.training_set import MAX_FIT_ROWS
 from ledgerscore.plans import features, ingest, profile, scoring, segmentation, training
-from ledgerscore.plans.registry import ModelRegistry, register_logged_runs
+from ledgerscore.plans.registry import ModelRegistry, register_logged_runs, review_versions
 from ledgerscore.schema import CATEGORIES, FEATURES, Field, fields_with_text
-from ledgerscore.session import LARGE_STATE_SETTINGS, build_session
+from ledgerscore.session import build_session
 from ledgerscore.sources.ledger import LEDGER_FORMATS, read_ledger
-from ledgerscore.sources.tables import read_as
+from ledgerscore.sources.tables import MAX_PARAMETER_ROWS, read_as
 from ledgerscore.sources.versions import Version
 from ledgerscore.streaming.batches import Pace
 from ledgerscore.streaming.customer_table import CustomerTable
@@ -58,6 +59,12 @@ _ARGUMENTS = {
     },
     "holdout": {"--strict-holdout": {"action": "store_true", "help": "fit the encoding on training customers only"}},
     "segments": {"--segments": {"help": "folder with earlier model_segments"}},
+    "saved_segments": {"segments": {"help": "folder with model_segments"}},
+    "fit": {"--max-fit-rows": {"type": int, "default": MAX_FIT_ROWS, "help": "customers per classifier fit"}},
+    "pin": {
+        "registry": {"help": "folder of registered models"},
+        "--model-version": {"type": int, "required": True, "help": "the version that is in use"},
+    },
     "count": {"--count": {"type": int, "default": N_SEGMENTS, "help": "number of segments for a fresh fit"}},
     "pace": {"--interval": {"help": "keep running, with a batch every so often, such as '30 seconds'"}},
 }
@@ -79,9 +86,23 @@ def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
     return ingest.ingest_exports(spark, args.exports, args.output, _fields(args))
 
 
+@_command("ingest-by-header", "exports", "output", "fields")
+def _ingest_by_header(spark: SparkSession, args: Namespace) -> Outcome:
+    """Load CSV exports of differing layouts, finding the columns by each file's header."""
+    return ingest.ingest_by_header(spark, args.exports, args.output, _fields(args))
+
+
+@_command("audit", "exports", "output", "fields")
+def _audit(spark: SparkSession, args: Namespace) -> Outcome:
+    """List the unexpected headers, drifting column types and refused lines of CSV exports."""
+    return ingest.audit_exports(spark, args.exports, args.output, _fields(args))
+
+
 @_command("profile", "payments", "output", "fields")
 def _profile(spark: SparkSession, args: Namespace) -> Outcome:
     """Write the profile of a raw ledger, one table per section."""
+    if args.format == "csv":
+        return profile.profile_exports(spark, args.payments, args.output, _fields(args))
     return profile.profile_payments(_payments(spark, args), args.output)
 
 
@@ -93,6 +114,12 @@ def _segment(spark: SparkSession, args: Namespace) -> Outcome:
     return segmentation.fit_segments(_payments(spark, args), args.output, args.count)
 
 
+@_command("label", "exports", "saved_segments", "output", "fields")
+def _label(spark: SparkSession, args: Namespace) -> Outcome:
+    """Label the customers of CSV exports by saved segments."""
+    return segmentation.label_exports(spark, args.exports, args.segments, args.output, _fields(args))
+
+
 @_command("customers", "payments", "output", "fields", "segments")
 def _customers(spark: SparkSession, args: Namespace) -> Outcome:
     """Write one labelled row per customer."""
@@ -106,19 +133,25 @@ def _matrix(spark: SparkSession, args: Namespace) -> Outcome:
     return features.build_model_matrix(spark, args.exports, args.output, _recipe(args), _fields(args))
 
 
-@_command("train", "exports", "output", "fields", "recipe", "holdout")
+@_command("train", "exports", "output", "fields", "recipe", "holdout", "fit")
 def _train(spark: SparkSession, args: Namespace) -> Outcome:
     """Label, tune both model families, evaluate them and register those that pass."""
     return training.train_risk_models(
-        spark, args.exports, args.output, _recipe(args), _fields(args), encode_before_split=not args.strict_holdout
+        spark,
+        args.exports,
+        args.output,
+        _recipe(args),
+        _fields(args),
+        encode_before_split=not args.strict_holdout,
+        max_fit_rows=args.max_fit_rows,
     )
 
 
-@_command("tune", "payments", "labels", "output", "fields", "recipe")
+@_command("tune", "payments", "labels", "output", "fields", "recipe", "fit")
 def _tune(spark: SparkSession, args: Namespace) -> Outcome:
     """Cross-validate all candidates on given labels and save the best model."""
-    labels = read_as(spark, args.labels, "risk_labels")
-    return training.tune_model(_payments(spark, args), labels, LOGISTIC_GRID + FOREST_GRID, args.output, _recipe(args))
+    labels, grid = read_as(spark, args.labels, "risk_labels"), LOGISTIC_GRID + FOREST_GRID
+    return training.tune_model(_payments(spark, args), labels, grid, args.output, _recipe(args), args.max_fit_rows)
 
 
 @_command("register", "runs", "predictions", "labels", "output")
@@ -128,6 +161,13 @@ def _register(spark: SparkSession, args: Namespace) -> Outcome:
     return register_logged_runs(runs, read_as(spark, args.predictions, "run_predictions"), labels, args.output)
 
 
+@_command("review", "payments", "labels", "pin", "fields")
+def _review(spark: SparkSession, args: Namespace) -> Outcome:
+    """Compare every registered version with the one in use, on today's ledger and labels."""
+    registry, labels = ModelRegistry(spark, args.registry), read_as(spark, args.labels, "risk_labels")
+    return review_versions(registry, _payments(spark, args), labels, args.model_version).orderBy("model_version")
+
+
 @_command("score", "payments", "model", "output", "fields")
 def _score(spark: SparkSession, args: Namespace) -> Outcome:
     """Score every customer of a ledger."""
@@ -214,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _session(args: Namespace) -> SparkSession:
     overrides = {name: value for name, _, value in (pair.partition("=") for pair in args.conf)}
-    return build_session(args.master, LARGE_STATE_SETTINGS | overrides)
+    return build_session(args.master, overrides)
 
 
 def _finish(outcome: Outcome) -> None:
@@ -223,7 +263,7 @@ def _finish(outcome: Outcome) -> None:
     elif isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif isinstance(outcome, DataFrame):
-        outcome.show(truncate=False, vertical=True)
+        outcome.show(MAX_PARAMETER_ROWS, truncate=False, vertical=True)
 
 
 def _fields(args: Namespace) -> Sequence[Field]:

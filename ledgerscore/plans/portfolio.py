@@ -2,18 +2,19 @@
 
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.columns import sql_double
-from ledgerscore.functions.risk import RISK_BANDS, risk_band
+from ledgerscore.functions.risk import BEST_SCORE, RISK_BANDS, WORST_SCORE, risk_band
 from ledgerscore.models.encoder import FeatureEncoder
 from ledgerscore.models.forest import Forest
 from ledgerscore.models.logistic import Logistic
 from ledgerscore.models.risk_model import RiskModel
 from ledgerscore.models.scaling import Scaling
 from ledgerscore.operators.customers import summarize_customers
-from ledgerscore.runtime import materialize, small_table
+from ledgerscore.runtime import map_concurrently, materialize, small_table
 
 
 def score_reasons(payments: DataFrame, model: RiskModel, n_reasons: int = 3) -> DataFrame:
@@ -37,6 +38,49 @@ def score_reasons(payments: DataFrame, model: RiskModel, n_reasons: int = 3) ->
     return leading.selectExpr("customer_id", "pos + 1 AS rank_no", "col.feature", "col.contribution")
 
 
+def forest_attributions(payments: DataFrame, model: RiskModel) -> DataFrame:
+    """Per customer, a forest's probability split into a base rate and a signed share per feature."""
+    forest = model.classifier
+    if not isinstance(forest, Forest):
+        raise ValueError("Only a forest's probability can be traced along its trees")
+    parts = F.col("parts")
+    shares = {name: parts[place] for place, name in enumerate(forest.features, 1)}
+    return (
+        model.encoder.inputs(payments)
+        .withColumn("parts", forest.attribution())
+        .select(
+            "customer_id",
+            parts[0].alias("risk_probability"),
+            F.lit(forest.base_probability).alias("base_probability"),
+            *(shares.get(name, F.lit(0.0)).alias(name) for name in model.encoder.features),
+        )
+    )
+
+
+def score_drift(base: DataFrame, live: DataFrame, n_quantiles: int = 10) -> DataFrame:
+    """The population stability index of ``credit_score`` between two sets, bin by bin; no rows if either is empty.
+
+    Bins end at the base set's distinct quantiles and at the best score, and get half a row extra in both sets.
+    Only the count of each of the 551 possible scores is fetched.
+    """
+    spark, scale = base.sparkSession, np.arange(WORST_SCORE, BEST_SCORE + 1)
+    schema = (
+        "bin_no int, score_low int, score_high int, n_base bigint, n_live bigint, "
+        "base_share double, live_share double, contribution double, stability_index double"
+    )
+    counts = map_concurrently(spark, lambda rows: dict(rows.groupBy("credit_score").count().collect()), [base, live])
+    at_most = np.array([[own.get(score, 0) for score in scale] for own in counts]).cumsum(axis=1)
+    if not at_most[:, -1].all():
+        return small_table(spark, [], schema)
+    positions = np.arange(1, n_quantiles) * (at_most[0, -1] - 1) // n_quantiles
+    ends = np.union1d(np.searchsorted(at_most[0], positions, "right"), [len(scale) - 1])
+    sizes = np.diff(at_most[:, ends], prepend=0)
+    shares = (sizes + 0.5) / (at_most[:, -1:] + len(ends) / 2)
+    terms = (shares[1] - shares[0]) * np.log(shares[1] / shares[0])
+    columns = [np.append(WORST_SCORE, scale[ends[:-1]] + 1), scale[ends], *sizes, *shares, terms]
+    return small_table(spark, [(no, *row, terms.sum()) for no, row in enumerate(zip(*columns), 1)], schema)
+
+
 def band_portfolio(payments: DataFrame, model: RiskModel) -> DataFrame:
     """Payments, customers and money by the customer's risk band and the payment's own product category.
 

@@ -1,16 +1,24 @@
 """The numbered list of models that were good enough to be used."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.errors import MissingInputError
+from ledgerscore.functions.numeric import to_decimals
+from ledgerscore.functions.risk import RISK_BANDS
 from ledgerscore.models.risk_model import RiskModel
-from ledgerscore.models.storage import load_model
+from ledgerscore.models.storage import load_encoder, load_model, load_run_model, save_model
+from ledgerscore.operators.customers import customer_features, with_labels
 from ledgerscore.operators.metrics import labelled_predictions, roc_auc
 from ledgerscore.operators.reports import largest_first, numbered
-from ledgerscore.runtime import materialize
+from ledgerscore.runtime import map_concurrently, materialize, small_table
+from ledgerscore.schema import LABEL
+from ledgerscore.sources import files
+from ledgerscore.sources.tables import collect_parameters
 from ledgerscore.sources.versions import Version, VersionedFolder, publish
 
 # A model is accepted if its ROC-AUC on held-out customers lies strictly above this.
@@ -32,11 +40,14 @@ class ModelRegistry:
         """The registered versions."""
         return VersionedFolder(self.spark, self.path).read_all("entries", _ENTRIES_SCHEMA)
 
-    def register(self, runs: DataFrame, acceptance_auc: float = ACCEPTANCE_AUC) -> DataFrame:
+    def register(
+        self, runs: DataFrame, acceptance_auc: float = ACCEPTANCE_AUC, fetch: Callable[[Row], RiskModel] | None = None
+    ) -> DataFrame:
         """Give the next version numbers, oldest run first, to accepted runs that have none yet.
 
         ``runs`` has ``run_id``, ``model_family``, ``started_at``, ``roc_auc`` and ``model_path``. It comes
-        back with ``accepted`` and ``model_version``.
+        back with ``accepted`` and ``model_version``. Given a way to ``fetch`` a run's model, the registry keeps a
+        copy of its own, which is committed together with the entry.
         """
         log = VersionedFolder(self.spark, self.path)
         # With the number taken before reading, the later of two simultaneous callers fails and no version is reused.
@@ -50,11 +61,15 @@ class ModelRegistry:
                 (last_version + F.col("place")).alias("model_version"), *known.columns[1:]
             )
             with log.new_version(number) as version:
-                version.write(entries=entries)
+                version.write(entries=self._with_copies(entries, fetch, version) if fetch else entries)
         return judged.join(self.entries().select("run_id", "model_version"), "run_id", "left")
 
     def load(self, model_version: int | None = None) -> RiskModel:
-        """A registered model: the given version, or else the one of highest ROC-AUC."""
+        """The model of an ``entry``."""
+        return load_model(self.spark, self.entry(model_version).model_path)
+
+    def entry(self, model_version: int | None = None) -> Row:
+        """The entry of the given version, or else the one of highest ROC-AUC."""
         entries = self.entries().where(F.isnotnull("model_path"))
         if model_version is not None:
             entries = entries.where(F.col("model_version") == model_version)
@@ -62,7 +77,13 @@ class ModelRegistry:
         if chosen is None:
             wanted = "model" if model_version is None else f"model version {model_version}"
             raise MissingInputError(f"No {wanted} with saved files is registered at {self.path}")
-        return load_model(self.spark, chosen.model_path)
+        return chosen
+
+    def _with_copies(self, entries: DataFrame, fetch: Callable[[Row], RiskModel], draft: Version) -> DataFrame:
+        runs = collect_parameters(entries, "The list of runs to register")
+        map_concurrently(self.spark, lambda run: save_model(fetch(run), f"{draft.folder}/run-{run.run_id}"), runs)
+        folder = files.absolute(self.spark, VersionedFolder(self.spark, self.path).version(draft.number).folder)
+        return small_table(self.spark, [(*run[:-1], f"{folder}/run-{run.run_id}") for run in runs], _ENTRIES_SCHEMA)
 
 
 def register_logged_runs(runs: DataFrame, predictions: DataFrame, labels: DataFrame, output_path: str) -> Version:
@@ -71,11 +92,7 @@ def register_logged_runs(runs: DataFrame, predictions: DataFrame, labels: DataFr
     Publishes ``run_report`` under ``<output_path>/reports``. Running again adds no versions to the registry.
     """
     spark = runs.sparkSession
-    quality = roc_auc(labelled_predictions(predictions, labels), ["run_id"])
-    judged = runs.join(quality, "run_id", "left").withColumns(
-        {"n_test": F.zeroifnull(F.col("n_risky") + F.col("n_other")), "model_path": F.lit(None).cast("string")}
-    )
-    registered = ModelRegistry(spark, f"{output_path}/registry").register(materialize(judged))
+    registered = ModelRegistry(spark, f"{output_path}/registry").register(_judged_runs(runs, predictions, labels))
     report = numbered(registered, "place", largest_first("roc_auc"), "model_version").selectExpr(
         "run_id",
         "model_family",
@@ -87,3 +104,75 @@ def register_logged_runs(runs: DataFrame, predictions: DataFrame, labels: DataFr
         "accepted AND place = 1 AS is_best",
     )
     return publish(spark, f"{output_path}/reports", run_report=report)
+
+
+def register_saved_runs(
+    runs: DataFrame, predictions: DataFrame, labels: DataFrame, models_path: str, registry_path: str
+) -> ModelRegistry:
+    """Like ``register_logged_runs``, but copy the accepted runs' models into the registry, so that they can score.
+
+    ``models_path`` holds the classifiers, as ``load_run_model`` reads them, and the encoder that they share.
+    """
+    spark = runs.sparkSession
+    registry, encoder = ModelRegistry(spark, registry_path), load_encoder(spark, models_path)
+    registry.register(
+        _judged_runs(runs, predictions, labels),
+        fetch=lambda run: load_run_model(spark, models_path, encoder, run.run_id, run.model_family),
+    )
+    return registry
+
+
+def review_versions(registry: ModelRegistry, payments: DataFrame, labels: DataFrame, pinned_version: int) -> DataFrame:
+    """Per registered version, its ROC-AUC on today's customers and how many it would move to another risk band.
+
+    ``n_riskier`` and ``n_safer`` compare with the pinned version. ``is_best`` marks the best version that still passes.
+    """
+    entries = registry.entries().select("model_version", "run_id", "model_family")
+    scores = materialize(_scores_by_version(registry, payments, pinned_version))
+    pinned = scores.where(F.col("model_version") == pinned_version).selectExpr("customer_id", "band AS pinned_band")
+    moves = (
+        scores.join(pinned, "customer_id")
+        .groupBy("model_version")
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.expr("count_if(band > pinned_band) AS n_riskier"),
+            F.expr("count_if(band < pinned_band) AS n_safer"),
+        )
+    )
+    quality = roc_auc(with_labels(scores, labels).select("model_version", LABEL, "probability"), ["model_version"])
+    report = (
+        entries.join(moves, "model_version", "left")
+        .join(quality.withColumn("n_labelled", F.expr("n_risky + n_other")), "model_version", "left")
+        .fillna(0, ["n_customers", "n_labelled", "n_riskier", "n_safer"])
+        .withColumn("passes", F.coalesce(F.col("roc_auc") > ACCEPTANCE_AUC, F.lit(False)))
+    )
+    results = ["n_customers", "n_labelled", "roc_auc", "passes", "passes AND place = 1 AS is_best"]
+    ranked = numbered(report, "place", largest_first("roc_auc"), "model_version")
+    return ranked.selectExpr(*entries.columns, *results, "n_riskier", "n_safer")
+
+
+def _judged_runs(runs: DataFrame, predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    quality = roc_auc(labelled_predictions(predictions, labels), ["run_id"])
+    added = {"n_test": F.zeroifnull(F.col("n_risky") + F.col("n_other")), "model_path": F.lit(None).cast("string")}
+    return materialize(runs.join(quality, "run_id", "left").withColumns(added))
+
+
+def _scores_by_version(registry: ModelRegistry, payments: DataFrame, pinned_version: int) -> DataFrame:
+    """Each version's ``band`` number and ``probability``, as a key for ties. Versions share the scan of the ledger."""
+    spark, entries = registry.spark, collect_parameters(registry.entries(), f"The registry at {registry.path}")
+    if not entries:
+        return small_table(spark, [], "model_version int, customer_id string, probability double, band bigint")
+    versions = sorted({pinned_version, *(entry.model_version for entry in entries)})
+    models = dict(zip(versions, map_concurrently(spark, registry.load, versions)))
+    needs = {version: tuple(model.encoder.aggregates.items()) for version, model in models.items()}
+    features = {need: materialize(customer_features(payments, dict(need))) for need in set(needs.values())}
+    scores = [
+        model.predict(features[needs[version]]).select(
+            F.lit(version).alias("model_version"),
+            "customer_id",
+            to_decimals("risk_probability", 12).alias("probability"),
+            F.array_position(F.lit(list(RISK_BANDS)), F.col("risk_category")).alias("band"),
+        )
+        for version, model in models.items()
+    ]
+    return reduce(DataFrame.unionByName, scores)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.numeric import finite, is_finite
 from ledgerscore.models.risk_model import SCORE_COLUMNS, SCORE_SCHEMA, RiskModel, with_scores
 from ledgerscore.models.storage import load_model
+from ledgerscore.operators.joins import rows_with_keys
+from ledgerscore.plans.registry import ModelRegistry
 from ledgerscore.runtime import broadcast_if_small, cached, run_concurrently
 from ledgerscore.schema import FIELDS, Field
 from ledgerscore.sources.ledger import read_ledger
@@ -29,6 +31,21 @@ def score_payments(payments: DataFrame, model: RiskModel, output_path: str) -> V
     return publish(payments.sparkSession, output_path, predictions=model.score(payments))
 
 
+def score_with_version(
+    spark: SparkSession, payments_path: str, registry_path: str, output_path: str, model_version: int
+) -> Version:
+    """Score a Parquet ledger with a pinned version of the registry. The ``predictions`` say which model made them."""
+    entry = ModelRegistry(spark, registry_path).entry(model_version)
+    scores = load_model(spark, entry.model_path).score(read_ledger(spark, payments_path))
+    origin = {
+        "model_version": F.lit(model_version),
+        "run_id": F.lit(entry.run_id).cast("bigint"),
+        "model_family": F.lit(entry.model_family),
+    }
+    predictions = scores.withColumns(origin).select("customer_id", *origin, *SCORE_COLUMNS)
+    return publish(spark, output_path, predictions=predictions)
+
+
 def score_request_customers(requests: DataFrame, model: RiskModel) -> DataFrame:
     """Score each customer of each accepted request by their items in it alone. Requests are checked and distinct."""
     also = {"n_items": "count(*)", "last_item_no": "max(row_seq)"}
@@ -80,10 +97,14 @@ def current_scores_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def upsert_current_scores(predictions: DataFrame, runs: DataFrame, table_path: str) -> KeyedTable:
     """Load the finite predictions of some ``runs`` into the current scores. Loads may repeat and come in any order."""
-    offered = predictions.where(is_finite("probability")).join(
-        broadcast_if_small(runs.select("run_id", "started_at")), "run_id"
-    )
-    newest = offered.groupBy("customer_id").agg(F.max(F.struct("started_at", "run_id", "probability")).alias("newest"))
     table = current_scores_table(predictions.sparkSession, table_path)
-    table.upsert(with_scores(newest.select("customer_id", "newest.*"), F.col("probability")))
+    table.upsert(newest_scores(predictions, runs))
     return table
+
+
+def newest_scores(predictions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each customer's score from the latest of these runs. The scan passes over the predictions of all other runs."""
+    usable = rows_with_keys(predictions, runs.select("run_id")).where(is_finite("probability"))
+    offered = usable.join(broadcast_if_small(runs.select("run_id", "started_at")), "run_id")
+    newest = offered.groupBy("customer_id").agg(F.max(F.struct("started_at", "run_id", "probability")).alias("newest"))
+    return with_scores(newest.select("customer_id", "newest.*"), F.col("probability"))

@@ -12,7 +12,8 @@ from ledgerscore.operators.customers import ACTIVITY_AGGREGATES, summarize_custo
 from ledgerscore.operators.reports import largest_first, numbered
 from ledgerscore.operators.rfm import customer_activity, instant, monthly_rfm
 from ledgerscore.runtime import map_concurrently, materialize, small_table
-from ledgerscore.schema import LABEL, RFM
+from ledgerscore.schema import FIELDS, LABEL, RFM, Field
+from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.versions import Version, publish
 
 _CLUSTERS_SCHEMA = (
@@ -33,6 +34,22 @@ def fit_segments(payments: DataFrame, output_path: str, n_segments: int = N_SEGM
     return publish(spark, output_path, model_segments=segments.to_table(spark), clusters=clusters)
 
 
+def label_ledger(payments: DataFrame, output_path: str) -> Version:
+    """Fit segments to a ledger, and publish them as ``model_segments`` with its own customers' ``labels``."""
+    spark, activity = payments.sparkSession, materialize(customer_activity(payments))
+    segments = SegmentFitter(activity).fit().segments
+    return publish(spark, output_path, model_segments=segments.to_table(spark), labels=_labels(activity, segments))
+
+
+def label_exports(
+    spark: SparkSession, exports_path: str, segments_path: str, output_path: str, fields: Sequence[Field] = FIELDS
+) -> Version:
+    """Publish the ``labels`` of the customers in CSV exports, by saved segments. These do not move."""
+    segments = Segments.load(spark, segments_path)
+    activity = customer_activity(read_ledger(spark, exports_path, "csv", fields))
+    return publish(spark, output_path, labels=_labels(activity, segments))
+
+
 def refit_segments(payments: DataFrame, stored: Segments, output_path: str) -> Version:
     """Move stored segments to today's ledger. Publishes ``model_segments`` and the customers' places as ``members``."""
     spark = payments.sparkSession
@@ -42,11 +59,11 @@ def refit_segments(payments: DataFrame, stored: Segments, output_path: str) -> V
     return publish(spark, output_path, model_segments=segments.to_table(spark), members=members)
 
 
-def compare_segment_counts(payments: DataFrame, sizes: Sequence[int] = range(2, 7), n_starts: int = 3) -> DataFrame:
+def compare_segment_counts(payments: DataFrame, sizes: Sequence[int] = range(2, 7)) -> DataFrame:
     """The clusters of a fit for each number of segments ``k``, to see where the inertia stops falling."""
     spark = payments.sparkSession
     fitter = SegmentFitter(materialize(customer_activity(payments)))
-    fits = map_concurrently(spark, lambda size: fitter.fit(size, n_starts=n_starts), sizes)
+    fits = map_concurrently(spark, fitter.fit, sizes)
     return _describe_fits(spark, dict(zip(sizes, fits)))
 
 
@@ -85,6 +102,13 @@ def segment_moves(payments: DataFrame, segments: Segments) -> DataFrame:
     return moves.groupBy("snapshot_time", "from_cluster", "to_cluster").agg(F.count("*").alias("n_customers"))
 
 
+def _labels(activity: DataFrame, segments: Segments) -> DataFrame:
+    """Customers with their RFM values, segment and label. Segments saved without means give null z-scores."""
+    axes = zip(RFM, segments.means, segments.spreads)
+    z_scores = [((F.col(axis) - F.lit(mean)) / spread).alias(f"{axis}_z") for axis, mean, spread in axes]
+    return segments.assign(activity).select("customer_id", *RFM, *z_scores, F.col("cluster_no").cast("int"), LABEL)
+
+
 def _for_each_segment(results: DataFrame, segments: Segments) -> DataFrame:
     return segments.to_table(results.sparkSession).select("cluster_no", "high_risk").join(results, "cluster_no", "left")
 

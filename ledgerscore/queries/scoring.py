@@ -7,11 +7,13 @@ from ledgerscore.models.forest import FOREST, Forest
 from ledgerscore.models.logistic import LOGISTIC
 from ledgerscore.models.storage import load_model
 from ledgerscore.operators.reports import numbered
-from ledgerscore.plans import portfolio, scoring
+from ledgerscore.plans import portfolio, registry, scoring
 from ledgerscore.runtime import materialize, scratch_folder
-from ledgerscore.sources.tables import read_table, table_path
+from ledgerscore.sources.requests import check_requests, distinct_requests
+from ledgerscore.sources.tables import read_table, read_tables, table_path
 
 RUNS_PER_LOAD = 4
+PINNED_VERSION = 1
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,33 @@ def score_customers_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_ledger(spark, payments_path, data_dir, output_path, FOREST).read("predictions")
 
 
+def score_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the accepted runs' saved models, then write and return every customer's score under the pinned one."""
+    payments_path, output_path = table_path(data_dir, "payments"), scratch_folder(spark, "scores")
+    registry_path = _filled_registry(spark, data_dir).path
+    version = scoring.score_with_version(spark, payments_path, registry_path, output_path, PINNED_VERSION)
+    return version.read("predictions")
+
+
+def review_registered_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered version's quality on today's labels, and whom it would move from the pinned version's band."""
+    payments, labels = read_tables(spark, data_dir, "payments", "risk_labels")
+    return registry.review_versions(_filled_registry(spark, data_dir), payments, labels, PINNED_VERSION)
+
+
+def attribute_forest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's probability under the stored forest, as a base rate and a signed share per feature."""
+    return portfolio.forest_attributions(read_table(spark, data_dir, "payments"), load_model(spark, data_dir, FOREST))
+
+
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the credit scores of requests have drifted from those of the ledger's customers, decile by decile."""
+    model = load_model(spark, data_dir, LOGISTIC)
+    payments, requests = read_tables(spark, data_dir, "payments", "score_requests")
+    live = scoring.score_request_customers(distinct_requests(check_requests(requests)), model)
+    return portfolio.score_drift(model.score(payments), live)
+
+
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the one reply to each logged request: a score, or the reason for refusing it."""
     requests, model = read_table(spark, data_dir, "score_requests"), load_model(spark, data_dir, LOGISTIC)
@@ -69,3 +98,8 @@ def upsert_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         load = runs.where(F.col("place").between(first, first + RUNS_PER_LOAD - 1))
         scoring.upsert_current_scores(predictions, load, table_dir)
     return scoring.current_scores_table(spark, table_dir).read()
+
+
+def _filled_registry(spark: SparkSession, data_dir: str) -> registry.ModelRegistry:
+    runs, predictions, labels = read_tables(spark, data_dir, "training_runs", "run_predictions", "risk_labels")
+    return registry.register_saved_runs(runs, predictions, labels, data_dir, scratch_folder(spark, "registry"))

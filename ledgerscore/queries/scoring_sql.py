@@ -1,6 +1,17 @@
 """The results of ``scoring`` in DuckDB SQL."""
 
-from ledgerscore.queries.shared_sql import CUSTOMER_FEATURES, REQUEST_SCORES, SCORES, band, stored_scoring
+from ledgerscore.queries.evaluation_sql import REGISTER_ACCEPTED_MODELS
+from ledgerscore.queries.shared_sql import (
+    CATEGORIES,
+    CUSTOMER_FEATURES,
+    MEASURES,
+    PLAIN_VALUES,
+    REQUEST_SCORES,
+    SCORES,
+    band,
+    each,
+    stored_scoring,
+)
 
 _LOGISTIC = f"{CUSTOMER_FEATURES}, {stored_scoring()}"
 
@@ -31,6 +42,88 @@ SCORE_CUSTOMERS = f"WITH {_LOGISTIC} SELECT customer_id, {SCORES} FROM logistic"
 
 SCORE_CUSTOMERS_FOREST = f"WITH {_BOTH_MODELS} SELECT customer_id, {SCORES} FROM forest"
 
+_BY_VERSION = f"""{_LOGISTIC},
+versions AS (SELECT model_version, run_id, model_family FROM ({REGISTER_ACCEPTED_MODELS}) WHERE accepted),
+by_version AS (
+    WITH RECURSIVE walk AS (
+        SELECT customer_id, run_id, tree_no, node_no FROM features, run_trees JOIN versions USING (run_id)
+        WHERE node_no = 0 AND model_family = 'random_forest'
+        UNION ALL
+        SELECT customer_id, run_id, tree_no, if(input <= threshold, left_no, right_no)
+        FROM walk JOIN run_trees USING (run_id, tree_no, node_no) JOIN inputs USING (customer_id, feature))
+    SELECT customer_id, run_id, avg(risk_share) AS risk_probability
+    FROM walk JOIN run_trees USING (run_id, tree_no, node_no) WHERE is_leaf GROUP BY ALL
+    UNION ALL
+    SELECT customer_id, run_id, 1 / (1 + exp(-sum(weight * input)))
+    FROM (SELECT customer_id, feature, input FROM inputs UNION ALL SELECT customer_id, 'intercept', 1 FROM features)
+    JOIN run_weights USING (feature) JOIN versions USING (run_id)
+    WHERE model_family = 'logistic_regression' GROUP BY ALL)"""
+
+SCORE_REGISTERED_MODEL = f"""
+WITH {_BY_VERSION}
+SELECT customer_id, model_version, run_id, model_family, {SCORES}
+FROM by_version JOIN versions USING (run_id) WHERE model_version = 1"""
+
+REVIEW_REGISTERED_VERSIONS = f"""
+WITH {_BY_VERSION},
+banded AS (
+    SELECT *, round(risk_probability, 12) AS rounded,
+           (risk_probability > 0.3::DOUBLE)::INT + (risk_probability > 0.6::DOUBLE)::INT AS band
+    FROM versions LEFT JOIN by_version USING (run_id) LEFT JOIN risk_labels USING (customer_id)),
+ranked AS (
+    SELECT *, band - max(band) FILTER (model_version = 1) OVER (PARTITION BY customer_id) AS shift,
+           rank() OVER (PARTITION BY run_id, is_high_risk IS NULL ORDER BY rounded)
+           + (count(*) OVER (PARTITION BY run_id, is_high_risk IS NULL, rounded) - 1) / 2 AS mean_rank
+    FROM banded),
+totals AS (
+    SELECT model_version, run_id, model_family, count(customer_id) AS n_customers, count(is_high_risk) AS n_labelled,
+           sum(is_high_risk) AS n_risky, count(*) FILTER (shift > 0) AS n_riskier,
+           count(*) FILTER (shift < 0) AS n_safer,
+           (sum(mean_rank * is_high_risk) - n_risky * (n_risky + 1) / 2) / nullif(n_risky * (n_labelled - n_risky), 0)
+               AS roc_auc
+    FROM ranked GROUP BY 1, 2, 3)
+SELECT model_version, run_id, model_family, n_customers, n_labelled, roc_auc,
+       coalesce(roc_auc > 0.65::DOUBLE, false) AS passes,
+       passes AND row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model_version) = 1 AS is_best, n_riskier, n_safer
+FROM totals"""
+
+_FEATURES = f"{MEASURES}, {CATEGORIES}, {PLAIN_VALUES}"
+
+ATTRIBUTE_FOREST_RISK = f"""
+WITH RECURSIVE {_LOGISTIC},
+walk AS (
+    SELECT customer_id, tree_no, node_no, 'base' AS cause, 0::DOUBLE AS share_before
+    FROM features, model_trees WHERE node_no = 0
+    UNION ALL
+    SELECT customer_id, tree_no, if(input <= threshold, left_no, right_no), feature, risk_share
+    FROM walk JOIN model_trees USING (tree_no, node_no) JOIN inputs USING (customer_id, feature)),
+credits AS (
+    SELECT customer_id, cause, (risk_share - share_before) / (SELECT count(DISTINCT tree_no) FROM model_trees) AS credit
+    FROM walk JOIN model_trees USING (tree_no, node_no))
+SELECT customer_id, sum(credit) AS risk_probability, sum(credit) FILTER (cause = 'base') AS base_probability,
+       {each("sum(if(cause = '@', credit, 0)) AS @", _FEATURES)}
+FROM credits GROUP BY customer_id"""
+
+SCORE_STABILITY = f"""
+WITH base AS (
+    SELECT credit_score, row_number() OVER (ORDER BY credit_score) - 1 AS place, count(*) OVER () AS n
+    FROM ({SCORE_CUSTOMERS})),
+live AS (WITH {REQUEST_SCORES} SELECT {SCORES} FROM logistic),
+bins AS (
+    SELECT row_number() OVER rising::INT AS bin_no, lag(score_high + 1, 1, 300) OVER rising AS score_low, score_high
+    FROM (SELECT 850 AS score_high
+          UNION SELECT credit_score FROM base, range(1, 10) AS deciles(i) WHERE place = i * (n - 1) // 10)
+    WINDOW rising AS (ORDER BY score_high)),
+counted AS (
+    SELECT *,
+           {each("(SELECT count(*) FROM @ WHERE credit_score BETWEEN score_low AND score_high) AS n_@", "base, live")}
+    FROM bins WHERE EXISTS (FROM base) AND EXISTS (FROM live)),
+shares AS (
+    SELECT *, {each("(n_@ + 0.5) / (sum(n_@) OVER () + count(*) OVER () / 2) AS @_share", "base, live")} FROM counted)
+SELECT *, (live_share - base_share) * ln(live_share / base_share) AS contribution,
+       sum(contribution) OVER () AS stability_index
+FROM shares"""
+
 ANSWER_REQUESTS = _replies("logistic")
 
 ANSWER_REQUESTS_FOREST = _replies("forest")

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ledgerscore.errors import MissingInputError
 from ledgerscore.operators import joins, ordering
 from ledgerscore.queries import (
     customers,
@@ -52,8 +53,12 @@ def results(spark, request, data_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(results, data_dir, name):
-    assert_same_rows(results[name].result(), run_sql(STATED[name][1], data_dir))
+def test_query_matches_sql(results, data_dir, empty_dir, name):
+    if (name, data_dir) == ("score_registered_model", empty_dir):
+        with pytest.raises(MissingInputError, match="model version 1"):
+            results[name].result()
+    else:
+        assert_same_rows(results[name].result(), run_sql(STATED[name][1], data_dir))
 
 
 @pytest.mark.parametrize(

@@ -8,11 +8,14 @@ from ledgerscore.models.forest import FOREST
 from ledgerscore.models.logistic import LOGISTIC
 from ledgerscore.models.storage import load_model
 from ledgerscore.operators.cleaning import clean_payments
-from ledgerscore.plans.scoring import score_request_customers
+from ledgerscore.plans.scoring import newest_scores, score_request_customers
 from ledgerscore.queries import customers, evaluation, features, intake, profiling, scoring, training
+from ledgerscore.runtime import small_table
 from ledgerscore.sources.exports import archived_records, well_formed_payments
 from ledgerscore.sources.requests import check_requests, distinct_requests
 from ledgerscore.sources.tables import read_table
+from ledgerscore.sources.versions import KeyedTable
+from tests.builders import rows_of
 
 
 @pytest.fixture
@@ -55,7 +58,24 @@ def test_requests_are_parsed_once_and_shuffled_once(spark, small_dir, plan_of):
 def test_filters_do_not_repeat_the_parsing_of_exports(spark, small_dir, plan_of):
     records = archived_records(read_table(spark, small_dir, "payment_lines"))
     plan = plan_of(clean_payments(well_formed_payments(records)))
-    assert plan.count("from_csv(") == plan.count("as timestamp)") == 1
+    assert plan.count("regexp_extract_all(") == plan.count("as timestamp)") == 1
+
+
+def test_a_merge_filters_the_stored_rows_before_it_shuffles_them(spark, tmp_path, plan_of, monkeypatch):
+    stored = KeyedTable(spark, str(tmp_path), "key string, value int", keys=["key"])
+    for value in (1, 2):
+        stored.upsert(small_table(spark, [("a", value), ("b", value)], stored.schema))
+    wanted = small_table(spark, [("a",), ("c",)], "key string")
+    assert "PushedFilters: [In(key, [a,c])]" in plan_of(stored.read(among=wanted))
+    monkeypatch.setattr("ledgerscore.operators.joins.MAX_LISTED_KEYS", 1)
+    assert "LeftSemi" in plan_of(stored.read(among=wanted)).partition("Exchange hashpartitioning")[2]
+    assert rows_of(stored.read(among=wanted)) == [("a", 2)]
+
+
+def test_a_load_of_scores_reads_only_its_own_runs(spark, small_dir, plan_of):
+    runs = read_table(spark, small_dir, "training_runs").limit(2)
+    scan = plan_of(newest_scores(read_table(spark, small_dir, "run_predictions"), runs)).partition("PushedFilters")[2]
+    assert "In(run_id" in scan
 
 
 def test_top_categories_are_cut_before_the_shuffle(spark, small_dir, plan_of):

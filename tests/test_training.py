@@ -15,7 +15,9 @@ from ledgerscore.operators.rfm import customer_activity
 from ledgerscore.operators.splitting import stratified_folds, stratified_split
 from ledgerscore.plans import experiments
 from ledgerscore.plans.features import build_model_matrix, check_matrix
-from ledgerscore.plans.registry import ModelRegistry, register_logged_runs
+from ledgerscore.plans.registry import ModelRegistry, register_logged_runs, register_saved_runs, review_versions
+from ledgerscore.plans.scoring import score_with_version
+from ledgerscore.plans.segmentation import label_exports, label_ledger
 from ledgerscore.plans.training import RUNS_SCHEMA, labelled_customers, train_risk_models, tune_model
 from ledgerscore.queries import training
 from ledgerscore.runtime import small_table
@@ -24,10 +26,22 @@ from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.tables import read_table, read_tables
 from ledgerscore.sources.versions import VersionedFolder
 from tests.brute_force import pairwise_auc
-from tests.builders import data_folder, export_line, read_rows, rows_of, write_archive_as_files, write_export
+from tests.builders import (
+    data_folder,
+    export_line,
+    ledger,
+    numbered,
+    payment,
+    read_rows,
+    rows_of,
+    utc,
+    write_archive_as_files,
+    write_export,
+)
 from tests.comparison import assert_same_rows
 
 USEFUL_AUC = 0.75
+HOURS = {"A": "23:00", "C": "00:00", "E": "00:00"}
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +136,63 @@ def test_registering_again_adds_no_versions_and_a_late_run_takes_the_next(spark,
     assert rows_of(entries, "model_version", "run_id") == [(1, 4), (2, 5), (3, 6)]
 
 
+def test_the_pinned_version_scores_even_after_a_better_one_is_registered(spark, small_dir, tmp_path):
+    labels = [{"customer_id": name, "is_high_risk": int(name in "AB")} for name in "ABCD"]
+    logged = {1: [0.9, 0.2, 0.3, 0.1], 2: [0.9, 0.8, 0.2, 0.1]}
+    leaf = {"run_id": 2, "tree_no": 0, "is_leaf": True, "feature": "", "threshold": 0, "left_no": -1, "right_no": -1}
+    root = leaf | {"is_leaf": False, "feature": "txn_hour", "left_no": 1, "right_no": 2}
+    data_dir = data_folder(
+        tmp_path / "data",
+        small_dir,
+        payments=numbered(payment(customer_id=name, start_time=f"2024-01-01T{hour}") for name, hour in HOURS.items()),
+        risk_labels=labels,
+        training_runs=[
+            {"run_id": 1, "model_family": "logistic_regression", "started_at": utc("2024-06-01")},
+            {"run_id": 2, "model_family": "random_forest", "started_at": utc("2024-06-02")},
+        ],
+        run_predictions=[
+            {"run_id": run_id, "customer_id": name, "probability": probability}
+            for run_id in logged
+            for name, probability in zip("ABCD", logged[run_id])
+        ],
+        run_weights=[{"run_id": 1, "feature": name, "weight": 0} for name in (*FEATURES, "intercept")],
+        run_trees=[(leaf if no else root) | {"node_no": no, "risk_share": at} for no, at in enumerate([0.5, 0.1, 0.9])],
+    )
+    runs, *logs = read_tables(spark, data_dir, "training_runs", "run_predictions", "risk_labels")
+    for offered in (runs.where("run_id = 1"), runs, runs):
+        registry = register_saved_runs(offered, *logs, data_dir, f"{tmp_path}/registry")
+
+    def scores(version):
+        scored = score_with_version(spark, f"{data_dir}/payments.parquet", registry.path, f"{tmp_path}/out", version)
+        return rows_of(scored.read("predictions"), "customer_id", "run_id", "credit_score")
+
+    assert scores(1) == [(name, 1, 575) for name in HOURS]
+    assert scores(2) == [("A", 2, 355), ("C", 2, 795), ("E", 2, 795)]
+    with pytest.raises(MissingInputError, match="version 3"):
+        scores(3)
+    assert rows_of(review_versions(registry, read_table(spark, data_dir, "payments"), logs[1], pinned_version=1)) == [
+        (1, 1, "logistic_regression", 3, 2, 0.5, False, False, 0, 0),
+        (2, 2, "random_forest", 3, 2, 1.0, True, True, 1, 2),
+    ]
+
+
+def test_new_exports_are_labelled_without_moving_the_saved_segments(spark, tmp_path):
+    days = {"quiet": "01", "middling": "21", "recent": "29"}
+    payments = ledger(spark, [payment(customer_id=name, start_time=f"2024-03-{day}") for name, day in days.items()])
+    fitted = label_ledger(payments, f"{tmp_path}/segments")
+    saved = Segments.load(spark, fitted.folder)
+    times = {"quiet": "2024-04-09", "newcomer": "2023-03-30"}
+    write_export(tmp_path / "in", "a.csv", [export_line(customer_id=name, start_time=times[name]) for name in times])
+    labels = label_exports(spark, f"{tmp_path}/in", fitted.folder, f"{tmp_path}/labels").read("labels")
+    assert rows_of(labels, "customer_id", "recency", "cluster_no", "is_high_risk") == [
+        ("newcomer", 366, 2, 1),
+        ("quiet", -10, 0, 0),
+    ]
+    assert Segments.load(spark, fitted.folder) == saved and saved.means == (13, 1, 100)
+    with pytest.raises(MissingInputError, match="model_segments"):
+        label_exports(spark, f"{tmp_path}/in", f"{tmp_path}/labels", f"{tmp_path}/labels")
+
+
 def test_both_families_rank_held_out_customers_well(spark, medium_dir):
     predictions = training.holdout_predictions(spark, medium_dir).toPandas()
     for family in ("logistic", "forest"):
