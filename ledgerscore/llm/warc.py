@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerscore.runtime import broadcast_if_small, materialize, shuffle_partitions
+from ledgerscore.operators.joins import join_counted_keys
+from ledgerscore.runtime import fits_broadcast, materialize, shuffle_partitions
 from ledgerscore.sources import files
 
 RESPONSE = "response"
@@ -50,6 +51,7 @@ RECORD_SCHEMA = (
 READ_BYTES = 16 * 1024
 _BATCH_BYTES = 4 * 1024 * 1024
 _MAX_HEADER_BYTES = 16 * 1024 * 1024
+_STREAMED_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -110,22 +112,28 @@ class GzipMembers:
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The location, as ``archive``, of each ``.warc.gz`` file at a path or glob."""
+    """The location, as ``archive``, of each ``.warc.gz`` file at a path or glob.
+
+    Tasks can stream files from local, HDFS, S3 and GCS storage. From any other, Spark fetches each file's ``content``.
+    """
     listing = spark.read.load(files.require(spark, path, "WARC archives"), "binaryFile", pathGlobFilter="*.warc.gz")
-    return listing.select(F.col("_metadata.file_path").alias("archive"))
+    fetched = [] if urlsplit(files.absolute(spark, path)).scheme in _STREAMED_SCHEMES else ["content"]
+    return listing.select(F.col("_metadata.file_path").alias("archive"), *fetched)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """One row of ``RECORD_SCHEMA`` per record of the files whose URIs are in the column ``archive``.
+    """One row of ``RECORD_SCHEMA`` per record of the files that ``list_archives`` or ``write_archives`` gave.
 
     ``Content-Length`` frames a record, and its block and payload digests are verified. A damaged record is a row
     with a ``problem`` and costs no other record. The payload of an HTTP message is its body as stored. A revisit has
     no ``payload``; its ``payload_bytes`` and ``payload_digest``, in hexadecimal SHA-1, are those it states for the
-    original. Empty files have no records. Files are streamed through Arrow, from local, HDFS, S3 or GCS storage.
+    original. Empty files have no records.
     """
     schema = StructType.fromDDL(RECORD_SCHEMA)
-    dealt = archives.select("archive").dropna().repartition(shuffle_partitions(archives.sparkSession), "archive")
-    return dealt.distinct().mapInArrow(partial(_read_files, to_arrow_schema(schema)), schema)
+    if "content" not in archives.columns:
+        n_tasks = shuffle_partitions(archives.sparkSession)
+        archives = archives.select("archive").dropna().repartition(n_tasks, "archive").distinct()
+    return archives.mapInArrow(partial(_read_files, to_arrow_schema(schema)), schema)
 
 
 def write_archives(
@@ -144,12 +152,7 @@ def write_archives(
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(spark, folder)
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    digested = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    large = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    repeated = large.agg(F.max(F.struct("page_id", "url")).alias("last"), F.count("*").alias("n")).where("n > 1")
-    originals = repeated.selectExpr("digest", "last.page_id AS original_id", "last.url AS original_url")
-    records = digested.join(broadcast_if_small(originals), "digest", "left")
+    records = _with_originals(pages, min_revisit_bytes)
     location = quote(files.absolute(spark, folder), safe=":/@")
     return materialize(records.mapInArrow(partial(_write_files, location, date), "archive string, n_records bigint"))
 
@@ -198,6 +201,21 @@ def format_record(page: dict, date: str) -> bytes:
     return _format_header("WARC/1.1", fields) + block + _BLANK_LINE
 
 
+def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Pages with their ``payload``, its ``digest``, and the last page that has it if it is large and repeated.
+
+    Only digests are shuffled to find the copies. Payloads move only if the list of these is too large to broadcast.
+    """
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    digested = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    last = F.max(F.when(F.length("payload") >= min_revisit_bytes, F.struct("page_id", "url")))
+    repeated = digested.groupBy("digest").agg(last.alias("last"), F.count("*").alias("n")).where("n > 1")
+    copies = materialize(repeated.selectExpr("digest", "n", "last.page_id AS original_id", "last.url AS original_url"))
+    if fits_broadcast(copies):
+        return digested.join(F.broadcast(copies), "digest", "left")
+    return join_counted_keys(digested, copies, "digest", "n", "page_id", "left")
+
+
 def _parse_record(members: GzipMembers) -> dict:
     version, fields = _parse_header(members.read_header())
     length = _integer(fields.get("content-length"))
@@ -278,15 +296,25 @@ def _escaped(url: str | None) -> str | None:
 
 
 def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Hadoop writes ``file:/path`` where Arrow expects ``file:///path``."""
+    """Hadoop writes ``file:/path`` where Arrow expects ``file:///path``, and has its own name for S3."""
     parts = urlsplit(uri)
-    return pyarrow.fs.FileSystem.from_uri(f"{parts.scheme or 'file'}://{parts.netloc}{parts.path}")
+    scheme = _STREAMED_SCHEMES.get(parts.scheme or "file", parts.scheme)
+    return pyarrow.fs.FileSystem.from_uri(f"{scheme}://{parts.netloc}{parts.path}")
+
+
+def _open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.NativeFile]]:
+    for batch in batches:
+        for place, archive in enumerate(batch["archive"].to_pylist()):
+            if "content" in batch.schema.names:
+                yield archive, pa.BufferReader(batch["content"][place].as_buffer())
+            else:
+                file_system, path = _locate(archive)
+                yield archive, file_system.open_input_file(path)
 
 
 def _read_files(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-        file_system, path = _locate(archive)
-        with file_system.open_input_file(path) as stream:
+    for archive, opened in _open_files(batches):
+        with opened as stream:
             rows, n_bytes = [], 0
             for record in scan_records(stream):
                 rows.append({"archive": archive, **record})

@@ -71,9 +71,9 @@ def test_a_file_may_be_cut_off_or_empty():
     assert scan() == []
 
 
-@pytest.mark.parametrize("large_tables", [False, True])
-def test_odd_pages_survive_the_round_trip_and_large_copies_become_revisits(spark, request, tmp_path, large_tables):
-    if large_tables:
+@pytest.mark.parametrize("fallbacks", [False, True])
+def test_odd_pages_survive_the_round_trip_and_large_copies_become_revisits(spark, request, tmp_path, fallbacks):
+    if fallbacks:
         request.getfixturevalue("nothing_is_small")
         request.getfixturevalue("everything_is_hot")
     large, small = "é" * 500, "s" * 999
@@ -100,6 +100,8 @@ def test_odd_pages_survive_the_round_trip_and_large_copies_become_revisits(spark
         expected[page_id, len(payload), hashlib.sha1(payload).hexdigest(), original, *stored, None] += 1
     names = "page_id", "payload_bytes", "payload_digest", "refers_to", "record_type", "payload", "problem"
     assert bag(records, *names) == expected
+    if fallbacks:
+        request.getfixturevalue("monkeypatch").setattr(warc, "_STREAMED_SCHEMES", {})
     assert bag(fetch(warc.read_archives(warc.list_archives(spark, str(folder)))), *names) == expected
     originals = {row["record_id"] for row in records if row["page_id"] == 9}
     assert {row["refers_to_record"] for row in records} == {None, *originals}
