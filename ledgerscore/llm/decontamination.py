@@ -38,8 +38,10 @@ class MatchRules:
     Any copy of a part lies within two passages, so a ``min_score`` of up to 0.5 cannot miss a verbatim one.
 
     The overlap of a question or answer is the share of its terms that lie in ``gram_terms`` consecutive terms of the
-    item which the document has too. One that is absent has the overlap 1. Items of under ``min_item_terms`` terms
-    would match by chance, and match nothing.
+    item which the document has too. One that is absent has the overlap 1. An item matches if both overlaps reach
+    their minimum. Since a leaked question or answer alone spoils a test too, it also matches if ``excerpt_terms`` of
+    its terms are shared; ``None`` turns that off. Items of under ``min_item_terms`` terms would match by chance, and
+    match nothing.
     """
 
     passage_terms: int = 64
@@ -47,6 +49,7 @@ class MatchRules:
     gram_terms: int = 4
     min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.5
+    excerpt_terms: int | None = 13
     min_item_terms: int = 5
 
     def __post_init__(self):
@@ -88,20 +91,23 @@ class ItemFinder:
             row, reach = owner[passage], self.offsets[item + 1] - self.offsets[item]
             begin, end = words.offsets[row : row + 2]
             around = terms[max(starts[passage] - reach, begin) : min(starts[passage] + size + reach, end)]
-            question, answer = self._overlaps(item, around.tolist())
-            if question >= self.rules.min_question_overlap and answer >= self.rules.min_answer_overlap:
-                best[row][item] = max(best[row].get(item, ()), (question, answer, round(score, 9)))
+            if overlaps := self._verify(item, around.tolist()):
+                best[row][item] = max(best[row].get(item, ()), (*overlaps, round(score, 9)))
         return {"matches": [[(self.item_ids[item].as_py(), *found[item]) for item in found] for found in best]}
 
-    def _overlaps(self, item: int, text: list[int]) -> tuple[float, float]:
-        size, terms = self.rules.gram_terms, self.terms[self.offsets[item] : self.offsets[item + 1]].tolist()
+    def _verify(self, item: int, text: list[int]) -> tuple[float, float] | None:
+        """The overlaps of the item's question and answer with the text, if they make a match."""
+        rules, size = self.rules, self.rules.gram_terms
+        terms = self.terms[self.offsets[item] : self.offsets[item + 1]].tolist()
         present = set(zip(*(text[shift:] for shift in range(size))))
         is_shared = [False] * len(terms)
         for place, gram in enumerate(zip(*(terms[shift:] for shift in range(size)))):
             if gram in present:
                 is_shared[place : place + size] = [True] * size
-        question, answer = is_shared[: self.question_sizes[item]], is_shared[self.question_sizes[item] :]
-        return tuple(sum(flags) / len(flags) if flags else 1.0 for flags in (question, answer))
+        halves = is_shared[: self.question_sizes[item]], is_shared[self.question_sizes[item] :]
+        question, answer = (sum(flags) / len(flags) if flags else 1.0 for flags in halves)
+        has_both = question >= rules.min_question_overlap and answer >= rules.min_answer_overlap
+        return (question, answer) if has_both or sum(is_shared) >= (rules.excerpt_terms or math.inf) else None
 
 
 def completion_items(benchmark: DataFrame) -> DataFrame:

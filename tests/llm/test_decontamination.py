@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerscore.llm import arrays, decontamination
-from ledgerscore.llm.decontamination import completion_items, drop_contaminated, find_contamination
+from ledgerscore.llm.decontamination import MatchRules, completion_items, drop_contaminated, find_contamination
 from ledgerscore.llm.wand import BlockMaxIndex
 from ledgerscore.runtime import small_table
 from tests.builders import rows_of
@@ -44,18 +44,20 @@ def test_items_of_any_length_are_found_at_any_offset(spark, monkeypatch, index_t
     assert found(results) == [[place % 30] for place in range(600)] + [[]] * 200
 
 
-def test_a_match_needs_both_question_and_answer_but_not_every_word(spark):
+@pytest.mark.parametrize(("excerpt_terms", "for_one_half"), [(None, []), (13, [8])])
+def test_a_match_needs_both_halves_or_a_long_excerpt_but_not_every_word(spark, excerpt_terms, for_one_half):
     _, question, answer = ITEMS[8]
     edited = " ".join("typo" if place % 15 == 7 else word for place, word in enumerate(whole(8).split()))
     cases = {
         f"Q: “{question.upper()}”\nThe answer is: {answer.replace(' ', ', ')}!": [8],
         edited: [8],
         f"{prose(5000, 250_000)} {whole(3)} {whole(8)}": [3, 8],
-        question: [],
+        question: for_one_half,
         answer: [],
         " ".join(reversed(whole(8).split())): [],
     }
-    results = fetch_by_id(find_contamination(documents(spark, list(cases)), small_table(spark, ITEMS, ITEM_SCHEMA)))
+    items, rules = small_table(spark, ITEMS, ITEM_SCHEMA), MatchRules(excerpt_terms=excerpt_terms)
+    results = fetch_by_id(find_contamination(documents(spark, list(cases)), items, rules))
     assert found(results) == list(cases.values())
     assert results[1]["matches"][0]["question_overlap"] == 32 / 34
 
