@@ -40,6 +40,9 @@ _ENTROPY_TOKENS = 128
 # A task remembers the tokens of this many words, in the order it meets them, which takes in the frequent ones.
 _REMEMBERED_WORDS = 200_000
 
+# A byte-level tokeniser gets an enormous word in parts of this length, since its pattern matcher would overflow.
+_PART_CHARS = 4096
+
 # How byte-level vocabularies split text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -90,7 +93,7 @@ class WordTokenizer:
             entries = (line.rpartition(b" ") for line in vocabulary.contents.splitlines() if line)
             ranks = {base64.b64decode(token): int(rank) for token, _, rank in entries}
             model = tiktoken.Encoding(vocabulary.name, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            self.encode = lambda words: [model.encode_ordinary(" " + word) for word in words]
+            self.encode = lambda words: [_encode_in_parts(model, " " + word) for word in words]
             self.is_byte = np.zeros(max(ranks.values()) + 1, bool)
             self.is_byte[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = 1
 
@@ -214,6 +217,13 @@ def judge_quality(
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(outliers) = 0"))
 
 
+def _encode_in_parts(model: tiktoken.Encoding, word: str) -> list[int]:
+    if len(word) <= _PART_CHARS:
+        return model.encode_ordinary(word)
+    parts = (word[start : start + _PART_CHARS] for start in range(0, len(word), _PART_CHARS))
+    return list(chain.from_iterable(map(model.encode_ordinary, parts)))
+
+
 def _fails_base(rules: QualityRules) -> Column:
     n_words = F.col("n_words")
     return (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)

@@ -47,6 +47,11 @@ def test_counts_and_measures_equal_those_of_each_text_alone(vocabularies, monkey
             assert measured["token_entropy"] == pytest.approx(entropy / math.log2(min(max(total, 2), 128)))
 
 
+def test_an_enormous_word_is_tokenised_whole(vocabularies):
+    (measured,) = TextMeter(vocabularies[1:])(pa.array(["ab" * 1_000_000]))["fertility"][0].as_py()
+    assert measured["chars_per_token"] == pytest.approx(2, abs=0.01)
+
+
 def test_the_script_is_that_of_most_words(vocabularies):
     texts = ["one two три", "你好 1 2 3", prose(1, 5, GEORGIAN), "1 2 !", None]
     assert list(TextMeter(vocabularies)(pa.array(texts))["script"]) == ["LATIN", "CJK", "GEORGIAN", "NONE", "NONE"]
