@@ -4,12 +4,15 @@ A stage takes a session, the documents that the stage before it kept, and the da
 the columns they were given, and each accepts a table without rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.llm import decontamination, lines, pieces, simhash, toxicity
 from ledgerscore.llm.corpus import stash, tokenizer_file
 from ledgerscore.llm.queries import PIECE_MODEL, read_corpus_table
+from ledgerscore.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a command."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

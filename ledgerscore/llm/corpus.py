@@ -71,6 +71,11 @@ def with_document_key(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(name, key), name
 
 
+def may_repeat(keyed: DataFrame, key: str) -> bool:
+    """Whether several rows may share a value of the column that ``with_document_key`` made."""
+    return isinstance(keyed.schema[key].dataType, StructType)
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut strings or lists into stretches of about ``SLICE_SIZE`` bytes or elements."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -8,7 +8,7 @@ stretches between such lines, which is a fraction of the corpus.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.corpus import stash, unused_name, with_document_key
+from ledgerscore.llm.corpus import may_repeat, stash, unused_name, with_document_key
 from ledgerscore.llm.suffix_array import common_prefixes, lcp_intervals, rank_suffixes, slice_width
 from ledgerscore.operators.joins import join_counted_keys
 from ledgerscore.operators.ordering import SLICE, max_slices, running_totals_by_slice
@@ -76,7 +76,7 @@ def _repeated_stretches(texts: DataFrame) -> DataFrame:
     numbered = "transform(split(text, chr(10)), (line, line_no) -> struct(line_no, line))"
     filled = texts.selectExpr("document", rf"posexplode(filter({numbered}, it -> it.line RLIKE r'\S')) AS (turn, it)")
     lines = filled.selectExpr("document", "turn", "it.line_no", "unhex(left(sha2(it.line, 256), 32)) AS digest")
-    lines = stash(lines.distinct() if "struct" in dict(lines.dtypes)["document"] else lines)
+    lines = stash(lines.distinct() if may_repeat(lines, "document") else lines)
 
     repeated = lines.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1")
     slice_no = F.expr(f"bigint(conv(hex(substring(digest, 1, 4)), 16, 10)) * {max_slices(lines)} DIV {2**32}")

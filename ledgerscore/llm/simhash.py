@@ -14,11 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerscore.llm import arrays
 from ledgerscore.llm.components import connected_components, local_stars
-from ledgerscore.llm.corpus import valid_text, with_computed, with_document_key
+from ledgerscore.llm.corpus import may_repeat, valid_text, with_computed, with_document_key
 from ledgerscore.operators.joins import join_counted_keys
 from ledgerscore.runtime import broadcast_if_small, materialize
 
@@ -150,7 +149,7 @@ def drop_near_duplicates(
     keyed, key = with_document_key(docs)
     marked = with_fingerprints(keyed.select(F.col(key).alias("document"), "text"), shingle_words).drop("text")
     kept = _leaders(marked, "document", max_distance).where("first = leader").select(F.col("leader").alias(key))
-    if isinstance(keyed.schema[key].dataType, StructType):
+    if may_repeat(keyed, key):
         keyed = keyed.dropDuplicates([key])
     return keyed.join(broadcast_if_small(kept), key, "left_semi").drop(key)
 
