@@ -6,7 +6,11 @@ spans most word boundaries, so a text falls into short independent chunks. Each
 once, and every occurrence is sampled on its own.
 """
 
+import math
 from dataclasses import dataclass
+from functools import cache
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,9 @@ SMOOTHING = 0.5
 
 _SPACE_MARK = "▁"
 
+# Longer chunks are too rare to share array calls with others, and a plain loop gets through them much sooner.
+_LONG_CHUNK = 512
+
 
 @dataclass(frozen=True)
 class PieceVocabulary:
@@ -91,6 +98,17 @@ class PieceMatcher:
         return np.flatnonzero(is_cut)
 
 
+class Lattice(NamedTuple):
+    """The nodes of some chunks, one before each byte and one at each end.
+
+    A node has the automaton's state, and the cumulative shares of the pieces that lead into it.
+    """
+
+    states: np.ndarray
+    shares: np.ndarray
+    offsets: np.ndarray
+
+
 class PieceSampler:
     """Draws segmentations for batches of texts. The automaton is built in the task, as it is large to send."""
 
@@ -112,24 +130,25 @@ class PieceSampler:
         # A draw depends on the row's seed and on the place in the row's own text, and on nothing else in the batch.
         origins = seeds.to_numpy() - offsets[:-1]
         counters = np.repeat(origins, np.diff(first_chunks)) + cuts[1:]
-        ids, id_offsets = self._sample_backward(*self._filter_forward(chunks.dictionary), chunks.indices, counters)
+        lattice = self._filter_forward(chunks.dictionary)
+        ids, id_offsets = self._sample_backward(lattice, chunks.indices.to_numpy(), counters)
         piece_ids = arrays.lists_of(ids, id_offsets[first_chunks], texts.is_null())
         is_lossless = pc.equal(self.vocabulary.decode(piece_ids), texts.cast(pa.large_binary()))
         n_pieces = np.diff(id_offsets[first_chunks])
         return {"piece_ids": piece_ids, "n_pieces": n_pieces, "lossless": pc.fill_null(is_lossless, True)}
 
-    def _filter_forward(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per lattice node, its state and the cumulative shares of the pieces that lead in; and the node offsets.
-
-        A chunk has a node before each byte and one at its end. All chunks advance together, a byte per step.
-        """
+    def _filter_forward(self, chunks: pa.Array) -> Lattice:
+        """Sum the weights of the paths into each node. All chunks advance together, a byte per step."""
         data, offsets = arrays.flat_bytes(chunks)
         lengths, node_offsets = np.diff(offsets), offsets + np.arange(len(offsets))
         states = np.zeros(node_offsets[-1], self.matcher.moves.dtype)
         log_totals = np.zeros(len(states))
         shares = np.ones((len(self.matcher.endings), len(states)), np.float32)
-        unfinished = np.arange(len(chunks))
-        for step in range(lengths.max(initial=0)):
+        for chunk in np.flatnonzero(lengths > _LONG_CHUNK):
+            own = slice(node_offsets[chunk] + 1, node_offsets[chunk + 1])
+            self._filter_long_chunk(chunks[chunk].as_buffer().to_pybytes(), states[own], shares[:, own])
+        unfinished = np.flatnonzero(lengths <= _LONG_CHUNK)
+        for step in range(lengths[unfinished].max(initial=0)):
             unfinished = unfinished[lengths[unfinished] > step]
             nodes = node_offsets[unfinished] + (step + 1)
             states[nodes] = state = self.matcher.moves[states[nodes - 1], data[nodes - unfinished - 1]]
@@ -139,34 +158,73 @@ class PieceSampler:
             running = np.exp((paths - best).astype(np.float32)).cumsum(axis=0)
             log_totals[nodes] = best + np.log(running[-1])
             shares[: len(pieces), nodes] = running / running[-1]
-        return states, shares, node_offsets
-
-    def _sample_backward(self, states, shares, node_offsets, codes, counters) -> tuple[np.ndarray, np.ndarray]:
+        return Lattice(states, shares, node_offsets)
+
+    def _filter_long_chunk(self, chunk: bytes, states: np.ndarray, shares: np.ndarray) -> None:
+        """The same recurrence for a single chunk, filling in the nodes that follow its bytes."""
+
+        @cache
+        def move(state: int, byte: int) -> tuple[int, list[tuple[int, float]]]:
+            reached = int(self.matcher.moves[state, byte])
+            pieces = self.matcher.endings[: self.matcher.n_endings[reached], reached]
+            return reached, list(zip(self.sizes[pieces].tolist(), self.log_weights[pieces].tolist()))
+
+        state, log_totals = 0, [0.0]
+        for node, byte in enumerate(chunk):
+            state, edges = move(state, byte)
+            paths = [log_totals[-size] + log_weight for size, log_weight in edges]
+            best = max(paths)
+            *running, total = accumulate([math.exp(path - best) for path in paths])
+            log_totals.append(best + math.log(total))
+            states[node], shares[: len(running), node] = state, [part / total for part in running]
+
+    def _sample_backward(self, lattice: Lattice, codes: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ids and their offsets per chunk occurrence. All occurrences retreat together, a piece per step."""
-        codes = codes.to_numpy()
-        unfinished, nodes = np.arange(len(codes)), node_offsets[codes + 1] - 1
+        nodes, lengths = lattice.offsets[codes + 1] - 1, np.diff(lattice.offsets)[codes] - 1
+        long_paths = {
+            occurrence: self._sample_long_chunk(lattice, nodes[occurrence], counters[occurrence], lengths[occurrence])
+            for occurrence in np.flatnonzero(lengths > _LONG_CHUNK)
+        }
         counts, steps = np.zeros(len(codes), np.int64), []
-        while len(unfinished):
-            draws = (arrays.mix(counters.view(np.uint64) * arrays.GOLDEN) >> 40).astype(np.float32) / 2**24
-            choices, undecided = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-            for cumulative in shares:
-                undecided = undecided[cumulative[nodes[undecided]] <= draws[undecided]]
-                if not len(undecided):
-                    break
-                choices[undecided] += 1
-            pieces = self.matcher.endings[choices, states[nodes]]
+        counts[list(long_paths)] = [len(path) for path in long_paths.values()]
+        unfinished, inside = np.arange(len(codes)), np.flatnonzero(lengths <= _LONG_CHUNK)
+        while len(inside):
+            unfinished, nodes, counters = unfinished[inside], nodes[inside], counters[inside]
+            pieces = self._draw_pieces(lattice, nodes, counters)
             steps.append((unfinished, pieces))
             counts[unfinished] = len(steps)
             sizes = self.sizes[pieces]
             nodes, counters = nodes - sizes, counters - sizes
-            inside = np.flatnonzero(states[nodes])
-            unfinished, nodes, counters = unfinished[inside], nodes[inside], counters[inside]
+            inside = np.flatnonzero(lattice.states[nodes])
         offsets = arrays.offsets_of(counts)
         ids = np.empty(offsets[-1], np.int32)
         for back, (occurrences, pieces) in enumerate(steps, 1):
             ids[offsets[occurrences + 1] - back] = pieces
+        for occurrence, path in long_paths.items():
+            ids[offsets[occurrence] : offsets[occurrence + 1]] = path
         return ids, offsets
 
+    def _sample_long_chunk(self, lattice: Lattice, last_node: int, last_counter: int, length: int) -> np.ndarray:
+        """Draw a piece at every node at once, and then follow them back from the end."""
+        distances = np.arange(1 - length, 1)
+        pieces = self._draw_pieces(lattice, last_node + distances, last_counter + distances)
+        sizes, place, path = self.sizes[pieces].tolist(), int(length) - 1, []
+        while place >= 0:
+            path.append(place)
+            place -= sizes[place]
+        return pieces[path[::-1]]
+
+    def _draw_pieces(self, lattice: Lattice, nodes: np.ndarray, counters: np.ndarray) -> np.ndarray:
+        """One of the pieces that lead into each node, chosen by their shares and the hash of a counter."""
+        draws = (arrays.mix(counters.view(np.uint64) * arrays.GOLDEN) >> 40).astype(np.float32) / 2**24
+        choices, undecided = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for cumulative in lattice.shares:
+            undecided = undecided[cumulative[nodes[undecided]] <= draws[undecided]]
+            if not len(undecided):
+                break
+            choices[undecided] += 1
+        return self.matcher.endings[choices, lattice.states[nodes]]
+
 
 def load_pieces(path: str) -> PieceVocabulary:
     """Read a SentencePiece model that has byte fallback. Its normaliser is not used, since that would lose text.

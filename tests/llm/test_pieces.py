@@ -75,8 +75,15 @@ def test_a_draw_depends_on_its_seed_and_not_on_the_rest_of_the_batch(sampler):
     assert alone == same != other
 
 
+def test_the_loop_for_long_chunks_draws_the_same_paths(sampler, monkeypatch):
+    texts = [prose(1, 300), "a" * 300, *ODD_TEXTS]
+    together = draw(sampler, texts, range(len(texts)))
+    monkeypatch.setattr("ledgerscore.llm.pieces._LONG_CHUNK", 3)
+    assert draw(sampler, texts, range(len(texts))) == together
+
+
 def test_odd_rows_round_trip_through_spark(spark, vocabulary):
-    long = prose(2, 300_000) + "=" * 3000
+    long = prose(2, 300_000) + "=" * 100_000
     rows = [*enumerate([*ODD_TEXTS, long]), (None, "no id"), (77, prose(3, 40)), (77, prose(3, 40))]
     encoded = encode_pieces(with_clashing_columns(spark, rows, "piece_ids"), vocabulary)
     decoded = fetch(decode_pieces(encoded.drop("text"), vocabulary))
