@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.llm import decontamination, lines, pieces, simhash, toxicity
-from ledgerscore.llm.corpus import stash, tokenizer_file
+from ledgerscore.llm.corpus import brief_stash, stash, tokenizer_file
 from ledgerscore.llm.queries import PIECE_MODEL, read_corpus_table
 from ledgerscore.session import build_session
 
@@ -59,9 +59,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with brief_stash(spark) as keep:
+        for _, stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return stash(last(spark, docs, sf_dir))
 
 
 def main() -> None:

@@ -1,8 +1,11 @@
 """What the corpus operators share on the Spark side: row identity, batch functions, samples and scratch tables."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -15,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from ledgerscore.errors import InvalidInputError, MissingInputError
 from ledgerscore.llm.arrays import offsets_of
-from ledgerscore.runtime import materialize, scratch_folder
+from ledgerscore.runtime import materialize, scratch_folder, shared_folder
+from ledgerscore.sources import files
 
 # Batch functions get this much at a time, or one longer row. Their working arrays are some tens of times larger.
 SLICE_SIZE = 1024 * 1024
@@ -24,6 +28,7 @@ SLICE_ROWS = 1024
 MAX_CLASSES = 1000
 
 BatchFunction = Callable[..., Mapping[str, pa.Array | np.ndarray | list]]
+Stash = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -125,13 +130,20 @@ def session_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet: several times smaller, and readers skip the columns they do not need."""
-    path = f"{session_folder(rows.sparkSession, 'stash')}/rows"
+    path = f"{folder or session_folder(rows.sparkSession, 'stash')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def brief_stash(spark: SparkSession) -> Iterator[Stash]:
+    """A ``stash`` whose tables are removed at the end of the block."""
+    with files.folder_for_a_while(spark, shared_folder(spark), "stash") as folder:
+        yield partial(stash, folder=folder)
+
+
 def draw_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int, seed: int) -> Sample:
     """Fetch whole labelled texts, at most ``max_docs`` and ``max_bytes``, about equally many of each class.
 

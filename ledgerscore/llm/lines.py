@@ -8,7 +8,7 @@ stretches between such lines, which is a fraction of the corpus.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.corpus import may_repeat, stash, unused_name, with_document_key
+from ledgerscore.llm.corpus import Stash, brief_stash, may_repeat, stash, unused_name, with_document_key
 from ledgerscore.llm.suffix_array import common_prefixes, lcp_intervals, rank_suffixes, slice_width
 from ledgerscore.operators.joins import join_counted_keys
 from ledgerscore.operators.ordering import SLICE, max_slices, running_totals_by_slice
@@ -49,7 +49,11 @@ def _with_runs(docs: DataFrame, min_lines: int) -> tuple[DataFrame, str]:
         raise ValueError("min_lines must be at least 1")
     keyed, key = with_document_key(docs)
     runs = unused_name(keyed, "runs")
-    copies = _later_copies(_repeated_stretches(keyed.select(F.col(key).alias("document"), "text")), min_lines)
+    with brief_stash(docs.sparkSession) as keep:
+        places = _repeated_stretches(keyed.select(F.col(key).alias("document"), "text"), keep)
+        suffixes = stash(rank_suffixes(places, keep).join(places.drop("length", "rank"), "position"))
+        members = stash(_interval_members(suffixes, min_lines, keep))
+    copies = _later_copies(suffixes, members, min_lines)
     listed = F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias(runs)
     joined = keyed.join(copies.groupBy(F.col("document").alias(key)).agg(listed), key, "left")
     return joined.withColumn(runs, F.coalesce(runs, F.array().cast(_RUNS_TYPE))).drop(key), runs
@@ -67,7 +71,7 @@ def _without(runs: str) -> Column:
     return F.when(F.size(runs) == 0, F.col("text")).otherwise(F.array_join(kept, "\n"))
 
 
-def _repeated_stretches(texts: DataFrame) -> DataFrame:
+def _repeated_stretches(texts: DataFrame, keep: Stash) -> DataFrame:
     """The stretches of lines that each occur again somewhere, as input for ``rank_suffixes``.
 
     A line's id there is its ``rank``. Each also has its ``document``, its ``line_no``, and its ``turn`` among the
@@ -76,46 +80,51 @@ def _repeated_stretches(texts: DataFrame) -> DataFrame:
     numbered = "transform(split(text, chr(10)), (line, line_no) -> struct(line_no, line))"
     filled = texts.selectExpr("document", rf"posexplode(filter({numbered}, it -> it.line RLIKE r'\S')) AS (turn, it)")
     lines = filled.selectExpr("document", "turn", "it.line_no", "unhex(left(sha2(it.line, 256), 32)) AS digest")
-    lines = stash(lines.distinct() if may_repeat(lines, "document") else lines)
+    lines = keep(lines.distinct() if may_repeat(lines, "document") else lines)
 
     repeated = lines.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1")
     slice_no = F.expr(f"bigint(conv(hex(substring(digest, 1, 4)), 16, 10)) * {max_slices(lines)} DIV {2**32}")
     ordered = running_totals_by_slice(repeated.withColumn(SLICE, slice_no), [], "digest", ["size"])
-    ids = stash(ordered.selectExpr("digest", "size", "size_before AS rank"))
+    ids = keep(ordered.selectExpr("digest", "size", "size_before AS rank"))
     named = join_counted_keys(lines.withColumn("place", F.struct("document", "turn")), ids, "digest", "size", "place")
 
     stretch = F.col("turn") - F.row_number().over(Window.partitionBy("document").orderBy("turn"))
     length = F.max("turn").over(Window.partitionBy("document", "stretch")) - F.col("turn") + 1
     measured = named.withColumn("stretch", stretch).withColumn("length", length)
     placed = measured.sortWithinPartitions("document", "turn").withColumn("position", F.monotonically_increasing_id())
-    return stash(placed.select("position", "length", "rank", "document", "turn", "line_no"))
+    return keep(placed.select("position", "length", "rank", "document", "turn", "line_no"))
 
 
-def _later_copies(places: DataFrame, min_lines: int) -> DataFrame:
+def _interval_members(suffixes: DataFrame, min_lines: int, keep: Stash) -> DataFrame:
+    """Each distinct suffix that is long enough, with its ``lcp``, its ``interval`` and its earliest ``origin``."""
+    earliest = F.min(F.struct(_origin().alias("origin"), "position", "length", "ranks")).alias("earliest")
+    ties = suffixes.groupBy("rank").agg(F.count("*").alias("size"), earliest)
+    distinct = keep(ties.select("rank", "size", "earliest.*"))
+    lcps = common_prefixes(suffixes, distinct, keep)
+    entries = distinct.select("rank", "size", "length", "origin").join(lcps, "rank", "left")
+    return lcp_intervals(entries, min_lines, slice_width(suffixes)).where(F.col("length") >= min_lines)
+
+
+def _later_copies(suffixes: DataFrame, members: DataFrame, min_lines: int) -> DataFrame:
     """The ``document``, ``first_line`` and ``last_line`` of each maximal stretch that repeats earlier lines.
 
     The suffixes of an LCP interval begin with the same run, as long as the lowest LCP inside it. The earliest of
     them is the original.
     """
-    suffixes = stash(rank_suffixes(places).join(places.select("position", "document", "turn", "line_no"), "position"))
-    origin = F.struct("document", "turn")
-    earliest = F.min(F.struct(origin.alias("origin"), "position", "length", "ranks")).alias("earliest")
-    ties = suffixes.groupBy("rank").agg(F.count("*").alias("size"), earliest)
-    distinct = stash(ties.select("rank", "size", "earliest.*"))
-    lcps = common_prefixes(suffixes, distinct)
-    entries = distinct.select("rank", "size", "length", "origin").join(lcps, "rank", "left")
-    members = stash(lcp_intervals(entries, min_lines, slice_width(places)).where(F.col("length") >= min_lines))
-
     shared = F.least("length", F.when(F.col("lcp") >= min_lines, F.col("lcp")))
     intervals = members.groupBy("interval").agg(
         F.min("origin").alias("original"), F.min(shared).alias("depth"), F.sum("size").alias("n_copies")
     )
     ranks = join_counted_keys(members, intervals.where("n_copies > 1"), "interval", "n_copies", "rank")
     copies = join_counted_keys(suffixes, ranks.select("rank", "size", "original", "depth"), "rank", "size", "position")
-    reaches = copies.where(origin != F.col("original")).selectExpr("position", "turn + depth AS reach")
+    reaches = copies.where(_origin() != F.col("original")).selectExpr("position", "turn + depth AS reach")
 
     in_order = Window.partitionBy("document").orderBy("turn")
-    reached = places.join(reaches, "position", "left").withColumn("reach", F.max("reach").over(in_order))
+    reached = suffixes.join(reaches, "position", "left").withColumn("reach", F.max("reach").over(in_order))
     deleted = reached.where("turn < reach").withColumn("run", F.col("turn") - F.row_number().over(in_order))
     bounds = F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
     return deleted.groupBy("document", "run").agg(*bounds).drop("run")
+
+
+def _origin() -> Column:
+    return F.struct("document", "turn")

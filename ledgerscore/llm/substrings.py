@@ -1,7 +1,7 @@
 """Removing passages that occur more than once anywhere in a corpus, found through recompression.
 
 1. Texts are recompressed, and every window of words gets a high-level symbol as its anchor. The consecutive windows
-   that share an anchor form a *segment*, so about one row per dozen words leaves the task.
+   that share an anchor form a *segment*, so about one row per ten words leaves the task.
 2. Anchors are counted over the corpus. Only windows of a shared anchor can repeat; they are the *suspects*.
 3. Where all segments of an anchor are alike, all their windows do repeat. Elsewhere one example of each kind of
    segment is compared window by window, and windows that turn out to stand alone are *cleared*.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.llm import arrays
-from ledgerscore.llm.corpus import slices, stash, unused_name, valid_text, with_computed, with_document_key
+from ledgerscore.llm.corpus import brief_stash, slices, stash, unused_name, valid_text, with_computed, with_document_key
 from ledgerscore.llm.recompression import window_anchors
 from ledgerscore.operators.joins import join_counted_keys
 
@@ -62,12 +62,13 @@ def _suspect_segments(keyed: DataFrame, key: str, window: int) -> DataFrame:
     key_type = keyed.schema[key].dataType.simpleString()
     schema = f"document {key_type}, first int, n_windows int, anchor bigint, content bigint"
     texts = keyed.select(F.col(key).alias("document"), valid_text().alias("text"))
-    segments = stash(texts.mapInArrow(partial(_segments, window), schema))
     is_mixed = F.min("content") != F.max("content")
-    anchors = segments.groupBy("anchor").agg(F.count("*").alias("n_segments"), is_mixed.alias("is_mixed"))
-    shared = stash(anchors.where("n_segments > 1"))
-    placed = segments.withColumn("place", F.struct("document", "first"))
-    return stash(join_counted_keys(placed, shared, "anchor", "n_segments", "place").drop("place", "n_segments"))
+    with brief_stash(keyed.sparkSession) as keep:
+        segments = keep(texts.mapInArrow(partial(_segments, window), schema))
+        anchors = segments.groupBy("anchor").agg(F.count("*").alias("n_segments"), is_mixed.alias("is_mixed"))
+        shared = keep(anchors.where("n_segments > 1"))
+        placed = segments.withColumn("place", F.struct("document", "first"))
+        return stash(join_counted_keys(placed, shared, "anchor", "n_segments", "place").drop("place", "n_segments"))
 
 
 def _lone_windows(keyed: DataFrame, key: str, suspects: DataFrame, window: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 The sequences lie end to end: a symbol has a ``position``, and ``length`` symbols remain from there to the end of
 its own sequence. A suffix's ``rank`` is the number of suffixes that sort before it, so equal suffixes share one.
+Each round is written out by ``keep``, so the loss of an executor costs at most part of one round.
 """
 
 from functools import reduce
@@ -9,12 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.corpus import stash
+from ledgerscore.llm.corpus import Stash, stash
 from ledgerscore.operators.joins import join_counted_keys
 from ledgerscore.operators.ordering import SLICE, max_slices, running_totals_by_slice
 
 
-def rank_suffixes(symbols: DataFrame) -> DataFrame:
+def rank_suffixes(symbols: DataFrame, keep: Stash = stash) -> DataFrame:
     """Sort all suffixes by prefix doubling (Manber and Myers, 1993).
 
     ``symbols`` has ``position``, ``length`` and ``rank``, the number of symbols that are smaller. The result has
@@ -24,16 +25,16 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
     """
     width = slice_width(symbols)
     first = symbols.selectExpr("position", "length", "rank", "array(rank) AS ranks", "true AS is_open")
-    suffixes, step, finished = _looking_ahead(first, 1), 1, []
+    suffixes, step, finished = keep(_looking_ahead(first, 1)), 1, []
     while True:
         finished.append(suffixes.where("NOT is_needed").select("position", "length", "rank", "ranks"))
         if suffixes.where("is_open").isEmpty():
             return reduce(DataFrame.unionByName, finished)
         step *= 2
-        suffixes = _looking_ahead(_refined(suffixes.where("is_needed"), step, width), step)
+        suffixes = keep(_looking_ahead(_refined(suffixes.where("is_needed"), step, width), step))
 
 
-def common_prefixes(suffixes: DataFrame, distinct: DataFrame) -> DataFrame:
+def common_prefixes(suffixes: DataFrame, distinct: DataFrame, keep: Stash = stash) -> DataFrame:
     """Per ``rank`` but the lowest, as ``lcp``, how many symbols its suffix shares with the one before it in the order.
 
     ``distinct`` has one of the ``suffixes`` per rank, with the number of them as ``size``. Two suffixes that have
@@ -47,7 +48,7 @@ def common_prefixes(suffixes: DataFrame, distinct: DataFrame) -> DataFrame:
     while True:
         n_equal = "size(filter(zip_with(one.ranks, other.ranks, (a, b) -> a = b), same -> same))"
         jumps = pairs.withColumn("jump", F.expr(f"shiftleft(1L, {n_equal}) DIV 2"))
-        moved = stash(
+        moved = keep(
             jumps.selectExpr(
                 "rank",
                 "lcp + jump AS lcp",
@@ -84,7 +85,7 @@ def _looking_ahead(suffixes: DataFrame, step: int) -> DataFrame:
     in_order = Window.partitionBy("end").orderBy("position")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ahead = {"next_rank": F.lead("rank", step, -1).over(in_order), "is_needed": F.max("is_open").over(whole)}
-    return stash(suffixes.withColumn("end", F.expr("position + length")).withColumns(ahead).drop("end"))
+    return suffixes.withColumn("end", F.expr("position + length")).withColumns(ahead).drop("end")
 
 
 def _refined(suffixes: DataFrame, compared: int, width: int) -> DataFrame:
