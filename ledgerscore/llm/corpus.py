@@ -1,12 +1,14 @@
 """What the corpus operators share on the Spark side: row identity, batch functions, samples and scratch tables."""
 
 import os
+import pickle
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ SLICE_ROWS = 1024
 MAX_CLASSES = 1000
 
 BatchFunction = Callable[..., Mapping[str, pa.Array | np.ndarray | list]]
+Fitted = TypeVar("Fitted")
 Stash = Callable[[DataFrame], DataFrame]
 
 
@@ -144,8 +147,12 @@ def brief_stash(spark: SparkSession) -> Iterator[Stash]:
         yield partial(stash, folder=folder)
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int, seed: int) -> Sample:
-    """Fetch whole labelled texts, at most ``max_docs`` and ``max_bytes``, about equally many of each class.
+def fit_on_sample(
+    docs: DataFrame, labels: DataFrame, fit: Callable[[Sample], Fitted], max_docs: int, max_bytes: int, seed: int
+) -> Fitted:
+    """Run ``fit`` on whole labelled texts, at most ``max_docs`` and ``max_bytes``, about equally many of each class.
+
+    It runs as a task, so the texts stay on the executors. It must give plain values, such as lists and arrays.
 
     ``labels`` has ``doc_id`` and ``label``. Null ids, labels and texts are passed over, as are ids with conflicting
     labels and texts that alone take over a tenth of ``max_bytes``. Hashes make the choice, so it is the same in
@@ -158,7 +165,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: in
     if len(class_sizes) > MAX_CLASSES:
         raise InvalidInputError(f"The labels have more than {MAX_CLASSES:,} different values")
     if not class_sizes:
-        return Sample(pa.array([], pa.string()), [], {})
+        return fit(Sample(pa.array([], pa.string()), [], {}))
 
     # A document's turn is about its rank in its own class. The filter keeps each task from offering a full sample.
     class_size = F.map_from_arrays(F.lit(list(class_sizes)), F.lit(list(class_sizes.values())))[F.col("label")]
@@ -169,7 +176,15 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: in
     texts = materialize(usable.groupBy("turn", "label").agg(F.min("text").alias("text")))
 
     sizes = sorted(texts.select("turn", F.octet_length("text")).collect())
+    if not sizes:
+        return fit(Sample(pa.array([], pa.string()), [], class_sizes))
     totals = accumulate(size for _, size in sizes)
     too_late = next((turn for (turn, _), total in zip(sizes, totals) if total > max_bytes), float("inf"))
-    table = texts.where(F.col("turn") < too_late).toArrow().sort_by("turn")
-    return Sample(table["text"].combine_chunks(), table["label"].to_pylist(), class_sizes)
+
+    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches)).sort_by("turn")
+        fitted = fit(Sample(table["text"].combine_chunks(), table["label"].to_pylist(), class_sizes))
+        yield pa.record_batch({"fitted": [pickle.dumps(fitted)]})
+
+    sample = texts.where(F.col("turn") < too_late).repartition(1)
+    return pickle.loads(sample.mapInArrow(fit_batches, "fitted binary").toArrow()["fitted"][0].as_buffer())

@@ -6,7 +6,7 @@ All machines read the same hashed character n-grams of the whole text.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.llm import arrays
-from ledgerscore.llm.corpus import Sample, draw_sample, slices, valid_text, with_computed
+from ledgerscore.llm.corpus import Sample, fit_on_sample, slices, valid_text, with_computed
 from ledgerscore.schema import DEFAULT_SEED
 
 UNDETERMINED = "und"
@@ -113,7 +113,12 @@ def fit_languages(
     Rows with a null id, text or language teach nothing, and neither do ids that appear with several languages.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    return train(draw_sample(docs, labels, max_docs, max_bytes, seed), families, seed)
+
+    def fit(sample: Sample) -> tuple[tuple, np.ndarray]:
+        return astuple(train(sample, families, seed))
+
+    fitted_families, weights = fit_on_sample(docs, labels, fit, max_docs, max_bytes, seed)
+    return LanguageModel(tuple(Family(*family) for family in fitted_families), weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerscore.llm import arrays, recurrent
-from ledgerscore.llm.corpus import Sample, computed, draw_sample, slices, valid_text, with_computed
+from ledgerscore.llm.corpus import Sample, computed, fit_on_sample, slices, valid_text, with_computed
 from ledgerscore.schema import DEFAULT_SEED
 
 THRESHOLD = 0.5
@@ -133,7 +133,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     and the model gives all texts one score, which is below one half unless all examples are toxic.
     """
     marked = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS label").where("label IN (0, 1)")
-    return train(draw_sample(docs, marked, settings.max_docs, settings.max_bytes, settings.seed), settings)
+
+    def fit(sample: Sample) -> tuple[recurrent.Weights, np.ndarray]:
+        model = train(sample, settings)
+        return model.weights, model.embeddings
+
+    bounds = settings.max_docs, settings.max_bytes
+    return ToxicityModel(settings, *fit_on_sample(docs, marked, fit, *bounds, settings.seed))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerscore.llm import queries, queries_sql
-from ledgerscore.llm.corpus import draw_sample, stash
+from ledgerscore.llm.corpus import fit_on_sample, stash
 from tests.brute_force import pairwise_auc
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, fetch_by_id, keeps_own_columns, prose, with_clashing_columns
@@ -71,9 +71,9 @@ def test_documents_that_quote_an_item_are_contaminated(spark, medium_dir):
 def test_a_sample_is_bounded_whole_and_spread_over_the_classes(spark):
     docs = documents(spark, [f"{number:010}" for number in range(1000)])
     labels = docs.selectExpr("doc_id", "int(doc_id < 100) AS label")
-    by_count, by_bytes = draw_sample(docs, labels, 80, 10**6, seed=1), draw_sample(docs, labels, 80, 305, seed=1)
-    assert len(by_count.texts) == 80 and 25 < sum(by_count.labels) < 55 and by_count.class_sizes == {0: 900, 1: 100}
-    assert by_bytes.texts == by_count.texts[:30]
+    by_count, by_bytes = (fit_on_sample(docs, labels, vars, 80, max_bytes, seed=1) for max_bytes in (10**6, 305))
+    assert len(by_count["texts"]) == 80 and 25 < sum(by_count["labels"]) < 55
+    assert by_bytes["texts"] == by_count["texts"][:30] and by_count["class_sizes"] == {0: 900, 1: 100}
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
