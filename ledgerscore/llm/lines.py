@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.llm.corpus import Stash, brief_stash, may_repeat, stash, unused_name, with_document_key
-from ledgerscore.llm.suffix_array import common_prefixes, lcp_intervals, rank_suffixes, slice_width
+from ledgerscore.llm.suffix_array import common_prefixes, lcp_intervals, rank_suffixes, slice_of, slice_width
 from ledgerscore.operators.joins import join_counted_keys
 from ledgerscore.operators.ordering import SLICE, max_slices, running_totals_by_slice
 
@@ -51,7 +51,7 @@ def _with_runs(docs: DataFrame, min_lines: int) -> tuple[DataFrame, str]:
     runs = unused_name(keyed, "runs")
     with brief_stash(docs.sparkSession) as keep:
         places = _repeated_stretches(keyed.select(F.col(key).alias("document"), "text"), keep)
-        suffixes = stash(rank_suffixes(places, keep).join(places.drop("length", "rank"), "position"))
+        suffixes = stash(rank_suffixes(places, keep).join(places.drop("length", "rank", "size"), "position"))
         members = stash(_interval_members(suffixes, min_lines, keep))
     copies = _later_copies(suffixes, members, min_lines)
     listed = F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias(runs)
@@ -83,7 +83,7 @@ def _repeated_stretches(texts: DataFrame, keep: Stash) -> DataFrame:
     lines = keep(lines.distinct() if may_repeat(lines, "document") else lines)
 
     repeated = lines.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1")
-    slice_no = F.expr(f"bigint(conv(hex(substring(digest, 1, 4)), 16, 10)) * {max_slices(lines)} DIV {2**32}")
+    slice_no = slice_of("bigint(conv(hex(substring(digest, 1, 4)), 16, 10))", 2**32 // max_slices(lines))
     ordered = running_totals_by_slice(repeated.withColumn(SLICE, slice_no), [], "digest", ["size"])
     ids = keep(ordered.selectExpr("digest", "size", "size_before AS rank"))
     named = join_counted_keys(lines.withColumn("place", F.struct("document", "turn")), ids, "digest", "size", "place")
@@ -92,7 +92,7 @@ def _repeated_stretches(texts: DataFrame, keep: Stash) -> DataFrame:
     length = F.max("turn").over(Window.partitionBy("document", "stretch")) - F.col("turn") + 1
     measured = named.withColumn("stretch", stretch).withColumn("length", length)
     placed = measured.sortWithinPartitions("document", "turn").withColumn("position", F.monotonically_increasing_id())
-    return keep(placed.select("position", "length", "rank", "document", "turn", "line_no"))
+    return keep(placed.select("position", "length", "rank", "size", "document", "turn", "line_no"))
 
 
 def _interval_members(suffixes: DataFrame, min_lines: int, keep: Stash) -> DataFrame:

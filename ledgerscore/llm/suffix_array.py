@@ -14,24 +14,29 @@ from ledgerscore.llm.corpus import Stash, stash
 from ledgerscore.operators.joins import join_counted_keys
 from ledgerscore.operators.ordering import SLICE, max_slices, running_totals_by_slice
 
+MIN_SLICE_WIDTH = 200
+
 
 def rank_suffixes(symbols: DataFrame, keep: Stash = stash) -> DataFrame:
     """Sort all suffixes by prefix doubling (Manber and Myers, 1993).
 
-    ``symbols`` has ``position``, ``length`` and ``rank``, the number of symbols that are smaller. The result has
-    the final ``rank``, and in ``ranks`` those by the first 1, 2, 4, ... symbols. A round sorts tied suffixes by the
-    rank of their second half. A sequence leaves as soon as none of its suffixes is tied with a different one, so
-    later rounds only see the long repeats.
+    ``symbols`` has ``position``, ``length``, and as ``rank`` and ``size`` the numbers of smaller and of equal symbols.
+    The result has the final ``rank``, and in ``ranks`` those by the first 1, 2, 4, ... symbols. A round sorts tied
+    suffixes by the rank of their second half. A sequence leaves as soon as none of its suffixes is tied with a
+    different one, so later rounds only see the long repeats.
     """
-    width = slice_width(symbols)
-    first = symbols.selectExpr("position", "length", "rank", "array(rank) AS ranks", "true AS is_open")
-    suffixes, step, finished = keep(_looking_ahead(first, 1)), 1, []
+    width, step, finished = slice_width(symbols), 1, []
+    ranked = symbols.selectExpr("position", "length", "rank", "size", "cast(array() AS array<bigint>) AS ranks")
     while True:
+        suffixes = keep(_looking_ahead(ranked, step))
         finished.append(suffixes.where("NOT is_needed").select("position", "length", "rank", "ranks"))
-        if suffixes.where("is_open").isEmpty():
+        tied = suffixes.where("is_open")
+        (largest_tie,) = tied.agg(F.max("size")).first()
+        if largest_tie is None:
             return reduce(DataFrame.unionByName, finished)
-        step *= 2
-        suffixes = keep(_looking_ahead(_refined(suffixes.where("is_needed"), step, width), step))
+        refined = _sorted_in_slices(tied, width) if largest_tie > width else _sorted_in_place(tied)
+        moved = refined.selectExpr("position", "length", "new_rank AS rank", "size", "ranks")
+        ranked, step = moved.unionByName(suffixes.where("is_needed AND NOT is_open").select(*moved.columns)), 2 * step
 
 
 def common_prefixes(suffixes: DataFrame, distinct: DataFrame, keep: Stash = stash) -> DataFrame:
@@ -70,38 +75,51 @@ def lcp_intervals(entries: DataFrame, min_depth: int, width: int) -> DataFrame:
     The suffixes of such an interval are all those that begin with the same ``min_depth`` symbols.
     """
     opens = (F.coalesce("lcp", F.lit(0)) < min_depth).cast("int")
-    sliced = entries.withColumns({"opens": opens, SLICE: _slice_of("rank", width)})
+    sliced = entries.withColumns({"opens": opens, SLICE: slice_of("rank", width)})
     counted = running_totals_by_slice(sliced, [], "rank", ["opens"])
     return counted.selectExpr(*entries.columns, "opens_before + opens AS interval")
 
 
 def slice_width(suffixes: DataFrame) -> int:
     """How many consecutive ranks one window may hold, so that the cluster shares the work on a large tie."""
-    return suffixes.count() // max_slices(suffixes) + 1
+    return max(suffixes.count() // max_slices(suffixes) + 1, MIN_SLICE_WIDTH)
+
+
+def slice_of(number: str, width: int) -> Column:
+    """The slice of a number given as SQL. Were it nullable, a join on it would add a filter and repeat a shuffle."""
+    return F.expr(f"coalesce({number} DIV {width}, 0)")
 
 
 def _looking_ahead(suffixes: DataFrame, step: int) -> DataFrame:
-    """Add the rank ``step`` symbols on, -1 past the end, and whether the sequence has any open suffix."""
+    """Note the rank by the first ``step`` symbols, and add that of the next as many, -1 past the end.
+
+    A suffix is open until it is alone or has been compared beyond its end. It needs the rest of its sequence.
+    """
+    state = {
+        "ranks": F.array_append("ranks", F.col("rank")),
+        "is_open": F.expr(f"size > 1 AND length >= {step}"),
+        "end": F.expr("position + length"),
+    }
     in_order = Window.partitionBy("end").orderBy("position")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ahead = {"next_rank": F.lead("rank", step, -1).over(in_order), "is_needed": F.max("is_open").over(whole)}
-    return suffixes.withColumn("end", F.expr("position + length")).withColumns(ahead).drop("end")
+    return suffixes.withColumns(state).withColumns(ahead).drop("end")
+
+
+def _sorted_in_place(tied: DataFrame) -> DataFrame:
+    """The ``new_rank`` and new ``size`` by one window per tie, for when none is larger than a slice."""
+    by_second_half = Window.partitionBy("rank").orderBy("next_rank")
+    equals = by_second_half.rangeBetween(Window.currentRow, Window.currentRow)
+    new_rank = F.col("rank") + F.rank().over(by_second_half) - 1
+    return tied.withColumns({"new_rank": new_rank, "size": F.count("*").over(equals)})
 
 
-def _refined(suffixes: DataFrame, compared: int, width: int) -> DataFrame:
-    """Rank by the first ``compared`` symbols. A suffix is settled once it is alone or has been compared to its end."""
-    tied = suffixes.where("is_open").withColumn("halves", F.struct("rank", "next_rank"))
+def _sorted_in_slices(tied: DataFrame, width: int) -> DataFrame:
+    """The same for ties of any size: equal pairs of halves are counted, ranked in slices and joined back with salt."""
+    halves = F.struct("rank", "next_rank").alias("halves")
     counts = tied.groupBy("rank", "next_rank").agg(F.count("*").alias("size"))
-    ordered = running_totals_by_slice(
-        counts.withColumn(SLICE, _slice_of("next_rank", width)), ["rank"], "next_rank", ["size"]
-    )
-    new_ranks = ordered.selectExpr("struct(rank, next_rank) AS halves", "rank + size_before AS new_rank", "size")
-    moved = join_counted_keys(tied, new_ranks, "halves", "size", "position").selectExpr(
-        "position", "length", "new_rank AS rank", "ranks", f"size > 1 AND length >= {compared} AS is_open"
-    )
-    settled = suffixes.where("NOT is_open").select(*moved.columns)
-    return moved.unionByName(settled).withColumn("ranks", F.array_append("ranks", F.col("rank")))
-
-
-def _slice_of(rank: str, width: int) -> Column:
-    return F.expr(f"{rank} DIV {width}")
+    sliced = counts.withColumn(SLICE, slice_of("next_rank", width))
+    ordered = running_totals_by_slice(sliced, ["rank"], "next_rank", ["size"])
+    new_ranks = ordered.select(halves, F.expr("rank + size_before AS new_rank"), "size")
+    paired = tied.select("position", "length", "ranks", halves)
+    return join_counted_keys(paired, new_ranks, "halves", "size", "position")

@@ -8,5 +8,6 @@ def narrow_shuffles(setting):
 
 @pytest.fixture
 def everything_is_hot(monkeypatch):
-    """Salt keys of a few rows, as those of millions would be."""
+    """Salt and slice groups of a few rows, as those of millions would be."""
+    monkeypatch.setattr("ledgerscore.llm.suffix_array.MIN_SLICE_WIDTH", 1)
     monkeypatch.setattr("ledgerscore.operators.joins.ROWS_PER_SALT", 3)

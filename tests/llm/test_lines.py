@@ -42,8 +42,8 @@ def test_ranks_and_common_prefixes_equal_those_of_sorted_suffixes(spark, everyth
     sequences = ["banana", "banana", "aaaaaaaaaaaaa", "abaababaabaabx", "abaababaabaaby", "b"]
     suffixes = [sequence[start:] for sequence in sequences for start in range(len(sequence))]
     ordered, initials = sorted(suffixes), sorted(suffix[0] for suffix in suffixes)
-    symbols = [(position, len(suffix), initials.index(suffix[0])) for position, suffix in enumerate(suffixes)]
-    ranked = rank_suffixes(small_table(spark, symbols, "position bigint, length int, rank bigint"))
+    symbols = [(at, len(own), initials.index(own[0]), initials.count(own[0])) for at, own in enumerate(suffixes)]
+    ranked = rank_suffixes(small_table(spark, symbols, "position bigint, length int, rank bigint, size bigint"))
     assert rows_of(ranked, "position", "rank") == list(enumerate(map(ordered.index, suffixes)))
 
     distinct = ranked.dropDuplicates(["rank"]).join(ranked.groupBy("rank").count().toDF("rank", "size"), "rank")
