@@ -26,10 +26,20 @@ from ledgerscore.sources.tables import table_path
 PIECE_MODEL = "piece_bpe_32k.model"
 N_SHARDS = 64
 
+_BYTES_PER_TASK = 2 * 1024 * 1024
+_SMALL_TABLE_BYTES = 128 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder, with whatever columns it has."""
-    return spark.read.parquet(files.require(spark, table_path(folder, name), f"{name} table"))
+    """The table ``name`` of a data folder, with whatever columns it has.
+
+    A small table in one file is often a single row group, which Spark cannot split. It is dealt out to idle cores.
+    """
+    path = files.require(spark, table_path(folder, name), f"{name} table")
+    rows = spark.read.parquet(path)
+    size = files.size(spark, path) if files.count_inputs(rows) == 1 else 0
+    n_tasks = min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks) if n_tasks > 1 and size < _SMALL_TABLE_BYTES else rows
 
 
 def in_fold(n_folds: int, fold: int) -> Column:
