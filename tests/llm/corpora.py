@@ -12,8 +12,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     " two  words\n",
-    "no break wide\x1cfile\x85next \x00 nul",
-    "café café İSTANBUL \U0001f3ab ▁mark▁ �",
+    "no\u00a0break\u2003wide\x1cfile\x85next \x00 nul",
+    "café cafe\u0301 İSTANBUL \U0001f3ab ▁mark▁ \ufffd",
     "你好，世界。“quoted”",
     "<s> </s> <unk> <0x41> <|endoftext|>",
     "12 34 !? ###",

@@ -102,7 +102,7 @@ def test_partitioning_changes_nothing_but_a_new_seed_does(spark, vocabulary):
 
 def test_ids_that_spell_nothing_are_passed_over(spark, vocabulary, library):
     ids = [1, *library.encode("hello"), None, -5, 10**6, library.piece_to_id("<0xFF>"), 2]
-    assert decode_pieces(small_table(spark, [(ids,)], "piece_ids array<int>"), vocabulary).first().text == "hello�"
+    assert decode_pieces(small_table(spark, [(ids,)], "piece_ids array<int>"), vocabulary).first().text == "hello\ufffd"
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):
