@@ -110,6 +110,7 @@ def computed(function: BatchFunction, schema: str, *inputs: Column) -> Column:
             for part in slices(columns[0]):
                 results = function(*(column[part] for column in columns))
                 yield pa.StructArray.from_arrays([pa.array(results[f.name], f.type) for f in fields], fields=fields)
+        _release_memory()
 
     # Spark would paste a deterministic function into every filter on its result, and so run it twice.
     udf = F.arrow_udf(evaluate, struct).asNondeterministic()
@@ -181,10 +182,18 @@ def fit_on_sample(
     totals = accumulate(size for _, size in sizes)
     too_late = next((turn for (turn, _), total in zip(sizes, totals) if total > max_bytes), float("inf"))
 
-    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Sample:
         table = pa.Table.from_batches(list(batches)).sort_by("turn")
-        fitted = fit(Sample(table["text"].combine_chunks(), table["label"].to_pylist(), class_sizes))
-        yield pa.record_batch({"fitted": [pickle.dumps(fitted)]})
+        return Sample(table["text"].combine_chunks(), table["label"].to_pylist(), class_sizes)
+
+    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"fitted": [pickle.dumps(fit(gathered(batches)))]})
+        _release_memory()
 
     sample = texts.where(F.col("turn") < too_late).repartition(1)
     return pickle.loads(sample.mapInArrow(fit_batches, "fitted binary").toArrow()["fitted"][0].as_buffer())
+
+
+def _release_memory() -> None:
+    """A Python worker outlives its task, and Arrow would keep the most that it ever used while the worker idles."""
+    pa.default_memory_pool().release_unused()
