@@ -8,6 +8,7 @@ from ledgerscore.models.forest import FOREST
 from ledgerscore.models.logistic import LOGISTIC
 from ledgerscore.models.storage import load_model
 from ledgerscore.operators.cleaning import clean_payments
+from ledgerscore.plans.profile import profile_payments
 from ledgerscore.plans.scoring import newest_scores, score_request_customers
 from ledgerscore.queries import customers, evaluation, features, intake, profiling, scoring, training
 from ledgerscore.runtime import small_table
@@ -78,6 +79,13 @@ def test_a_load_of_scores_reads_only_its_own_runs(spark, small_dir, plan_of):
     assert "In(run_id" in scan
 
 
+def test_a_profile_scans_the_ledger_at_most_ten_times(spark, small_dir, tmp_path):
+    payments, n_scans = read_table(spark, small_dir, "payments"), spark.sparkContext.accumulator(0)
+    counted = payments.coalesce(1).mapInArrow(lambda batches: n_scans.add(1) or batches, payments.schema)
+    profile_payments(counted, str(tmp_path))
+    assert 0 < n_scans.value <= 10
+
+
 def test_top_categories_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(profiling.top_categories(spark, small_dir)))
 
