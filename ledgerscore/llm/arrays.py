@@ -15,6 +15,10 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _SPACE = ord(" ")
 _ASCII_PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))
+_SEPARATOR = r"[\pP\pS\pZ\pC]"
+
+# The scripts that put no spaces between words and say about a syllable per character, and the emoji blocks.
+_LONE_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{1F300}-\x{1FAFF}]"
 
 
 class Words(NamedTuple):
@@ -145,15 +149,20 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_terms(texts: pa.Array) -> Words:
-    """Lower-case words without punctuation: that of ASCII, Latin-1 and the general and CJK punctuation blocks."""
+    """Lower-case runs of letters, marks and digits. Each Chinese or Japanese character, and each emoji, is a term."""
     original, offsets = flat_bytes(pc.utf8_lower(texts))
     data = np.frombuffer(bytearray(original).translate(_ASCII_PUNCTUATION_TO_SPACE), np.uint8)
-    leads = np.flatnonzero(data >= 0xC2)
-    first, second = data[leads], data[leads + 1]
-    data[leads[first == 0xC2, None] + np.arange(2)] = _SPACE
-    is_wide = (first == 0xE2) & (second <= 0x81) | (first == 0xE3) & (second == 0x80)
-    data[leads[is_wide, None] + np.arange(3)] = _SPACE
-    return split_words(strings_of(data, offsets))
+    starts = np.flatnonzero(data >= 0xC2)
+    sizes = 2 + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
+    beyond_ascii = strings_of(data[ranges(starts, sizes)], offsets_of(sizes)).dictionary_encode()
+    stands_alone, separates = (
+        np.asarray(pc.match_substring_regex(beyond_ascii.dictionary, pattern))[beyond_ascii.indices.to_numpy()]
+        for pattern in (_LONE_CHARACTER, _SEPARATOR)
+    )
+    separates &= ~stands_alone
+    data[ranges(starts[separates], sizes[separates])] = _SPACE
+    gaps = np.column_stack([starts[stands_alone], (starts + sizes)[stands_alone]]).ravel()
+    return split_words(strings_of(np.insert(data, gaps, _SPACE), offsets + np.searchsorted(gaps, offsets)))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

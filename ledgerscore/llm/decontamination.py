@@ -2,7 +2,8 @@
 
 The items go into a BM25 index, which every overlapping passage of every document queries. All items that score above
 a threshold are retrieved, not just the best few. Each is then verified against the text around the passage, for its
-question and its answer separately. Case and punctuation play no part. The corpus is never shuffled.
+question and its answer separately. Case and punctuation play no part, and Chinese and Japanese are matched character
+by character. The corpus is never shuffled.
 """
 
 import math
