@@ -1,7 +1,7 @@
 """WARC 1.1 archives with one gzip member per record: a sequential, verifying reader and a deduplicating writer.
 
 An archive can only be read from its start, so the unit of parallel work is the file. A task holds one record and one
-block of compressed input at a time, however large the file.
+block of compressed input at a time, however large the file. If payloads are not wanted, it holds only part of a record.
 """
 
 import base64
@@ -49,8 +49,8 @@ RECORD_SCHEMA = (
 )
 
 READ_BYTES = 16 * 1024
+PART_BYTES = 16 * 1024 * 1024
 _BATCH_BYTES = 4 * 1024 * 1024
-_MAX_HEADER_BYTES = 16 * 1024 * 1024
 _STREAMED_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
@@ -82,7 +82,7 @@ class GzipMembers:
     def read_header(self) -> bytes:
         """The member's next bytes up to and including a blank line; none if there is no such line."""
         while (end := self.inflated.find(_BLANK_LINE)) < 0:
-            if self.inflater.eof or len(self.inflated) > _MAX_HEADER_BYTES:
+            if self.inflater.eof or len(self.inflated) > PART_BYTES:
                 return b""
             self._inflate()
         return self.read(end + len(_BLANK_LINE))
@@ -111,6 +111,23 @@ class GzipMembers:
         self.compressed = self.inflater.unused_data if self.inflater.eof else self.inflater.unconsumed_tail
 
 
+class RunningDigest:
+    """Counts and hashes bytes as they pass, to hold them against the digest that a record states, if any."""
+
+    def __init__(self, labelled: str | None):
+        self.algorithm, self.stated = _parse_digest(labelled) or ("sha1", None)
+        self.hashes, self.n_bytes = {name: hashlib.new(name) for name in {"sha1", self.algorithm}}, 0
+
+    def add(self, data: bytes) -> None:
+        self.n_bytes += len(data)
+        for running in self.hashes.values():
+            running.update(data)
+
+    @property
+    def is_as_stated(self) -> bool:
+        return self.stated in (None, self.hashes[self.algorithm].digest())
+
+
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """The location, as ``archive``, of each ``.warc.gz`` file at a path or glob.
 
@@ -121,19 +138,22 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(F.col("_metadata.file_path").alias("archive"), *fetched)
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
+def read_archives(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` per record of the files that ``list_archives`` or ``write_archives`` gave.
 
     ``Content-Length`` frames a record, and its block and payload digests are verified. A damaged record is a row
     with a ``problem`` and costs no other record. The payload of an HTTP message is its body as stored. A revisit has
     no ``payload``; its ``payload_bytes`` and ``payload_digest``, in hexadecimal SHA-1, are those it states for the
     original. Empty files have no records.
+
+    Without ``with_payloads``, that column is null. Every payload is still inflated, measured and verified, but in
+    parts, so that even a record too large for a row can be checked.
     """
     schema = StructType.fromDDL(RECORD_SCHEMA)
     if "content" not in archives.columns:
         n_tasks = shuffle_partitions(archives.sparkSession)
         archives = archives.select("archive").dropna().repartition(n_tasks, "archive").distinct()
-    return archives.mapInArrow(partial(_read_files, to_arrow_schema(schema)), schema)
+    return archives.mapInArrow(partial(_read_files, to_arrow_schema(schema), with_payloads), schema)
 
 
 def write_archives(
@@ -157,12 +177,12 @@ def write_archives(
     return materialize(records.mapInArrow(partial(_write_files, location, date), "archive string, n_records bigint"))
 
 
-def scan_records(stream: BinaryIO) -> Iterator[dict]:
+def scan_records(stream: BinaryIO, with_payloads: bool = True) -> Iterator[dict]:
     """The records of one archive, as they come. A damaged stretch of the file gives one row."""
     members, in_damage = GzipMembers(stream), False
     while members.begin():
         try:
-            record = _parse_record(members)
+            record = _parse_record(members, with_payloads)
             members.finish()
         except (zlib.error, EOFError) as error:
             if not in_damage:
@@ -216,7 +236,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return join_counted_keys(digested, copies, "digest", "n", "page_id", "left")
 
 
-def _parse_record(members: GzipMembers) -> dict:
+def _parse_record(members: GzipMembers, with_payload: bool) -> dict:
     version, fields = _parse_header(members.read_header())
     length = _integer(fields.get("content-length"))
     if not version.startswith("WARC/") or length is None or length < 0:
@@ -230,26 +250,35 @@ def _parse_record(members: GzipMembers) -> dict:
         "refers_to_record": fields.get("warc-refers-to"),
         "refers_to": _integer(fields.get("refers-to-page-id")),
     }
-    payload = block = members.read(length)
+    return record | _parse_block(members, fields, length, with_payload)
+
+
+def _parse_block(members: GzipMembers, fields: dict[str, str], length: int, with_payload: bool) -> dict:
+    """Read the ``length`` bytes after a record's header part by part. An HTTP header lies within the first part."""
+    block, payload = RunningDigest(fields.get("warc-block-digest")), RunningDigest(fields.get("warc-payload-digest"))
+    is_http, http_header, kept = fields.get("content-type", "").startswith("application/http"), b"", []
+    while part := members.read(min(length - block.n_bytes, PART_BYTES)):
+        body = part
+        if is_http and not block.n_bytes:
+            http_header, _, body = part.partition(_BLANK_LINE)
+        block.add(part)
+        payload.add(body)
+        if with_payload:
+            kept.append(body)
     if members.read(len(_BLANK_LINE) + 1) != _BLANK_LINE:
-        return record | {"problem": BAD_LENGTH}
-
-    http_fields = {}
-    if fields.get("content-type", "").startswith("application/http"):
-        http_header, _, payload = block.partition(_BLANK_LINE)
-        status_line, http_fields = _parse_header(http_header)
-        status = re.match(r"HTTP/\S+ (\d{3})\b", status_line)
-        record["http_status"] = status and int(status[1])
-    stated = _parse_digest(fields.get("warc-payload-digest"))
-    is_intact = _matches(_parse_digest(fields.get("warc-block-digest")), block)
-    if record["record_type"] == REVISIT:
-        digest = stated[1].hex() if stated and stated[0] == "sha1" else None
-        record |= {"payload_bytes": _integer(http_fields.get("content-length")), "payload_digest": digest}
-    else:
-        digest = hashlib.sha1(payload).hexdigest()
-        record |= {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
-        is_intact = is_intact and _matches(stated, payload)
-    return record | {"problem": None if is_intact else BAD_DIGEST}
+        return {"problem": BAD_LENGTH}
+
+    status_line, http_fields = _parse_header(http_header)
+    status = re.match(r"HTTP/\S+ (\d{3})\b", status_line)
+    is_revisit = fields.get("warc-type") == REVISIT
+    is_intact = block.is_as_stated and (is_revisit or payload.is_as_stated)
+    found = {"http_status": status and int(status[1]), "problem": None if is_intact else BAD_DIGEST}
+    if is_revisit:
+        digest = payload.stated.hex() if payload.stated and payload.algorithm == "sha1" else None
+        return found | {"payload_bytes": _integer(http_fields.get("content-length")), "payload_digest": digest}
+    if with_payload:
+        found["payload"] = b"".join(kept)
+    return found | {"payload_bytes": payload.n_bytes, "payload_digest": payload.hashes["sha1"].hexdigest()}
 
 
 def _parse_header(header: bytes) -> tuple[str, dict[str, str]]:
@@ -273,10 +302,6 @@ def _parse_digest(labelled: str | None) -> tuple[str, bytes] | None:
         return algorithm, b""
 
 
-def _matches(digest: tuple[str, bytes] | None, data: bytes) -> bool:
-    return digest is None or hashlib.new(digest[0], data).digest() == digest[1]
-
-
 def _integer(text: str | None) -> int | None:
     is_integer = text is not None and re.fullmatch(r"-?[0-9]{1,19}", text)
     return int(text) if is_integer and -(2**63) <= int(text) < 2**63 else None
@@ -312,11 +337,11 @@ def _open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Nat
                 yield archive, file_system.open_input_file(path)
 
 
-def _read_files(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(schema: pa.Schema, with_payloads: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for archive, opened in _open_files(batches):
         with opened as stream:
             rows, n_bytes = [], 0
-            for record in scan_records(stream):
+            for record in scan_records(stream, with_payloads):
                 rows.append({"archive": archive, **record})
                 n_bytes += len(record.get("payload", b"")) + 1024
                 if n_bytes >= _BATCH_BYTES:

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -41,6 +42,29 @@ def test_records_are_framed_by_their_length_however_the_bytes_arrive(monkeypatch
     assert (records[1]["offset"], records[1]["url"]) == (len(record()), "https://example.org/")
 
 
+@pytest.mark.parametrize("with_payloads", [True, False])
+def test_a_payload_is_verified_across_its_parts(monkeypatch, with_payloads):
+    monkeypatch.setattr(warc, "PART_BYTES", 700)
+    digest, page = hashlib.sha1(BODY).hexdigest(), {"page_id": 1, "url": None, "payload": BODY, "original_id": None}
+    written = [warc.format_record(page | {"digest": stated}, warc.UNKNOWN_DATE) for stated in (digest, "0" * 40)]
+    intact, altered = warc.scan_records(io.BytesIO(b"".join(map(gzip.compress, written))), with_payloads)
+    assert (intact["problem"], altered["problem"]) == (None, warc.BAD_DIGEST)
+    assert (intact["http_status"], intact["payload_bytes"], intact["payload_digest"]) == (200, len(BODY), digest)
+    assert intact.get("payload") == (BODY if with_payloads else None)
+
+
+def test_a_huge_record_is_verified_without_being_held(monkeypatch):
+    monkeypatch.setattr(warc, "PART_BYTES", 2**16)
+    stream = io.BytesIO(record(bytes(50_000_000)))
+    tracemalloc.start()
+    try:
+        (found,) = warc.scan_records(stream, with_payloads=False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (found["payload_bytes"], found["problem"]) == (50_000_000, None) and peak < 5_000_000
+
+
 def test_reading_goes_no_further_than_it_must():
     stream = io.BytesIO(record() * 200)
     next(warc.scan_records(stream))
