@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.llm import decontamination, lines, pieces, simhash, toxicity
-from ledgerscore.llm.corpus import brief_stash, stash, tokenizer_file
+from ledgerscore.llm.corpus import Stash, brief_stash, stash, tokenizer_file
 from ledgerscore.llm.queries import PIECE_MODEL, read_corpus_table
+from ledgerscore.runtime import small_table
 from ledgerscore.session import build_session
+from ledgerscore.sources import files
+from ledgerscore.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,22 +60,46 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with brief_stash(spark) as keep:
-        for _, stage in earlier:
-            docs = keep(stage(spark, docs, sf_dir))
-        return stash(last(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    A result is removed as soon as the next one is written, so the shared folder never holds more than two.
+    """
+
+    def result_of(stages: list, keep: Stash) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        with brief_stash(spark) as keep_briefly:
+            return keep(stage(spark, result_of(earlier, keep_briefly), sf_dir))
+
+    return result_of(STAGES, stash)
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but save each result as ``<folder>/<stage>.parquet``; give how many rows each stage got and kept.
+
+    A table gets its name only when it is complete, and a stage whose table is there is not run again. The same call
+    therefore resumes after a crash, and other data needs another folder.
+    """
+    docs, counts = read_corpus_table(spark, sf_dir, "documents"), []
+    for name, stage in STAGES:
+        path = table_path(folder, name)
+        if not files.exists(spark, path):
+            with files.folder_for_a_while(spark, folder, ".draft") as draft:
+                stage(spark, docs, sf_dir).write.parquet(table_path(draft, name))
+                files.rename(spark, table_path(draft, name), path)
+        given, docs = docs, spark.read.parquet(path)
+        counts.append((name, given.count(), docs.count()))
+    return small_table(spark, counts, "stage string, n_given bigint, n_kept bigint")
 
 
 def main() -> None:
-    """Run the pipeline as a command."""
+    """Run the pipeline as a command, and print what each stage kept."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
-    parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("output", help="folder for one table per stage; name it again to resume an interrupted run")
     args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    run_into(build_session(), args.data, args.output).show()
 
 
 if __name__ == "__main__":
