@@ -1,6 +1,7 @@
 """Sampled SentencePiece segmentations, against the enumerated lattice and the library's own decoder."""
 
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -43,6 +44,32 @@ def segmentations(library, text):
     return [(head, *rest) for size, head in heads.items() if head for rest in segmentations(library, text[size:])]
 
 
+def unigram_model(log_probabilities):
+    """The protocol buffer of a unigram model with byte fallback, whose pieces are made up for the test."""
+
+    def piece(text, score, kind):
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    normal, unknown, byte, with_byte_fallback = 1, 2, 6, b"\x12\x03\x98\x02\x01"
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(text, score, normal) for text, score in log_probabilities.items()]
+    return b"".join(pieces) + with_byte_fallback
+
+
+def test_a_unigram_model_is_sampled_as_by_the_library(tmp_path):
+    path, text, n_draws = tmp_path / "unigram.model", "abab éba", 20_000
+    path.write_bytes(unigram_model({"▁": -1.5, "a": -2.1, "b": -2.7, "▁a": -2.2, "ab": -1.9, "ba": -3.3, "bab": -4.4}))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    sentencepiece.set_random_generator_seed(0)
+    sampled = library.encode([text] * n_draws, enable_sampling=True, nbest_size=-1, alpha=0.5, num_threads=1)
+    seeds = np.random.default_rng(0).integers(-(2**63), 2**63, n_draws)
+    drawn = draw(PieceSampler(load_pieces(str(path)), 0.5), [text] * n_draws, seeds)
+    ours, theirs = Counter(map(tuple, drawn)), Counter(map(tuple, sampled))
+    assert len(ours) > 15 and set(ours) == set(theirs)
+    assert all(abs(ours[ids] - theirs[ids]) < 5.5 * math.sqrt(ours[ids] + theirs[ids]) for ids in ours)
+
+
 def test_segmentations_are_drawn_in_proportion_to_their_weight(vocabulary, library, sampler):
     paths = segmentations(library, "▁then▁on")
     weights = {path: math.exp(0.1 * vocabulary.log_probabilities[list(path)].sum()) for path in paths}
