@@ -106,7 +106,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages as WARC files, and list the verified records that the reader finds in them."""
     archives = warc.write_archives(read_corpus_table(spark, folder, "pages"), session_folder(spark, "archives"))
-    records = warc.read_archives(archives)
+    records = warc.read_archives(archives, with_payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
 
 
