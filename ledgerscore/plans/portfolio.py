@@ -1,5 +1,6 @@
 """What scores mean for the book: why customers get them, where the money is, and what a switch would change."""
 
+from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
@@ -15,6 +16,7 @@ from ledgerscore.models.risk_model import RiskModel
 from ledgerscore.models.scaling import Scaling
 from ledgerscore.operators.customers import summarize_customers
 from ledgerscore.runtime import map_concurrently, materialize, small_table
+from ledgerscore.sources.requests import request_payments
 
 
 def score_reasons(payments: DataFrame, model: RiskModel, n_reasons: int = 3) -> DataFrame:
@@ -22,10 +24,27 @@ def score_reasons(payments: DataFrame, model: RiskModel, n_reasons: int = 3) ->
 
     Contributions that agree to nine decimals go by feature name.
     """
+    customers = materialize(model.encoder.inputs(payments))
+    return _leading_reasons(customers, ["customer_id"], customers, model, n_reasons)
+
+
+def request_reasons(requests: DataFrame, payments: DataFrame, model: RiskModel, n_reasons: int = 3) -> DataFrame:
+    """``score_reasons`` for each customer of each accepted request, to tell an applicant why they were turned down.
+
+    A customer is judged by their items in that request alone, against the average customer of the ledger
+    ``payments``. One request's reasons thus never depend on other requests. Requests are checked and distinct.
+    """
+    keys = ["request_id", "customer_id"]
+    applicants = model.encoder.inputs(request_payments(requests), keys)
+    return _leading_reasons(applicants, keys, model.encoder.inputs(payments), model, n_reasons)
+
+
+def _leading_reasons(
+    inputs: DataFrame, keys: Sequence[str], peers: DataFrame, model: RiskModel, n_reasons: int
+) -> DataFrame:
     if not isinstance(model.classifier, Logistic):
         raise ValueError("Only the score of a logistic model is a sum of contributions")
-    inputs = materialize(model.encoder.inputs(payments))
-    means = Scaling.fit(inputs, model.encoder.features).means
+    means = Scaling.fit(peers, model.encoder.features).means
     contributions = {
         name: f"{sql_double(weight)} * (`{name}` - {sql_double(means[name])})"
         for name, weight in model.classifier.weights.items()
@@ -34,8 +53,8 @@ def score_reasons(payments: DataFrame, model: RiskModel, n_reasons: int = 3) ->
         f"struct(-rint({sql} * 1e9) AS precedence, '{name}' AS feature, {sql} AS contribution)"
         for name, sql in contributions.items()
     )
-    leading = inputs.selectExpr("customer_id", f"posexplode(slice(sort_array(array({reasons})), 1, {n_reasons}))")
-    return leading.selectExpr("customer_id", "pos + 1 AS rank_no", "col.feature", "col.contribution")
+    leading = inputs.selectExpr(*keys, f"posexplode(slice(sort_array(array({reasons})), 1, {n_reasons}))")
+    return leading.selectExpr(*keys, "pos + 1 AS rank_no", "col.feature", "col.contribution")
 
 
 def forest_attributions(payments: DataFrame, model: RiskModel) -> DataFrame:

@@ -79,6 +79,13 @@ def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.score_reasons(read_table(spark, data_dir, "payments"), load_model(spark, data_dir, LOGISTIC))
 
 
+def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that raise the risk of each customer of each request most, under the stored logistic model."""
+    payments, requests = read_tables(spark, data_dir, "payments", "score_requests")
+    model = load_model(spark, data_dir, LOGISTIC)
+    return portfolio.request_reasons(distinct_requests(check_requests(requests)), payments, model)
+
+
 def risk_band_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, customers, money and risk-weighted money by risk band and product category."""
     return portfolio.band_portfolio(read_table(spark, data_dir, "payments"), load_model(spark, data_dir, LOGISTIC))

@@ -147,6 +147,14 @@ SELECT customer_id,
 FROM (SELECT *, weight * (input - favg(input) OVER (PARTITION BY feature)) AS contribution FROM inputs)
 QUALIFY rank_no <= 3"""
 
+EXPLAIN_REQUEST_SCORES = f"""
+WITH peers AS (WITH {_LOGISTIC} SELECT feature, favg(input) AS usual FROM inputs GROUP BY feature),
+applicants AS (WITH {REQUEST_SCORES} FROM inputs)
+SELECT request_id, customer_id, row_number() OVER falling::INT AS rank_no, feature, contribution
+FROM (SELECT *, weight * (input - coalesce(usual, 0)) AS contribution FROM applicants LEFT JOIN peers USING (feature))
+WINDOW falling AS (PARTITION BY request_id, customer_id ORDER BY round(contribution, 9) DESC, feature)
+QUALIFY rank_no <= 3"""
+
 RISK_BAND_PORTFOLIO = f"""
 WITH {_LOGISTIC}
 SELECT {band("risk_probability")} AS risk_category, product_category, count(*) AS n_rows,

@@ -197,6 +197,13 @@ EXAMPLES = [
         "*",
         [("A", 1, "amount", 0.5), ("A", 2, "abs_amount", 0), ("B", 1, "abs_amount", 0), ("B", 2, "average_amount", 0)],
     ),
+    # The ledger's last amounts are 1, -3, 0 and 4, so the average customer has 0.5.
+    (
+        scoring.explain_request_scores,
+        "rank_no < 3",
+        "request_id rank_no feature contribution",
+        [(1, 1, "amount", 0.5), (1, 2, "abs_amount", 0), (2, 1, "amount", 1.5), (2, 2, "abs_amount", 0)],
+    ),
     (
         scoring.risk_band_portfolio,
         "true",
