@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and bring ``n_chars`` up to date.
+    """Delete later copies of lines, alone or in runs, and bring ``n_chars`` up to date.
 
     A document goes if that leaves nothing of it. Texts that came null or blank stay, as do repeated rows.
     """

@@ -13,7 +13,7 @@ from ledgerscore.llm.suffix_array import common_prefixes, lcp_intervals, rank_su
 from ledgerscore.operators.joins import join_counted_keys
 from ledgerscore.operators.ordering import SLICE, max_slices, running_totals_by_slice
 
-MIN_LINES = 2
+MIN_LINES = 1
 
 _RUNS_TYPE = "array<struct<first_line: int, last_line: int>>"
 

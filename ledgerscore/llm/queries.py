@@ -98,7 +98,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without later copies of runs of lines, and how many lines went."""
+    """Every document's text without later copies of lines, alone or in runs, and how many lines went."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(docs).drop("removed_runs")
 

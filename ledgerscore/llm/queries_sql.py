@@ -24,16 +24,9 @@ DEDUPLICATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), pairs AS (
-    SELECT *, lead(line) OVER (PARTITION BY doc_id ORDER BY place) AS next_line
-    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-), copies AS (
-    SELECT *, next_line IS NOT NULL AND row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, place) > 1
-        AS is_copy
-    FROM pairs
 ), filled AS (
-    SELECT doc_id, place, bool_or(is_copy) OVER (PARTITION BY doc_id ORDER BY place ROWS 1 PRECEDING) AS is_covered
-    FROM copies
+    SELECT doc_id, place, row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1 AS is_covered
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), verdicts AS (
     SELECT doc_id, place, line, coalesce(
         last_value(is_covered IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY place)

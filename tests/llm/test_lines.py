@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerscore.llm.lines import remove_repeated_lines
+from ledgerscore.llm.lines import drop_repeated_lines, remove_repeated_lines
 from ledgerscore.llm.suffix_array import common_prefixes, rank_suffixes
 from ledgerscore.runtime import small_table
 from tests.builders import rows_of
@@ -19,6 +19,7 @@ from tests.llm.corpora import (
     fetch_by_id,
     in_order,
     keeps_own_columns,
+    prose,
     with_clashing_columns,
     words_of,
 )
@@ -52,7 +53,7 @@ def test_ranks_and_common_prefixes_equal_those_of_sorted_suffixes(spark, everyth
     assert rows_of(common_prefixes(ranked, distinct)) == expected
 
 
-def test_later_runs_go_and_single_lines_stay_without_any_python(spark, capsys, monkeypatch):
+def test_later_runs_and_single_lines_go_without_any_python(spark, capsys, monkeypatch):
     texts = ["a\nb\nc\nmenu", "x\na\n\nb\nc\ny\nmenu\n", "p\nq\nr\np\nq", "b\nc"]
     docs = documents(spark, texts)
     write = type(docs).write
@@ -61,12 +62,19 @@ def test_later_runs_go_and_single_lines_stay_without_any_python(spark, capsys, m
     cleaned.explain()
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", capsys.readouterr().out)
     results = fetch_by_id(cleaned)
-    assert [row["text"] for row in results] == [texts[0], "x\ny\nmenu\n", "p\nq\nr", ""]
-    assert [(row["n_lines"], row["n_removed_lines"]) for row in results] == [(4, 0), (8, 4), (5, 2), (2, 2)]
-    assert results[1]["removed_runs"] == [{"first_line": 1, "last_line": 4}]
+    assert [row["text"] for row in results] == [texts[0], "x\ny\n", "p\nq\nr", ""]
+    assert [(row["n_lines"], row["n_removed_lines"]) for row in results] == [(4, 0), (8, 5), (5, 2), (2, 2)]
+    assert results[1]["removed_runs"] == [{"first_line": 1, "last_line": 4}, {"first_line": 6, "last_line": 6}]
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
+def test_a_passage_on_one_line_and_lone_boilerplate_stay_only_where_they_first_stand(spark):
+    passage = prose(1, 60)
+    texts = [passage, f"before\n{passage}\nafter", passage, "one\nmenu", "menu\ntwo\nmenu"]
+    kept = rows_of(drop_repeated_lines(documents(spark, texts)), "doc_id", "text")
+    assert kept == [(0, passage), (1, "before\nafter"), (3, "one\nmenu"), (4, "two")]
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_tangled_and_odd_rows(spark, everything_is_hot, min_lines):
     draw = random.Random(min_lines)
     tangled = ["\n".join(draw.choices(["a", "a", "b", "c", "a\r", "", " "], k=draw.randint(1, 7))) for _ in range(150)]
