@@ -1,9 +1,9 @@
 """Finding the training documents that contain items of a benchmark.
 
-The items go into a BM25 index, which every overlapping passage of every document queries. All items that score above
-a threshold are retrieved, not just the best few. Each is then verified against the text around the passage, for its
-question and its answer separately. Case and punctuation play no part, and Chinese and Japanese are matched character
-by character. The corpus is never shuffled.
+The items' n-grams go into a BM25 index, which every overlapping passage of every document queries. Its thresholds
+follow from the weakest overlap that counts, so every item that could match is retrieved. Each is then verified against
+the text around the passage, for its question and its answer separately. Case and punctuation play no part, and Chinese
+and Japanese are matched character by character. The corpus is never shuffled.
 """
 
 import math
@@ -29,24 +29,26 @@ INDEX_TERMS = 1_000_000
 _K1 = 1.2
 _B = 0.75
 
+# Candidates are verified in batches of about this many item terms.
+_TERMS_AT_ONCE = 250_000
+
 
 @dataclass(frozen=True)
 class MatchRules:
     """When a document counts as containing an item.
 
     Passages have ``passage_terms`` terms and overlap by half. Items are indexed in parts of at most that length.
-    A part is retrieved if a passage's BM25 score for it is ``min_score`` of what the part's own terms would score.
-    Any copy of a part lies within two passages, so a ``min_score`` of up to 0.5 cannot miss a verbatim one.
+    A match may consist of scattered n-grams, one to a part and passage, so a part is retrieved as soon as a passage's
+    BM25 score for it reaches the weight of the part's lightest n-gram.
 
     The overlap of a question or answer is the share of its terms that lie in ``gram_terms`` consecutive terms of the
-    item which the document has too. One that is absent has the overlap 1. An item matches if both overlaps reach
-    their minimum. Since a leaked question or answer alone spoils a test too, it also matches if ``excerpt_terms`` of
-    its terms are shared; ``None`` turns that off. Items of under ``min_item_terms`` terms would match by chance, and
-    match nothing.
+    item which the document has too, in a passage or within the item's length of it. One that is absent has the
+    overlap 1. An item matches if both overlaps reach their minimum. Since a leaked question or answer alone spoils a
+    test too, it also matches if ``excerpt_terms`` of its terms are shared; ``None`` turns that off. Items of under
+    ``min_item_terms`` terms would match by chance, and match nothing.
     """
 
     passage_terms: int = 64
-    min_score: float = 0.5
     gram_terms: int = 4
     min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.5
@@ -54,61 +56,123 @@ class MatchRules:
     min_item_terms: int = 5
 
     def __post_init__(self):
-        if self.passage_terms < 2 or self.min_score <= 0 or not 0 < self.gram_terms <= self.min_item_terms:
-            raise ValueError("Passages need two terms, min_score must be positive, and items must hold an n-gram")
+        if self.passage_terms < 2 or not 0 < self.gram_terms <= self.min_item_terms:
+            raise ValueError("Passages need two terms, and items must hold an n-gram")
+
+
+class GramTable:
+    """Numbers the n-grams of some lists of terms. A prefix's number and the next term give the next prefix's key."""
+
+    def __init__(self, terms: np.ndarray, offsets: np.ndarray, size: int):
+        self.size, self.prefixes = size, []
+        places = self._starts(offsets)
+        numbers = terms[places].astype(np.int64)
+        for shift in range(1, size):
+            known, numbers = np.unique(numbers << 32 | terms[places + shift], return_inverse=True)
+            self.prefixes.append(known)
+
+    def __call__(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The number of the n-gram that begins at each place. Unknown terms and n-grams are -1."""
+        places = self._starts(offsets)
+        numbers = terms[places].astype(np.int64)
+        for shift, known in enumerate(self.prefixes, 1):
+            keys = numbers << 32 | terms[places + shift]
+            numbers = np.searchsorted(known, keys)
+            is_known = known.take(numbers, mode="clip") == keys
+            places, numbers = places[is_known], numbers[is_known]
+        grams = np.full(len(terms), -1, np.int32)
+        grams[places] = numbers
+        return grams
+
+    def _starts(self, offsets: np.ndarray) -> np.ndarray:
+        return arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - self.size + 1, 0))
 
 
 class ItemFinder:
-    """The index of some items' parts, and those items' terms for verification."""
+    """The index of some items' parts, and those items' n-grams for verification.
+
+    An n-gram belongs to the parts and passages in which it begins, and its IDF is the sum of its terms'.
+    """
 
     def __init__(self, items: pa.Table, mean_part_terms: float, rules: MatchRules):
         self.rules, self.item_ids = rules, items["item_id"].combine_chunks()
         self.question_sizes = items["n_question"].to_numpy()
         terms, self.offsets = arrays.flat_lists(items["terms"].combine_chunks())
         encoded = terms.dictionary_encode()
-        self.vocabulary, self.terms = encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy()
+        self.vocabulary, terms = encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy()
         rarities = items["rarities"].combine_chunks().flatten()
         idf = np.zeros(len(self.vocabulary))
         idf[pc.index_in(rarities.field("term"), encoded.dictionary).to_numpy()] = rarities.field("idf").to_numpy()
+        self.gram_table = GramTable(terms, self.offsets, rules.gram_terms)
+        self.grams, self.sizes = self.gram_table(terms, self.offsets), np.diff(self.offsets)
 
         size = rules.passage_terms
         self.part_items, starts, lengths = arrays.overlapping_windows(self.offsets, size, size)
-        uses = arrays.owners(lengths) << 32 | self.terms[arrays.ranges(starts, lengths)]
-        postings, frequencies = np.unique(uses, return_counts=True)
-        parts, terms = postings >> 32, postings & 0xFFFFFFFF
+        places = arrays.ranges(starts, lengths)
+        uses = arrays.owners(lengths) << 32 | self.grams[places]
+        postings, firsts, frequencies = np.unique(uses[uses >= 0], return_index=True, return_counts=True)
+        parts, grams = postings >> 32, postings & 0xFFFFFFFF
+        gram_idf = idf[terms[places[uses >= 0][firsts, None] + np.arange(rules.gram_terms)]].sum(axis=1)
         damping = _K1 * (1 - _B + _B * lengths[parts] / mean_part_terms)
-        weights = idf[terms] * frequencies * (_K1 + 1) / (frequencies + damping)
-        self.index = BlockMaxIndex(terms, parts, weights / np.bincount(parts, weights)[parts], len(idf), len(starts))
+        weights = gram_idf * frequencies * (_K1 + 1) / (frequencies + damping)
+        shares = weights / np.bincount(parts, weights)[parts]
+
+        # The index holds weights as multiples of their part's threshold, so that one search serves all parts.
+        self.thresholds = np.ones(len(starts))
+        np.minimum.at(self.thresholds, parts, shares)
+        self.index = BlockMaxIndex(grams, parts, shares / self.thresholds[parts], grams.max() + 1, len(starts))
 
     def __call__(self, texts: pa.Array) -> dict:
         words, size = arrays.split_terms(texts), self.rules.passage_terms
         terms = pc.fill_null(pc.index_in(words.vocabulary, self.vocabulary), -1).to_numpy()[words.codes]
+        grams = self.gram_table(terms, words.offsets)
         owner, starts, lengths = arrays.overlapping_windows(words.offsets, size, size // 2)
-        queries = _distinct_terms(terms, starts, lengths, size)
-        passages, parts, scores = self.index.search(*queries, self.rules.min_score)
-
-        best = [{} for _ in range(len(texts))]
-        for passage, item, score in zip(passages.tolist(), self.part_items[parts].tolist(), scores.tolist()):
-            row, reach = owner[passage], self.offsets[item + 1] - self.offsets[item]
-            begin, end = words.offsets[row : row + 2]
-            around = terms[max(starts[passage] - reach, begin) : min(starts[passage] + size + reach, end)]
-            if overlaps := self._verify(item, around.tolist()):
-                best[row][item] = max(best[row].get(item, ()), (*overlaps, round(score, 9)))
-        return {"matches": [[(self.item_ids[item].as_py(), *found[item]) for item in found] for found in best]}
-
-    def _verify(self, item: int, text: list[int]) -> tuple[float, float] | None:
-        """The overlaps of the item's question and answer with the text, if they make a match."""
+        passages, parts, multiples = self.index.search(*_distinct_terms(grams, starts, lengths, size), 1)
+
+        pairs = owner[passages] << 32 | self.part_items[parts]
+        order = np.argsort(pairs)
+        pairs, passages, scores = pairs[order], passages[order], (multiples * self.thresholds[parts])[order]
+        bounds = np.append(arrays.run_starts(pairs), len(pairs))
+        rows, items = pairs[bounds[:-1]] >> 32, pairs[bounds[:-1]] & 0xFFFFFFFF
+        places = np.flatnonzero(grams >= 0)
+        present = np.sort(grams[places].astype(np.int64) << 32 | places)
+
+        # An item that the whole document does not match is matched by no stretch of it.
+        is_possible, _ = self._verify(items, present, words.offsets[rows], words.offsets[rows + 1])
+        matches = [[] for _ in range(len(texts))]
+        for pair in np.flatnonzero(is_possible).tolist():
+            row, item, hits = rows[pair], items[pair], slice(*bounds[pair : pair + 2])
+            (begin, end), reach = words.offsets[row : row + 2], self.sizes[item]
+            # A passage that shares nothing itself may still have the most around it.
+            near = _within(starts[slice(*np.searchsorted(owner, [row, row + 1]))], starts[passages[hits]], size + reach)
+            around = np.maximum(near - reach, begin), np.minimum(near + size + reach, end)
+            is_match, overlaps = self._verify(np.full(len(near), item), present, *around)
+            if is_match.any():
+                score = round(float(scores[hits].max()), 9)
+                matches[row].append((self.item_ids[item].as_py(), *max(overlaps[is_match].tolist()), score))
+        return {"matches": matches}
+
+    def _verify(
+        self, items: np.ndarray, present: np.ndarray, begins: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each item matches its stretch of text, and the overlaps of its question and answer with it.
+
+        ``present`` has the text's n-grams in ascending order, each as its number followed by 32 bits for its place.
+        """
         rules, size = self.rules, self.rules.gram_terms
-        terms = self.terms[self.offsets[item] : self.offsets[item + 1]].tolist()
-        present = set(zip(*(text[shift:] for shift in range(size))))
-        is_shared = [False] * len(terms)
-        for place, gram in enumerate(zip(*(terms[shift:] for shift in range(size)))):
-            if gram in present:
-                is_shared[place : place + size] = [True] * size
-        halves = is_shared[: self.question_sizes[item]], is_shared[self.question_sizes[item] :]
-        question, answer = (sum(flags) / len(flags) if flags else 1.0 for flags in halves)
-        has_both = question >= rules.min_question_overlap and answer >= rules.min_answer_overlap
-        return (question, answer) if has_both or sum(is_shared) >= (rules.excerpt_terms or math.inf) else None
+        sizes, question_sizes = self.sizes[items], self.question_sizes[items]
+        halves = np.column_stack([question_sizes, sizes - question_sizes])
+        n_shared = np.zeros_like(halves)
+        for batch in np.split(np.arange(len(items)), arrays.run_starts(np.cumsum(sizes) // _TERMS_AT_ONCE)[1:]):
+            owner = np.repeat(batch, sizes[batch])
+            keys = self.grams[arrays.ranges(self.offsets[items[batch]], sizes[batch])].astype(np.int64) << 32
+            places = present.take(np.searchsorted(present, keys + begins[owner]), mode="clip") - keys
+            found = np.flatnonzero((places >= begins[owner]) & (places + size <= ends[owner]))
+            is_shared = arrays.covered(found, size, len(keys))
+            n_shared[batch] = arrays.list_sums(is_shared, arrays.offsets_of(halves[batch].ravel())).reshape(-1, 2)
+        overlaps = np.divide(n_shared, halves, out=np.ones(halves.shape), where=halves > 0)
+        has_both = (overlaps >= [rules.min_question_overlap, rules.min_answer_overlap]).all(axis=1)
+        return has_both | (n_shared.sum(axis=1) >= (rules.excerpt_terms or math.inf)), overlaps
 
 
 def completion_items(benchmark: DataFrame) -> DataFrame:
@@ -124,6 +188,8 @@ def completion_items(benchmark: DataFrame) -> DataFrame:
 def find_contamination(docs: DataFrame, items: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Add ``contaminated``, and as ``matches`` each item found, with its overlaps and its relative BM25 ``score``.
 
+    The score is the highest that a passage has for a part of the item, as a share of what that part itself would score.
+
     ``items`` has ``item_id``, ``question`` and ``answer``, any of which may be null. Repeated items count once, and
     equal items under different ids all match. Each row of ``docs`` is judged by its own text. Null and empty texts
     are clean, and so is everything if there are no items.
@@ -182,6 +248,12 @@ def _term_lists(texts: pa.Array) -> dict:
     return {"terms": arrays.lists_of(words.vocabulary.take(words.codes), words.offsets)}
 
 
+def _within(places: np.ndarray, centres: np.ndarray, distance: int) -> np.ndarray:
+    """Those of the ascending places that lie at most ``distance`` from a centre."""
+    firsts, ends = np.searchsorted(places, [centres - distance, centres + distance + 1])
+    return places[arrays.covered(firsts, ends - firsts, len(places))]
+
+
 def _distinct_terms(terms: np.ndarray, starts: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """Each passage's indexed terms, once each, and their offsets."""
     steps = np.arange(size)

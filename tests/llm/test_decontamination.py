@@ -1,5 +1,7 @@
 """Block-max WAND against scoring every item, and planted items. The benchmark is made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -22,6 +24,22 @@ def found(rows):
     return [[match["item_id"] for match in row["matches"]] for row in rows]
 
 
+def by_verifying_every_passage(text, item, rules):
+    words, question, answer = text.split(), item[1].split(), item[2].split()
+    terms, size, gram, accepted = question + answer, rules.passage_terms, rules.gram_terms, []
+    last = max(len(words) - size, 0)
+    for start in [*range(0, last, size // 2), last]:
+        around = words[max(start - len(terms), 0) : start + size + len(terms)]
+        present = set(zip(*(around[shift:] for shift in range(gram))))
+        places = [place for place in range(len(terms)) if tuple(terms[place : place + gram]) in present]
+        shared = {place + step for place in places for step in range(gram)}
+        n_question = sum(place < len(question) for place in shared)
+        overlaps = n_question / len(question), (len(shared) - n_question) / len(answer)
+        if min(overlaps) >= 0.5 or (rules.excerpt_terms and len(shared) >= rules.excerpt_terms):
+            accepted.append((item[0], *overlaps))
+    return max(accepted, default=None)
+
+
 @pytest.mark.parametrize("threshold", [0.05, 1.0, 2.5, 4.0])
 def test_the_search_finds_exactly_the_items_that_reach_the_threshold(threshold):
     draw = np.random.default_rng(0)
@@ -53,7 +71,7 @@ def test_a_match_needs_both_halves_or_a_long_excerpt_but_not_every_word(spark, e
         edited: [8],
         f"{prose(5000, 250_000)} {whole(3)} {whole(8)}": [3, 8],
         question: for_one_half,
-        answer: [],
+        answer: for_one_half,
         " ".join(reversed(whole(8).split())): [],
     }
     items, rules = small_table(spark, ITEMS, ITEM_SCHEMA), MatchRules(excerpt_terms=excerpt_terms)
@@ -62,6 +80,29 @@ def test_a_match_needs_both_halves_or_a_long_excerpt_but_not_every_word(spark, e
     assert results[1]["matches"][0]["question_overlap"] == 32 / 34
 
 
+def test_short_excerpts_and_answers_of_long_items_are_found(spark):
+    words = whole(29).split()
+    leaks = [(29, " ".join(words[start : start + 13])) for start in range(len(words) - 12)]
+    leaks += [(number, answer) for number, _, answer in ITEMS[8:]]
+    texts = [f"{prose(1000 + at, at % 67)} {leak} {prose(2000 + at, 70)}" for at, (_, leak) in enumerate(leaks)]
+    results = fetch_by_id(find_contamination(documents(spark, texts), small_table(spark, ITEMS, ITEM_SCHEMA)))
+    assert found(results) == [[number] for number, _ in leaks]
+
+
+@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(excerpt_terms=None), MatchRules(16, gram_terms=2)])
+def test_scattered_excerpts_match_exactly_as_if_every_passage_were_verified(spark, rules):
+    draw, texts = random.Random(0), []
+    for number in range(150):
+        words, pieces = whole(number % 30).split(), []
+        for start in draw.choices(range(len(words)), k=draw.randint(1, 7)):
+            pieces += [*words[start : start + draw.choice([4, 4, 5, 12])], prose(draw.random(), draw.randint(0, 80))]
+        texts.append(" ".join(pieces))
+    results = fetch_by_id(find_contamination(documents(spark, texts), small_table(spark, ITEMS, ITEM_SCHEMA), rules))
+    expected = [[best for item in ITEMS if (best := by_verifying_every_passage(text, item, rules))] for text in texts]
+    assert any(expected) and not all(expected)
+    assert [[tuple(match.values())[:3] for match in row["matches"]] for row in results] == expected
+
+
 def test_odd_rows_and_odd_items(spark):
     odd_items = [ITEMS[1], (99, *ITEMS[1][1:]), (None, whole(2), None), (50, None, None), (51, "two words", "")]
     items = small_table(spark, [*ITEMS[:2], *odd_items], ITEM_SCHEMA)
