@@ -2,7 +2,7 @@
 
 Symbol soup and shouting fall into unusually short tokens, broken encodings into single bytes, and repetitive spam into
 the same few tokens. What is usual differs widely between languages, so the accepted bands are learned per language,
-or else per script, from the whole corpus.
+or else per script, from the whole corpus. A script too rare for that is held to wide fixed bands.
 """
 
 import base64
@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.llm import arrays
@@ -32,6 +32,14 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = "#*$%&|<>"
 NO_SCRIPT = "NONE"
 
+# These must admit prose in a script that the vocabularies lack, where a letter takes up to four tokens, all bare bytes.
+WIDE_BANDS = {
+    "chars_per_token": (0.15, 10.0),
+    "letters_per_token": (0.15, 10.0),
+    "byte_share": (0.0, 1.0),
+    "token_entropy": (0.3, float("inf")),
+}
+
 _REPEAT_WORDS = 3
 
 # Entropy is given as a share of the most that a text of its length could have, or one of this many tokens.
@@ -166,10 +174,12 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
 def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The accepted ``bands``, one per vocabulary, per ``lang`` and ``script``, and under a null ``lang`` per script.
 
-    All texts that pass the base rules count. Measures are rounded to three decimals, which makes the exact quartiles
-    a merge of small histograms however many texts a language has.
+    All texts that have a script and pass the base rules count. Measures are rounded to three decimals, which makes the
+    exact quartiles a merge of small histograms however many texts a language has. ``NO_SCRIPT`` gets the bands of the
+    language's or the corpus's most common script, or symbol soup would set its own norm.
     """
-    sound = measured.where(~_fails_base(rules)).select("lang", "script", F.posexplode("fertility"))
+    is_sound = ~_fails_base(rules) & (F.col("script") != NO_SCRIPT)
+    sound = measured.where(is_sound).select("lang", "script", F.posexplode("fertility"))
     groups = sound.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
     quartiles = [F.percentile(F.round(F.col("col")[name], 3), [0.25, 0.75]).alias(name) for name in MEASURES]
     summaries = groups.groupBy("lang", "script", "pos").agg(F.count("*").alias("n_docs"), *quartiles)
@@ -180,7 +190,10 @@ def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> Data
         return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(name)
 
     bands = F.sort_array(F.collect_list(F.struct("pos", *map(band, MEASURES)))).alias("bands")
-    return summaries.where(F.col("n_docs") >= rules.min_group_docs).groupBy("lang", "script").agg(bands)
+    fitted = summaries.where(F.col("n_docs") >= rules.min_group_docs).groupBy("lang", "script", "n_docs").agg(bands)
+    is_main = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n_docs"), "script")) == 1
+    served = fitted.withColumn("scripts", F.array_compact(F.array("script", F.when(is_main, NO_SCRIPT))))
+    return served.select("lang", F.explode("scripts").alias("script"), "bands")
 
 
 def judge_quality(
@@ -194,7 +207,7 @@ def judge_quality(
     ``outliers`` names the measures that lie outside their band for every vocabulary; one vocabulary alone may simply
     lack a subject's words. A text is kept if it passes the base rules and has no outliers. Null and empty texts fail
     the base rules. A text is held to the bands of its language and script. If ``lang`` is null, absent or rare, those
-    of the script serve, and without either only the base rules apply. A value on a band's edge is inside.
+    of the script serve, and without either the ``WIDE_BANDS``. A value on a band's edge is inside.
     Repeated rows count each time. Pass ``bands`` from ``fit_bands`` to judge one corpus by another's norms.
     """
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
@@ -210,7 +223,8 @@ def judge_quality(
             F.coalesce("bands", "script_bands"),
             lambda value, band: value[name].between(band[name]["low"], band[name]["high"]),
         )
-        return F.when(~F.array_contains(inside, True), name)
+        inside_wide = F.transform("fertility", lambda value: value[name].between(*WIDE_BANDS[name]))
+        return F.when(~F.array_contains(F.coalesce(inside, inside_wide), True), name)
 
     outliers = F.array_compact(F.array(*map(if_outside, MEASURES))).alias("outliers")
     judged = banded.select(*measured.columns, _fails_base(rules).alias("base_failed"), outliers)

@@ -29,6 +29,10 @@ def counts_of(text):
     return [len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)]
 
 
+def soup(seed):
+    return prose(seed, 120, "# * $ % & | < > ~ ^")
+
+
 def test_counts_and_measures_equal_those_of_each_text_alone(vocabularies, monkeypatch):
     monkeypatch.setattr(fertility, "_REMEMBERED_WORDS", 50)
     draw, meter = random.Random(0), TextMeter(vocabularies)
@@ -81,6 +85,27 @@ def test_each_text_is_held_to_the_norm_of_its_own_language_or_script(spark, voca
     assert not judge_quality(documents(spark, [garbled]), vocabularies, bands=bands).first().kept
 
 
+@pytest.mark.parametrize("n_soups", [3, 30])
+def test_texts_without_a_script_are_held_to_the_norm_of_their_language_or_the_corpus(spark, vocabularies, n_soups):
+    usual = [("aa", prose(seed, 120)) for seed in range(25)]
+    junk = [("aa", soup(seed)) for seed in range(n_soups)]
+    junk += [(lang, prose(1, 120, "1# 2$ 3% 4& 5| 6< 7> 8~")) for lang in ("aa", "rare", None)]
+    docs = documents(spark, [text for _, text in usual + junk], lang=[lang for lang, _ in usual + junk])
+    results = fetch_by_id(judge_quality(docs, vocabularies))
+    assert not any(row["base_failed"] for row in results)
+    assert [row["kept"] for row in results] == [True] * len(usual) + [False] * len(junk)
+
+
+def test_rare_scripts_are_held_to_wide_bands(spark, vocabularies):
+    alphabets = [" ".join(chr(ord(first) + step) for step in range(20)) for first in "αаաაकกሀᎠ一\U0001e922"]
+    sound = [prose(1, 120, alphabet) for alphabet in alphabets]
+    junk = [soup(1), f"ש {soup(2)}", " ".join("ж" * length for length in range(20, 140))]
+    results = fetch_by_id(judge_quality(documents(spark, sound + junk), vocabularies))
+    assert not any(row["base_failed"] for row in results)
+    assert [row["kept"] for row in results] == [True] * len(sound) + [False] * len(junk)
+    assert [row["outliers"] for row in results[len(sound) :]] == [["letters_per_token"]] * 2 + [["token_entropy"]]
+
+
 def test_base_rules_at_their_edges_and_odd_rows(spark, vocabularies):
     def text(n_repeated, n_words):
         return " ".join(["again"] * n_repeated + [f"w{number}" for number in range(n_words - n_repeated)])
