load_exports_by_header: find headers while counting lines

Symptom: Loading by header read every CSV file three times: to count its lines, to find its header and to parse it.
Evidence: On 500,000 lines in 60 files, the header stage read all 500,000 lines to keep 60.
Fix: The pass that counts each block's lines now also keeps each file's first line, without sorting, and the layouts come from those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 529 -> 486 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.93 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2147 -> 1734 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 24.54 -> 18.10 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 532 -> 462 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.93 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -18,6 +18,7 @@ from ledgerscore.sources.exports import (
     file_records,
     read_export_lines,
     read_exports,
+    read_lines_and_layouts,
     records_by_header,
 )
 from ledgerscore.sources.requests import OK, check_requests, refusals
@@ -63,8 +64,7 @@ def ingest_by_header(
     Publishes the cleaned ``payments`` with their ``line_no``, the ``quarantine``, and as ``layouts`` each file's
     absent, unknown and moved columns. Absent columns are null and unknown ones are ignored.
     """
-    lines = read_export_lines(spark, exports_path)
-    layouts = materialize(file_layouts(lines))
+    lines, layouts = read_lines_and_layouts(spark, exports_path)
     with cached(check_records(records_by_header(lines, layouts), fields)) as records:
         kept = clean_payments(records.where(F.isnull("reason")))
         payments = kept.select("file_name", "line_no", "header_status", *FIELD_NAMES)

@@ -35,6 +35,9 @@ STANDARD = "standard"
 REORDERED = "reordered"
 DIFFERENT = "different"
 
+# The columns that name a block, the part of a file that one task reads.
+BLOCK = ["file_name", "block_start"]
+
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
 
 # A line's cells, or null if its quotes are astray. Most lines have none and need no pattern.
@@ -52,12 +55,25 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return file_records(read_export_lines(spark, path))
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of a CSV file or a folder of them, as ``numbered_lines`` gives them."""
+def read_export_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """All lines of a CSV file or a folder of them, as ``numbered_lines`` gives them.
+
+    Numbering takes a pass of its own. To learn more in that pass, turn ``numbered`` off and call ``count_blocks``.
+    """
     text = spark.read.text(files.require(spark, path, "CSV exports"))
     if not files.count_inputs(text):
         raise MissingInputError(f"No CSV exports at {path}")
-    return numbered_lines(_located(text))
+    return numbered_lines(_located(text)) if numbered else _with_turns(_located(text))
+
+
+def read_lines_and_layouts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The numbered lines of exports and their ``file_layouts``. The pass that counts the lines picks up the headers."""
+    lines = read_export_lines(spark, path, numbered=False)
+    # To keep a text per group, Spark sorts all of a task's lines, unless a collecting aggregate makes it hash them.
+    also = {"header": "min_by(if(block_start = 0, line_text, NULL), turn)", "file_ids": "collect_set(file_id)"}
+    counted = count_blocks(lines, also)
+    headers = counted.where("block_start = 0").selectExpr("file_name", "1L AS line_no", "header AS line_text")
+    return numbered_lines(lines, counted), materialize(file_layouts(headers))
 
 
 def watch_export_lines(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
@@ -71,19 +87,26 @@ def watch_export_names(spark: SparkSession, path: str, options: Mapping[str, str
     return spark.readStream.load(path, "binaryFile", listing, **options).select(_file_name())
 
 
-def numbered_lines(scanned: DataFrame) -> DataFrame:
+def count_blocks(lines: DataFrame, also: Mapping[str, str] | None = None) -> DataFrame:
+    """Pass once over unnumbered lines, for each block's place and size and the SQL aggregates ``also``."""
+    aggregates = {"n": "count(*)", "first_turn": "min(turn)", **(also or {})}
+    sizes = lines.groupBy(*BLOCK, "file_id").agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    return running_totals(sizes.withColumn("block", F.struct(*BLOCK)), [], "block", ["n"])
+
+
+def numbered_lines(lines: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Add to freshly scanned lines their ``line_no`` in the file, and their ``row_seq`` in all files by name.
 
-    A large file is read in blocks by many tasks. A first pass counts each block's lines, and only these counts are
-    shuffled. Each block then stays in one partition, in line order.
+    A large file is read in blocks by many tasks. A first pass counts each block's lines, unless ``count_blocks`` has
+    ``counted`` them already, and only these counts are shuffled. Each block then stays in one partition, in line order.
     """
-    block = ["file_name", "block_start"]
-    lines = with_fixed_partitions(scanned.withColumn("turn", F.monotonically_increasing_id()))
-    sizes = lines.groupBy(*block, "file_id").agg(F.count("*").alias("n"), F.min("turn").alias("first_turn"))
+    if counted is None:
+        lines = _with_turns(lines)
+        counted = count_blocks(lines)
     same_name = Window.partitionBy("file_name")
     blocks = materialize(
-        running_totals(sizes.withColumn("block", F.struct(*block)), [], "block", ["n"]).select(
-            *block,
+        counted.select(
+            *BLOCK,
             F.expr("n_before + 1 - first_turn AS shift"),
             F.min("n_before").over(same_name).alias("file_start"),
             (F.col("file_id") > F.min("file_id").over(same_name)).alias("has_namesake"),
@@ -92,10 +115,10 @@ def numbered_lines(scanned: DataFrame) -> DataFrame:
     if namesake := blocks.where("has_namesake").first():
         raise InvalidInputError(f"Exports are ordered by name, but several are called {namesake.file_name}")
     if fits_broadcast(blocks):
-        placed = lines.join(F.broadcast(blocks), block)
+        placed = lines.join(F.broadcast(blocks), BLOCK)
     else:
-        placed = lines.repartition(*block).join(blocks, block).sortWithinPartitions(*block, "turn")
-    return placed.selectExpr(*block, "turn + shift AS row_seq", "turn + shift - file_start AS line_no", "line_text")
+        placed = lines.repartition(*BLOCK).join(blocks, BLOCK).sortWithinPartitions(*BLOCK, "turn")
+    return placed.selectExpr(*BLOCK, "turn + shift AS row_seq", "turn + shift - file_start AS line_no", "line_text")
 
 
 def file_records(lines: DataFrame) -> DataFrame:
@@ -182,6 +205,11 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
+def _with_turns(scanned: DataFrame) -> DataFrame:
+    """Add ``turn``, which rises by one from line to line within a block, and is the same in every pass."""
+    return with_fixed_partitions(scanned.withColumn("turn", F.monotonically_increasing_id()))
+
+
 def _file_name() -> Column:
     """Spark reports names with percent escapes, but leaves a plus sign, which the decoder would take for a space."""
     name = F.col("_metadata.file_name")

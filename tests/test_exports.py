@@ -8,6 +8,7 @@ from ledgerscore.plans.ingest import audit_exports, ingest_by_header, ingest_exp
 from ledgerscore.plans.profile import profile_exports
 from ledgerscore.queries import intake_sql, profiling_sql
 from ledgerscore.queries.shared_sql import EXPORT_RECORDS, FIELDS
+from ledgerscore.runtime import materialize, with_fixed_partitions
 from ledgerscore.schema import fields_with_text
 from ledgerscore.sources.exports import check_records, read_exports
 from ledgerscore.sources.ledger import read_ledger
@@ -17,6 +18,23 @@ from tests.builders import HEADER, data_folder, export_line, read_rows, rows_of,
 from tests.comparison import assert_same_rows, run_sql
 
 
+@pytest.fixture
+def n_lines_read(spark, monkeypatch):
+    """Counts the lines that are read from export files, over all passes."""
+    n_lines = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_lines.add(batch.num_rows)
+            yield batch
+
+    def counted(lines):
+        return with_fixed_partitions(lines.mapInArrow(count, lines.schema))
+
+    monkeypatch.setattr("ledgerscore.sources.exports.with_fixed_partitions", counted)
+    return n_lines
+
+
 def test_every_record_is_either_loaded_or_quarantined(spark, odd_dir, tmp_path):
     exports = write_archive_as_files(tmp_path / "in", read_rows(odd_dir, "payment_lines"))
     version = ingest_exports(spark, exports, str(tmp_path / "out"))
@@ -79,6 +97,49 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     assert rows_of(layouts) == [("a.csv", 0, [], 0), ("b.csv", 0, [], 16), ("c.csv", 13, ["Memo"], 3)]
 
 
+def test_finding_the_headers_takes_no_pass_of_its_own(spark, tmp_path, n_lines_read):
+    write_export(tmp_path / "in", "a.csv", [export_line()] * 9)
+    ingest_by_header(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert n_lines_read.value == 2 * 10
+
+
+def test_finding_the_headers_sorts_no_lines(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("ledgerscore.operators.ordering.materialize", lambda rows: rows.explain() or materialize(rows))
+    write_export(tmp_path / "in", "a.csv", [export_line()])
+    ingest_by_header(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    plan = capsys.readouterr().out
+    assert "partial_min_by" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("large_tables", [False, True])
+def test_only_the_first_line_of_a_file_is_its_header(spark, request, setting, tmp_path, large_tables):
+    if large_tables:
+        request.getfixturevalue("nothing_is_small")
+    setting("spark.sql.files.maxPartitionBytes", "150")
+    setting("spark.sql.files.openCostInBytes", "0")
+    header, payment, of_nobody = "TransactionStartTime,CustomerId,Amount", "2024-01-01,C,5", "2024-01-01,NULL,5"
+    exports = {
+        "blank first.csv": ["", header, payment],
+        "empty.csv": [],
+        "header only.csv": [HEADER],
+        "long.csv": [header, *[payment] * 30, HEADER, of_nobody, " ", payment],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in exports.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    version = ingest_by_header(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    headers = [(name, lines[0]) for name, lines in exports.items() if lines]
+    assert rows_of(version.read("layouts"), "file_name", "header") == headers
+    loaded = [("long.csv", line_no, 5) for line_no in (*range(2, 32), 35)]
+    assert rows_of(version.read("payments"), "file_name", "line_no", "amount") == loaded
+    assert rows_of(version.read("quarantine")) == [
+        ("blank first.csv", 2, "bad_shape", None, header),
+        ("blank first.csv", 3, "bad_shape", None, payment),
+        ("long.csv", 32, "bad_shape", None, HEADER),
+        ("long.csv", 33, "incomplete", "customer_id", of_nobody),
+    ]
+
+
 def test_an_audit_finds_headers_types_and_lines(spark, tmp_path):
     write_export(tmp_path / "in", "sound.csv", [export_line(amount=5, customer_id=7, provider_id="")])
     lines = [HEADER.lower(), export_line(channel_id=1.5), "", export_line(customer_id="NA")]
