load_exports_by_header: let one writer fill the cache

Symptom: Loading by header read and parsed some CSV blocks twice, more or fewer from run to run.
Evidence: The payments and the quarantine were written side by side, and each started a stage to fill the same cache. On 500,000 lines, the second stage read 18,487 lines again.
Fix: publish can write one table before the others. The small quarantine goes first, so the payments find the cache full. All tables still commit together.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 529 -> 486 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.93 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2147 -> 1734 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 24.54 -> 18.10 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 532 -> 462 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.93 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -68,7 +68,8 @@ def ingest_by_header(
     with cached(check_records(records_by_header(lines, layouts), fields)) as records:
         kept = clean_payments(records.where(F.isnull("reason")))
         payments = kept.select("file_name", "line_no", "header_status", *FIELD_NAMES)
-        return publish(spark, output_path, payments=payments, quarantine=quarantined_records(records), layouts=layouts)
+        tables = {"payments": payments, "quarantine": quarantined_records(records), "layouts": layouts}
+        return publish(spark, output_path, write_first="quarantine", **tables)
 
 
 def audit_exports(

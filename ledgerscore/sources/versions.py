@@ -107,9 +107,15 @@ class VersionedFolder:
         draft.folder = final
 
 
-def publish(spark: SparkSession, path: str, **tables: DataFrame) -> Version:
-    """Commit some tables together as the next version of the output at ``path``."""
+def publish(spark: SparkSession, path: str, write_first: str | None = None, **tables: DataFrame) -> Version:
+    """Commit some tables together as the next version of the output at ``path``.
+
+    Writers that start side by side would each fill a cache that they share. Name one table to ``write_first``, and
+    the others find the cache full.
+    """
     with VersionedFolder(spark, path).new_version() as version:
+        if write_first:
+            version.write(**{write_first: tables.pop(write_first)})
         version.write(**tables)
     return version
 

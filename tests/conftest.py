@@ -1,6 +1,9 @@
 import os
+import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerscore.session import build_session
 from tests import builders, odd_rows
@@ -84,3 +87,21 @@ def nothing_is_small(monkeypatch, setting):
     monkeypatch.setattr("ledgerscore.runtime.MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr("ledgerscore.models.category_map.MAX_INLINE_ENTRIES", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def written_from_full_cache(monkeypatch):
+    """The tables whose cache was full when their write began. A plan knows a cache's row count only then."""
+    names = []
+
+    def watched(write):
+        def note_and_write(writer, path):
+            if re.search("InMemoryRelation .*rowCount", writer._df._jdf.queryExecution().stringWithStats()):
+                names.append(Path(path).stem)
+            write(writer, path)
+
+        return note_and_write
+
+    for file_format in ("parquet", "json"):
+        monkeypatch.setattr(DataFrameWriter, file_format, watched(getattr(DataFrameWriter, file_format)))
+    return names

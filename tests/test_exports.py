@@ -103,6 +103,13 @@ def test_finding_the_headers_takes_no_pass_of_its_own(spark, tmp_path, n_lines_r
     assert n_lines_read.value == 2 * 10
 
 
+def test_only_one_writer_parses_the_records(spark, tmp_path, written_from_full_cache):
+    write_export(tmp_path / "in", "a.csv", [export_line(), export_line(), export_line(customer_id="")])
+    version = ingest_by_header(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert written_from_full_cache == ["payments"]
+    assert [version.read(name).count() for name in ("payments", "quarantine", "layouts")] == [2, 1, 1]
+
+
 def test_finding_the_headers_sorts_no_lines(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("ledgerscore.operators.ordering.materialize", lambda rows: rows.explain() or materialize(rows))
     write_export(tmp_path / "in", "a.csv", [export_line()])
