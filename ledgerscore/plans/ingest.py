@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.parsing import integer_sql, number_sql, time_sql
-from ledgerscore.operators.cleaning import clean_payments
+from ledgerscore.operators.cleaning import clean_payments, is_usable
 from ledgerscore.operators.ordering import sum_before
 from ledgerscore.runtime import broadcast_if_small, cached, materialize
 from ledgerscore.schema import FIELD_NAMES, FIELDS, Field
 from ledgerscore.sources.exports import (
+    BLOCK,
     STANDARD,
     archived_records,
     check_records,
+    count_blocks,
     file_layouts,
     file_records,
+    numbered_records,
     read_export_lines,
     read_exports,
     read_lines_and_layouts,
@@ -33,22 +36,25 @@ def ingest_exports(
 
     Each run publishes the whole folder as a new version, so running again adds no rows to the current table.
     """
-    with cached(check_records(read_exports(spark, exports_path), fields)) as records:
-        return publish(spark, output_path, payments=loaded_payments(records), quarantine=quarantined_records(records))
+    with cached(check_records(read_exports(spark, exports_path, numbered=False), fields)) as records:
+        counted = _count_lines_and_payments(records)
+        quarantine = quarantined_records(numbered_records(records, counted))
+        return publish(spark, output_path, payments=loaded_payments(records, counted), quarantine=quarantine)
 
 
-def loaded_payments(records: DataFrame) -> DataFrame:
+def loaded_payments(records: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """The cleaned payments among cached, checked records, numbered from 1 within each file as ``row_no``.
 
     A block of a file lies in one partition in line order, so its rows are numbered where they are. Only
-    one count per block is shuffled, to learn where each block starts.
+    one count per block is shuffled, to learn where each block starts. Unnumbered records must come ``counted``.
     """
-    block = ["file_name", "block_start"]
-    kept = clean_payments(records.where(F.isnull("reason"))).withColumn("turn", F.monotonically_increasing_id())
-    sizes = kept.groupBy(*block).agg(F.count("*").alias("n"), F.min("turn").alias("first_turn"))
-    rows_before = sum_before("n", Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = sizes.select(*block, (rows_before + 1 - F.col("first_turn")).alias("shift"))
-    return kept.join(broadcast_if_small(shifts), block).selectExpr("file_name", "turn + shift AS row_no", *FIELD_NAMES)
+    kept = clean_payments(_with_row_turns(records).where(F.isnull("reason")))
+    if counted is None:
+        counted = kept.groupBy(*BLOCK).agg(F.count("*").alias("n_rows"), F.min("row_turn").alias("first_row_turn"))
+    rows_before = sum_before("n_rows", Window.partitionBy("file_name").orderBy("block_start"))
+    shifts = counted.select(*BLOCK, (rows_before + 1 - F.col("first_row_turn")).alias("shift"))
+    placed = kept.join(broadcast_if_small(shifts), BLOCK)
+    return placed.selectExpr("file_name", "row_turn + shift AS row_no", *FIELD_NAMES).where("row_no > 0")
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
@@ -137,3 +143,15 @@ def split_requests(
     with cached(check_requests(read_as(spark, requests_path, "score_requests"), fields).drop("items")) as checked:
         accepted = checked.where(F.col("status") == OK).select("request_id", "received_at", "n_items", "payload")
         return publish(spark, output_path, accepted=accepted.distinct(), refused=refusals(checked).distinct())
+
+
+def _count_lines_and_payments(records: DataFrame) -> DataFrame:
+    """Count both in one pass over unnumbered records. A header that reads like a payment becomes its file's row 0."""
+    n_headers = "int(block_start = 0 AND min_by(row_turn IS NOT NULL, turn))"
+    payments = {"n_rows": f"count(row_turn) - {n_headers}", "first_row_turn": f"min(row_turn) + {n_headers}"}
+    return count_blocks(_with_row_turns(records), payments)
+
+
+def _with_row_turns(records: DataFrame) -> DataFrame:
+    """Add ``row_turn``, which rises by one from payment to payment within a partition. Other records draw none."""
+    return records.withColumn("row_turn", F.when(F.isnull("reason") & is_usable(), F.monotonically_increasing_id()))

@@ -50,9 +50,13 @@ _CELLS = rf"""
          END"""
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The text records of a CSV file or a folder of them, taking the fields by position."""
-    return file_records(read_export_lines(spark, path))
+def read_exports(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """The text records of a CSV file or a folder of them, taking the fields by position.
+
+    A job that caches them reads the files only once if it turns ``numbered`` off and numbers the cache; see
+    ``file_records``.
+    """
+    return file_records(read_export_lines(spark, path, numbered))
 
 
 def read_export_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
@@ -118,12 +122,21 @@ def numbered_lines(lines: DataFrame, counted: DataFrame | None = None) -> DataFr
         placed = lines.join(F.broadcast(blocks), BLOCK)
     else:
         placed = lines.repartition(*BLOCK).join(blocks, BLOCK).sortWithinPartitions(*BLOCK, "turn")
-    return placed.selectExpr(*BLOCK, "turn + shift AS row_seq", "turn + shift - file_start AS line_no", "line_text")
+    content = [name for name in lines.columns if name not in (*BLOCK, "file_id", "turn")]
+    return placed.selectExpr(*BLOCK, "turn + shift AS row_seq", "turn + shift - file_start AS line_no", *content)
 
 
 def file_records(lines: DataFrame) -> DataFrame:
-    """The text records among numbered lines: all but each file's first line and those of only spaces and tabs."""
-    return _split_records(_body(lines))
+    """The text records among numbered lines: all but each file's first line and those of only spaces and tabs.
+
+    Unnumbered lines all stay, because they are yet to be counted. ``numbered_records`` sorts them out afterwards.
+    """
+    return _split_records(_body(lines) if "line_no" in lines.columns else lines)
+
+
+def numbered_records(records: DataFrame, counted: DataFrame) -> DataFrame:
+    """Number what was read unnumbered and has since been ``counted``, and leave out the headers and blank lines."""
+    return _body(numbered_lines(records, counted))
 
 
 def archived_records(lines: DataFrame) -> DataFrame:
@@ -218,7 +231,8 @@ def _file_name() -> Column:
 
 
 def _body(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") > 1) & (F.btrim("line_text", F.lit(" \t")) != ""))
+    """A record that has passed ``check_records`` has no ``line_text`` any more, and is not blank for that."""
+    return lines.where((F.col("line_no") > 1) & ~F.btrim("line_text", F.lit(" \t")).eqNullSafe(""))
 
 
 def _split_records(

@@ -1,5 +1,7 @@
 """Reading, loading and profiling CSV exports. The broken lines are made up for the tests."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from ledgerscore.errors import InvalidInputError, MissingInputError
@@ -182,6 +184,51 @@ def test_rows_get_the_same_numbers_if_every_cached_block_is_lost(spark, setting,
     assert rows_of(loaded_payments(never_cached), "row_no", "amount") == [(n, n) for n in range(1, 200)]
 
 
+def test_loading_reads_each_line_once(spark, tmp_path, n_lines_read):
+    write_export(tmp_path / "in", "a.csv", [export_line(), export_line(amount="bad"), ""] * 3)
+    ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert n_lines_read.value == 10
+
+
+@pytest.mark.parametrize("strain", [None, "large tables", "lost cache"])
+def test_first_and_blank_lines_count_as_lines_but_never_as_rows(spark, request, setting, monkeypatch, tmp_path, strain):
+    if strain == "large tables":
+        request.getfixturevalue("nothing_is_small")
+        monkeypatch.setattr("ledgerscore.operators.ordering.ROWS_PER_SLICE", 4)
+    if strain == "lost cache":
+        monkeypatch.setattr("ledgerscore.plans.ingest.cached", nullcontext)
+    setting("spark.sql.files.maxPartitionBytes", "400")
+    setting("spark.sql.files.openCostInBytes", "0")
+    paid, of_nobody = [export_line(amount=n) for n in range(9)], export_line(customer_id="NULL")
+    exports = {
+        "empty.csv": [],
+        "gaps.csv": [HEADER, paid[1], of_nobody, paid[1], *[""] * 900, HEADER, " \t", paid[2], of_nobody],
+        "no header.csv": paid,
+        "one payment.csv": paid[:1],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in exports.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    version = ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(version.read("payments"), "file_name", "row_no", "amount") == [
+        *(("gaps.csv", row_no, amount) for row_no, amount in enumerate([1, 1, 2], 1)),
+        *(("no header.csv", n, n) for n in range(1, 9)),
+    ]
+    assert rows_of(version.read("quarantine")) == [
+        ("gaps.csv", 3, "incomplete", "customer_id", of_nobody),
+        ("gaps.csv", 905, "bad_value", "country_code", HEADER),
+        ("gaps.csv", 908, "incomplete", "customer_id", of_nobody),
+    ]
+
+
+def test_two_exports_of_one_name_are_not_loaded(spark, tmp_path):
+    for month in ("may", "june"):
+        write_export(tmp_path / "in" / month, "export.csv", [export_line()])
+    with pytest.raises(InvalidInputError, match="export.csv"):
+        ingest_exports(spark, f"{tmp_path}/in/*", str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_loading_again_adds_no_rows(spark, tmp_path):
     write_export(tmp_path / "in", "a.csv", [export_line(), export_line()])
     first = rows_of(ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out")).read("payments"))
