answer_requests: parse each request once

Symptom: Answering a log parsed some requests more than once, more or fewer from run to run.
Evidence: The refusals and both halves of the replies started together, and each ran a stage to fill the same cache. Of 80,000 requests, the two extra stages parsed 13,333 again in one run and 53,334 in another.
Fix: The refusals are written first and fill the cache while the replies are planned. The replies are then written from the full cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 458 -> 439 s, shuffle 0.27 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.34 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 208 -> 181 MB; at 6 GB of input CPU 1326 -> 1075 s, shuffle 1.60 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 27.43 -> 14.03 GB, longest task 48 -> 47 s, peak JVM execution memory of a task 503 -> 562 MB; with hot keys, at 1 GB of input CPU 447 -> 463 s, shuffle 0.27 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.34 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 208 -> 181 MB.

@@ -69,11 +69,14 @@ def answer_requests(
     with cached(slimmed(check_requests(requests, fields))) as checked:
         distinct = checked.dropDuplicates(["request_id"])
         with VersionedFolder(spark, output_path).new_version() as version:
-            run_concurrently(
+            # Every scan that finds the cache unfinished parses requests itself. So the refusals, which scan it
+            # once, fill it while the replies are only being planned.
+            answers, _ = run_concurrently(
                 spark,
-                lambda: replies(distinct, model).write.json(f"{version.folder}/replies.json"),
+                lambda: replies(distinct, model),
                 lambda: version.write(refused=refusals(checked).distinct()),
             )
+            answers.write.json(f"{version.folder}/replies.json")
     return version
 
 

@@ -8,7 +8,7 @@ import pytest
 from ledgerscore.models.logistic import LOGISTIC
 from ledgerscore.models.storage import load_model
 from ledgerscore.plans.ingest import split_requests
-from ledgerscore.plans.scoring import answer_requests
+from ledgerscore.plans.scoring import answer_requests, read_replies
 from ledgerscore.sources.requests import accepted_items, check_requests, field_faults
 from ledgerscore.sources.tables import table_path
 from tests.builders import item, ledger, payment, read_rows, request, rows_of, table
@@ -114,3 +114,35 @@ def test_the_reply_scores_the_customer_whose_items_end_first(spark, small_dir, t
         {"request_id": 2, "status": "empty"},
     ]
     assert rows_of(version.read("refused"), "request_id", "reason", "payload") == [(2, "empty", '{"transactions": []}')]
+
+
+def test_replies_are_written_from_requests_that_are_parsed_already(spark, small_dir, tmp_path, written_from_full_cache):
+    requests = table(spark, "score_requests", [request(1, [item()]), request(2, [])])
+    answer_requests(requests, load_model(spark, small_dir, LOGISTIC), str(tmp_path))
+    assert written_from_full_cache == ["replies"]
+
+
+def test_a_repeated_id_gets_one_reply_and_each_of_its_refusals_is_kept(spark, small_dir, tmp_path):
+    log = [
+        *[request(1, [item()])] * 3,
+        *[request(2, [])] * 2,
+        request(2, [], received_at="2024-07-02T08:00:00"),
+        request(3, [item()]),
+        request(3, None),
+        request(4, None),
+        request(4, [item()]),
+        request(None, [item()]),
+    ]
+    requests = table(spark, "score_requests", log).coalesce(1)
+    version = answer_requests(requests, load_model(spark, small_dir, LOGISTIC), str(tmp_path))
+    answers = read_replies(version)
+    assert rows_of(answers, "request_id", "status", "customer_id") == [
+        (1, "ok", "A"),
+        (2, "empty", None),
+        (3, "ok", "A"),
+        (4, "malformed", None),
+        (None, "ok", "A"),
+    ]
+    assert len(set(rows_of(answers.where("status = 'ok'"), "risk_probability"))) == 1
+    refused = rows_of(version.read("refused"), "request_id", "reason")
+    assert refused == [(2, "empty"), (2, "empty"), (3, "malformed"), (4, "malformed")]
