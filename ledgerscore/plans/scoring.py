answer_requests: cache only the item fields that are scored

Symptom: Answering a log cached, rescanned and shuffled all sixteen fields of every item, though the features read ten.
Evidence: On 80,000 requests, each of three scans read a cache of 119 MB, and the scoring stage read 26 MB of shuffle.
Fix: After all sixteen fields are validated, items are cut down to the scored ones before they are cached. A model with custom aggregates still gets them all.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 458 -> 439 s, shuffle 0.27 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.34 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 208 -> 181 MB; at 6 GB of input CPU 1326 -> 1075 s, shuffle 1.60 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 27.43 -> 14.03 GB, longest task 48 -> 47 s, peak JVM execution memory of a task 503 -> 562 MB; with hot keys, at 1 GB of input CPU 447 -> 463 s, shuffle 0.27 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.34 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 208 -> 181 MB.

@@ -11,7 +11,7 @@ from ledgerscore.models.storage import load_model
 from ledgerscore.operators.joins import rows_with_keys
 from ledgerscore.plans.registry import ModelRegistry
 from ledgerscore.runtime import broadcast_if_small, cached, run_concurrently
-from ledgerscore.schema import FIELDS, Field
+from ledgerscore.schema import FEATURES, FIELD_NAMES, FIELDS, REQUIRED_FIELDS, Field
 from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.requests import OK, check_requests, refusals, request_payments, slimmed
 from ledgerscore.sources.versions import KeyedTable, Version, VersionedFolder, publish
@@ -66,7 +66,7 @@ def answer_requests(
 ) -> Version:
     """Publish the replies to a log of requests as JSON lines (see ``read_replies``) and the table ``refused``."""
     spark = requests.sparkSession
-    with cached(slimmed(check_requests(requests, fields))) as checked:
+    with cached(_with_scored_fields(slimmed(check_requests(requests, fields)), model)) as checked:
         distinct = checked.dropDuplicates(["request_id"])
         with VersionedFolder(spark, output_path).new_version() as version:
             # Every scan that finds the cache unfinished parses requests itself. So the refusals, which scan it
@@ -111,3 +111,14 @@ def newest_scores(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     offered = usable.join(broadcast_if_small(runs.select("run_id", "started_at")), "run_id")
     newest = offered.groupBy("customer_id").agg(F.max(F.struct("started_at", "run_id", "probability")).alias("newest"))
     return with_scores(newest.select("customer_id", "newest.*"), F.col("probability"))
+
+
+def _with_scored_fields(checked: DataFrame, model: RiskModel) -> DataFrame:
+    """Cut the items down to the fields that the model reads, which Spark cannot do through a cache.
+
+    Custom aggregates may read any field, so a model that has some gets them all.
+    """
+    if model.encoder.aggregates:
+        return checked
+    scored = ", ".join(f"item.{name} AS {name}" for name in FIELD_NAMES if name in REQUIRED_FIELDS + FEATURES)
+    return checked.withColumn("items", F.expr(f"transform(items, item -> struct({scored}))"))

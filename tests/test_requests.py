@@ -1,14 +1,17 @@
 """Checking and answering scoring requests. The broken payloads are made up for the tests."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from ledgerscore.models.logistic import LOGISTIC
+from ledgerscore.models.logistic import LOGISTIC, Logistic
+from ledgerscore.models.risk_model import RiskModel
 from ledgerscore.models.storage import load_model
 from ledgerscore.plans.ingest import split_requests
 from ledgerscore.plans.scoring import answer_requests, read_replies
+from ledgerscore.runtime import cached
 from ledgerscore.sources.requests import accepted_items, check_requests, field_faults
 from ledgerscore.sources.tables import table_path
 from tests.builders import item, ledger, payment, read_rows, request, rows_of, table
@@ -146,3 +149,22 @@ def test_a_repeated_id_gets_one_reply_and_each_of_its_refusals_is_kept(spark, sm
     assert len(set(rows_of(answers.where("status = 'ok'"), "risk_probability"))) == 1
     refused = rows_of(version.read("refused"), "request_id", "reason")
     assert refused == [(2, "empty"), (2, "empty"), (3, "malformed"), (4, "malformed")]
+
+
+def test_fields_that_are_not_scored_are_checked_but_not_cached(spark, small_dir, tmp_path, monkeypatch):
+    schemas = []
+    monkeypatch.setattr("ledgerscore.plans.scoring.cached", lambda rows: schemas.append(rows.schema) or cached(rows))
+    requests = table(spark, "score_requests", [request(1, [item()]), request(2, [item(BatchId=None)])])
+    version = answer_requests(requests, load_model(spark, small_dir, LOGISTIC), str(tmp_path))
+    assert rows_of(read_replies(version), "request_id", "status") == [(1, "ok"), (2, "invalid")]
+    kept = set(schemas[0]["items"].dataType.elementType.names)
+    assert kept.isdisjoint({"transaction_id", "batch_id", "account_id", "subscription_id", "currency_code"})
+
+
+def test_a_custom_aggregate_can_read_any_field_of_the_items(spark, small_dir, tmp_path):
+    stored = load_model(spark, small_dir, LOGISTIC).encoder
+    scaling = stored.scaling.covering([*stored.features, "n_batches"])
+    encoder = replace(stored, scaling=scaling, aggregates={"n_batches": "count(DISTINCT batch_id)"})
+    model = RiskModel(encoder, Logistic({"n_batches": 1.0}, intercept=-2.0))
+    requests = table(spark, "score_requests", [request(1, [item(BatchId=batch) for batch in "aab"])])
+    assert rows_of(read_replies(answer_requests(requests, model, str(tmp_path))), "risk_probability") == [(0.5,)]
