@@ -18,7 +18,7 @@ from ledgerscore.sources.exports import (
     count_blocks,
     file_layouts,
     file_records,
-    numbered_records,
+    numbered_rejects,
     read_export_lines,
     read_exports,
     read_lines_and_layouts,
@@ -38,7 +38,7 @@ def ingest_exports(
     """
     with cached(check_records(read_exports(spark, exports_path, numbered=False), fields)) as records:
         counted = _count_lines_and_payments(records)
-        quarantine = quarantined_records(numbered_records(records, counted))
+        quarantine = quarantined_records(numbered_rejects(records, counted))
         return publish(spark, output_path, payments=loaded_payments(records, counted), quarantine=quarantine)
 
 

@@ -53,8 +53,7 @@ _CELLS = rf"""
 def read_exports(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """The text records of a CSV file or a folder of them, taking the fields by position.
 
-    A job that caches them reads the files only once if it turns ``numbered`` off and numbers the cache; see
-    ``file_records``.
+    A job that caches them can turn ``numbered`` off and number the cache, which saves a scan; see ``file_records``.
     """
     return file_records(read_export_lines(spark, path, numbered))
 
@@ -129,14 +128,14 @@ def numbered_lines(lines: DataFrame, counted: DataFrame | None = None) -> DataFr
 def file_records(lines: DataFrame) -> DataFrame:
     """The text records among numbered lines: all but each file's first line and those of only spaces and tabs.
 
-    Unnumbered lines all stay, because they are yet to be counted. ``numbered_records`` sorts them out afterwards.
+    Unnumbered lines all stay, headers and blank ones too, because they are yet to be counted.
     """
     return _split_records(_body(lines) if "line_no" in lines.columns else lines)
 
 
-def numbered_records(records: DataFrame, counted: DataFrame) -> DataFrame:
-    """Number what was read unnumbered and has since been ``counted``, and leave out the headers and blank lines."""
-    return _body(numbered_lines(records, counted))
+def numbered_rejects(records: DataFrame, counted: DataFrame) -> DataFrame:
+    """Number those of the checked and ``counted`` records that have a reason, leaving out headers and blank lines."""
+    return _body(numbered_lines(records.where(F.isnotnull("reason")), counted))
 
 
 def archived_records(lines: DataFrame) -> DataFrame:
@@ -231,8 +230,7 @@ def _file_name() -> Column:
 
 
 def _body(lines: DataFrame) -> DataFrame:
-    """A record that has passed ``check_records`` has no ``line_text`` any more, and is not blank for that."""
-    return lines.where((F.col("line_no") > 1) & ~F.btrim("line_text", F.lit(" \t")).eqNullSafe(""))
+    return lines.where((F.col("line_no") > 1) & (F.btrim("line_text", F.lit(" \t")) != ""))
 
 
 def _split_records(

@@ -10,9 +10,9 @@ from ledgerscore.plans.ingest import audit_exports, ingest_by_header, ingest_exp
 from ledgerscore.plans.profile import profile_exports
 from ledgerscore.queries import intake_sql, profiling_sql
 from ledgerscore.queries.shared_sql import EXPORT_RECORDS, FIELDS
-from ledgerscore.runtime import materialize, with_fixed_partitions
+from ledgerscore.runtime import materialize, small_table, with_fixed_partitions
 from ledgerscore.schema import fields_with_text
-from ledgerscore.sources.exports import check_records, read_exports
+from ledgerscore.sources.exports import check_records, file_records, read_exports
 from ledgerscore.sources.ledger import read_ledger
 from ledgerscore.sources.versions import VersionedFolder
 from ledgerscore.streaming.exports import ExportLoader
@@ -221,6 +221,11 @@ def test_first_and_blank_lines_count_as_lines_but_never_as_rows(spark, request,
     ]
 
 
+def test_a_line_without_text_is_no_record(spark):
+    lines = small_table(spark, enumerate([HEADER, None, export_line()], 1), "line_no bigint, line_text string")
+    assert rows_of(file_records(lines), "line_no") == [(3,)]
+
+
 def test_two_exports_of_one_name_are_not_loaded(spark, tmp_path):
     for month in ("may", "june"):
         write_export(tmp_path / "in" / month, "export.csv", [export_line()])
